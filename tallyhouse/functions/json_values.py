@@ -4,32 +4,30 @@ Spark's own casts are lenient: they read "17" as a number and 17 as a string. He
 the wrong JSON type reads as null, so that a mistyped field is not mistaken for a good one.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An ISO-8601 calendar date and time, in extended or basic format, that names its UTC offset.
-_ISO_TIME = (
+# ISO-8601 times that name their UTC offset: the usual spelling, which Spark casts as it is, and
+# any other calendar form, such as basic format, no seconds or a decimal comma.
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
+_ANY_TIME = (
     r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
     r"(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
 
 
-def parse_strictly(text: Column) -> Column:
-    """The JSON value of a text, or null unless the whole text is exactly one valid value.
+def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the JSON value of a text as ``name``; null unless the whole text is one valid value.
 
     ``try_parse_json`` ignores whatever follows the first value. Parsing the text as the first
-    element of an array, with its own hash as the second, proves that nothing does.
+    element of an array, with its own hash as the second, proves that nothing does. The result goes
+    through a generator, which keeps later filters from each parsing the text again.
     """
     mark = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
-    checked = F.transform(
-        F.array(pair),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "long") == mark,
-            F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
-    )
-    return checked[0]
+    is_whole = F.try_variant_get("_pair", "$[1]", "long") == mark
+    value = F.when(is_whole, F.try_variant_get("_pair", "$[0]", "variant"))
+    return rows.withColumn("_pair", pair).withColumn(name, F.explode(F.array(value))).drop("_pair")
 
 
 def member(value: Column | str, name: str) -> Column:
@@ -78,6 +76,7 @@ def json_type(value: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant of a valid ISO-8601 time with Z or an offset; null for any other text."""
-    extended = F.regexp_replace(text, _ISO_TIME, "$1-$2-$3T$4:$5:$6.$7\\0$8")
+    extended = F.regexp_replace(text, _ANY_TIME, r"$1-$2-$3T$4:$5:$6.$7\0$8")
     with_seconds = F.replace(extended, F.lit(":."), F.lit(":00."))
-    return F.when(text.rlike(_ISO_TIME), with_seconds.try_cast("timestamp"))
+    usual = F.when(text.rlike(_USUAL_TIME), text).when(text.rlike(_ANY_TIME), with_seconds)
+    return usual.try_cast("timestamp")

@@ -30,8 +30,8 @@ MARKDOWN_QUARANTINE = "markdown_quarantine"
 def _refuse_any(offenders: DataFrame) -> None:
     if offender := offenders.select("product_id").first():
         raise PriceRuleViolation(
-            f"error {PRICE_RULE_CODE}: the new sale price of product {offender.product_id} does "
-            "not exceed its purchase price, or is too large"
+            f"the new sale price of product {offender.product_id} does not exceed its purchase "
+            "price, or is too large"
         )
 
 

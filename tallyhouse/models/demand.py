@@ -66,7 +66,7 @@ def _fit_weights(known: DataFrame) -> tuple[float, ...]:
         return _DEFAULT_WEIGHTS
     examples = known.select(array_to_vector("earlier_levels").alias("features"), "label")
     model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3).fit(examples)
-    return tuple(map(float, model.coefficients))
+    return tuple(round(float(weight), 6) for weight in model.coefficients)
 
 
 def price_elasticity(sold: DataFrame, products: DataFrame) -> DataFrame:

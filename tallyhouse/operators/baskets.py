@@ -61,8 +61,8 @@ def frequent_baskets(
     )
 
     found = []
-    for _ in range(2, max_size + 1):
-        tails = _branch(tails)
+    for size in range(2, max_size + 1):
+        tails = _branch(tails) if size == max_size else checkpointed(_branch(tails))
         extensions = checkpointed(_extensions(tails, frequent, items, needed))
         allowed = extensions.groupBy("itemset").agg(F.collect_list("item").alias("allowed"))
         tails = tails.join(splittable(allowed), "itemset").withColumn(

@@ -7,7 +7,7 @@ from tallyhouse.operators.ledger import is_accepted
 from tallyhouse.operators.movements import MOVEMENT, PAPERWORK, invalid_reason, of_kind
 from tallyhouse.operators.ordered import first_after, running
 from tallyhouse.operators.replay import replay
-from tallyhouse.operators.skew import splittable
+from tallyhouse.operators.skew import distinct_for_lookup, splittable
 from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.vocabulary import CANCEL, CANCELLED, SALE, TRANSFER
 
@@ -20,8 +20,8 @@ UNKNOWN = "UNKNOWN"
 
 def mark_cancelled(headers: DataFrame, cancellations: DataFrame) -> DataFrame:
     """The sale headers, those whose sale_id ``cancellations`` names now cancelled. Totals stay."""
-    named = cancellations.select("sale_id", F.lit(CANCELLED).alias("new_status")).distinct()
-    marked = headers.join(named, "sale_id", "left")
+    named = distinct_for_lookup(cancellations.select("sale_id"))
+    marked = headers.join(named.withColumn("new_status", F.lit(CANCELLED)), "sale_id", "left")
     return marked.withColumn("status", F.coalesce("new_status", "status")).select(*headers.columns)
 
 
@@ -45,13 +45,14 @@ def resolve_invoices(cancellations: DataFrame, headers: DataFrame) -> DataFrame:
         F.min_by("seq", F.struct("ts", "seq")).alias("first_seq")
     )
     found = (
-        headers.join(splittable(earliest), "invoice_no")
-        .groupBy("invoice_no", "first_seq")
+        headers.join(distinct_for_lookup(cancellations.select("invoice_no")), "invoice_no")
+        .groupBy("invoice_no")
         .agg(
             F.count("*").alias("sales"),
             F.min("sale_id").alias("sale_id"),
             F.bool_or(F.col("status") == CANCELLED).alias("was_cancelled"),
         )
+        .join(earliest, "invoice_no")
     )
     outcome = (
         F.when(F.isnull("sales"), UNKNOWN)

@@ -16,7 +16,7 @@ from tallyhouse.functions.json_values import (
     as_string,
     iso_instant,
     member,
-    parse_strictly,
+    with_parsed,
 )
 from tallyhouse.vocabulary import LOW_STOCK_ALERT, NEW_PRODUCT, STOCK_UPDATE
 
@@ -37,11 +37,10 @@ def parse_log(log: DataFrame) -> DataFrame:
     ``parsed`` is false, and the rest null, for a body that is not one valid JSON object.
     """
     body = F.col("body")
-    document = F.when(body.rlike(r"\A\s*\{"), parse_strictly(body))
+    opens_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
     details = member("document", "detalles")
-    # Going through a generator keeps later filters from each parsing the body again.
     return (
-        log.withColumn("document", F.explode(F.array(document)))
+        with_parsed(log, "document", F.when(opens_object, body))
         .withColumns(
             {
                 "parsed": F.isnotnull("document"),

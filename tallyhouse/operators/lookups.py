@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import position, running
-from tallyhouse.operators.skew import splittable
+from tallyhouse.operators.skew import distinct_for_lookup
 
 Invoices = DataFrame | Sequence[str]
 
@@ -14,7 +14,7 @@ Invoices = DataFrame | Sequence[str]
 def _numbered(documents: DataFrame, invoices: Invoices) -> DataFrame:
     if not isinstance(invoices, DataFrame):
         return documents.where(F.col("invoice_no").isin(list(invoices)))
-    wanted = splittable(invoices.select("invoice_no").distinct())
+    wanted = distinct_for_lookup(invoices.select("invoice_no"))
     return documents.join(wanted, "invoice_no", "left_semi")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import first_reason
+from tallyhouse.operators.skew import distinct_for_lookup
 from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.vocabulary import ADJUST, CANCEL, PURCHASE, SALE, TRANSFER
 
@@ -53,7 +54,7 @@ def returned_lines(cancellations: DataFrame, sale_lines: DataFrame) -> DataFrame
     The result is checkpointed, so that the table of all sale lines is searched only once.
     """
     lines = sale_lines.select("sale_id", "line_id", "product_id", "warehouse_id", "quantity")
-    returned = cancellations.select("seq", "ts", "sale_id").distinct().join(lines, "sale_id")
+    returned = lines.join(distinct_for_lookup(cancellations.select("seq", "ts", "sale_id")), "sale_id")
     filled = {"kind": F.lit(CANCEL), "to_warehouse_id": F.lit(None).cast("long")}
     return checkpointed(returned.withColumns(filled).select(*MOVEMENT, "line_id"))
 

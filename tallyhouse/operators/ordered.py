@@ -85,7 +85,7 @@ def running(
         )
 
     groups = [*keys, SLICE]
-    sliced = rows.withColumn(SLICE, slicing.number)
+    sliced = slicing.label(rows)
     per_slice = (
         sliced.where(slicing.applies)
         .groupBy(*groups)

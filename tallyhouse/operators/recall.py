@@ -39,14 +39,12 @@ def trace_deliveries(delivered: DataFrame, requests: DataFrame) -> DataFrame:
         "product_id", *_ORDER, F.col("warehouse_id").alias("to_warehouse_id"), F.lit(0).alias("hops")
     )
     steps = transfers.distinct().unionByName(origins, allowMissingColumns=True)
-    slicing = find_slicing(transfers, ["product_id"], _ORDER)
-    if slicing is None:
-        arrivals = _arrivals(steps.withColumn(SLICE, F.lit(0)))
+    whole = steps.withColumn(SLICE, F.lit(0))
+    if slicing := find_slicing(transfers, ["product_id"], _ORDER):
+        busy = checkpointed(slicing.label(steps.where(slicing.applies)))
+        arrivals = _arrivals(whole.where(~slicing.applies)).union(_arrivals_across_slices(busy))
     else:
-        sliced = steps.withColumn(SLICE, slicing.number)
-        arrivals = _arrivals(sliced.where(~slicing.applies)).unionByName(
-            _arrivals_across_slices(checkpointed(sliced.where(slicing.applies)))
-        )
+        arrivals = _arrivals(whole)
     return arrivals.groupBy("product_id", F.col("to_warehouse_id").alias("warehouse_id")).agg(
         F.min("ts").alias("reached_at"), F.min("hops").alias("hops")
     )

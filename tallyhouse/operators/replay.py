@@ -19,11 +19,13 @@ from tallyhouse.operators.movements import MOVEMENT, TIME_ORDER, invalid_reason
 from tallyhouse.operators.ordered import running, sum_before
 from tallyhouse.operators.sequential import OUTCOME, judge_movements
 from tallyhouse.operators.skew import SLICE, find_slicing
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.scratch import checkpointed, partitioned_copy
+from tallyhouse.sources.tables import small_frame
 from tallyhouse.vocabulary import ADJUST, INVALID, NO_ROW, OK, SALE, SHORT, TRANSFER
 
 _GROUP = ["product_id", SLICE]
 _CELL = [*_GROUP, "warehouse_id"]
+_RETRIES_PER_SLICE = 3
 
 
 def replay(
@@ -42,13 +44,11 @@ def replay(
     warehouse held of the product at that moment.
     """
     valid = movements.where(invalid_reason().isNull())
-    openings = inventory.select(*STOCK_KEY, "stock", F.lit(None).cast("int").alias(SLICE))
-    slicing = find_slicing(valid, ["product_id"], order)
-    if slicing is None:
-        sliced = valid.distinct().withColumn(SLICE, F.lit(None).cast("int"))
-    else:
-        sliced = valid.distinct().withColumn(SLICE, slicing.number)
-        busy = checkpointed(sliced.where(slicing.applies))
+    whole = F.lit(None).cast("int")
+    openings = inventory.select(*STOCK_KEY, "stock", whole.alias(SLICE))
+    sliced = valid.distinct().withColumn(SLICE, whole)
+    if slicing := find_slicing(valid, ["product_id"], order):
+        busy = checkpointed(slicing.label(valid.where(slicing.applies).distinct()))
         starts = _slice_openings(
             inventory.where(slicing.applies),
             busy.select(*MOVEMENT, "line_id", SLICE),
@@ -114,27 +114,49 @@ def _slice_openings(
 
     All slices are tried at once from guessed openings. A trial also shows by how much each opening
     could have differed without changing a verdict, so chaining the trials yields better openings
-    and tells which trials still hold. The others are tried again, until all hold. A product's
-    earliest failed slice always receives its true opening, so this ends. It usually ends after two
-    or three passes, since running out or being counted makes a stock forget where it started.
+    and tells which trials still hold. The others are tried again, until all hold. That usually
+    takes two or three passes, since running out or being counted makes a stock forget its start.
+
+    Stock that is never counted and keeps passing between short warehouses does not forget. Then
+    the retries run out, and the slices are settled one after another: a product's earliest failed
+    slice always has its true opening. Either way no task is larger than a slice, and the total
+    work stays proportional to the number of movements.
     """
-    cells = _cells(inventory, busy, all_warehouses)
-    guesses = checkpointed(cells.withColumn("opening", F.col("initial")))
-    trials = _try(guesses, busy, order)
-    while True:
-        chained = checkpointed(_chain(trials))
-        failed = chained.where(~F.col("holds")).select(*_GROUP).distinct()
-        if failed.isEmpty():
-            return _stock_rows(chained)
-        # Slices are bounded by the number of shuffle partitions.
-        failed = F.broadcast(failed)
-        cells = chained.drop("holds")
-        retried = _try(
-            cells.join(failed, _GROUP, "left_semi").drop("trial"),
-            busy.join(failed, _GROUP, "left_semi"),
-            order,
-        )
-        trials = cells.join(failed, _GROUP, "left_anti").unionByName(retried)
+    guesses = _cells(inventory, busy, all_warehouses).withColumn("opening", F.col("initial"))
+    chained = checkpointed(_chain(_try(checkpointed(guesses), busy, order)))
+    failed = _failed_slices(chained)
+    retries_left = _RETRIES_PER_SLICE * len(failed)
+    while 0 < len(failed) <= retries_left:
+        retries_left -= len(failed)
+        chained = _retry(chained, failed, busy, order)
+        failed = _failed_slices(chained)
+    if failed:
+        with partitioned_copy(busy, SLICE) as by_slice:
+            while failed:
+                earliest = dict(sorted(failed, reverse=True))
+                chained = _retry(chained, list(earliest.items()), by_slice, order)
+                failed = _failed_slices(chained)
+    return _stock_rows(chained)
+
+
+def _failed_slices(chained: DataFrame) -> list[tuple[int, int]]:
+    """Products and slice numbers. Slices are bounded by the number of shuffle partitions."""
+    return chained.where(~F.col("holds")).select(*_GROUP).distinct().collect()
+
+
+def _retry(
+    chained: DataFrame, slices: list[tuple[int, int]], busy: DataFrame, order: Sequence[str]
+) -> DataFrame:
+    """Try these slices from their chained openings, and chain all trials anew."""
+    chosen = F.broadcast(small_frame(busy.sparkSession, slices, busy.select(*_GROUP).schema))
+    nearby = busy.where(F.col(SLICE).isin({number for _, number in slices}))
+    cells = chained.drop("holds")
+    retried = _try(
+        cells.join(chosen, _GROUP, "left_semi").drop("trial"),
+        nearby.join(chosen, _GROUP, "left_semi"),
+        order,
+    )
+    return checkpointed(_chain(cells.join(chosen, _GROUP, "left_anti").unionByName(retried)))
 
 
 def _cells(inventory: DataFrame, busy: DataFrame, all_warehouses: bool) -> DataFrame:
@@ -182,9 +204,13 @@ def _try(guesses: DataFrame, busy: DataFrame, order: Sequence[str]) -> DataFrame
     )
 
 
+def _shift(opening: Column, trial: Column) -> Column:
+    return opening.stock - trial.opening.stock
+
+
 def _holds(opening: Column, trial: Column) -> Column:
     """Whether a trial's verdicts on one stock row are also right for this opening."""
-    shift = opening.stock - trial.opening.stock
+    shift = _shift(opening, trial)
     tolerated = (
         shift.isNotNull()
         & (trial.spare.isNull() | (shift >= -trial.spare))
@@ -193,17 +219,21 @@ def _holds(opening: Column, trial: Column) -> Column:
     return trial.isNull() | opening.eqNullSafe(trial.opening) | tolerated
 
 
+def _lasting_shift(opening: Column, trial: Column) -> Column:
+    """How much of the difference from the trial's opening is still there when the slice ends.
+
+    This is exact if the trial holds. Otherwise it guesses that other verdicts absorb the rest.
+    """
+    shift = _shift(opening, trial)
+    forgotten = trial.counted | shift.isNull() | (shift >= trial.lacking)
+    return F.when(forgotten, 0).otherwise(F.greatest(shift, -trial.spare))
+
+
 def _closing(opening: Column, trial: Column) -> Column:
-    """The state after a slice: exact if its trial holds, else a guess that assumes running out."""
-    shift = opening.stock - trial.opening.stock
-    passed_on = (
-        F.when(trial.counted | shift.isNull() | (shift >= trial.lacking), 0)
-        .otherwise(F.greatest(shift, -trial.spare))
-    )
+    """The state after a slice that starts from this opening."""
     unchanged = trial.closing.isNull() | (trial.closing.stock.isNull() & opening.isNotNull())
-    return F.when(unchanged, opening).otherwise(
-        F.struct((trial.closing.stock + passed_on).alias("stock"))
-    )
+    stock = trial.closing.stock + _lasting_shift(opening, trial)
+    return F.when(unchanged, opening).otherwise(F.struct(stock.alias("stock")))
 
 
 def _chain(trials: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ OUTCOME = pa.schema(
 
 
 def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
-    return zip(*(batch[column].to_pylist() for column in columns), strict=True)
+    # Going through pandas is many times faster than to_pylist, and keeps 64-bit integers exact.
+    values = (batch[column].to_pandas(integer_object_nulls=True).tolist() for column in columns)
+    return zip(*values, strict=True)
 
 
 def judge_movements(

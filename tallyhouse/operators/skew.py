@@ -1,4 +1,4 @@
-"""Keeping one very frequent key from becoming one very long task."""
+"""Joining and ordering at scale, without one very frequent key becoming one very long task."""
 
 import math
 from collections import Counter
@@ -13,6 +13,7 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 250_000
 
+_BROADCAST_BYTES = 64 * 2**20
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 _EXACT_TIMES = {
@@ -32,6 +33,20 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.coalesce(2**31 - 1)
 
 
+def distinct_for_lookup(wanted: DataFrame) -> DataFrame:
+    """The distinct rows of a list of keys, ready to be looked up in a much larger table.
+
+    Spark cannot tell how small a filtered list is until it has also shuffled the large table. So
+    the list is measured first, and broadcast if it is small.
+    """
+    sizes = [
+        F.zeroifnull(F.octet_length(name)) + 16 if data_type == "string" else F.lit(16)
+        for name, data_type in wanted.dtypes
+    ]
+    is_small = (wanted.agg(F.sum(sum(sizes))).first()[0] or 0) <= _BROADCAST_BYTES
+    return F.broadcast(wanted.distinct()) if is_small else splittable(wanted.distinct())
+
+
 def sort_key(columns: Sequence[Column | str]) -> Column:
     """Several ascending sort columns as one comparable value, nulls first."""
     named = [F.col(column) if isinstance(column, str) else column for column in columns]
@@ -40,13 +55,27 @@ def sort_key(columns: Sequence[Column | str]) -> Column:
 
 @dataclass(frozen=True)
 class Slicing:
-    """An order-preserving salt: ``number`` never falls along a key's rows.
-
-    It is null for the rows of keys that are small enough to stay whole, where ``applies`` is false.
-    """
+    """An order-preserving salt for the rows of large keys, which are those it ``applies`` to."""
 
     applies: Column
-    number: Column
+    place: Column
+    cuts: list[str]
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add the slice number, which never falls along a key's rows; null for small keys.
+
+        It is the number of cuts at or before the row, found by bisection. Each step is a projection
+        of its own, which keeps the search inside generated code.
+        """
+        rows = rows.withColumns({"_place": self.place, SLICE: F.when(self.applies, 0)})
+        places = ArrayType(rows.schema["_place"].dataType)
+        for power in reversed(range(len(self.cuts).bit_length())):
+            pivots = ",".join(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), places), F.col(SLICE))
+            rows = rows.withColumn(
+                SLICE, F.col(SLICE) * 2 + F.when(pivot <= F.col("_place"), 1).otherwise(0)
+            )
+        return rows.drop("_place")
 
 
 def find_slicing(
@@ -78,24 +107,8 @@ def find_slicing(
         .collect()
     )
     cuts = sample[stride::stride]
-    cuts_per_group = Counter(group_hash for group_hash, _ in cuts)
-    large = {group_hash for group_hash, count in cuts_per_group.items() if count > 1}
+    cuts_per_group = Counter(key for key, _ in cuts)
+    large = {key for key, count in cuts_per_group.items() if count > 1}
     if not large:
         return None
-
-    levels = _bisection_levels([text for group_hash, text in cuts if group_hash in large])
-    pivots = F.from_json(F.lit(levels), ArrayType(ArrayType(places.schema[0].dataType)))
-    number = F.aggregate(
-        pivots,
-        F.lit(0),
-        lambda node, level: node * 2 + F.when(F.get(level, node) <= place, 1).otherwise(0),
-    )
-    applies = group.isin(*large)
-    return Slicing(applies, F.when(applies, number))
-
-
-def _bisection_levels(cuts: list[str]) -> str:
-    """Sorted JSON values as a JSON array that lists, per step, those a bisection can meet."""
-    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    levels = (",".join(cuts[step - 1 :: 2 * step]) for step in steps)
-    return "[" + ",".join(f"[{level}]" for level in levels) + "]"
+    return Slicing(group.isin(*large), place, [text for key, text in cuts if key in large])

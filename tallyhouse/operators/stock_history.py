@@ -1,4 +1,4 @@
-"""Reading a ledger as history: lost sales, empty shelves, daily value and alerts."""
+"""Reading a ledger as history: stock cards, lost sales, empty shelves, daily value and alerts."""
 
 from collections.abc import Sequence
 
@@ -13,13 +13,41 @@ from tallyhouse.operators.ordered import first_after, position, running, sum_bef
 from tallyhouse.operators.skew import splittable
 from tallyhouse.operators.stock import with_total_stock
 from tallyhouse.sources.scratch import checkpointed
-from tallyhouse.vocabulary import SALE, SHORT, TRANSFER
+from tallyhouse.vocabulary import ADJUST, CANCEL, PURCHASE, SALE, SHORT, TRANSFER
 
 
 def _units_gained() -> Column:
     return F.zeroifnull("stock_after") - F.zeroifnull("stock_before")
 
 
+def stock_card(ledger: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+    """For each stock row that moved: its opening stock, the units in and out by cause, its closing.
+
+    ``corrected`` is what counts added or wrote off. Unless a stock was null, the figures add up.
+    """
+
+    def units(kind: str, side: Column | None = None) -> Column:
+        applies = F.col("kind") == kind if side is None else (F.col("kind") == kind) & side
+        return total(F.when(applies, F.col("quantity")))
+
+    applied = F.struct(*order, "leg")
+    correction = F.when(F.col("kind") == ADJUST, F.col("stock_after") - F.col("stock_before"))
+    return (
+        legs(ledger.where(is_accepted()))
+        .groupBy(*STOCK_KEY)
+        .agg(
+            F.min_by("stock_before", applied).alias("opening_stock"),
+            units(PURCHASE).alias("purchased"),
+            units(CANCEL).alias("returned"),
+            units(TRANSFER, F.col("leg") == 2).alias("received"),
+            units(TRANSFER, F.col("leg") == 1).alias("sent"),
+            units(SALE).alias("sold"),
+            total(correction).alias("corrected"),
+            F.max_by("stock_after", applied).alias("closing_stock"),
+        )
+    )
+
+
 def lost_sales(ledger: DataFrame) -> DataFrame:
     """Sales refused for lack of stock, and how many of them another warehouse could have served.
 

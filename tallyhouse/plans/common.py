@@ -30,3 +30,10 @@ def scratch_store(spark: SparkSession, label: str) -> Store:
 def scratch_books(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     """New books, opened with these tables of the extract."""
     return open_books(spark, data_dir, scratch_path(spark, "books"), tables)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as a table of a new state folder, and read them back."""
+    store = scratch_store(rows.sparkSession, name)
+    store.write_table(name, rows)
+    return store.read(name)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.json_values import as_object
 from tallyhouse.jobs import event_log as job
 from tallyhouse.operators import events, log_analysis
-from tallyhouse.plans.common import EXTRACTED_AT, scratch_store
+from tallyhouse.plans.common import EXTRACTED_AT, scratch_store, stored
 from tallyhouse.sources.log_files import read_json_lines
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import open_table, open_tables
@@ -38,9 +38,8 @@ def low_stock_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_product_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the logged product registrations: a row for each of their attributes."""
-    with scratch_store(spark, "events").publish() as draft:
-        draft.create("new_products", events.new_products(_events(spark, data_dir)))
-    return events.product_attributes(draft.read("new_products"))
+    registrations = events.new_products(_events(spark, data_dir))
+    return events.product_attributes(stored(registrations, "new_products"))
 
 
 def log_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyhouse.operators.ledger import (
 from tallyhouse.operators.merge import consecutive_batches
 from tallyhouse.operators.movements import to_movements
 from tallyhouse.operators.replay import replay
-from tallyhouse.plans.common import scratch_books, scratch_store
+from tallyhouse.plans.common import scratch_books, scratch_store, stored
 from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.tables import open_table, open_tables
 from tallyhouse.vocabulary import PURCHASE, SALE
@@ -29,18 +29,16 @@ REPLAY_TABLES = ("inventory", "stock_requests", "sale_details")
 def apply_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger of all requests: each movement's verdict and the stock around it."""
     inventory, *feed = open_tables(spark, data_dir, *REPLAY_TABLES)
-    with scratch_store(spark, "ledger").publish() as draft:
-        draft.create(posting.LEDGER, replay(inventory, to_movements(*feed)))
-    return draft.read(posting.LEDGER).select(*LEDGER_REPORT)
+    return stored(replay(inventory, to_movements(*feed)), posting.LEDGER).select(*LEDGER_REPORT)
 
 
 def movement_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit trail of all requests, newest first."""
     inventory, *feed = open_tables(spark, data_dir, *REPLAY_TABLES)
     ledger = checkpointed(replay(inventory, to_movements(*feed)))
-    with scratch_store(spark, "audit").publish() as draft:
-        draft.append(posting.AUDIT, audit_trail(ledger))
-    return draft.read(posting.AUDIT).orderBy(F.desc("audit_id"))
+    store = scratch_store(spark, "audit")
+    store.write_table(posting.AUDIT, audit_trail(ledger), "APPEND")
+    return store.read(posting.AUDIT).orderBy(F.desc("audit_id"))
 
 
 def close_inventory(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
@@ -88,10 +86,10 @@ def transfer_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cancel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancel_sales(spark: SparkSession, data_dir: str, skip_cancelled: bool = False) -> DataFrame:
     """Post the cancellations alone, by sale id: the inventory, with the units each row got back."""
     books = scratch_books(spark, data_dir, "inventory", *SALE_TABLES)
-    ledger = posting.cancel_sales(books, _requests(spark, data_dir)).ledger
+    ledger = posting.cancel_sales(books, _requests(spark, data_dir), skip_cancelled).ledger
     return (
         books.read("inventory")
         .join(goods_returned(ledger, *STOCK_KEY), STOCK_KEY, "left")
@@ -100,6 +98,11 @@ def cancel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cancel_sales_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``cancel_sales`` without restocking a sale that has been cancelled before."""
+    return cancel_sales(spark, data_dir, skip_cancelled=True)
+
+
 def cancel_sales_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the cancellations alone, by invoice number: what came of each."""
     books = scratch_books(spark, data_dir, "inventory", *SALE_TABLES)
@@ -113,6 +116,12 @@ def audit_stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return posting.record_counts(books, _requests(spark, data_dir))
 
 
+def stock_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each stock row that moves gets from its opening to its closing stock."""
+    inventory, *feed = open_tables(spark, data_dir, *REPLAY_TABLES)
+    return stock_history.stock_card(replay(inventory, to_movements(*feed)))
+
+
 def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that empty shelves turn away, by product and warehouse."""
     inventory, *feed = open_tables(spark, data_dir, *REPLAY_TABLES)

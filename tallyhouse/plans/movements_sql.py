@@ -156,14 +156,24 @@ SELECT seq, s.product_id, s.warehouse_id,
 FROM sales s LEFT JOIN states ON sale = seq
 """
 
-RESTOCKED_INVENTORY = """
-WITH returned AS (
+_RESTOCK = """
+returned AS (
     SELECT product_id, warehouse_id, sum(quantity)::BIGINT AS units, max(ts) AS returned_at
-    FROM (SELECT DISTINCT seq, ts, sale_id FROM stock_requests WHERE kind = 'CANCEL')
-    JOIN sale_details USING (sale_id) WHERE quantity >= 1 GROUP BY ALL)
+    FROM cancellations JOIN sale_details USING (sale_id) WHERE quantity >= 1 GROUP BY ALL)
 SELECT product_id, warehouse_id, coalesce(units, 0) AS units_returned,
        stock + coalesce(units, 0) AS stock, coalesce(returned_at, updated_at) AS updated_at
-FROM inventory LEFT JOIN returned USING (product_id, warehouse_id)
+FROM inventory LEFT JOIN returned USING (product_id, warehouse_id)"""
+
+RESTOCKED_INVENTORY = f"""
+WITH cancellations AS (SELECT DISTINCT seq, ts, sale_id FROM stock_requests WHERE kind = 'CANCEL'),
+{_RESTOCK}
+"""
+
+INVENTORY_RESTOCKED_ONCE = f"""
+WITH cancellations AS (
+    SELECT sale_id, min(ts) AS ts FROM stock_requests LEFT JOIN sale_headers USING (sale_id)
+    WHERE kind = 'CANCEL' AND status IS DISTINCT FROM 'ANULADA' GROUP BY ALL),
+{_RESTOCK}
 """
 
 INVOICE_CANCELLATIONS = """
@@ -196,6 +206,20 @@ SELECT product_id, warehouse_id, 'ACTUALIZACION_STOCK' AS action, stock AS stock
 FROM inventory JOIN counts USING (product_id, warehouse_id) WHERE stock <> stock_after
 """
 
+STOCK_CARD = f"""{ledger_tables()}, {_TOUCHES}
+SELECT product_id, t.warehouse_id, first(old_stock ORDER BY n) AS opening_stock,
+       sum(if(t.kind = 'PURCHASE', quantity, 0))::BIGINT AS purchased,
+       sum(if(t.kind = 'CANCEL', quantity, 0))::BIGINT AS returned,
+       sum(if(t.kind = 'TRANSFER' AND t.warehouse_id = l.to_warehouse_id, quantity, 0))::BIGINT
+           AS received,
+       sum(if(t.kind = 'TRANSFER' AND t.warehouse_id = l.warehouse_id, quantity, 0))::BIGINT
+           AS sent,
+       sum(if(t.kind = 'SALE', quantity, 0))::BIGINT AS sold,
+       coalesce(sum(if(t.kind = 'ADJUST', new_stock - old_stock, 0)), 0)::BIGINT AS corrected,
+       last(new_stock ORDER BY n) AS closing_stock
+FROM touches t JOIN ledger l USING (product_id, n) GROUP BY ALL
+"""
+
 LOST_SALES = f"""{ledger_tables()}
 SELECT product_id, warehouse_id, count(*) AS refused_requests,
        sum(quantity)::BIGINT AS refused_units,

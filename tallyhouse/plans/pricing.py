@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import PriceRuleViolation
 from tallyhouse.jobs import pricing as job
 from tallyhouse.operators import catalog, pricing
-from tallyhouse.plans.common import EXTRACTED_AT, scratch_books, scratch_store
+from tallyhouse.plans.common import EXTRACTED_AT, scratch_books, stored
 from tallyhouse.sources.schemas import AMOUNT
 from tallyhouse.sources.tables import open_table, open_tables
 
@@ -32,9 +32,7 @@ def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of sale prices, from the extract through the pending updates."""
     history = pricing.price_history(*open_tables(spark, data_dir, "products", "product_updates"))
-    with scratch_store(spark, "prices").publish() as draft:
-        draft.create("price_history", history)
-    return draft.read("price_history")
+    return stored(history, "price_history")
 
 
 def reprice_category(
@@ -51,7 +49,7 @@ def reprice_category(
     try:
         job.reprice_category(books, category_id, percent)
     except PriceRuleViolation as refusal:
-        log.warning("category %s keeps its prices: %s", category_id, refusal)
+        log.warning("prices stay as they are after error %s: %s", refusal.code, refusal)
     return proposals.join(books.read("products").select("product_id", "sale_price"), "product_id")
 
 

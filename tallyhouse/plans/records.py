@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import wall_clock
 from tallyhouse.functions.money import total
 from tallyhouse.jobs import books, quality
-from tallyhouse.operators import keys, lookups
+from tallyhouse.operators import keys, lookups, merge
 from tallyhouse.operators.cancellations import mark_cancelled
 from tallyhouse.operators.constraints import profile
 from tallyhouse.operators.identity import group_identities
-from tallyhouse.operators.merge import latest_changes
 from tallyhouse.operators.movements import of_kind
+from tallyhouse.operators.pricing import split_by_price_rule
 from tallyhouse.plans.common import LAST_MONTH_START, YEAR_START, scratch_books, scratch_store
 from tallyhouse.sources.schemas import AMOUNT, MONEY, OPERATIONAL
 from tallyhouse.sources.scratch import checkpointed
-from tallyhouse.sources.store import Draft
+from tallyhouse.sources.store import WriteMode
 from tallyhouse.sources.tables import open_table, open_tables
 from tallyhouse.vocabulary import CANCEL, CANCELLED, PURCHASE, SALE
 
@@ -37,12 +37,12 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     headers, requests = open_tables(spark, data_dir, "sale_headers", "stock_requests")
     archive = scratch_store(spark, "archive")
 
-    def step(write, rows: DataFrame) -> DataFrame:
-        with archive.publish() as draft:
-            written = write(draft, "sales", rows)
-        return archive.read("sales").agg(
-            F.lit(draft.version).alias("step"),
-            F.lit(write.__name__.upper()).alias("mode"),
+    def step(mode: WriteMode, rows: DataFrame) -> DataFrame:
+        written = archive.write_table("sales", rows, mode)
+        state = archive.latest()
+        return state.read("sales").agg(
+            F.lit(state.version).alias("step"),
+            F.lit(mode).alias("mode"),
             F.lit(written).cast("long").alias("rows_written"),
             F.count("*").alias("rows_stored"),
             F.count_if(F.col("status") == CANCELLED).alias("cancelled"),
@@ -50,9 +50,9 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     is_old = F.coalesce(F.col("recorded_at") < wall_clock(YEAR_START), F.lit(False))
-    created = step(Draft.create, headers.where(is_old))
-    appended = step(Draft.append, headers.where(~is_old))
-    replaced = step(Draft.replace, mark_cancelled(archive.read("sales"), of_kind(requests, CANCEL)))
+    created = step("CREATE", headers.where(is_old))
+    appended = step("APPEND", headers.where(~is_old))
+    replaced = step("REPLACE", mark_cancelled(archive.read("sales"), of_kind(requests, CANCEL)))
     return created.union(appended).union(replaced)
 
 
@@ -64,9 +64,16 @@ def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.assign_keys(pending, "new_sale_id", ["ts", "seq"], last_id)
 
 
+def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of merging the acceptable product changes: every product, and its row's fate."""
+    products, updates = open_tables(spark, data_dir, "products", "product_updates")
+    acceptable, _ = split_by_price_rule(updates)
+    return merge.upsert(products, merge.latest_changes(acceptable, "product_id"), ["product_id"])
+
+
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending customer changes: every customer, and what happened to its row."""
-    source = latest_changes(open_table(spark, data_dir, "customer_updates"), "customer_id")
+    source = merge.latest_changes(open_table(spark, data_dir, "customer_updates"), "customer_id")
     merged, _ = books.upsert_customers(scratch_books(spark, data_dir, "customers"), checkpointed(source))
     return merged
 

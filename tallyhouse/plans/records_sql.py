@@ -1,6 +1,10 @@
 """What the plans in ``records`` return, in DuckDB SQL."""
 
-from tallyhouse.plans.common_sql import IS_NAMED_BY_CANCELLATION, UPDATED_CUSTOMERS
+from tallyhouse.plans.common_sql import (
+    IS_NAMED_BY_CANCELLATION,
+    UPDATED_CUSTOMERS,
+    UPDATED_PRODUCTS,
+)
 from tallyhouse.sources.schemas import OPERATIONAL
 
 COLUMN_PROFILE = "\nUNION ALL\n".join(
@@ -71,6 +75,15 @@ SELECT seq, ts, (SELECT coalesce(max(sale_id), 0) FROM sale_headers)
 FROM (SELECT DISTINCT seq, ts FROM stock_requests WHERE kind = 'SALE')
 """
 
+MERGED_PRODUCTS = f"""
+WITH {UPDATED_PRODUCTS}
+SELECT * EXCLUDE (update_id),
+       CASE WHEN update_id IS NULL THEN 'KEPT'
+            WHEN product_id IN (SELECT product_id FROM products) THEN 'UPDATED'
+            ELSE 'INSERTED' END AS action
+FROM updated_products
+"""
+
 MERGED_CUSTOMERS = f"""
 WITH {UPDATED_CUSTOMERS}
 SELECT *, CASE WHEN customer_id NOT IN (SELECT customer_id FROM customer_updates) THEN 'KEPT'

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import warehouse as job
 from tallyhouse.jobs.warehouse import COUNTS, SUMMARY, Sources, load_warehouse, read_star
-from tallyhouse.operators import star
+from tallyhouse.operators import lookups, star
 from tallyhouse.operators.cancellations import mark_cancelled
 from tallyhouse.operators.merge import apply_changes
 from tallyhouse.operators.movements import of_kind
@@ -51,6 +51,12 @@ def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.sales_detail(read_star(_full_load(spark, data_dir, refresh=False)))
 
 
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table after a full load, as it is and in the order of its keys."""
+    facts = _full_load(spark, data_dir, refresh=False).read(job.FACTS)
+    return lookups.history(facts, "fact_key", newest_first=False)
+
+
 def post_requests_and_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary after posting the pending requests and loading the warehouse from the books."""
     books = scratch_books(spark, data_dir, *OPERATIONAL)

@@ -134,6 +134,16 @@ FROM all_facts JOIN products_1 USING (product_id) JOIN customers_1 USING (custom
 ORDER BY sale_date, line_id
 """
 
+FACT_LISTING = f"""
+WITH {STAGED_LOADS}
+SELECT line_id + 1 - (SELECT min(line_id) FROM sale_details) AS fact_key,
+       sale_date + 1 - (SELECT min(date) FROM days_2) AS date_key, p.surrogate AS product_key,
+       c.surrogate AS customer_key, quantity, amount, sale_id, line_id, 1 AS added_in,
+       row_number() OVER (ORDER BY line_id) AS position
+FROM all_facts JOIN products_1 p USING (product_id) JOIN customers_1 c USING (customer_id)
+ORDER BY position
+"""
+
 SUMMARY_AFTER_POSTING = f"""{ledger_tables()}, {STAGED_LOADS},
 posted_facts AS (
     SELECT sale_date, product_id, quantity, amount FROM by_line

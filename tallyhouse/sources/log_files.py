@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import as_array, parse_strictly
+from tallyhouse.functions.json_values import as_array, with_parsed
 from tallyhouse.operators.keys import assign_keys
 from tallyhouse.sources.scratch import checkpointed
 
@@ -25,10 +25,10 @@ def read_json_arrays(spark: SparkSession, path: str, above: int = 0) -> DataFram
     A file that is no valid array becomes a single body. An array cannot be split, so one task
     reads each file; prefer JSON Lines for large ones.
     """
-    elements = F.transform(as_array(parse_strictly(F.col("value"))), lambda each: F.to_json(each))
-    bodies = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.posexplode(F.coalesce(elements, F.array("value"))).alias("index", "body"),
+    files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
+    elements = F.transform(as_array(F.col("content")), lambda element: F.to_json(element))
+    bodies = with_parsed(files, "content", F.col("value")).select(
+        "file_path", F.posexplode(F.coalesce(elements, F.array("value"))).alias("index", "body")
     )
     return _numbered(bodies, above)
 

@@ -4,10 +4,13 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import NoSharedFolder
+from tallyhouse.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,3 +42,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that are read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def partitioned_copy(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """A copy of ``rows`` from which one value of a column can be read alone, until the block ends."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "copy")
+    rows.repartition(column).write.parquet(path, partitionBy=column)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        FileSystem(spark, path).remove(path)

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.tables import require_columns, small_frame
 
+WriteMode = Literal["CREATE", "APPEND", "REPLACE"]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -158,6 +161,12 @@ class Store:
         """A table of the newest version. Use ``latest`` to read several from the same one."""
         return self.latest().read(name, default)
 
+    def write_table(self, name: str, rows: DataFrame, mode: WriteMode = "CREATE") -> int:
+        """Publish one write to one table. Returns the rows written."""
+        with self.publish() as draft:
+            modes = {"CREATE": draft.create, "APPEND": draft.append, "REPLACE": draft.replace}
+            return modes[mode](name, rows)
+
     @contextmanager
     def publish(self) -> Iterator[Draft]:
         """Yield a draft that becomes the newest version if the block ends without an error."""

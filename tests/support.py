@@ -33,9 +33,18 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, folder: str, ordered: bool = False) -> None:
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints; after an action, the plan as adaptive execution finally ran it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
+    """Compare a DataFrame with the result of a DuckDB statement."""
+    assert_same_rows(frame.toArrow(), run_sql(statement, folder))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
     """Compare column names, types and rows; floating-point values to nine digits."""
-    actual, expected = frame.toArrow(), run_sql(statement, folder)
     assert _columns(actual) == _columns(expected)
     arrange = list if ordered else _sorted
     actual_rows, expected_rows = arrange(_tuples(actual)), arrange(_tuples(expected))

@@ -1,7 +1,14 @@
-"""Every plan with an exact result returns the rows and types of its SQL statement."""
+"""Every plan with an exact result returns the rows and types of its SQL statement.
+
+Each runs on the sample extract, on a far dirtier one whose busy keys are cut into slices, and on
+empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tallyhouse.operators.skew import MIN_SLICE_ROWS_SETTING
 from tallyhouse.plans import (
     events,
     events_sql,
@@ -22,7 +29,7 @@ from tallyhouse.plans import (
     warehouse,
     warehouse_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 STATED_PLANS = [
     (stock.stock_totals, stock_sql.STOCK_TOTALS),
@@ -46,8 +53,10 @@ STATED_PLANS = [
     (movements.record_and_cancel_sales, movements_sql.SALES_WITH_CANCELLATIONS),
     (movements.transfer_stock, movements_sql.TRANSFER_VERDICTS),
     (movements.cancel_sales, movements_sql.RESTOCKED_INVENTORY),
+    (movements.cancel_sales_once, movements_sql.INVENTORY_RESTOCKED_ONCE),
     (movements.cancel_sales_by_invoice, movements_sql.INVOICE_CANCELLATIONS),
     (movements.audit_stock_changes, movements_sql.COUNT_AUDIT),
+    (movements.stock_card, movements_sql.STOCK_CARD),
     (movements.lost_sales, movements_sql.LOST_SALES),
     (movements.stockout_periods, movements_sql.STOCKOUT_PERIODS),
     (movements.daily_stock_value, movements_sql.DAILY_STOCK_VALUE),
@@ -70,12 +79,14 @@ STATED_PLANS = [
     (warehouse.monthly_sales_report, warehouse_sql.MONTHLY_SALES_REPORT),
     (warehouse.refresh_summary, warehouse_sql.SUMMARY_AROUND_REFRESH),
     (warehouse.sales_detail, warehouse_sql.SALES_DETAIL),
+    (warehouse.history, warehouse_sql.FACT_LISTING),
     (warehouse.reconcile_warehouse, warehouse_sql.FACT_DIFFERENCES),
     (warehouse.post_requests_and_load_warehouse, warehouse_sql.SUMMARY_AFTER_POSTING),
     (records.read_table, records_sql.COLUMN_PROFILE),
     (records.write_table, records_sql.ARCHIVE_STEPS),
     (records.assign_keys, records_sql.NEW_SALE_IDS),
     (records.check_constraints, records_sql.VIOLATIONS),
+    (records.upsert, records_sql.MERGED_PRODUCTS),
     (records.upsert_customers, records_sql.MERGED_CUSTOMERS),
     (records.customer_identity_groups, records_sql.IDENTITY_GROUPS),
     (records.recompute_purchase_totals, records_sql.RECOMPUTED_PURCHASE_TOTALS),
@@ -111,14 +122,37 @@ SORTED_PLANS = {
     pricing.price_list,
     warehouse.monthly_sales_report,
     warehouse.sales_detail,
+    warehouse.history,
     records.purchase_history,
 }
 
-each_stated_plan = pytest.mark.parametrize(
-    ("plan", "statement"), STATED_PLANS, ids=[plan.__name__ for plan, _ in STATED_PLANS]
-)
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
+@pytest.fixture(scope="module", params=["sample", "unruly", "empty"])
+def runs(request, spark):
+    """An extract folder and the selected plans' pending results on it, computed side by side."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    session = spark.newSession()
+    if request.param == "unruly":
+        session.conf.set(MIN_SLICE_ROWS_SETTING, 5)
 
-@each_stated_plan
-def test_on_the_sample_extract(spark, sample_dir, plan, statement):
-    assert_matches_sql(plan(spark, sample_dir), statement, sample_dir, plan in SORTED_PLANS)
+    def run(plan):
+        frame = plan(session, folder)
+        return frame.toArrow(), physical_plan(frame)
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    plans = [case["plan"] for case in cases if case["runs"] == request.param]
+    with ThreadPoolExecutor(5) as pool:
+        yield folder, {plan: pool.submit(run, plan) for plan in plans}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("plan", "statement"), STATED_PLANS, ids=[plan.__name__ for plan, _ in STATED_PLANS]
+)
+def test_plan_matches_its_statement(runs, plan, statement):
+    folder, results = runs
+    rows, steps = results[plan].result()
+    assert_same_rows(rows, run_sql(statement, folder), ordered=plan in SORTED_PLANS)
+    assert not [step for step in UNSCALABLE_STEPS if step in steps]
