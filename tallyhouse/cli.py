@@ -95,6 +95,11 @@ def ingest_log(spark: SparkSession, files: str, events_dir: str, arrays: bool =
     event_log.ingest_log_files(Store(spark, events_dir), files, arrays)
 
 
+def compact(spark: SparkSession, state_dir: str, table: str, key: str) -> None:
+    """Rewrite a table of many small appends as one folder, sorted by a key."""
+    Store(spark, state_dir).compact(table, key)
+
+
 def query(spark: SparkSession, plan: str, extract_dir: str, output: str = "") -> None:
     """Run a plan such as stock.stock_status; print its first rows or write all as Parquet."""
     module, _, name = plan.partition(".")
@@ -127,6 +132,7 @@ COMMANDS = (
     refresh,
     check,
     ingest_log,
+    compact,
     query,
     show,
 )

@@ -14,7 +14,7 @@ from tallyhouse.sources.tables import open_tables, table_path
 
 
 def _widened(schema: StructType) -> StructType:
-    """Posting accepts any quantity, so the books hold totals in a type that no request overflows."""
+    """Posting accepts any quantity, so the books hold totals in a type that none overflows."""
     return StructType(
         [
             StructField(field.name, schemas.MONEY) if field.dataType == schemas.AMOUNT else field
@@ -24,7 +24,10 @@ def _widened(schema: StructType) -> StructType:
 
 
 def open_books(
-    spark: SparkSession, extract_dir: str, books_dir: str, tables: Iterable[str] = schemas.OPERATIONAL
+    spark: SparkSession,
+    extract_dir: str,
+    books_dir: str,
+    tables: Iterable[str] = schemas.OPERATIONAL,
 ) -> Store:
     """Start the books from an extract. Tables that they have already are left alone.
 
@@ -36,7 +39,9 @@ def open_books(
         open_tables(spark, extract_dir, *missing)
         with books.publish() as draft:
             for name in missing:
-                draft.adopt(name, table_path(extract_dir, name), _widened(schemas.OPERATIONAL[name]))
+                draft.adopt(
+                    name, table_path(extract_dir, name), _widened(schemas.OPERATIONAL[name])
+                )
     return books
 
 

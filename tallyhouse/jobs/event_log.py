@@ -39,7 +39,9 @@ def ingest_log_files(store: Store, path: str, arrays: bool = False) -> Snapshot:
     return draft
 
 
-def export_alerts(products: DataFrame, inventory: DataFrame, raised_at: datetime, path: str) -> None:
+def export_alerts(
+    products: DataFrame, inventory: DataFrame, raised_at: datetime, path: str
+) -> None:
     """Write an alert document for every low product to a new folder of JSON Lines files."""
     alert_documents(low_stock(products, inventory), raised_at).write.text(path)
 

@@ -8,6 +8,7 @@ may or may not have gone through is simply submitted again.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tallyhouse.operators.ledger import (
 from tallyhouse.operators.merge import unseen
 from tallyhouse.operators.movements import PAPERWORK, direct_movements, of_kind, returned_lines
 from tallyhouse.operators.replay import replay, replay_additions
+from tallyhouse.session import in_parallel
 from tallyhouse.sources import schemas
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.tables import conform
@@ -98,11 +100,13 @@ def post_requests(books: Store, requests: DataFrame) -> Posting:
     """
     with books.publish() as draft:
         fresh = _not_posted(draft, requests)
-        cancels = of_kind(fresh, CANCEL).where(F.col("sale_id") <= _id_marks(draft, _SALES)["given"])
+        is_given = F.col("sale_id") <= _id_marks(draft, _SALES)["given"]
+        cancels = of_kind(fresh, CANCEL).where(is_given)
         movements = direct_movements(fresh, PAPERWORK).unionByName(
             returned_lines(cancels, draft.read("sale_details")), allowMissingColumns=True
         )
-        return _post(draft, replay(draft.read("inventory"), movements), (_PURCHASES, _SALES), cancels)
+        ledger = replay(draft.read("inventory"), movements)
+        return _post(draft, ledger, (_PURCHASES, _SALES), cancels)
 
 
 def record_purchases(books: Store, requests: DataFrame) -> Posting:
@@ -154,7 +158,9 @@ def cancel_sales_by_invoice(books: Store, requests: DataFrame) -> DataFrame:
     """
     with books.publish() as draft:
         fresh = _not_posted(draft, of_kind(requests, CANCEL), CANCELLATIONS)
-        draft.append(CANCELLATIONS, cancellations.resolve_invoices(fresh, draft.read("sale_headers")))
+        draft.append(
+            CANCELLATIONS, cancellations.resolve_invoices(fresh, draft.read("sale_headers"))
+        )
         outcomes = draft.last_written(CANCELLATIONS)
         draft.append(CANCELLATION_QUARANTINE, outcomes.where(F.isnull("sale_id")))
         posting = _post_cancellations(draft, outcomes.where(F.col("outcome") == cancellations.DONE))
@@ -188,24 +194,34 @@ def _post(
     cancels: DataFrame | None = None,
 ) -> Posting:
     """Write the ledger, which runs the replay once, and then everything that follows from it."""
-    draft.append(LEDGER, conform(ledger, schemas.STOCK_LEDGER))
-    posted = draft.last_written(LEDGER)
-    replace = {"inventory": closing_inventory(draft.read("inventory"), posted)}
-    append = {
-        AUDIT: audit_trail(posted, above=draft.row_count(AUDIT)),
-        QUARANTINE: unapplied(posted),
-    }
-    made = {}
-    for document in documents:
-        made[document.kind] = _new_documents(draft, document, posted)
-        for table in (document.headers, document.lines):
-            append[table] = conform(made[document.kind], draft.schema(table))
-    if cancels is not None and not cancels.isEmpty():
-        headers = cancellations.mark_cancelled(draft.read("sale_headers"), cancels)
-        new = append.pop("sale_headers", None)
-        replace["sale_headers"] = headers if new is None else headers.union(new)
-    draft.write(append, replace)
-    return Posting(posted, made)
+
+    def mark_sales() -> None:
+        if cancels is not None and not cancels.isEmpty():
+            headers = draft.read("sale_headers")
+            draft.replace("sale_headers", cancellations.mark_cancelled(headers, cancels))
+
+    write_ledger = partial(draft.append, LEDGER, conform(ledger, schemas.STOCK_LEDGER))
+    find_ids = [partial(_id_marks, draft, document) for document in documents]
+    in_parallel(draft.spark, [write_ledger, mark_sales, *find_ids])
+    posting = Posting(draft.last_written(LEDGER), {})
+
+    def keep_inventory() -> None:
+        draft.replace("inventory", closing_inventory(draft.read("inventory"), posting.ledger))
+
+    def keep_audit() -> None:
+        draft.append(AUDIT, audit_trail(posting.ledger, above=draft.row_count(AUDIT)))
+
+    def quarantine() -> None:
+        draft.append(QUARANTINE, unapplied(posting.ledger))
+
+    def add_documents(document: _Document) -> None:
+        made = posting.documents[document.kind] = _new_documents(draft, document, posting.ledger)
+        tables = (document.headers, document.lines)
+        draft.write(append={table: conform(made, draft.schema(table)) for table in tables})
+
+    additions = [partial(add_documents, document) for document in documents]
+    in_parallel(draft.spark, [keep_inventory, keep_audit, quarantine, *additions])
+    return posting
 
 
 def _id_marks(draft: Draft, document: _Document) -> dict[str, int]:
@@ -228,7 +244,8 @@ def _id_marks(draft: Draft, document: _Document) -> dict[str, int]:
 def _new_documents(draft: Draft, document: _Document, ledger: DataFrame) -> DataFrame:
     """The accepted requests of one kind with the columns of their header and line, ids included."""
     marks = _id_marks(draft, document)
-    numbered, used = derive_keys(of_kind(ledger, document.kind).where(is_accepted()), "number", "seq")
+    accepted = of_kind(ledger, document.kind).where(is_accepted())
+    numbered, used = derive_keys(accepted, "number", "seq")
     ids = {
         document.key: F.col("number") + marks["header"],
         "line_id": F.col("number") + marks["line"],

@@ -56,7 +56,9 @@ def receive_extract(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return dict(zip(OPERATIONAL, in_parallel(spark, reads), strict=True))
 
 
-def check_constraints(report: Store, tables: Tables, rules: Sequence[Rule] = SOURCE_RULES) -> Snapshot:
+def check_constraints(
+    report: Store, tables: Tables, rules: Sequence[Rule] = SOURCE_RULES
+) -> Snapshot:
     """Publish every violation of the rules, and a count for each rule."""
     with report.publish() as draft:
         draft.replace(VIOLATIONS, violations(tables, rules))

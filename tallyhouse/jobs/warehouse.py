@@ -20,9 +20,9 @@ from tallyhouse.errors import ConstraintViolation, error_code
 from tallyhouse.functions.money import total
 from tallyhouse.jobs.posting import post_requests
 from tallyhouse.operators import star
-from tallyhouse.operators.constraints import screen, violations
+from tallyhouse.operators.constraints import screen
 from tallyhouse.operators.keys import derive_keys
-from tallyhouse.operators.merge import ACTION, KEPT, apply_changes, within_range
+from tallyhouse.operators.merge import ACTION, INSERTED, KEPT, apply_changes, within_range
 from tallyhouse.operators.pricing import apply_product_updates
 from tallyhouse.operators.sales import recorded_before
 from tallyhouse.operators.star import Dimension, Star
@@ -171,7 +171,7 @@ class Load:
         in_parallel(self.draft.spark, [partial(self._dimension, *each) for each in rows.items()])
 
     def remove_cancelled(self, headers: DataFrame) -> None:
-        """Drop the stored facts of cancelled sales. The table is rewritten only if there are any."""
+        """Drop the stored facts of cancelled sales, rewriting the table only if there are any."""
         if FACTS not in self.draft:
             return
         stored, cancelled = self.draft.read(FACTS), headers.where(F.col("status") == CANCELLED)
@@ -210,9 +210,9 @@ class Load:
 
     def verify(self) -> None:
         """Check the new facts' keys. Dimension rows never leave, so the old facts' still hold."""
-        tables = vars(read_star(self.draft)) | {FACTS: self.draft.last_written(FACTS)}
-        if orphan := violations(tables, star.FOREIGN_KEYS).first():
-            raise ConstraintViolation(f"fact {orphan.row_id} has an unknown {orphan.column_name}")
+        added = replace(read_star(self.draft), fact_sales=self.draft.last_written(FACTS))
+        if orphan := star.unmatched_keys(added).first():
+            raise ConstraintViolation(f"a fact has the unknown {orphan.dimension} {orphan.key}")
 
     def record_counts(self) -> None:
         rows = []
@@ -221,7 +221,7 @@ class Load:
             row = {"load": self.number, "target": target, "rows_stored": stored, **counts}
             log.info("%s", row)
             rows.append([row.get(column) for column in schemas.LOAD_COUNTS.names])
-        self.draft.append(COUNTS, small_frame(self.draft.spark, rows, schemas.LOAD_COUNTS).coalesce(1))
+        self.draft.append(COUNTS, small_frame(self.draft.spark, rows, schemas.LOAD_COUNTS))
 
     def _dimension(self, dimension: Dimension, rows: DataFrame) -> None:
         table, notes = dimension.table, self.draft.notes
@@ -233,14 +233,16 @@ class Load:
             dimension, stored, rows, notes.get(dimension.key, 0), self.number
         )
         # A known day has nothing to overwrite, whereas a product or customer counts as processed.
-        counted = F.col("added_in") == self.number if dimension is star.DATES else F.col(ACTION) != KEPT
+        counted = F.col(ACTION) == INSERTED if dimension is star.DATES else F.col(ACTION) != KEPT
         tally = Observation()
         self.draft.replace(
             table, merged.observe(tally, F.count_if(counted).alias("rows_written")).drop(ACTION)
         )
         self._count(table, **tally.get)
 
-    def _add_facts(self, new: DataFrame, headers: DataFrame, lines: DataFrame, match: Match) -> None:
+    def _add_facts(
+        self, new: DataFrame, headers: DataFrame, lines: DataFrame, match: Match
+    ) -> None:
         notes = self.draft.notes
         if FACTS in self.draft:
             stored = read_star(self.draft)

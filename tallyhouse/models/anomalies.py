@@ -35,6 +35,7 @@ def unusual_stock_updates(updates: DataFrame) -> DataFrame:
     overall = changes.groupBy("is_loss").agg(
         F.avg(size).alias("usual"), F.avg(size * size).alias("usual_square")
     )
+    # Two rows at most: one for losses and one for gains.
     scored = changes.join(F.broadcast(overall), "is_loss")
     for peer, name in (("product_id", "product_z"), ("user_name", "user_z")):
         peers = changes.groupBy(peer, "is_loss").agg(

@@ -52,4 +52,5 @@ def cancellation_risk(headers: DataFrame, scored_from: date, prior_sales: int =
             .withColumn("log_odds", F.col("log_odds") + F.zeroifnull("shift"))
             .drop("shift")
         )
-    return scored.select("sale_id", "cancelled", (1 / (1 + F.exp(-F.col("log_odds")))).alias("risk"))
+    risk = 1 / (1 + F.exp(-F.col("log_odds")))
+    return scored.select("sale_id", "cancelled", risk.alias("risk"))

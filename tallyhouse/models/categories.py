@@ -40,7 +40,10 @@ def suggest_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
         .groupBy("word", F.col("label").alias("candidate"))
         .count()
         .groupBy("word")
-        .agg(F.sum("count").alias("all"), F.collect_list(F.struct("candidate", "count")).alias("each"))
+        .agg(
+            F.sum("count").alias("all"),
+            F.collect_list(F.struct("candidate", "count")).alias("each"),
+        )
     )
     own_use = F.isnotnull("label").cast("int")
     own_vote = F.col("label").eqNullSafe(F.col("candidate")).cast("int")

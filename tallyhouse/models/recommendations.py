@@ -9,6 +9,8 @@ from tallyhouse.operators.skew import splittable
 from tallyhouse.operators.stock import with_total_stock
 from tallyhouse.sources.scratch import checkpointed
 
+_PAIR = ("customer_id", "product_id")
+
 
 def recommend_products(
     sold: DataFrame,
@@ -30,10 +32,7 @@ def recommend_products(
     # A struct keeps the products without a category together as one more category.
     shelves = products.select("product_id", F.struct("category_id").alias("shelf"), "status")
     owned = checkpointed(
-        sold.select("customer_id", "product_id")
-        .dropna()
-        .distinct()
-        .join(shelves.drop("status"), "product_id")
+        sold.select(*_PAIR).dropna().distinct().join(shelves.drop("status"), "product_id")
     )
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     shelf_buyers = owned.groupBy("shelf").agg(F.count("*").alias("shelf_buyers"))
@@ -46,26 +45,25 @@ def recommend_products(
     )
     tastes = owned.groupBy("customer_id", "shelf").agg(F.count("*").alias("on_shelf"))
     totals = tastes.groupBy("customer_id").agg(F.sum("on_shelf").alias("in_all"))
+    common_taste = prior_purchases / max(owned.count(), 1)
 
-    def leaders(counts: DataFrame, owns: str, *keys: str) -> DataFrame:
+    def leaders(counts: DataFrame, owns: str, keys: list[str], own_taste: Column) -> DataFrame:
         ranked = running(offer, keys, [-F.col("buyers"), "product_id"], rank=position())
         wanted = counts.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col(owns) + places)))
-        return wanted.join(ranked, [*keys, "rank"]).select("customer_id", *offer.columns)
+        weight = (F.col("buyers") * (own_taste + common_taste)).alias("weight")
+        return wanted.join(splittable(ranked), [*keys, "rank"]).select(*_PAIR, weight)
 
-    candidates = leaders(tastes, "on_shelf", "shelf").union(leaders(totals, "in_all")).distinct()
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    candidates = leaders(tastes, "on_shelf", ["shelf"], F.col("on_shelf") / F.col("shelf_buyers"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
     return (
-        candidates.join(owned, ["customer_id", "product_id"], "left_anti")
-        .join(splittable(tastes), ["customer_id", "shelf"], "left")
-        .join(splittable(totals), "customer_id")
-        .withColumn("score", _score(owned.count(), prior_purchases))
+        candidates.union(leaders(totals, "in_all", [], F.lit(0)))
+        .unionByName(owned.select(*_PAIR), allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(F.max("weight").alias("weight"), F.bool_and(F.isnotnull("weight")).alias("is_new"))
+        .where("is_new")
         .withColumn("position", F.row_number().over(best))
         .where(F.col("position") <= places)
+        .join(totals, "customer_id")
+        .withColumn("score", F.col("weight") / (F.col("in_all") + prior_purchases))
         .select("customer_id", "position", "product_id", "score")
     )
-
-
-def _score(all_purchases: int, prior_purchases: float) -> Column:
-    own = F.zeroifnull("on_shelf") / F.col("shelf_buyers")
-    common = prior_purchases / max(all_purchases, 1)
-    return F.col("buyers") * (own + common) / (F.col("in_all") + prior_purchases)

@@ -16,7 +16,9 @@ from tallyhouse.sources.scratch import checkpointed
 _HABITS = ("recency_days", "sale_count", "spend")
 
 
-def customer_segments(headers: DataFrame, today: date, segments: int = 5, seed: int = 7) -> DataFrame:
+def customer_segments(
+    headers: DataFrame, today: date, segments: int = 5, seed: int = 7
+) -> DataFrame:
     """Each customer's habits up to today, and a ``segment`` from k-means over them.
 
     The habits are log-scaled and standardised. Segments are numbered by rising typical spend.
@@ -32,11 +34,15 @@ def customer_segments(headers: DataFrame, today: date, segments: int = 5, seed:
         )
     )
     logs = [F.log1p(F.greatest(habit, F.lit(0))) for habit in _HABITS]
-    means, spreads = customers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    means, spreads = customers.agg(
+        F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    ).first()
     if not any(spreads):
         return customers.withColumn("segment", F.lit(1))
 
-    scaled = [(log - mean) / (spread or 1) for log, mean, spread in zip(logs, means, spreads, strict=True)]
+    scaled = [
+        (log - mean) / (spread or 1) for log, mean, spread in zip(logs, means, spreads, strict=True)
+    ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(points)
     spends = [center[-1] for center in model.clusterCenters()]

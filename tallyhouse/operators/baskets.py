@@ -28,7 +28,8 @@ def frequent_baskets(
     so survives a few large baskets that share dozens of products.
 
     The largest baskets are never expanded. They are fewer than a set needs, so every frequent set
-    also turns up elsewhere, and a bit mask per product adds them to its count.
+    also turns up elsewhere, and a bit mask per product adds them to its count. The other baskets
+    hold only frequent products, of which there are at most the mean basket size / ``min_share``.
     """
     contents = checkpointed(sold.select("sale_id", "product_id").dropna().distinct())
     sizes = contents.groupBy("sale_id").count()

@@ -44,8 +44,9 @@ def resolve_invoices(cancellations: DataFrame, headers: DataFrame) -> DataFrame:
     earliest = requests.groupBy("invoice_no").agg(
         F.min_by("seq", F.struct("ts", "seq")).alias("first_seq")
     )
+    named = headers.join(distinct_for_lookup(cancellations.select("invoice_no")), "invoice_no")
     found = (
-        headers.join(distinct_for_lookup(cancellations.select("invoice_no")), "invoice_no")
+        splittable(named)
         .groupBy("invoice_no")
         .agg(
             F.count("*").alias("sales"),

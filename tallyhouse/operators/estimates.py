@@ -42,7 +42,9 @@ def approx_amount_quantiles(sold: DataFrame, accuracy: int = 2_000) -> DataFrame
     group = ["warehouse_id", "year"]
     names = [f"p{percentile}" for percentile in PERCENTILES]
     lines = sold.select("warehouse_id", F.year("sold_at").alias("year"), "amount").dropna()
-    found = F.percentile_approx("amount", [percentile / 100 for percentile in PERCENTILES], accuracy)
+    found = F.percentile_approx(
+        "amount", [percentile / 100 for percentile in PERCENTILES], accuracy
+    )
     estimates = checkpointed(
         lines.groupBy(*group).agg(
             F.count("*").alias("line_count"),
@@ -75,7 +77,9 @@ def approx_best_sellers(sold: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy("warehouse_id")
         .agg(F.count("*").alias("warehouse_lines"), leaders.alias("leaders"))
         .select(
-            "warehouse_id", "warehouse_lines", F.inline("leaders").alias("product_id", "line_estimate")
+            "warehouse_id",
+            "warehouse_lines",
+            F.inline("leaders").alias("product_id", "line_estimate"),
         )
         .where(F.col("line_estimate") >= F.col("warehouse_lines") * reported_share)
         .select("warehouse_id", "product_id", "warehouse_lines", "line_estimate")

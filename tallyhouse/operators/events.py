@@ -68,15 +68,20 @@ def _detail(name: str) -> Column:
     return member("details", name)
 
 
+def _quantities() -> tuple[Column, Column]:
+    return as_integer(_detail("cantidad_anterior")), as_integer(_detail("cantidad_nueva"))
+
+
 def stock_updates(events: DataFrame, *keep: Column | str) -> DataFrame:
     """The logged stock updates as a typed table, followed by the columns in ``keep``."""
+    before, after = _quantities()
     return events.where(F.col("event_type") == STOCK_UPDATE).select(
         "log_id",
         "event_time",
         "user_name",
         "product_id",
-        as_integer(_detail("cantidad_anterior")).alias("quantity_before"),
-        as_integer(_detail("cantidad_nueva")).alias("quantity_after"),
+        before.alias("quantity_before"),
+        after.alias("quantity_after"),
         as_string(_detail("motivo")).alias("reason"),
         *keep,
     )
@@ -95,6 +100,15 @@ def low_stock_events(events: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
+def stock_signals(events: DataFrame) -> DataFrame:
+    """The alerts (``is_alert``) and the restocks that have a time and a product."""
+    before, after = _quantities()
+    is_alert = F.col("event_type") == LOW_STOCK_ALERT
+    is_restock = (F.col("event_type") == STOCK_UPDATE) & (after > before)
+    signals = events.where(is_alert | is_restock)
+    return signals.select("log_id", "product_id", "event_time", is_alert.alias("is_alert")).dropna()
+
+
 def new_products(events: DataFrame) -> DataFrame:
     """The logged product registrations, with tags as a list and specifications as a map."""
     tags = as_array(_detail("etiquetas_extra")).cast("array<string>")
@@ -113,12 +127,16 @@ def product_attributes(registrations: DataFrame) -> DataFrame:
     """``new_products`` in long form: a row for the category, each tag and each specification."""
 
     def row(attribute: str, name: Column, value: Column) -> Column:
-        return F.struct(F.lit(attribute).alias("attribute"), name.alias("name"), value.alias("value"))
+        return F.struct(
+            F.lit(attribute).alias("attribute"), name.alias("name"), value.alias("value")
+        )
 
     groups = F.array(
         F.array(row("CATEGORY", F.lit("categoria"), F.col("category"))),
         F.transform("tags", lambda tag, index: row("TAG", (index + 1).cast("string"), tag)),
-        F.transform(F.map_entries("specifications"), lambda pair: row("SPEC", pair.key, pair.value)),
+        F.transform(
+            F.map_entries("specifications"), lambda pair: row("SPEC", pair.key, pair.value)
+        ),
     )
     return registrations.select(
         "log_id", "event_time", "product_id", F.inline(F.flatten(F.array_compact(groups)))

@@ -17,7 +17,9 @@ def group_identities(records: DataFrame) -> DataFrame:
     """
     holders = records.select("customer_id", document_number("identification").alias("number"))
     lowest = holders.dropna().groupBy("number").agg(F.min("customer_id").alias("low"))
-    ties = holders.join(splittable(lowest), "number").select(F.col("customer_id").alias("high"), "low")
+    ties = holders.join(splittable(lowest), "number").select(
+        F.col("customer_id").alias("high"), "low"
+    )
     members = _tie_to_lowest(ties.where("high > low")).toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     return (

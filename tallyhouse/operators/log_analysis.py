@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import shifted
 from tallyhouse.functions.json_values import as_object, json_type
-from tallyhouse.operators.events import low_stock_events, stock_updates
+from tallyhouse.operators.events import stock_updates
 from tallyhouse.operators.ordered import first_after, last_before, running
 from tallyhouse.sources.scratch import checkpointed
 
@@ -18,7 +18,9 @@ def payload_profile(events: DataFrame) -> DataFrame:
     """Which payload fields each event type carries, under which JSON types, and from when."""
     return (
         events.where(F.isnotnull("event_type"))
-        .select("log_id", "event_type", F.explode(as_object(F.col("details"))).alias("field", "value"))
+        .select(
+            "log_id", "event_type", F.explode(as_object(F.col("details"))).alias("field", "value")
+        )
         .groupBy("event_type", "field", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("document_count"),
@@ -54,14 +56,6 @@ def stock_log_gaps(events: DataFrame) -> DataFrame:
     )
 
 
-def stock_signals(events: DataFrame) -> DataFrame:
-    """The timed alerts (``is_alert``) and restocks of known products."""
-    columns = ["log_id", "product_id", "event_time"]
-    alerts = low_stock_events(events).select(*columns, F.lit(True).alias("is_alert"))
-    restocks = stock_updates(events).where("quantity_after > quantity_before")
-    return alerts.union(restocks.select(*columns, F.lit(False))).dropna()
-
-
 def match_restocks(signals: DataFrame, window: timedelta = RESTOCK_WINDOW) -> DataFrame:
     """Each alert with its product's first restock strictly after it, if that comes in time."""
     restock = F.when(~F.col("is_alert"), F.struct("log_id", "event_time"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKey
+from tallyhouse.sources.scratch import checkpointed
 
 ACTION = "action"
 UPDATED = "UPDATED"
@@ -80,8 +81,11 @@ def within_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose integer key is not stored yet."""
-    return batch.join(within_range(stored, batch, key).select(key), key, "left_anti")
+    """The rows of a batch whose integer key is not stored yet, cheap to read several times."""
+    known = within_range(stored, batch, key).select(key)
+    if known.isEmpty():
+        return batch
+    return checkpointed(batch.join(known, key, "left_anti").select(*batch.columns))
 
 
 def consecutive_batches(rows: DataFrame, key: str, batches: int) -> Iterator[DataFrame]:

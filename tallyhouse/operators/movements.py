@@ -54,7 +54,8 @@ def returned_lines(cancellations: DataFrame, sale_lines: DataFrame) -> DataFrame
     The result is checkpointed, so that the table of all sale lines is searched only once.
     """
     lines = sale_lines.select("sale_id", "line_id", "product_id", "warehouse_id", "quantity")
-    returned = lines.join(distinct_for_lookup(cancellations.select("seq", "ts", "sale_id")), "sale_id")
+    named = distinct_for_lookup(cancellations.select("seq", "ts", "sale_id"))
+    returned = lines.join(named, "sale_id")
     filled = {"kind": F.lit(CANCEL), "to_warehouse_id": F.lit(None).cast("long")}
     return checkpointed(returned.withColumns(filled).select(*MOVEMENT, "line_id"))
 

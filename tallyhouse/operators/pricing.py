@@ -42,7 +42,8 @@ def _unacceptable(price: Column) -> Column:
 def split_by_price_rule(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The product rows that keep the rule, and those that break it with their ``error_code``."""
     offends = at_or_below_cost(F.col("sale_price"))
-    return rows.where(~offends), rows.where(offends).withColumn("error_code", F.lit(PRICE_RULE_CODE))
+    refused = rows.where(offends).withColumn("error_code", F.lit(PRICE_RULE_CODE))
+    return rows.where(~offends), refused
 
 
 def apply_product_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
@@ -177,6 +178,7 @@ def markdowns(
     proposed = from_cents(cut_repeatedly(cents, F.col("cuts"), factor))
     # Cuts move a price steadily towards zero, so the lowest is the first or the last.
     offends = at_or_below_cost(F.least(from_cents(cut_once(cents, factor)), "proposed_price"))
+    final = F.when(offends, F.col("sale_price")).otherwise(F.col("proposed_price"))
     return (
         _with_cuts(products, inventory, as_of, days)
         .withColumn("proposed_price", proposed)
@@ -185,7 +187,7 @@ def markdowns(
             "cuts",
             F.col("sale_price").alias("old_price"),
             "proposed_price",
-            F.when(offends, F.col("sale_price")).otherwise(F.col("proposed_price")).alias("sale_price"),
+            final.alias("sale_price"),
             F.when(offends, PRICE_RULE_CODE).alias("error_code"),
         )
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.operators.merge import latest_per_key
 from tallyhouse.operators.ordered import running, sum_after
-from tallyhouse.operators.skew import splittable
 from tallyhouse.operators.stock import low_stock, with_total_stock
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.sources.scratch import checkpointed
@@ -59,21 +58,31 @@ def reorder_list(products: DataFrame, inventory: DataFrame, delivered: DataFrame
         low_stock(products, inventory)
         .join(latest_per_key(delivered, ["product_id"], DELIVERY_ORDER), "product_id", "left")
         .withColumn("shortfall", shortfall)
-        .select("product_id", "total_stock", "shortfall", "supplier_id", "purchased_at", "unit_price")
+        .select(
+            "product_id", "total_stock", "shortfall", "supplier_id", "purchased_at", "unit_price"
+        )
     )
 
 
 def fifo_inventory_value(
     products: DataFrame, inventory: DataFrame, delivered: DataFrame
 ) -> DataFrame:
-    """Stock valued first in, first out: what is left came from the newest priced deliveries."""
+    """Stock valued first in, first out: what is left came from the newest priced deliveries.
+
+    The stock goes after a product's deliveries as a negative quantity. Summing backwards from
+    there tells each delivery how many units the newer ones have left uncovered.
+    """
     stocked = with_total_stock(products, inventory).where("total_stock > 0")
-    layers = checkpointed(delivered.where(F.isnotnull("unit_price")).drop("supplier_id"))
-    taken = F.least("quantity", F.col("total_stock") - F.col("newer_units"))
+    on_hand = stocked.select(
+        "product_id", (-F.col("total_stock")).alias("quantity"), F.lit(True).alias("is_last")
+    )
+    priced = delivered.where(F.isnotnull("unit_price")).drop("supplier_id")
+    layers = checkpointed(priced.unionByName(on_hand, allowMissingColumns=True))
+    uncovered = sum_after(-F.col("quantity"))
+    taken = F.least("quantity", "uncovered")
     costs = (
-        running(layers, ["product_id"], DELIVERY_ORDER, newer_units=sum_after(F.col("quantity")))
-        .join(splittable(stocked.select("product_id", "total_stock")), "product_id")
-        .where("newer_units < total_stock")
+        running(layers, ["product_id"], ["is_last", *DELIVERY_ORDER], uncovered=uncovered)
+        .where("uncovered > 0")
         .groupBy("product_id")
         .agg(
             F.sum(taken).alias("covered_units"),

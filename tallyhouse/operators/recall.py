@@ -36,7 +36,10 @@ def trace_deliveries(delivered: DataFrame, requests: DataFrame) -> DataFrame:
         .select("product_id", *_ORDER, "warehouse_id", "to_warehouse_id")
     )
     origins = delivered.select(
-        "product_id", *_ORDER, F.col("warehouse_id").alias("to_warehouse_id"), F.lit(0).alias("hops")
+        "product_id",
+        *_ORDER,
+        F.col("warehouse_id").alias("to_warehouse_id"),
+        F.lit(0).alias("hops"),
     )
     steps = transfers.distinct().unionByName(origins, allowMissingColumns=True)
     whole = steps.withColumn(SLICE, F.lit(0))

@@ -47,7 +47,8 @@ def replay(
     whole = F.lit(None).cast("int")
     openings = inventory.select(*STOCK_KEY, "stock", whole.alias(SLICE))
     sliced = valid.distinct().withColumn(SLICE, whole)
-    if slicing := find_slicing(valid, ["product_id"], order):
+    workload = valid.unionByName(inventory.select("product_id"), allowMissingColumns=True)
+    if slicing := find_slicing(workload, ["product_id"], order):
         busy = checkpointed(slicing.label(valid.where(slicing.applies).distinct()))
         starts = _slice_openings(
             inventory.where(slicing.applies),
@@ -94,7 +95,9 @@ def _judge(
     openings: DataFrame, sliced: DataFrame, order: Sequence[str], compare_warehouses: bool = False
 ) -> DataFrame:
     """One shuffle and one pass. Opening stocks have no time, so they sort ahead of movements."""
-    first = openings.select(*_CELL, F.lit("OPENING").alias("kind"), F.col("stock").alias("quantity"))
+    first = openings.select(
+        *_CELL, F.lit("OPENING").alias("kind"), F.col("stock").alias("quantity")
+    )
     rows = sliced.unionByName(first, allowMissingColumns=True)
     return (
         rows.repartition(*_GROUP)
@@ -169,7 +172,9 @@ def _cells(inventory: DataFrame, busy: DataFrame, all_warehouses: bool) -> DataF
     if all_warehouses:
         slices = cells.groupBy("product_id").agg(F.collect_set(SLICE).alias("slices"))
         known = cells.select(*STOCK_KEY).union(inventory.select(*STOCK_KEY)).distinct()
-        cells = known.join(slices, "product_id").select(*STOCK_KEY, F.explode("slices").alias(SLICE))
+        cells = known.join(slices, "product_id").select(
+            *STOCK_KEY, F.explode("slices").alias(SLICE)
+        )
     initial = inventory.select(*STOCK_KEY, F.struct("stock").alias("initial"))
     return cells.join(initial, STOCK_KEY, "left")
 

@@ -6,12 +6,14 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import during, weeks_since
 from tallyhouse.operators.catalog import is_active
 from tallyhouse.operators.ledger import STOCK_KEY
+from tallyhouse.operators.ordered import first_after, last_before, running, sum_before
+from tallyhouse.sources.scratch import checkpointed
 
 DEMAND_DAYS = 90
 
@@ -46,29 +48,33 @@ def rebalance_transfers(
 
     The largest surplus serves the largest need first. Laid end to end, a product's surpluses and
     its needs are two rulers; every stretch between neighbouring marks of either is one transfer.
-    That takes no pairing of donors with receivers, and a window sees one row per warehouse.
+    That takes two ordered passes, and no pairing of all donors with all receivers.
     """
     recent = sold.where(during("sold_at", today - timedelta(days=days), today))
     balance = F.col("stock") - F.col("units_sold")
-    uneven = (
+    uneven = checkpointed(
         days_of_cover(inventory.where("stock >= 0"), recent, today, days)
         .where(balance != 0)
         .select(*STOCK_KEY, (balance > 0).alias("gives"), F.abs(balance).alias("units"))
-        .repartition("product_id")
     )
-    ruler = Window.partitionBy("product_id", "gives").orderBy(F.desc("units"), "warehouse_id")
-    downwards = Window.partitionBy("product_id").orderBy(F.desc("mark"))
-
-    def owner(side):
-        return F.last(F.when(side, F.col("warehouse_id")), ignorenulls=True).over(downwards)
-
+    units, gives, here = F.col("units"), F.col("gives"), F.col("warehouse_id")
+    marks = running(
+        uneven, ["product_id", "gives"], [-units, here], start=sum_before(units)
+    ).withColumn("mark", F.col("start") + units)
+    stretches = running(
+        marks,
+        ["product_id"],
+        ["mark", "gives"],
+        previous_mark=last_before(F.col("mark")),
+        next_donor=first_after(F.when(gives, here)),
+        next_receiver=first_after(F.when(~gives, here)),
+    )
     return (
-        uneven.withColumn("mark", F.sum("units").over(ruler))
-        .select(
+        stretches.select(
             "product_id",
-            owner(F.col("gives")).alias("warehouse_id"),
-            owner(~F.col("gives")).alias("to_warehouse_id"),
-            (F.col("mark") - F.lead("mark", 1, 0).over(downwards)).alias("quantity"),
+            F.when(gives, here).otherwise(F.col("next_donor")).alias("warehouse_id"),
+            F.when(~gives, here).otherwise(F.col("next_receiver")).alias("to_warehouse_id"),
+            (F.col("mark") - F.zeroifnull("previous_mark")).alias("quantity"),
         )
         .where("quantity > 0")
         .dropna()

@@ -143,8 +143,8 @@ def abc_classes(
 def gross_margin(sold: DataFrame, delivered: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly margin per product, each line costed at the last price paid up to its sale.
 
-    Before a product's first priced delivery its current purchase price stands in. Deliveries and
-    sales are merged into one timeline per product, along which the last price is carried forward.
+    Deliveries and sales are merged into one timeline per product, along which the last price is
+    carried forward. It opens with the current purchase price, for sales before any delivery.
     """
     prices = delivered.where(F.isnotnull("unit_price")).select(
         "product_id",
@@ -161,14 +161,16 @@ def gross_margin(sold: DataFrame, delivered: DataFrame, products: DataFrame) ->
         "quantity",
         "amount",
     ).dropna()
-    timeline = checkpointed(prices.unionByName(sales, allowMissingColumns=True))
-    priced = running(
-        timeline, ["product_id"], ["at", "is_sale", "line_id"], paid=last_before(F.col("unit_price"))
+    stand_ins = products.select("product_id", F.col("purchase_price").alias("unit_price"))
+    timeline = checkpointed(
+        prices.unionByName(stand_ins, allowMissingColumns=True).unionByName(
+            sales, allowMissingColumns=True
+        )
     )
+    paid = last_before(F.col("unit_price"))
     return (
-        priced.where("is_sale")
-        .join(products.select("product_id", "purchase_price"), "product_id", "left")
-        .withColumn("cost", F.col("quantity") * F.coalesce("paid", "purchase_price"))
+        running(timeline, ["product_id"], ["at", "is_sale", "line_id"], paid=paid)
+        .withColumn("cost", F.col("quantity") * F.col("paid"))
         .where(F.isnotnull("cost"))
         .groupBy("product_id", month_start("at").alias("month_start"))
         .agg(

@@ -23,14 +23,13 @@ _EXACT_TIMES = {
 }
 
 
-def splittable(aggregated: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join, on its grouping key, with rows that may be skewed.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Put between an aggregation and a possibly skewed join on the same key, whichever is first.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
-    an aggregate would lend the join its own partitioning instead. This merges no partitions; it
-    only makes Spark forget how they were hashed.
+    Left alone the two would share one shuffle, and adaptive execution splits only a join that has
+    its shuffles to itself. This merges no partitions; it makes Spark forget how they were hashed.
     """
-    return aggregated.coalesce(2**31 - 1)
+    return rows.coalesce(2**31 - 1)
 
 
 def distinct_for_lookup(wanted: DataFrame) -> DataFrame:

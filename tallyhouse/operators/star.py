@@ -1,6 +1,7 @@
 """The sales star schema: three dimensions, a fact per sale line, and a monthly summary."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +10,7 @@ from tallyhouse.functions.calendar import month_name
 from tallyhouse.functions.money import line_amount
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.catalog import is_active, with_category_name
-from tallyhouse.operators.constraints import (
-    ForeignKey,
-    MaxDigits,
-    MaxLength,
-    NotNull,
-    RowRule,
-    screen,
-)
+from tallyhouse.operators.constraints import MaxDigits, MaxLength, NotNull, RowRule, screen
 from tallyhouse.operators.keys import assign_keys, derive_keys
 from tallyhouse.operators.merge import upsert, within_range
 from tallyhouse.operators.sales import standing_sales
@@ -67,7 +61,6 @@ FACT_RULES = (
     MaxDigits("fact_sales", "quantity", 10),
     MaxDigits("fact_sales", "amount", 10),
 )
-FOREIGN_KEYS = tuple(ForeignKey("fact_sales", each.key, each.table) for each in DIMENSIONS)
 
 
 @dataclass(frozen=True)
@@ -130,22 +123,39 @@ def fact_rows(star: Star, headers: DataFrame, lines: DataFrame) -> tuple[DataFra
     """The lines of standing sales under their dimension keys: the loadable and the rejected.
 
     A line whose product or customer is not in its dimension is neither; it waits for a later load.
-    Days and customers are looked up per sale, before the sales fan out into their lines.
+    For the loadable lines, days and customers are looked up per sale, before the sales fan out. The
+    few rejected ones come first in their joins instead, which leaves the later ones nothing to do.
     """
-    sales = (
-        standing_sales(headers)
-        .join(star.dim_date, F.to_date("sold_at") == F.col("date"))
+    sound, faulty = screen(lines.withColumn("amount", line_amount()), FACT_RULES)
+    sales = standing_sales(headers)
+    keyed_sales = (
+        sales.join(star.dim_date, F.to_date("sold_at") == F.col("date"))
         .join(star.dim_customer, "customer_id")
         .select("sale_id", "date_key", "customer_key")
     )
-    candidates = (
-        lines.join(sales, "sale_id")
+    loadable = (
+        sound.join(keyed_sales, "sale_id")
         .join(star.dim_product, "product_id")
-        .withColumn("amount", line_amount())
+        .withColumn("amount", F.col("amount").try_cast(AMOUNT))
         .select(*FACT_VALUES, "sale_id", "line_id")
     )
-    loadable, rejected = screen(candidates, FACT_RULES)
-    return loadable.withColumn("amount", F.col("amount").try_cast(AMOUNT)), rejected
+    rejected = (
+        faulty.join(sales, "sale_id")
+        .join(star.dim_customer, "customer_id")
+        .join(star.dim_product, "product_id")
+        .select(*faulty.columns)
+    )
+    return loadable, rejected
+
+
+def unmatched_keys(star: Star) -> DataFrame:
+    """The (dimension, key) pairs that facts use but the dimensions lack."""
+
+    def keys(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
+        return rows.unpivot([], [each.key for each in dimensions], "dimension", "key")
+
+    known = reduce(DataFrame.union, (keys(getattr(star, each.table), each) for each in DIMENSIONS))
+    return keys(star.fact_sales, *DIMENSIONS).distinct().join(known, known.columns, "left_anti")
 
 
 def with_new_values(candidates: DataFrame, stored: DataFrame, days: DataFrame) -> DataFrame:

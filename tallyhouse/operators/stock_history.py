@@ -82,7 +82,9 @@ def stockout_periods(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
         )
     )
     # A row's turns alternate between a start and an end, beginning with a start.
-    paired = running(turns, STOCK_KEY, TIME_ORDER, turn=position(), ended_at=first_after(F.col("ts")))
+    paired = running(
+        turns, STOCK_KEY, TIME_ORDER, turn=position(), ended_at=first_after(F.col("ts"))
+    )
     return paired.where("starts").select(
         *STOCK_KEY,
         F.expr("(turn + 1) div 2").alias("period"),
@@ -123,7 +125,10 @@ def daily_stock_value(
     return levels.select(
         "warehouse_id",
         "stock_date",
-        *(F.when(stocked, F.col(name)).otherwise(0).alias(name) for name in ("units", "stock_value")),
+        *(
+            F.when(stocked, F.col(name)).otherwise(0).alias(name)
+            for name in ("units", "stock_value")
+        ),
     )
 
 

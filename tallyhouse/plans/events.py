@@ -14,7 +14,9 @@ from tallyhouse.sources.tables import open_table, open_tables
 
 def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log into an event table: each row as stored, or as quarantined."""
-    loaded = job.ingest_log(scratch_store(spark, "events"), open_table(spark, data_dir, "event_log"))
+    loaded = job.ingest_log(
+        scratch_store(spark, "events"), open_table(spark, data_dir, "event_log")
+    )
     documents = loaded.read(job.EVENTS).withColumns(
         {
             "parsed": F.lit(True),

@@ -72,7 +72,7 @@ closing AS (
         FROM touches GROUP BY ALL) USING (product_id, warehouse_id))"""
 
 _DOCUMENT_NUMBER = """
-    CASE WHEN verdict = 'OK' THEN seq + 1 - (SELECT min(seq) FROM ledger WHERE verdict = 'OK') END"""
+    if(verdict = 'OK', seq + 1 - (SELECT min(seq) FROM ledger WHERE verdict = 'OK'), NULL)"""
 
 LEDGER = f"{ledger_tables()} {LEDGER_ROWS}"
 
@@ -251,7 +251,8 @@ days AS (
 levels AS (
     SELECT product_id, warehouse_id, DATE '0001-01-01' AS since, stock FROM inventory
     UNION ALL
-    SELECT product_id, warehouse_id, ts::DATE, last(new_stock ORDER BY n) FROM touches GROUP BY ALL),
+    SELECT product_id, warehouse_id, ts::DATE, last(new_stock ORDER BY n)
+    FROM touches GROUP BY ALL),
 row_days AS (
     SELECT product_id, warehouse_id, unnest((SELECT list(stock_date) FROM days)) AS stock_date
     FROM closing)

@@ -15,7 +15,8 @@ judged AS (
         PARTITION BY product_id ORDER BY changed_at, update_id) AS written
     FROM attempts)
 SELECT update_id, product_id,
-       if(p.product_id IS NOT NULL OR len(written) > accepted::INT, 'UPDATE', 'INSERT') AS operation,
+       if(p.product_id IS NOT NULL OR len(written) > accepted::INT, 'UPDATE', 'INSERT')
+           AS operation,
        accepted, if(accepted, NULL, -20003) AS error_code,
        if(len(written) > 0, written[-1], p.sale_price) AS price_after
 FROM judged LEFT JOIN products p USING (product_id)

@@ -29,7 +29,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's rows that break the standard rules."""
     names = [name for name in OPERATIONAL if name != "inventory"]
     tables = dict(zip(names, open_tables(spark, data_dir, *names), strict=True))
-    return quality.check_constraints(scratch_store(spark, "checks"), tables).read(quality.VIOLATIONS)
+    report = quality.check_constraints(scratch_store(spark, "checks"), tables)
+    return report.read(quality.VIOLATIONS)
 
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,9 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending customer changes: every customer, and what happened to its row."""
     source = merge.latest_changes(open_table(spark, data_dir, "customer_updates"), "customer_id")
-    merged, _ = books.upsert_customers(scratch_books(spark, data_dir, "customers"), checkpointed(source))
+    merged, _ = books.upsert_customers(
+        scratch_books(spark, data_dir, "customers"), checkpointed(source)
+    )
     return merged
 
 
@@ -87,7 +90,9 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def recompute_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the totals of the purchases whose lines changed since the start of last month."""
     opened = scratch_books(spark, data_dir, "purchases", "purchase_lines")
-    changed = opened.read("purchase_lines").where(F.col("changed_at") >= wall_clock(LAST_MONTH_START))
+    changed = opened.read("purchase_lines").where(
+        F.col("changed_at") >= wall_clock(LAST_MONTH_START)
+    )
     return books.recompute_purchase_totals(opened, changed).select(
         "purchase_id", "touched", F.col("old_total").cast(AMOUNT), "total"
     )
@@ -95,7 +100,9 @@ def recompute_purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchases_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered purchases whose invoice number a pending purchase would use again."""
-    *bought, requests = open_tables(spark, data_dir, "purchases", "purchase_lines", "stock_requests")
+    *bought, requests = open_tables(
+        spark, data_dir, "purchases", "purchase_lines", "stock_requests"
+    )
     return lookups.purchases_by_invoice(*bought, of_kind(requests, PURCHASE))
 
 
@@ -107,7 +114,9 @@ def sales_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_lines_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of those sales."""
-    *sales, requests = open_tables(spark, data_dir, "sale_headers", "sale_details", "stock_requests")
+    *sales, requests = open_tables(
+        spark, data_dir, "sale_headers", "sale_details", "stock_requests"
+    )
     return lookups.sale_lines_by_invoice(*sales, of_kind(requests, CANCEL))
 
 
@@ -125,5 +134,7 @@ def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     purchases, lines = open_tables(spark, data_dir, "purchases", "purchase_lines")
-    both = listing("purchases", purchases, "total").union(listing("purchase_lines", lines, "subtotal"))
+    both = listing("purchases", purchases, "total").union(
+        listing("purchase_lines", lines, "subtotal")
+    )
     return both.orderBy(F.desc("table_name"), "position")

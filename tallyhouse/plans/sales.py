@@ -33,7 +33,9 @@ def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly margin over the prices paid for it."""
-    sold, products, *bought = sold_and_tables(spark, data_dir, "products", "purchases", "purchase_lines")
+    sold, products, *bought = sold_and_tables(
+        spark, data_dir, "products", "purchases", "purchase_lines"
+    )
     return sales.gross_margin(sold, deliveries(*bought), products)
 
 

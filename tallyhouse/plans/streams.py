@@ -28,7 +28,9 @@ DELIVERIES = 3
 
 def stream_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of applying the requests as they arrive."""
-    requests, inventory, lines = open_tables(spark, data_dir, "stock_requests", "inventory", "sale_details")
+    requests, inventory, lines = open_tables(
+        spark, data_dir, "stock_requests", "inventory", "sale_details"
+    )
     job = partial(stock.keep_stock, inventory=inventory, sale_lines=lines)
     return _backfill(job, requests, "seq").read(LEDGER).select(*LEDGER_REPORT)
 
@@ -38,7 +40,9 @@ def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, inventory, lines, products = open_tables(
         spark, data_dir, "stock_requests", "inventory", "sale_details", "products"
     )
-    job = partial(stock.keep_stock, inventory=inventory, sale_lines=lines, watched=products, audit=False)
+    job = partial(
+        stock.keep_stock, inventory=inventory, sale_lines=lines, watched=products, audit=False
+    )
     return _backfill(job, requests, "seq").read(stock.ALERTS)
 
 
@@ -66,7 +70,8 @@ def stream_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products once all changes have arrived, each with the update that it shows."""
     updates, products = open_tables(spark, data_dir, "product_updates", "products")
     job = partial(trade.keep_products, products=products)
-    return trade.PRODUCTS.read(_backfill(job, updates, "update_id")).select(*products.columns, "update_id")
+    current = trade.PRODUCTS.read(_backfill(job, updates, "update_id"))
+    return current.select(*products.columns, "update_id")
 
 
 def stream_event_log(spark: SparkSession, data_dir: str) -> DataFrame:

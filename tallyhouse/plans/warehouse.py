@@ -133,7 +133,9 @@ def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the warehouse loaded by value differs from the one loaded by line."""
     sources = Sources.from_extract(spark, data_dir)
     requests = open_table(spark, data_dir, "stock_requests")
-    loads = [partial(_facts_by_value, spark, sources), partial(_facts_by_line, spark, sources, requests)]
+    loads = [
+        partial(_facts_by_value, spark, sources), partial(_facts_by_line, spark, sources, requests)
+    ]
     return star.reconcile(*in_parallel(spark, loads))
 
 
@@ -141,14 +143,18 @@ def _full_load(spark: SparkSession, data_dir: str, **options) -> Snapshot:
     return job.run_etl(spark, data_dir, scratch_path(spark, "warehouse"), **options)
 
 
-def _load_dimension(spark: SparkSession, dimension: star.Dimension, stages: list[DataFrame]) -> DataFrame:
+def _load_dimension(
+    spark: SparkSession, dimension: star.Dimension, stages: list[DataFrame]
+) -> DataFrame:
     warehouse = scratch_store(spark, "warehouse")
     for rows in stages:
         job.load_dimensions(warehouse, {dimension: rows})
     return warehouse.read(dimension.table)
 
 
-def _load_facts(spark: SparkSession, sources: Sources, current: Sources, match: job.Match) -> star.Star:
+def _load_facts(
+    spark: SparkSession, sources: Sources, current: Sources, match: job.Match
+) -> star.Star:
     warehouse = scratch_store(spark, "warehouse")
     load_warehouse(warehouse, sources.recorded_before(YEAR_START), match, refresh=False)
     return read_star(load_warehouse(warehouse, current, match, refresh=False))

@@ -75,7 +75,9 @@ def _summary(facts: str, products: str) -> str:
     FROM {facts} JOIN {products} USING (product_id) GROUP BY ALL"""
 
 
-_DAYS = "SELECT DISTINCT sold_at::DATE AS date, true AS fits FROM sale_headers WHERE sold_at NOTNULL"
+_DAYS = """
+    SELECT DISTINCT sold_at::DATE AS date, true AS fits
+    FROM sale_headers WHERE sold_at IS NOT NULL"""
 _PRODUCTS = map(_offered_products, ("products", "updated_products"))
 _CUSTOMERS = map(_offered_customers, ("customers", "updated_customers"))
 

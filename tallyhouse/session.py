@@ -11,8 +11,10 @@ T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where that costs the next aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loads and streaming batches repeat the same few hundred pieces of generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark delete a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.

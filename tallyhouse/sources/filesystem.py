@@ -16,12 +16,8 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
-    def names(self, folder: str) -> list[str]:
-        """The names in a folder; none if it does not exist."""
-        path = self._path(folder)
-        if not self._hadoop.exists(path):
-            return []
-        return [status.getPath().getName() for status in self._hadoop.listStatus(path)]
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

@@ -46,7 +46,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def partitioned_copy(rows: DataFrame, column: str) -> Iterator[DataFrame]:
-    """A copy of ``rows`` from which one value of a column can be read alone, until the block ends."""
+    """A temporary copy of ``rows``, from which one value of a column can be read alone."""
     spark = rows.sparkSession
     path = scratch_path(spark, "copy")
     rows.repartition(column).write.parquet(path, partitionBy=column)

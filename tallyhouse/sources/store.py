@@ -147,9 +147,14 @@ class Store:
 
     def latest(self) -> Snapshot:
         """The newest published version; version 0, without tables, if there is none."""
-        names = self._files.names(f"{self.root}/versions")
-        published = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.at(max(published)) if published else Snapshot(self.spark, self.root, 0, {}, {})
+        # Versions have no gaps, so the newest is found without listing what may be very many.
+        version, step = 0, 1
+        while step:
+            if self._files.exists(self._manifest_path(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return self.at(version) if version else Snapshot(self.spark, self.root, 0, {}, {})
 
     def at(self, version: int) -> Snapshot:
         """The tables as they were published in that version."""
@@ -167,6 +172,11 @@ class Store:
             modes = {"CREATE": draft.create, "APPEND": draft.append, "REPLACE": draft.replace}
             return modes[mode](name, rows)
 
+    def compact(self, name: str, key: str) -> None:
+        """Rewrite a table that many appends have scattered, sorted so that ranges of key prune."""
+        with self.publish() as draft:
+            draft.replace(name, draft.read(name).orderBy(key))
+
     @contextmanager
     def publish(self) -> Iterator[Draft]:
         """Yield a draft that becomes the newest version if the block ends without an error."""

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.calendar import shifted
 from tallyhouse.jobs.event_log import add_events
-from tallyhouse.operators.events import parse_log
-from tallyhouse.operators.log_analysis import RESTOCK_WINDOW, match_restocks, stock_signals
+from tallyhouse.operators.events import parse_log, stock_signals
+from tallyhouse.operators.log_analysis import RESTOCK_WINDOW, match_restocks
 from tallyhouse.operators.merge import unseen
 from tallyhouse.operators.skew import splittable
 from tallyhouse.sources.schemas import EVENT_LOG

@@ -15,18 +15,23 @@ class Feed:
     """A folder into which files arrive, and the pace at which a job takes them.
 
     With an ``interval`` such as "1 minute" the job keeps running. Without one it works off what has
-    arrived and stops, to be started again later. ``batch_bytes`` bounds the size of a batch.
+    arrived and stops, to be started again later.
+
+    A batch is all the files that are waiting, or the oldest up to ``batch_bytes``. Where the order
+    of rows matters, set that limit only if each file's rows come after those of the older files.
     """
 
     folder: str
     file_format: str = "parquet"
     interval: str | None = None
-    batch_bytes: int = 16 * 2**30
+    batch_bytes: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows, under a declared schema."""
         reader = spark.readStream.format(self.file_format).schema(schema)
-        return reader.option("maxBytesPerTrigger", self.batch_bytes).load(self.folder)
+        if self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.load(self.folder)
 
     def start(
         self,

@@ -1,10 +1,12 @@
 """Jobs on the live feed of stock requests."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.calendar import hour_start
+from tallyhouse.functions.calendar import hour_start, wall_clock
 from tallyhouse.jobs.posting import AUDIT, LEDGER
 from tallyhouse.operators.ledger import STOCK_KEY, audit_trail, moved_stock
 from tallyhouse.operators.merge import unseen
@@ -13,7 +15,6 @@ from tallyhouse.operators.replay import replay
 from tallyhouse.operators.stock_history import minimum_crossings
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.schemas import STOCK_REQUESTS
-from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.keyed import KeyedTable
@@ -48,7 +49,7 @@ def keep_stock(
     def apply_batch(draft: Draft, requests: DataFrame) -> None:
         if LEDGER in draft:
             requests = unseen(requests, draft.read(LEDGER), "seq")
-        movements = checkpointed(to_movements(requests, sale_lines))
+        movements = to_movements(requests, sale_lines)
         balances = BALANCES.read(draft, among=movements.select("product_id").distinct())
         draft.append(LEDGER, replay(balances, movements, ARRIVAL_ORDER))
         ledger = draft.last_written(LEDGER)
@@ -69,18 +70,27 @@ def keep_stock(
     return feed.start("stock", feed.read(store.spark, STOCK_REQUESTS), store, apply_batch)
 
 
-def count_requests(feed: Feed, store: Store) -> StreamingQuery:
+def count_requests(feed: Feed, store: Store, late_limit: str | None = None) -> StreamingQuery:
     """Keep the number of requests and of requested units per warehouse, kind and hour.
 
-    Nothing is too late and no copy counts twice, so there is no watermark and the state keeps
-    every seq. Give a long-running job the RocksDB state store.
+    By default nothing is too late and no copy ever counts twice, so the state keeps every seq;
+    give a long-running job the RocksDB state store. With a ``late_limit`` such as "60 days", hours
+    that much older than the newest are final and their state is dropped.
     """
-    volume = (
+    since_epoch = F.timestamp_diff("SECOND", wall_clock(date(1970, 1, 1)), "hour_start")
+    # A watermark needs an instant, so the wall-clock hour is also read as UTC.
+    requests = (
         of_kind(feed.read(store.spark, STOCK_REQUESTS), PURCHASE, SALE, TRANSFER)
         .where("warehouse_id IS NOT NULL AND quantity > 0")
         .select("seq", "warehouse_id", "kind", hour_start("ts").alias("hour_start"), "quantity")
-        .dropDuplicates(["seq"])
-        .groupBy(*REQUEST_VOLUME.keys)
+        .withColumn("instant", F.timestamp_seconds(since_epoch))
+    )
+    if late_limit:
+        requests = requests.withWatermark("instant", late_limit)
+    volume = (
+        requests.dropDuplicates(["seq", "instant"])
+        .groupBy(*REQUEST_VOLUME.keys, "instant")
         .agg(F.count("*").alias("request_count"), F.sum("quantity").alias("units"))
+        .drop("instant")
     )
     return feed.start("request_volume", volume, store, REQUEST_VOLUME.merge, "update")

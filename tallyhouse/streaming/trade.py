@@ -45,7 +45,10 @@ def keep_sales_summary(feed: Feed, warehouse: Store, sources: Sources) -> Stream
 
 
 def keep_purchase_totals(feed: Feed, store: Store, purchases: DataFrame) -> StreamingQuery:
-    """Keep the line count and total of each known purchase, however far apart its lines arrive."""
+    """Keep the line count and total of each known purchase, however far apart its lines arrive.
+
+    Each line must be delivered once.
+    """
 
     def apply_batch(draft: Draft, changed: DataFrame) -> None:
         PURCHASE_TOTALS.merge(draft, changed.join(purchases, "purchase_id", "left_semi"))

@@ -11,7 +11,8 @@ def test_from_an_extract_to_a_loaded_warehouse(spark, shop_dir, tmp_path, capsys
     books, warehouse, feed = (str(tmp_path / name) for name in ("books", "warehouse", "feed"))
     sale = request("SALE", 3, 1, 2, unit_price=D("80.05"), customer_id=3)
     requests(spark, sale).write.parquet(f"{feed}/requests")
-    table(spark, "customer_updates", [(1, NOW, 3, "Eva", None, "0303")]).write.parquet(f"{feed}/customers")
+    newcomer = (1, NOW, 3, "Eva", None, "0303")
+    table(spark, "customer_updates", [newcomer]).write.parquet(f"{feed}/customers")
     table(spark, "product_updates", []).write.parquet(f"{feed}/products")
 
     for command in (
@@ -24,6 +25,7 @@ def test_from_an_extract_to_a_loaded_warehouse(spark, shop_dir, tmp_path, capsys
         ["mark-down", books, NOW.isoformat()],
         ["load", books, warehouse, "--by-line"],
         ["refresh", warehouse],
+        ["compact", warehouse, "fact_sales", "date_key"],
         ["show", warehouse],
         ["show", warehouse, "--table", "dim_product"],
     ):
@@ -39,5 +41,6 @@ def test_a_refusal_is_one_line_and_a_failing_exit_status(books, capsys):
 
 
 def test_a_plan_can_be_written_out(spark, shop_dir, tmp_path):
-    assert main(["query", "stock.inventory_value", shop_dir, "--output", str(tmp_path / "out")]) == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(9750,)]
+    output = str(tmp_path / "out")
+    assert main(["query", "stock.inventory_value", shop_dir, "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output)) == [(9750,)]

@@ -45,7 +45,9 @@ def test_amount_quantiles(spark, folder):
 
 def test_a_quantile_too_long_for_a_double_is_still_an_amount_that_occurs(spark):
     sold = spark.range(5).selectExpr(
-        "1L AS warehouse_id", "timestamp_ntz'2026-01-01' AS sold_at", "299706476171234567.89 * id AS amount"
+        "1L AS warehouse_id",
+        "timestamp_ntz'2026-01-01' AS sold_at",
+        "299706476171234567.89 * id AS amount",
     )
     ((*_, p50, p90, p99),) = rows_of(approx_amount_quantiles(sold))
     assert {(p50,), (p90,), (p99,)} <= set(rows_of(sold, "amount"))

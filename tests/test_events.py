@@ -71,7 +71,8 @@ def test_stored_events_give_back_what_the_bodies_held(spark, request, extract):
         for column, field in envelope.items():
             assert row[column] == (fields[field] if isinstance(fields.get(field), str) else None)
         details = fields.get("detalles")
-        assert (row["details"] is None) if details is None else json.loads(row["details"]) == details
+        assert (row["details"] is None) == (details is None)
+        assert json.loads(row["details"] or "null") == details
         assert row["detail_fields"] == (len(details) if isinstance(details, dict) else None)
 
     documents = ingested.where("parsed").drop("parsed", "detail_fields")
@@ -108,7 +109,9 @@ def test_exported_alerts_read_back_as_the_low_products(spark, request, extract):
 
     for (*fields, document), product in zip(exported, low, strict=True):
         levels = [product["total_stock"], product["min_stock"], False]
-        assert fields == [product["product_id"], at("2026-07-01T06:00"), "ALERTA_STOCK_BAJO", *levels]
+        assert fields == [
+            product["product_id"], at("2026-07-01T06:00"), "ALERTA_STOCK_BAJO", *levels
+        ]
         written = json.loads(document)
         assert written["fecha_evento"] == "2026-07-01T06:00:00Z"
         assert list(written["detalles"].values()) == levels

@@ -41,18 +41,24 @@ def test_a_delivery_is_traced_along_any_length_of_chain(spark, settings, slice_r
 
 def test_giant_baskets_count_fully_without_being_expanded(spark):
     dice = random.Random(6)
-    ordinary = [set(dice.choices(range(14), range(14, 0, -1), k=dice.randint(1, 6))) for _ in range(90)]
+    ordinary = [
+        set(dice.choices(range(14), range(14, 0, -1), k=dice.randint(1, 6))) for _ in range(90)
+    ]
     # Made frequent by one small basket each, these products would form 36 billion triples.
     ordinary += [{product} for product in range(14, 6000)]
     giants = [set(range(start, 6000)) for start in range(4)]
     baskets = ordinary + giants
-    lines = [dict(sale_id=sale, product_id=p) for sale, basket in enumerate(baskets) for p in basket]
+    lines = [
+        dict(sale_id=sale, product_id=p) for sale, basket in enumerate(baskets) for p in basket
+    ]
     sold = table(spark, "sale_details", lines + lines[:50] + [dict(sale_id=-1)])
 
     def share(*products) -> float:
         return sum(basket.issuperset(products) for basket in baskets) / len(baskets)
 
-    seen = {s for basket in ordinary for size in (2, 3, 4) for s in combinations(sorted(basket), size)}
+    seen = {
+        s for basket in ordinary for size in (2, 3, 4) for s in combinations(sorted(basket), size)
+    }
     expected = {
         ",".join(map(str, members)): share(*members) / math.prod(map(share, members))
         for members in seen

@@ -40,7 +40,9 @@ def test_the_forecast_beats_repeating_last_week_and_forecasting_nothing(spark, r
 
     forecasts = [row[3] for row in rows]
     assert min(forecasts) >= 0
-    assert error(forecasts) <= 0.8 * error([sold.get((row[0], date(2026, 5, 25)), 0) for row in rows])
+    assert error(forecasts) <= 0.8 * error(
+        [sold.get((row[0], date(2026, 5, 25)), 0) for row in rows]
+    )
     assert error(forecasts) < error(0)
 
 
@@ -65,7 +67,9 @@ def test_the_status_of_a_scored_sale_affects_no_risk(spark, unruly_dir):
     headers = open_table(spark, unruly_dir, "sale_headers")
     is_scored = (F.col("sold_at") >= wall_clock(YEAR_START)) & F.isnotnull("status")
     altered = headers.withColumn("status", F.when(is_scored, "ANULADA").otherwise(F.col("status")))
-    risks = [rows_of(cancellation_risk(h, YEAR_START), "sale_id", "risk") for h in (headers, altered)]
+    risks = [
+        rows_of(cancellation_risk(h, YEAR_START), "sale_id", "risk") for h in (headers, altered)
+    ]
     assert risks[0] == risks[1]
     assert len(risks[0]) == headers.where(is_scored).count()
     assert all(0 < risk < 1 for _, risk in risks[0])
@@ -98,11 +102,15 @@ def test_most_products_are_suggested_their_own_category(spark, request, extract,
 def suggestions(spark, *products: tuple) -> list:
     rows = [dict(product_id=n, name=name, category_id=c) for n, (name, c) in enumerate(products)]
     categories = table(spark, "categories", [(1, None), (2, None), (3, None)])
-    return [row[2] for row in rows_of(suggest_categories(table(spark, "products", rows), categories))]
+    return [
+        row[2] for row in rows_of(suggest_categories(table(spark, "products", rows), categories))
+    ]
 
 
 def test_a_suggestion_ignores_spelling_and_the_own_label(spark):
-    others = [("Jabón azul", 1), ("Mesa azul", 2), ("Mesa roja", 2), ("???", 99), ("", 3), (None, 3)]
+    others = [
+        ("Jabón azul", 1), ("Mesa azul", 2), ("Mesa roja", 2), ("???", 99), ("", 3), (None, 3)
+    ]
     for own_label in (2, 3, None):
         assert suggestions(spark, ("  JABÓN   grande", own_label), *others)[0] == 1
     assert suggestions(spark, *others)[2:] == [2, 2]
@@ -126,7 +134,9 @@ def test_recommendations_are_the_exact_top_of_all_eligible_products(spark, data_
 
     expected = []
     for customer in sorted(in_all):
-        new = [product for product in eligible if buyers[product] and (customer, product) not in owned]
+        new = [
+            product for product in eligible if buyers[product] and (customer, product) not in owned
+        ]
         best = sorted(new, key=lambda product: (-score(customer, product), product))[:5]
         expected += [(customer, place, product) for place, product in enumerate(best, 1)]
     assert rows_of(recommend_products(*tables), "customer_id", "position", "product_id") == expected

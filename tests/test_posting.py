@@ -17,7 +17,9 @@ from tests.unruly import write_extract
 
 
 def stock(books) -> dict:
-    return {(product, place): units for product, place, units, _ in rows_of(books.read("inventory"))}
+    return {
+        (product, place): units for product, place, units, _ in rows_of(books.read("inventory"))
+    }
 
 
 def audit(books) -> list:

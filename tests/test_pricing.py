@@ -61,7 +61,8 @@ def test_a_markdown_offender_is_quarantined_or_stops_a_strict_job(books):
 
     pricing.mark_down_stale_products(books, NOW, days=179, factor=D("0.7"))
     assert prices(books) == before | {3: "56.04"}
-    assert rows_of(books.read(pricing.MARKDOWN_QUARANTINE), "product_id", "error_code") == [(5, -20003)]
+    found = rows_of(books.read(pricing.MARKDOWN_QUARANTINE), "product_id", "error_code")
+    assert found == [(5, -20003)]
     assert rows_of(books.read(pricing.MARKDOWN_NOTICES), "product_id") == [(3,)]
 
 
@@ -75,7 +76,8 @@ def test_an_update_under_cost_is_quarantined_or_stops_a_strict_job(spark, books)
 
     pricing.update_products(books, updates)
     assert prices(books) == before | {7: "12.00"}
-    assert rows_of(books.read(pricing.UPDATE_QUARANTINE), "update_id", "error_code") == [(1, -20003)]
+    found = rows_of(books.read(pricing.UPDATE_QUARANTINE), "update_id", "error_code")
+    assert found == [(1, -20003)]
 
 
 @pytest.mark.parametrize("factor", [D("0.90"), D("0.5"), D("0.985")])

@@ -32,8 +32,11 @@ def test_stock_reports(books):
 
 def test_sql_functions_take_literals_and_work_in_filters(spark, books):
     register_sql_functions(books.read("products"), books.read("inventory"))
-    calls = "stock_total(5), stock_total(99), stock_status(3), stock_status(NULL), inventory_value()"
-    assert rows_of(spark.sql(f"SELECT {calls}")) == [(10, 0, "CRÍTICO", "AGOTADO", 9750)]
+    calls = spark.sql("""
+        SELECT stock_total(5), stock_total(99), stock_status(3), stock_status(NULL),
+               inventory_value()
+    """)
+    assert rows_of(calls) == [(10, 0, "CRÍTICO", "AGOTADO", 9750)]
     sold_out = spark.sql("SELECT name FROM products WHERE stock_status(product_id) = 'AGOTADO'")
     assert rows_of(sold_out) == [("Archivador",), ("Monitor",)]
 
@@ -41,7 +44,8 @@ def test_sql_functions_take_literals_and_work_in_filters(spark, books):
 def test_lookups_take_plain_lists(books):
     headers, lines = books.read("sale_headers"), books.read("sale_details")
     assert rows_of(lookups.sales_by_invoice(headers, ["V-3", "v-1"]), "status") == [("ANULADA",)]
-    assert rows_of(lookups.sale_lines_by_invoice(headers, lines, ["V-1"]), "line_id") == [(1,), (2,)]
+    found = rows_of(lookups.sale_lines_by_invoice(headers, lines, ["V-1"]), "line_id")
+    assert found == [(1,), (2,)]
     assert rows_of(stock.stock_by_warehouse(books.read("inventory"), [1, 5], [2, 3])) == [(5, 2, 6)]
 
 

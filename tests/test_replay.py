@@ -82,7 +82,8 @@ def assert_agrees_with_the_clerk(spark, stock: dict, calls: list[tuple], run=rep
     inventory = table(spark, "inventory", [(*place, level, None) for place, level in stock.items()])
     ledger = checkpointed(run(inventory, small_frame(spark, rows + rows[::5], MOVEMENTS)))
 
-    assert rows_of(ledger, "seq", "verdict", "stock_before", "stock_after") == sorted(clerk.verdicts)
+    found = rows_of(ledger, "seq", "verdict", "stock_before", "stock_after")
+    assert found == sorted(clerk.verdicts)
     closing = rows_of(closing_inventory(inventory, ledger), *STOCK_KEY, "stock")
     assert {(product, place): level for product, place, level in closing} == clerk.stock
     audit = audit_trail(ledger)
@@ -150,7 +151,9 @@ def test_a_busy_product_settles_in_few_passes(spark, tiny_slices, trials, weight
 
 def test_stock_that_never_forgets_is_replayed_exactly_in_linear_work(spark, tiny_slices, trials):
     """With transfers alone a wrong guess stays wrong, so each slice waits for the one before."""
-    assert_agrees_with_the_clerk(spark, {(1, 1): 30, (1, 2): 9}, random_trade([0, 0, 1, 0, 0], 4000))
+    assert_agrees_with_the_clerk(
+        spark, {(1, 1): 30, (1, 2): 9}, random_trade([0, 0, 1, 0, 0], 4000)
+    )
     assert len(trials) > 5
     assert sum(trials) <= 5 * 4000
 

@@ -16,7 +16,9 @@ from tests.support import physical_plan, rows_of, table
 
 def test_a_read_names_every_missing_or_mistyped_column(spark, tmp_path):
     spark.range(1).selectExpr("int(id) AS category_id").write.parquet(str(tmp_path / "t"))
-    with pytest.raises(SchemaMismatch, match="category_id is int, not bigint; column name is missing"):
+    with pytest.raises(
+        SchemaMismatch, match="category_id is int, not bigint; column name is missing"
+    ):
         read_table(spark, str(tmp_path / "t"), CATEGORIES)
 
 
@@ -50,6 +52,13 @@ def test_a_table_can_be_replaced_from_itself_while_the_old_state_stays_readable(
     assert store.at(1).row_count("numbers") == 2
 
 
+def test_the_newest_version_is_found_however_many_there_are(store):
+    for version in range(1, 40):
+        with store.publish() as draft:
+            draft.notes["last"] = version
+        assert (store.latest().version, store.latest().notes) == (version, {"last": version})
+
+
 def test_misuse_is_refused(spark, store):
     with pytest.raises(MissingTable):
         store.read("numbers")

@@ -1,5 +1,6 @@
 """The streaming jobs under disorder, repeats and crashes."""
 
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -16,7 +17,7 @@ from tallyhouse.sources.tables import open_table, open_tables
 from tallyhouse.streaming import event_log, stock, trade
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.keyed import KeyedTable
-from tests.shop import request, requests
+from tests.shop import NOW, request, requests
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -27,7 +28,7 @@ def feed(tmp_path) -> Feed:
 
 @pytest.fixture
 def run_with_crashes(feed, store, monkeypatch):
-    """Runs a job over two deliveries. In the second it dies just before publishing, then just after."""
+    """Runs a job over two deliveries. In the second it dies before publishing, then after."""
     put = FileSystem.put_if_absent
 
     def die_before(*_):
@@ -42,9 +43,10 @@ def run_with_crashes(feed, store, monkeypatch):
         job(feed, store).awaitTermination()
         feed.deliver(second)
         for crash in (die_before, die_after):
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-                patch.setattr(FileSystem, "put_if_absent", crash)
+            monkeypatch.setattr(FileSystem, "put_if_absent", crash)
+            with pytest.raises(StreamingQueryException, match="stopped"):
                 job(feed, store).awaitTermination()
+        monkeypatch.undo()
         published = store.latest().version
         job(feed, store).awaitTermination()
         assert store.latest().version == published
@@ -60,11 +62,15 @@ def scattered(rows, key: str, overlap: bool = True):
 
 
 def test_stock_keeping(spark, unruly_dir, run_with_crashes):
-    rows, *tables = open_tables(spark, unruly_dir, "stock_requests", "inventory", "sale_details", "products")
+    rows, *tables = open_tables(
+        spark, unruly_dir, "stock_requests", "inventory", "sale_details", "products"
+    )
     earlier, _ = consecutive_batches(rows, "seq", 2)
     state = run_with_crashes(lambda *ends: stock.keep_stock(*ends, *tables), earlier, rows)
 
-    assert_matches_sql(state.read(posting.LEDGER).select(*LEDGER_REPORT), streams_sql.LIVE_LEDGER, unruly_dir)
+    assert_matches_sql(
+        state.read(posting.LEDGER).select(*LEDGER_REPORT), streams_sql.LIVE_LEDGER, unruly_dir
+    )
     assert_matches_sql(state.read(stock.ALERTS), streams_sql.MINIMUM_CROSSINGS, unruly_dir)
     audit = rows_of(state.read(posting.AUDIT), "seq", "leg", "audit_id")
     assert [audit_id for *_, audit_id in audit] == list(range(1, len(audit) + 1))
@@ -74,8 +80,11 @@ def test_a_request_with_an_old_seq_is_applied_if_it_was_never_seen(spark, books,
     sales = requests(spark, *[request("SALE", 1, 1, 4)] * 3)
     for delivery in (sales.where("seq != 2"), sales):
         feed.deliver(delivery)
-        stock.keep_stock(feed, store, books.read("inventory"), books.read("sale_details")).awaitTermination()
-    assert rows_of(store.read(posting.LEDGER), "seq", "verdict") == [(1, "OK"), (2, "SHORT"), (3, "OK")]
+        stock.keep_stock(
+            feed, store, books.read("inventory"), books.read("sale_details")
+        ).awaitTermination()
+    found = rows_of(store.read(posting.LEDGER), "seq", "verdict")
+    assert found == [(1, "OK"), (2, "SHORT"), (3, "OK")]
 
 
 def test_request_volume(spark, unruly_dir, run_with_crashes):
@@ -84,12 +93,24 @@ def test_request_volume(spark, unruly_dir, run_with_crashes):
     assert_matches_sql(stock.REQUEST_VOLUME.read(state), streams_sql.REQUEST_VOLUME, unruly_dir)
 
 
+def test_a_late_limit_closes_old_hours(spark, feed, store):
+    sale = request("SALE", 1, 1, 4)
+    for first_seq, ages in ((1, [0, 9]), (3, [0]), (4, [1, 9])):
+        late = [sale | {"ts": NOW - timedelta(days=age)} for age in ages]
+        feed.deliver(requests(spark, *late, first_seq=first_seq))
+        stock.count_requests(feed, store, late_limit="2 days").awaitTermination()
+    counts = rows_of(stock.REQUEST_VOLUME.read(store.latest()), "hour_start", "request_count")
+    assert [((NOW - hour).days, count) for hour, count in counts] == [(9, 1), (1, 1), (0, 2)]
+
+
 def test_sales_summary(spark, unruly_dir, run_with_crashes):
     sources = warehouse.Sources.from_extract(spark, unruly_dir)
     job = partial(trade.keep_sales_summary, sources=sources)
     state = run_with_crashes(job, *scattered(sources.sale_details, "line_id"))
 
-    assert_matches_sql(state.read(warehouse.SUMMARY), warehouse_sql.MONTHLY_SALES_SUMMARY, unruly_dir)
+    assert_matches_sql(
+        state.read(warehouse.SUMMARY), warehouse_sql.MONTHLY_SALES_SUMMARY, unruly_dir
+    )
     keys = rows_of(state.read(warehouse.FACTS), "fact_key")
     assert len(keys) == len(set(keys))
 

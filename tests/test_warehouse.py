@@ -24,7 +24,9 @@ def sources(spark, shop_dir) -> Sources:
 
 def plus(sources: Sources, **rows: list) -> Sources:
     spark = sources.products.sparkSession
-    more = {name: getattr(sources, name).union(table(spark, name, new)) for name, new in rows.items()}
+    more = {
+        name: getattr(sources, name).union(table(spark, name, new)) for name, new in rows.items()
+    }
     return replace(sources, **more)
 
 
@@ -84,7 +86,9 @@ def test_renames_keep_keys_and_reach_the_summary_only_when_it_is_refreshed(store
     warehouse.refresh_summary(store)
     names = [name for (name,) in rows_of(store.read(SUMMARY), "product_name")]
     assert names == ["ARCHIVADOR", "CABLE", "Laptop", "MOUSE"]
-    old, new = (dict(rows_of(s.read("dim_product"), "product_id", "product_key")) for s in (first, second))
+    old, new = (
+        dict(rows_of(s.read("dim_product"), "product_id", "product_key")) for s in (first, second)
+    )
     assert new.pop(4) > max(old.values())
     assert new == old
 

@@ -18,7 +18,9 @@ from tallyhouse.sources.schemas import EXTRACT
 PRODUCT_IDS = [-3, 0, 1, 1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 2**40]
 WAREHOUSE_IDS = [1, 1, 2, 2, 3, -1, 2**35]
 CUSTOMER_IDS = [1, 1, 1, 1, *range(-2, 14), 2**41]
-PRICES = [Decimal(text) for text in "0.00 0.04 0.50 9.50 10.00 10.05 20.00 20.00 -3.35 999.99".split()]
+PRICES = [
+    Decimal(text) for text in "0.00 0.04 0.50 9.50 10.00 10.05 20.00 20.00 -3.35 999.99".split()
+]
 QUANTITIES = [1, 1, 1, 2, 2, 3, 5, 8, 13, 0, -1]
 NAMES = ["Mesa", "Mesa", "mesa ", "Silla\nalta", "Café", "Café", "🙂" * 100, "n" * 101, " ", ""]
 NUMBERS = [f"ZX{number}" for number in range(12)] + ["zx 1", "Z-X2", "SIN DATO", "٣", "9" * 21, ""]
@@ -110,9 +112,13 @@ class Unruly:
             "etiquetas_extra": self.pick([[], ["a", "a", 3, None, False], '["a"]', {"a": 1}]),
             "especificaciones_tecnicas": self.pick([{}, {"a.b": 1, "ñ": None, "": "x"}, [1], "{}"]),
         }
-        types = ["ACTUALIZACION_STOCK"] * 4 + ["ALERTA_STOCK_BAJO", "REGISTRO_PRODUCTO_NUEVO", "", 3]
+        types = ["ACTUALIZACION_STOCK"] * 4 + [
+            "ALERTA_STOCK_BAJO", "REGISTRO_PRODUCTO_NUEVO", "", 3
+        ]
         document = {
-            "fecha_evento": hour.isoformat() + self.pick(["Z", "Z", "Z", "-12:00", ".25Z", "", "x"], 0),
+            "fecha_evento": hour.isoformat() + self.pick(
+                ["Z", "Z", "Z", "-12:00", ".25Z", "", "x"], 0
+            ),
             "tipo_evento": self.pick(types),
             "usuario": self.pick(["ana", "Ana ", 5]),
             "producto_id": self.pick([1, 1, 1, 1, 2, 2**40, "1"]),
@@ -120,7 +126,9 @@ class Unruly:
         }
         fields = self.random.sample(list(document.items()), self.pick([4] + [5] * 9, 0))
         text = json.dumps(dict(fields), ensure_ascii=self.random.random() < 0.5)
-        return self.pick([text] * 20 + [f" {text}\n", text[:-9], f"{text} x", f"[{text}]", "503", ""])
+        return self.pick(
+            [text] * 20 + [f" {text}\n", text[:-9], f"{text} x", f"[{text}]", "503", ""]
+        )
 
     def tables(self) -> dict[str, list[tuple]]:
         products, customers = sorted(set(PRODUCT_IDS)), sorted(set(CUSTOMER_IDS))
@@ -130,32 +138,55 @@ class Unruly:
         twin_lines = [(line[0] + 2000, line[1] + 200, *line[2:]) for line in lines if line[1] < 12]
         bodies = [self.body() for _ in range(400)]
         return {
-            "categories": [(1, "Hogar"), (2, "Hogar"), (3, "Papel"), (4, None), (5, ""), (6, "c" * 51)],
+            "categories": [
+                (1, "Hogar"), (2, "Hogar"), (3, "Papel"), (4, None), (5, ""), (6, "c" * 51)
+            ],
             "products": [self.product(product_id) for product_id in products],
             "product_updates": self.with_copies(
                 [
-                    (number, self.pick(MOMENTS[:6], 0), *self.product(self.pick(PRODUCT_IDS + [77], 0)))
+                    (
+                        number,
+                        self.pick(MOMENTS[:6], 0),
+                        *self.product(self.pick(PRODUCT_IDS + [77], 0)),
+                    )
                     for number in range(60)
                 ]
             ),
             "customers": [self.customer(customer_id) for customer_id in customers],
             "customer_updates": self.with_copies(
                 [
-                    (number, self.pick(MOMENTS[:4], 0), *self.customer(self.pick(CUSTOMER_IDS + [55], 0)))
+                    (
+                        number,
+                        self.pick(MOMENTS[:4], 0),
+                        *self.customer(self.pick(CUSTOMER_IDS + [55], 0)),
+                    )
                     for number in range(14)
                 ]
             ),
             "inventory": [
-                (product_id, warehouse_id, self.pick([0, 0, 1, 4, 9, 30, -2], 0.12), self.pick(MOMENTS))
+                (
+                    product_id,
+                    warehouse_id,
+                    self.pick([0, 0, 1, 4, 9, 30, -2], 0.12),
+                    self.pick(MOMENTS),
+                )
                 for product_id in [*products[1:], 77]
                 for warehouse_id in sorted(set(WAREHOUSE_IDS))
                 if self.random.random() < 0.7
             ],
             "purchases": [
-                (number, self.pick([1, 2]), self.pick(INVOICES), self.pick(PRICES), self.pick(MOMENTS))
+                (
+                    number,
+                    self.pick([1, 2]),
+                    self.pick(INVOICES),
+                    self.pick(PRICES),
+                    self.pick(MOMENTS),
+                )
                 for number in range(30)
             ],
-            "purchase_lines": [(*self.line(number, 30), self.pick(MOMENTS)) for number in range(90)],
+            "purchase_lines": [
+                (*self.line(number, 30), self.pick(MOMENTS)) for number in range(90)
+            ],
             "sale_headers": sales + twins,
             "sale_details": lines + twin_lines,
             "stock_requests": self.with_copies([self.request(seq) for seq in range(-20, 1500, 3)]),
@@ -167,5 +198,7 @@ def write_extract(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write the tables as an extract folder; those not given are empty."""
     for name, schema in EXTRACT.items():
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet"
+        )
     return str(folder)
