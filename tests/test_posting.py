@@ -153,8 +153,8 @@ def test_a_failed_batch_leaves_nothing_and_a_repeated_one_posts_once(spark, book
     feed = requests(spark, request("SALE", 2, 1, 2), request("CANCEL", sale_id=1))
     write = Draft.write
 
-    def write_and_fail(*args):
-        write(*args)
+    def write_and_fail(*args, **kwargs):
+        write(*args, **kwargs)
         raise OSError("lost the connection")
 
     with monkeypatch.context() as patch:
