@@ -14,6 +14,7 @@ MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 250_000
 
 _BROADCAST_BYTES = 64 * 2**20
+_FEWEST_SLICES_OF_A_TABLE = 4
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 _EXACT_TIMES = {
@@ -88,9 +89,11 @@ def find_slicing(
     """
     conf = rows.sparkSession.conf
     most_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    fewest_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))) if keys else 1
+    fewest_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     row_count = rows.count()
-    slice_rows = max(fewest_rows, math.ceil(row_count / most_slices))
+    if not keys:
+        fewest_rows = min(fewest_rows, row_count // _FEWEST_SLICES_OF_A_TABLE)
+    slice_rows = max(1, fewest_rows, math.ceil(row_count / most_slices))
     if row_count < 2 * slice_rows:
         return None
 
