@@ -47,6 +47,12 @@ class ConstraintViolation(TallyhouseError):
     code = "CONSTRAINT_VIOLATION"
 
 
+class LoadStopped(TallyhouseError):
+    """Whoever was asked to approve a warehouse load has refused."""
+
+    code = "LOAD_STOPPED"
+
+
 class PriceRuleViolation(TallyhouseError):
     """A sale price would not exceed its purchase price, or would not fit its column."""
 

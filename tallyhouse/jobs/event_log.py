@@ -43,7 +43,7 @@ def export_alerts(
     products: DataFrame, inventory: DataFrame, raised_at: datetime, path: str
 ) -> None:
     """Write an alert document for every low product to a new folder of JSON Lines files."""
-    alert_documents(low_stock(products, inventory), raised_at).write.text(path)
+    alert_documents(low_stock(products, inventory), raised_at).write.json(path)
 
 
 def _stored_ids(draft: Draft) -> DataFrame:

@@ -22,10 +22,15 @@ from tallyhouse.sources.tables import conform
 from tallyhouse.vocabulary import PRICE_RULE_CODE
 
 UPDATE_QUARANTINE = "product_update_quarantine"
+REPRICING_QUARANTINE = "repricing_quarantine"
 REFUSED_REPRICINGS = "refused_repricings"
 MARKDOWN_NOTICES = "markdown_notices"
 MARKDOWN_QUARANTINE = "markdown_quarantine"
 
+_REFUSED_PRICE = schemas.table_schema(
+    product_id=schemas.LONG, proposed_price=schemas.MONEY, error_code=schemas.INT
+)
+
 
 def _refuse_any(offenders: DataFrame) -> None:
     if offender := offenders.select("product_id").first():
@@ -52,12 +57,20 @@ def update_products(books: Store, updates: DataFrame, strict: bool = False) -> D
     return pricing.judge_product_updates(products, updates)
 
 
-def reprice_category(books: Store, category_id: int, percent: Percent) -> None:
-    """Change the sale prices of a category's active products by a percentage, all or none."""
+def reprice_category(books: Store, category_id: int, percent: Percent, strict: bool = True) -> None:
+    """Change the sale prices of a category's active products by a percentage, all or none.
+
+    Without ``strict``, offenders keep their price and are quarantined while the others change.
+    """
     with books.publish() as draft:
         proposals = pricing.propose_prices(draft.read("products"), category_id, percent)
-        _refuse_any(proposals.where("offends"))
-        repriced = proposals.withColumn("sale_price", F.coalesce("proposed_price", "sale_price"))
+        offenders = proposals.where("offends").withColumn("error_code", F.lit(PRICE_RULE_CODE))
+        if strict:
+            _refuse_any(offenders)
+        else:
+            draft.append(REPRICING_QUARANTINE, conform(offenders, _REFUSED_PRICE))
+        accepted = F.when(~F.col("offends"), F.col("proposed_price"))
+        repriced = proposals.withColumn("sale_price", F.coalesce(accepted, "sale_price"))
         draft.replace("products", conform(repriced, schemas.PRODUCTS))
 
 

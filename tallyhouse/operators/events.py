@@ -37,7 +37,7 @@ def parse_log(log: DataFrame) -> DataFrame:
     ``parsed`` is false, and the rest null, for a body that is not one valid JSON object.
     """
     body = F.col("body")
-    opens_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
+    opens_object = F.btrim(body, F.lit(" \t\r\n")).startswith("{")
     details = member("document", "detalles")
     return (
         with_parsed(log, "document", F.when(opens_object, body))
@@ -146,14 +146,14 @@ def product_attributes(registrations: DataFrame) -> DataFrame:
 def alert_documents(
     low: DataFrame, raised_at: datetime, user_name: str = "tallyhouse", source_ip: str = "127.0.0.1"
 ) -> DataFrame:
-    """The ``body`` of a not yet sent alert for each low product. A naive time is taken as UTC."""
+    """The document of a not yet sent alert for each low product. A naive time is taken as UTC."""
     moment = raised_at.astimezone(UTC).replace(tzinfo=None) if raised_at.tzinfo else raised_at
     details = F.struct(
         F.col("total_stock").alias("stock_actual"),
         F.col("min_stock").alias("umbral_minimo"),
         F.lit(False).alias("alerta_enviada"),
     )
-    document = F.struct(
+    return low.select(
         F.lit(f"{moment.isoformat()}Z").alias("fecha_evento"),
         F.lit(LOW_STOCK_ALERT).alias("tipo_evento"),
         F.lit(user_name).alias("usuario"),
@@ -161,4 +161,3 @@ def alert_documents(
         details.alias("detalles"),
         F.lit(source_ip).alias("ip_origen"),
     )
-    return low.select(F.to_json(document).alias("body"))

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKey
@@ -56,9 +56,9 @@ def upsert(
         source.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"
     )
 
-    def merged(column: str):
+    def merged(column: str) -> Column:
         if column in keys:
-            return column
+            return F.col(column)
         takes_source = old.isNull() if column in insert_only else new.isNotNull()
         return F.when(takes_source, new[column]).otherwise(old[column]).alias(column)
 

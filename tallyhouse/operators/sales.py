@@ -4,9 +4,9 @@
 """
 
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_CEILING, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start, period_labels, wall_clock
@@ -73,7 +73,7 @@ def sales_growth(categorised: DataFrame) -> DataFrame:
     history = Window.partitionBy("category").orderBy("month_start")
     year = Window.partitionBy("category", F.year("month_start")).orderBy("month_start")
 
-    def against(months: int):
+    def against(months: int) -> Column:
         earlier = F.lag("revenue", months).over(history).cast("double")
         return F.when(earlier > 0, F.col("revenue").cast("double") / earlier)
 
@@ -131,12 +131,13 @@ def abc_classes(
     ranked = running(
         revenues, [], [-revenue, "product_id"], position=position(), ahead=sum_before(revenue)
     )
-    abc_class = (
-        F.when(revenue <= 0, "C")
-        .when(F.col("ahead") < whole * a_share, "A")
-        .when(F.col("ahead") < whole * b_share, "B")
-        .otherwise("C")
-    )
+
+    def within(share: Decimal) -> Column:
+        # Spark would compare in whole cents anyway, but rounding to the nearest.
+        limit = (whole * share).quantize(Decimal("0.01"), ROUND_CEILING)
+        return (revenue > 0) & (F.col("ahead") < limit)
+
+    abc_class = F.when(within(a_share), "A").when(within(b_share), "B").otherwise("C")
     return ranked.withColumn("abc_class", abc_class).drop("ahead")
 
 

@@ -5,11 +5,12 @@ recorded before this year, then everything, with the pending product and custome
 """
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import LoadStopped
 from tallyhouse.jobs import warehouse as job
 from tallyhouse.jobs.warehouse import COUNTS, SUMMARY, Sources, load_warehouse, read_star
 from tallyhouse.operators import lookups, star
@@ -20,9 +21,9 @@ from tallyhouse.operators.pricing import apply_product_updates
 from tallyhouse.operators.sales import recorded_before
 from tallyhouse.plans.common import YEAR_START, scratch_books, scratch_store
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.schemas import OPERATIONAL
+from tallyhouse.sources.schemas import OPERATIONAL, STAR
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.store import Snapshot
+from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.sources.tables import open_table, open_tables
 from tallyhouse.vocabulary import CANCEL
 
@@ -64,16 +65,9 @@ def post_requests_and_load_warehouse(spark: SparkSession, data_dir: str) -> Data
     return job.post_and_load(books, requests, scratch_store(spark, "warehouse")).read(SUMMARY)
 
 
-def staged_sources(spark: SparkSession, data_dir: str) -> tuple[Sources, Sources]:
-    """The sources as of the start of the year, and as they are with all pending changes."""
-    sources = Sources.from_extract(spark, data_dir)
-    updates = open_tables(spark, data_dir, "product_updates", "customer_updates")
-    return sources.recorded_before(YEAR_START), sources.with_updates(*updates)
-
-
 def run_etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of both stages, and of a third load that finds nothing new."""
-    earlier, current = staged_sources(spark, data_dir)
+    earlier, current = _staged_sources(spark, data_dir)
     warehouse = scratch_store(spark, "warehouse")
     for sources in (earlier, current, current):
         load_warehouse(warehouse, sources)
@@ -81,9 +75,41 @@ def run_etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.col("load").alias("run"), "target", "rows_written", "rows_stored")
 
 
+def run_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a recovery: the second stage is stopped before its summary, and then restarted.
+
+    Tells how many rows a new reader finds in each table after each of the three attempts.
+    """
+
+    def stop(_: star.Star) -> None:
+        raise LoadStopped("a recovery drill stopped the load after its dimensions and facts")
+
+    earlier, current = _staged_sources(spark, data_dir)
+    folder = scratch_path(spark, "warehouse")
+    attempts = [(earlier, None), (current, stop), (current, None)]
+    readings = []
+    for attempt, (sources, approve) in enumerate(attempts, start=1):
+        try:
+            load_warehouse(Store(spark, folder), sources, approve=approve)
+            outcome = "OK"
+        except LoadStopped:
+            outcome = "FAILED"
+        visible = Store(spark, folder).latest()
+        readings += [
+            visible.read(table).agg(
+                F.lit(attempt).alias("attempt"),
+                F.lit(table).alias("target"),
+                F.lit(outcome).alias("outcome"),
+                F.count("*").alias("rows_visible"),
+            )
+            for table in STAR
+        ]
+    return reduce(DataFrame.union, readings)
+
+
 def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary as readers find it after the second stage: before a refresh, and after."""
-    earlier, current = staged_sources(spark, data_dir)
+    earlier, current = _staged_sources(spark, data_dir)
     warehouse = scratch_store(spark, "warehouse")
     load_warehouse(warehouse, earlier)
     load_warehouse(warehouse, current, refresh=False)
@@ -139,6 +165,13 @@ def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.reconcile(*in_parallel(spark, loads))
 
 
+def _staged_sources(spark: SparkSession, data_dir: str) -> tuple[Sources, Sources]:
+    """The sources as of the start of the year, and as they are with all pending changes."""
+    sources = Sources.from_extract(spark, data_dir)
+    updates = open_tables(spark, data_dir, "product_updates", "customer_updates")
+    return sources.recorded_before(YEAR_START), sources.with_updates(*updates)
+
+
 def _full_load(spark: SparkSession, data_dir: str, **options) -> Snapshot:
     return job.run_etl(spark, data_dir, scratch_path(spark, "warehouse"), **options)
 

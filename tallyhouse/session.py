@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state that never expires outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loads and streaming batches repeat the same few hundred pieces of generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark delete a checkpoint once no DataFrame refers to it.

@@ -73,9 +73,9 @@ def keep_stock(
 def count_requests(feed: Feed, store: Store, late_limit: str | None = None) -> StreamingQuery:
     """Keep the number of requests and of requested units per warehouse, kind and hour.
 
-    By default nothing is too late and no copy ever counts twice, so the state keeps every seq;
-    give a long-running job the RocksDB state store. With a ``late_limit`` such as "60 days", hours
-    that much older than the newest are final and their state is dropped.
+    By default nothing is too late and no copy ever counts twice, so the state keeps every seq and
+    needs the RocksDB store of the recommended session. With a ``late_limit`` such as "60 days",
+    hours that much older than the newest are final and their state is dropped.
     """
     since_epoch = F.timestamp_diff("SECOND", wall_clock(date(1970, 1, 1)), "hour_start")
     # A watermark needs an instant, so the wall-clock hour is also read as UTC.

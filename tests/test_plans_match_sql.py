@@ -70,6 +70,7 @@ STATED_PLANS = [
     (pricing.markdown_until_floor, pricing_sql.CLEARANCE_PRICES),
     (warehouse.run_etl, warehouse_sql.LOAD_COUNTS),
     (warehouse.run_etl_incremental, warehouse_sql.INCREMENTAL_LOAD_COUNTS),
+    (warehouse.run_etl_restart, warehouse_sql.ROWS_VISIBLE_PER_ATTEMPT),
     (warehouse.load_dim_date, warehouse_sql.DATE_DIMENSION),
     (warehouse.load_dim_product, warehouse_sql.PRODUCT_DIMENSION),
     (warehouse.load_dim_customer, warehouse_sql.CUSTOMER_DIMENSION),

@@ -37,6 +37,12 @@ def test_one_offender_refuses_the_whole_repricing(books, percent):
     assert prices(books) == before
 
 
+def test_a_lenient_repricing_holds_back_only_the_offenders(books):
+    pricing.reprice_category(books, 1, -5, strict=False)
+    assert (prices(books)[1], prices(books)[6]) == ("1140.00", "100.00")
+    assert rows_of(books.read(pricing.REPRICING_QUARANTINE)) == [(6, 95, -20003)]
+
+
 def test_a_series_goes_on_from_the_prices_that_stand(books):
     repriced = pricing.reprice_all_categories(books, [-5, 10, -5])
     assert dict(rows_of(repriced, "category_id", "outcomes")) == {1: "RAA", 2: "AAA", 3: "AAA"}
