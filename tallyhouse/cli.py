@@ -6,7 +6,6 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from decimal import Decimal
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,8 @@ from tallyhouse.sources import schemas
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
 
+Plan = Callable[[SparkSession, str], DataFrame]
+
 
 def open_books(spark: SparkSession, extract_dir: str, books_dir: str) -> None:
     """Start the books from an extract of the operational tables."""
@@ -49,7 +50,13 @@ def update_customers(spark: SparkSession, books_dir: str, updates_path: str) ->
     print(f"{counts['matched']} matched, {counts['inserted']} inserted")
 
 
-def reprice(spark: SparkSession, books_dir: str, category_id: int, percent: Decimal) -> None:
+def correct_purchases(spark: SparkSession, books_dir: str, lines_path: str) -> None:
+    """Insert or overwrite purchase lines in the books, and recompute their purchases' totals."""
+    lines = read_table(spark, lines_path, schemas.PURCHASE_LINES)
+    books.correct_purchase_lines(Store(spark, books_dir), lines)
+
+
+def reprice(spark: SparkSession, books_dir: str, category_id: int, percent: float) -> None:
     """Change the prices of a category's active products by a percentage, all or none."""
     pricing.reprice_category(Store(spark, books_dir), category_id, percent)
 
@@ -100,10 +107,9 @@ def compact(spark: SparkSession, state_dir: str, table: str, key: str) -> None:
     Store(spark, state_dir).compact(table, key)
 
 
-def query(spark: SparkSession, plan: str, extract_dir: str, output: str = "") -> None:
+def query(spark: SparkSession, plan: Plan, extract_dir: str, output: str = "") -> None:
     """Run a plan such as stock.stock_status; print its first rows or write all as Parquet."""
-    module, _, name = plan.partition(".")
-    result = getattr(import_module(f"tallyhouse.plans.{module}"), name)(spark, extract_dir)
+    result = plan(spark, extract_dir)
     if output:
         result.write.parquet(output)
     else:
@@ -126,6 +132,7 @@ COMMANDS = (
     post,
     update_products,
     update_customers,
+    correct_purchases,
     reprice,
     mark_down,
     load,
@@ -142,12 +149,21 @@ def _print(rows: DataFrame) -> None:
     rows.show(50, truncate=60)
 
 
+def _find_plan(dotted_name: str) -> Plan:
+    module, _, name = dotted_name.partition(".")
+    try:
+        return getattr(import_module(f"tallyhouse.plans.{module}"), name)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"no plan {dotted_name}; the README lists them") from None
+
+
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     """A command's parameters become arguments, and those with a default become options."""
+    parsers = {datetime: datetime.fromisoformat, Plan: _find_plan}
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
         option = f"--{parameter.name.replace('_', '-')}"
-        parse = datetime.fromisoformat if parameter.annotation is datetime else parameter.annotation
+        parse = parsers.get(parameter.annotation, parameter.annotation)
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, type=parse)
         elif parse is bool:

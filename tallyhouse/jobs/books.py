@@ -9,8 +9,8 @@ from pyspark.sql.types import StructField, StructType
 from tallyhouse.operators import purchasing
 from tallyhouse.operators.merge import ACTION, INSERTED, UPDATED, upsert
 from tallyhouse.sources import schemas
-from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import open_tables, table_path
+from tallyhouse.sources.store import Draft, Store
+from tallyhouse.sources.tables import conform, open_tables, table_path
 
 
 def _widened(schema: StructType) -> StructType:
@@ -66,9 +66,24 @@ def upsert_customers(books: Store, source: DataFrame) -> tuple[DataFrame, dict[s
 def recompute_purchase_totals(books: Store, changed_lines: DataFrame) -> DataFrame:
     """Store new totals for the purchases of these lines. Returns all with their old totals."""
     with books.publish() as draft:
-        purchases = draft.read("purchases")
-        recomputed = purchasing.recompute_purchase_totals(
-            purchases, draft.read("purchase_lines"), changed_lines
-        )
-        draft.replace("purchases", recomputed.select(*purchases.columns))
+        return _recompute_totals(draft, changed_lines)
+
+
+def correct_purchase_lines(books: Store, lines: DataFrame) -> DataFrame:
+    """Insert or overwrite purchase lines, and recompute totals in the same step.
+
+    A line that moves to another purchase changes the totals of both.
+    """
+    with books.publish() as draft:
+        stored = draft.read("purchase_lines")
+        changed = conform(lines, stored.schema)
+        draft.replace("purchase_lines", upsert(stored, changed, ["line_id"]).drop(ACTION))
+        overwritten = stored.join(changed, "line_id", "left_semi")
+        return _recompute_totals(draft, changed.unionByName(overwritten))
+
+
+def _recompute_totals(draft: Draft, changed_lines: DataFrame) -> DataFrame:
+    purchases, lines = draft.read("purchases"), draft.read("purchase_lines")
+    recomputed = purchasing.recompute_purchase_totals(purchases, lines, changed_lines)
+    draft.replace("purchases", recomputed.select(*purchases.columns))
     return recomputed

@@ -31,7 +31,9 @@ def recompute_purchase_totals(
     The others keep their total even if it is wrong. ``old_total`` is the total as it was.
     """
     touched = changed_lines.select("purchase_id", F.lit(True).alias("touched")).distinct()
-    totals = purchase_totals(lines).join(touched, "purchase_id").drop("line_count")
+    totals = touched.join(purchase_totals(lines), "purchase_id", "left").select(
+        *touched.columns, F.zeroifnull("total").alias("total")
+    )
     is_touched = F.isnotnull("touched")
     return (
         purchases.withColumnRenamed("total", "old_total")

@@ -38,10 +38,13 @@ def sold_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def sales_rollup(categorised: DataFrame) -> DataFrame:
     """Exact sales, customers, units and revenue per category and month, quarter, year and ALL.
 
-    A sale has one customer and one month, so sale counts add up; the rows fan out to their four
-    periods only after shrinking to one per customer and month.
+    A sale has one customer and one month, so sale counts add up. So do customers, if each counts
+    towards a period only in the first month of it in which they bought. The rows therefore fan out
+    to their four periods only once they are few.
     """
     sums = [total(name).alias(name) for name in ("sale_count", "units", "revenue")]
+    visits = Window.partitionBy("category", "customer_id").orderBy("month")
+    is_first = F.isnull("previous") | ~F.array_contains(period_labels("previous"), F.col("period"))
     return (
         categorised.groupBy("category", "customer_id", month_start("sold_at").alias("month"))
         .agg(
@@ -49,9 +52,12 @@ def sales_rollup(categorised: DataFrame) -> DataFrame:
             F.sum("quantity").alias("units"),
             F.sum("amount").alias("revenue"),
         )
+        .withColumn("previous", F.lag("month").over(visits))
+        .groupBy("category", "month", "previous")
+        .agg(F.count("customer_id").alias("customers"), *sums)
         .withColumn("period", F.explode(period_labels("month")))
         .groupBy("category", "period")
-        .agg(F.count_distinct("customer_id").alias("customer_count"), *sums)
+        .agg(total(F.when(is_first, F.col("customers"))).alias("customer_count"), *sums)
         .select("category", "period", "sale_count", "customer_count", "units", "revenue")
     )
 

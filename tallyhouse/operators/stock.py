@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import wall_clock
 from tallyhouse.functions.money import total
 from tallyhouse.operators.catalog import is_active, with_category_name
-from tallyhouse.vocabulary import CRITICAL, NORMAL, SOLD_OUT
+from tallyhouse.vocabulary import ALERT_LINE, CRITICAL, NORMAL, SOLD_OUT
 
 IDLE_DAYS = 180
 
@@ -46,12 +46,7 @@ def low_stock(products: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def low_stock_alerts(products: DataFrame, inventory: DataFrame) -> DataFrame:
     """The low products, each with the line of text that buyers are sent."""
-    message = F.format_string(
-        "ALERTA: Producto: %s | Stock Actual: %d | Mínimo Requerido: %d",
-        F.coalesce("name", F.lit("")),
-        "total_stock",
-        "min_stock",
-    )
+    message = F.format_string(ALERT_LINE, F.coalesce("name", F.lit("")), "total_stock", "min_stock")
     return low_stock(products, inventory).select(
         "product_id", "name", "total_stock", "min_stock", message.alias("message")
     )

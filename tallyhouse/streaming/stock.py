@@ -15,6 +15,7 @@ from tallyhouse.operators.replay import replay
 from tallyhouse.operators.stock_history import minimum_crossings
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.schemas import STOCK_REQUESTS
+from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.keyed import KeyedTable
@@ -50,7 +51,8 @@ def keep_stock(
         if LEDGER in draft:
             requests = unseen(requests, draft.read(LEDGER), "seq")
         movements = to_movements(requests, sale_lines)
-        balances = BALANCES.read(draft, among=movements.select("product_id").distinct())
+        moving = movements.select("product_id").distinct()
+        balances = checkpointed(BALANCES.read(draft, among=moving))
         draft.append(LEDGER, replay(balances, movements, ARRIVAL_ORDER))
         ledger = draft.last_written(LEDGER)
 

@@ -11,6 +11,9 @@ CRITICAL = "CRÍTICO"
 NORMAL = "NORMAL"
 NO_CATEGORY = "SIN CATEGORIA"
 
+# The text of a low-stock alert, filled with the product's name, its stock and its minimum.
+ALERT_LINE = "ALERTA: Producto: %s | Stock Actual: %d | Mínimo Requerido: %d"
+
 # Event types of the application log. The first is also the action of an audit row.
 STOCK_UPDATE = "ACTUALIZACION_STOCK"
 LOW_STOCK_ALERT = "ALERTA_STOCK_BAJO"

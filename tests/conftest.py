@@ -13,9 +13,9 @@ from tests.unruly import Unruly, write_extract
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, on which no result may depend."""
+    """A session that retries a failed task, in a time zone on which no result may depend."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

@@ -2,6 +2,8 @@
 
 from decimal import Decimal as D
 
+import pytest
+
 from tallyhouse.cli import main
 from tests.shop import NOW, request, requests
 from tests.support import rows_of, table
@@ -40,6 +42,15 @@ def test_a_refusal_is_one_line_and_a_failing_exit_status(books, capsys):
     assert capsys.readouterr().err.startswith("error -20003: the new sale price of product 6")
 
 
+@pytest.mark.parametrize(
+    "command", ["reprice books 1 abc", "query stock.nope data", "query x data"]
+)
+def test_a_mistyped_argument_is_a_usage_error(command, capsys):
+    with pytest.raises(SystemExit):
+        main(command.split())
+    assert "usage:" in capsys.readouterr().err
+
+
 def test_a_plan_can_be_written_out(spark, shop_dir, tmp_path):
     output = str(tmp_path / "out")
     assert main(["query", "stock.inventory_value", shop_dir, "--output", output]) == 0

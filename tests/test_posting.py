@@ -3,6 +3,7 @@
 from decimal import Decimal as D
 
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse.jobs import posting
 from tallyhouse.jobs.books import open_books
@@ -169,6 +170,19 @@ def test_a_failed_batch_leaves_nothing_and_a_repeated_one_posts_once(spark, book
     assert [sale for sale, status in statuses(books).items() if status != "ANULADA"] == [2, 4, 5, 6]
 
 
+def test_tasks_that_die_halfway_are_retried_without_posting_twice(spark, books):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost this task")
+
+    feed = requests(spark, request("SALE", 2, 1, 2), request("CANCEL", sale_id=2)).coalesce(1)
+    shaky = feed.mapInArrow(die_once, feed.schema)
+    assert books.write_table("received", shaky) == 2
+    posting.post_requests(books, shaky)
+    assert audit(books) == [(2, 1, 30, 28), (2, 1, 28, 30)]
+
+
 def test_a_cancellation_cannot_guess_an_id_given_out_by_an_earlier_batch(spark, books):
     posting.post_requests(books, requests(spark, request("SALE", 2, 1, 2)))
     posting.post_requests(books, requests(spark, request("CANCEL", sale_id=5), first_seq=2))

@@ -7,9 +7,16 @@ import pytest
 from tallyhouse.errors import DuplicateKey
 from tallyhouse.functions.sql import register_sql_functions
 from tallyhouse.jobs import quality
-from tallyhouse.jobs.books import open_books, recompute_purchase_totals, upsert_customers
+from tallyhouse.jobs.books import (
+    correct_purchase_lines,
+    open_books,
+    recompute_purchase_totals,
+    upsert_customers,
+)
+from tallyhouse.jobs.posting import record_purchases
 from tallyhouse.operators import lookups, stock
 from tallyhouse.operators.constraints import ForeignKey, MaxDigits, MaxLength, NotNull, Unique
+from tests.shop import request, requests
 from tests.support import rows_of, table
 
 
@@ -67,6 +74,17 @@ def test_recomputed_totals_are_stored_and_settle_at_once(spark, unruly_dir, tmp_
     assert second.where("NOT total <=> old_total").isEmpty()
 
 
+def test_moving_a_line_corrects_the_totals_of_both_purchases(spark, books):
+    purchase = request("PURCHASE", 1, 1, 2, unit_price=D("10.00"))
+    record_purchases(books, requests(spark, purchase, purchase, purchase))
+    lines = [dict(line_id=1, purchase_id=2, subtotal=D("7.50")), dict(line_id=9, purchase_id=2)]
+    correct_purchase_lines(books, table(spark, "purchase_lines", lines))
+
+    totals = rows_of(books.read("purchases"), "purchase_id", "total")
+    assert totals == [(1, 0), (2, D("27.50")), (3, 20)]
+    assert books.latest().row_count("purchase_lines") == 4
+
+
 def test_every_rule_gets_a_count_even_if_nothing_breaks_it(spark, shop_dir, store):
     rules = [
         NotNull("customers", "last_names"),
