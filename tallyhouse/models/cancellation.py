@@ -9,6 +9,9 @@ from tallyhouse.functions.calendar import wall_clock
 from tallyhouse.operators.skew import splittable
 from tallyhouse.vocabulary import CANCELLED
 
+# These traits can take a few dozen values at most.
+_BOUNDED_TRAITS = ("size_band", "hour", "recorded_late")
+
 
 def _traits() -> dict[str, Column]:
     delay_hours = F.timestamp_diff("HOUR", "sold_at", "recorded_at")
@@ -47,8 +50,9 @@ def cancellation_risk(headers: DataFrame, scored_from: date, prior_sales: int =
     scored = sales.where(is_recent).withColumn("log_odds", base)
     for trait in traits:
         shifts = past.groupBy(trait).agg((_log_odds(rate) - base).alias("shift"))
+        shifts = F.broadcast(shifts) if trait in _BOUNDED_TRAITS else splittable(shifts)
         scored = (
-            scored.join(splittable(shifts), trait, "left")
+            scored.join(shifts, trait, "left")
             .withColumn("log_odds", F.col("log_odds") + F.zeroifnull("shift"))
             .drop("shift")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import assign_keys
-from tallyhouse.operators.skew import splittable
+from tallyhouse.operators.skew import broadcast_if_small, splittable
 from tallyhouse.sources.scratch import checkpointed
 
 _MASK_BITS = 63
@@ -46,7 +46,8 @@ def frequent_baskets(
         .where(F.col("baskets") >= needed)
         .withColumn("item_share", F.col("baskets") / basket_total)
     )
-    items = checkpointed(assign_keys(products, "item", ["baskets", "product_id"]))
+    ranked = checkpointed(assign_keys(products, "item", ["baskets", "product_id"]))
+    items = broadcast_if_small(ranked)
     tails = (
         contents.where(bit == 0)
         .join(items, "product_id")

@@ -22,6 +22,7 @@ from tallyhouse.functions.money import (
 from tallyhouse.operators.catalog import is_active
 from tallyhouse.operators.merge import CHANGE_ORDER, apply_changes
 from tallyhouse.operators.ordered import first_after, last_before, position, running
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.operators.stock import IDLE_DAYS, is_stale
 from tallyhouse.sources.schemas import PRICE
 from tallyhouse.sources.scratch import checkpointed
@@ -140,9 +141,8 @@ def repricing_outcomes(
             .groupBy(*outcomes.columns)
             .agg(F.when(F.bool_or("offends"), REFUSED).otherwise(APPLIED).alias("letter"))
         )
-        outcomes = checkpointed(
-            verdicts.select("category_id", F.concat("outcomes", "letter").alias("outcomes"))
-        )
+        extended = verdicts.select("category_id", F.concat("outcomes", "letter").alias("outcomes"))
+        outcomes = broadcast_if_small(checkpointed(extended))
     return outcomes
 
 

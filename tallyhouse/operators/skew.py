@@ -33,18 +33,25 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(2**31 - 1)
 
 
-def distinct_for_lookup(wanted: DataFrame) -> DataFrame:
-    """The distinct rows of a list of keys, ready to be looked up in a much larger table.
+def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Prepare ``rows`` for a join with a much larger table, broadcasting them if they are few.
 
-    Spark cannot tell how small a filtered list is until it has also shuffled the large table. So
-    the list is measured first, and broadcast if it is small.
+    Spark cannot tell how small a filtered or checkpointed table is until it has shuffled the large
+    one too. So this measures ``rows``, or a ``bound`` that is cheaper to read and no smaller. All
+    columns must be text or of a fixed width.
     """
+    measured = rows if bound is None else bound
     sizes = [
         F.zeroifnull(F.octet_length(name)) + 16 if data_type == "string" else F.lit(16)
-        for name, data_type in wanted.dtypes
+        for name, data_type in measured.dtypes
     ]
-    is_small = (wanted.agg(F.sum(sum(sizes))).first()[0] or 0) <= _BROADCAST_BYTES
-    return F.broadcast(wanted.distinct()) if is_small else splittable(wanted.distinct())
+    is_small = (measured.agg(F.sum(sum(sizes))).first()[0] or 0) <= _BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else splittable(rows)
+
+
+def distinct_for_lookup(wanted: DataFrame) -> DataFrame:
+    """The distinct rows of a list of keys, ready to be looked up in a much larger table."""
+    return broadcast_if_small(wanted.distinct(), bound=wanted)
 
 
 def sort_key(columns: Sequence[Column | str]) -> Column:

@@ -137,6 +137,7 @@ def runs(request, spark):
     session = spark.newSession()
     if request.param == "unruly":
         session.conf.set(MIN_SLICE_ROWS_SETTING, 5)
+        session.conf.set("spark.sql.shuffle.partitions", 3)
 
     def run(plan):
         frame = plan(session, folder)
