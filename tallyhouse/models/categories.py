@@ -19,6 +19,16 @@ def _words(name: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(folded(name), F.lit(r"[\p{L}\p{M}]{2,}"), 0))
 
 
+def _largest_among_others(named: DataFrame) -> Column:
+    """The category with most products besides the row's own, which only the top two can be."""
+    sizes = named.where(F.isnotnull("label")).groupBy("label").count()
+    contenders = [F.struct(F.lit(0).alias("rank"), F.lit(None).cast("long").alias("id"))]
+    for category, size in sizes.orderBy(F.desc("count"), "label").take(2):
+        own = F.col("label").eqNullSafe(category).cast("int")
+        contenders.append(F.struct((own - size).alias("rank"), F.lit(category).alias("id")))
+    return F.array_min(F.array(*contenders))["id"]
+
+
 def suggest_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """A category for every named product, from the categories of other products with its words.
 
@@ -26,13 +36,13 @@ def suggest_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     word's products, so a word that is typical of one category outvotes any number of common ones.
     A product's own label is subtracted from every count it is scored with: each prediction is an
     exact leave-one-out, and a suggestion that differs from the label hints at a misplaced product.
+    A name without known words gets the largest category.
     """
     known = categories.select("category_id", F.col("category_id").alias("label"))
-    # All names share the empty word, whose vote goes to the largest category if nothing else does.
     named = checkpointed(
         products.where(~is_blank("name"))
         .join(known, "category_id", "left")
-        .select("product_id", "label", F.array_append(_words("name"), "").alias("words"))
+        .select("product_id", "label", _words("name").alias("words"))
     )
     uses = named.select("product_id", "label", F.explode("words").alias("word"))
     tallies = (
@@ -58,8 +68,9 @@ def suggest_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
         .groupBy("product_id", "candidate")
         .agg(F.sum(vote).alias("votes"))
         .groupBy("product_id")
-        .agg(best.alias("suggested_category_id"))
+        .agg(best.alias("voted"))
     )
+    suggested = F.coalesce("voted", _largest_among_others(named)).alias("suggested_category_id")
     return named.join(suggestions, "product_id", "left").select(
-        "product_id", F.isnotnull("label").alias("labelled"), "suggested_category_id"
+        "product_id", F.isnotnull("label").alias("labelled"), suggested
     )
