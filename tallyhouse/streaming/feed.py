@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import PublishConflict
 from tallyhouse.sources.store import Draft, Store
 
 
@@ -49,7 +50,10 @@ class Feed:
         note = f"{name}_last_batch"
 
         def publish(batch: DataFrame, number: int) -> None:
-            if number <= store.latest().notes.get(note, -1):
+            last = store.latest().notes.get(note, -1)
+            if number < last:
+                raise PublishConflict(f"the checkpoint of {name} is older than {store.root}")
+            if number == last:
                 # Stateful operators upstream still have to see the batch.
                 batch.write.format("noop").mode("append").save()
                 return

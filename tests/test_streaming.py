@@ -160,6 +160,15 @@ def test_a_running_job_picks_up_json_files_as_they_arrive(spark, store, tmp_path
     assert rows_of(stock.REQUEST_VOLUME.read(store.latest()), "request_count", "units") == [(2, 7)]
 
 
+def test_a_job_whose_checkpoint_fell_behind_fails_instead_of_skipping_rows(spark, feed, store):
+    with store.publish() as draft:
+        draft.notes["numbers_last_batch"] = 5
+    feed.deliver(spark.range(3))
+    with pytest.raises(StreamingQueryException, match="checkpoint of numbers is older"):
+        rows = feed.read(spark, spark.range(0).schema)
+        feed.start("numbers", rows, store, KeyedTable("numbers", ("id",)).merge).awaitTermination()
+
+
 def test_a_keyed_table_sheds_superseded_rows(spark, store):
     table = KeyedTable("levels", ("id",), most_parts=2)
     for step in range(5):
