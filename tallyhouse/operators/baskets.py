@@ -31,7 +31,7 @@ def frequent_baskets(
     also turns up elsewhere, and a bit mask per product adds them to its count. The other baskets
     hold only frequent products, of which there are at most the mean basket size / ``min_share``.
     """
-    contents = checkpointed(sold.select("sale_id", "product_id").dropna().distinct())
+    contents = checkpointed(splittable(sold).select("sale_id", "product_id").dropna().distinct())
     sizes = contents.groupBy("sale_id").count()
     basket_total = sizes.count()
     needed = max(min_baskets, math.ceil(basket_total * min_share))

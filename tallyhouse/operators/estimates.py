@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start, period_labels
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.sources.scratch import checkpointed
 
@@ -58,8 +59,9 @@ def approx_amount_quantiles(sold: DataFrame, accuracy: int = 2_000) -> DataFrame
         F.min_by("amount", F.struct(F.abs(F.col("amount") - F.col(name)), "amount")).alias(name)
         for name in names
     ]
-    restored = lines.join(estimates.where(blurred), group).groupBy(*group, "line_count")
-    return estimates.where(~blurred).unionByName(restored.agg(*nearest))
+    affected = lines.join(broadcast_if_small(estimates.where(blurred)), group)
+    restored = affected.groupBy(*group, "line_count").agg(*nearest)
+    return estimates.where(~blurred).unionByName(restored)
 
 
 def approx_best_sellers(sold: DataFrame, share: float = 0.01) -> DataFrame:

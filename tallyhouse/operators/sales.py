@@ -46,7 +46,8 @@ def sales_rollup(categorised: DataFrame) -> DataFrame:
     visits = Window.partitionBy("category", "customer_id").orderBy("month")
     is_first = F.isnull("previous") | ~F.array_contains(period_labels("previous"), F.col("period"))
     return (
-        categorised.groupBy("category", "customer_id", month_start("sold_at").alias("month"))
+        splittable(categorised)
+        .groupBy("category", "customer_id", month_start("sold_at").alias("month"))
         .agg(
             F.count_distinct("sale_id").alias("sale_count"),
             F.sum("quantity").alias("units"),
