@@ -44,6 +44,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """``checkpointed``, and free the disk that its shuffles took without waiting for a cleanup."""
+    result = checkpointed(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return result
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet, for wide results whose readers want different columns."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def partitioned_copy(rows: DataFrame, column: str) -> Iterator[DataFrame]:
     """A temporary copy of ``rows``, from which one value of a column can be read alone."""
