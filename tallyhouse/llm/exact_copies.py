@@ -39,7 +39,8 @@ def find_exact_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> Da
     """
     suspects = _suspects(docs, prefix_length)
     digest, group = spare_name("digest"), spare_name("group")
-    hashed = suspects.passed(docs).withColumn(digest, text_digest())
+    # For a nullable join key Spark would add a null check ahead of the sieve, hashing every text.
+    hashed = suspects.passed(docs).withColumn(digest, F.coalesce(text_digest(), F.lit("")))
     groups = hashed.groupBy(digest).agg(
         F.struct(F.min(_precedence()).alias("best"), F.count("*").alias("size")).alias(group)
     )
