@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +12,20 @@ from tallyhouse.sources.scratch import checkpointed
 
 LOOKBACK_WEEKS = (1, 4, 13, 52)
 
-_FEWEST_PRODUCTS_TO_FIT = 50
-_DEFAULT_WEIGHTS = (0.0, 0.0, 1.0, 0.0)
+# Before seeing any product, expect the mean of the last quarter.
+PRIOR_WEIGHTS = (0.0, 0.0, 1.0, 0.0)
 
 
-def demand_forecast(sold: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
+def demand_forecast(
+    sold: DataFrame, first_week: date, weeks: int = 4, shrinkage: float = 1.0
+) -> DataFrame:
     """Each product's forecast units for ``weeks`` weeks from ``first_week``, beside actual sales.
 
     The forecast blends the product's mean log demand over each of ``LOOKBACK_WEEKS``. One set of
     weights for all products is fitted on the latest period that is already known, so no later
-    sale affects it. The log scale keeps a mis-scanned quantity from dominating.
+    sale affects it. The fit is a ridge regression that ``shrinkage`` pulls towards
+    ``PRIOR_WEIGHTS``, so it is defined for any number of products, even none. The log scale keeps a
+    mis-scanned quantity from dominating.
     """
 
     def mean_log(start: int, end: int) -> Column:
@@ -48,7 +51,7 @@ def demand_forecast(sold: DataFrame, first_week: date, weeks: int = 4) -> DataFr
         )
         .where("first_sold < 0")
     )
-    weights = _fit_weights(histories.where(F.col("first_sold") < -weeks))
+    weights = _fit_weights(histories.where(F.col("first_sold") < -weeks), shrinkage)
     blend = sum(F.col("levels")[index] * weight for index, weight in enumerate(weights))
     forecast = F.expm1(F.least(F.greatest(blend, F.lit(0.0)), F.array_max("levels") + 1))
     return histories.select(
@@ -61,12 +64,16 @@ def demand_forecast(sold: DataFrame, first_week: date, weeks: int = 4) -> DataFr
     )
 
 
-def _fit_weights(known: DataFrame) -> tuple[float, ...]:
-    if known.where("label > 0").count() < _FEWEST_PRODUCTS_TO_FIT:
-        return _DEFAULT_WEIGHTS
-    examples = known.select(array_to_vector("earlier_levels").alias("features"), "label")
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3).fit(examples)
-    return tuple(round(float(weight), 6) for weight in model.coefficients)
+def _fit_weights(known: DataFrame, shrinkage: float) -> list[float]:
+    """Solve the normal equations, whose sums take one pass over the products."""
+    size = len(LOOKBACK_WEEKS)
+    terms = [*(f"earlier_levels[{index}]" for index in range(size)), "label"]
+    sums = known.selectExpr(
+        *(f"zeroifnull(sum(CAST({a} * {b} AS decimal(28, 12))))" for a in terms[:-1] for b in terms)
+    ).first()
+    moments = np.array(sums, float).reshape(size, size + 1)
+    pulled = moments[:, -1] + shrinkage * np.array(PRIOR_WEIGHTS)
+    return np.linalg.solve(moments[:, :-1] + shrinkage * np.eye(size), pulled).round(6).tolist()
 
 
 def price_elasticity(sold: DataFrame, products: DataFrame) -> DataFrame:

@@ -16,14 +16,16 @@ def recommend_products(
     sold: DataFrame,
     products: DataFrame,
     inventory: DataFrame,
+    customers: DataFrame | None = None,
     places: int = 5,
     prior_purchases: float = 3.0,
 ) -> DataFrame:
-    """For each buyer, the ``places`` active, stocked, new-to-them products they most likely buy.
+    """For each customer, the ``places`` active, stocked, new-to-them products they likeliest buy.
 
     ``score`` estimates the chance that their next product is this one: their taste for its
     category times its share of that category's buyers. Tastes start from those of all customers,
-    which weigh as much as ``prior_purchases`` purchases of their own.
+    which weigh as much as ``prior_purchases`` purchases of their own. So those in ``customers``
+    who have bought nothing get the most popular products, and unsold products fill up a list.
 
     The result is the exact top of all eligible products, yet few are scored. Someone who owns n
     products of a category finds its best new ones among its first n + ``places``, and in the
@@ -39,12 +41,17 @@ def recommend_products(
     offer = checkpointed(
         with_total_stock(shelves.where(is_active()), inventory)
         .where("total_stock > 0")
-        .join(buyers, "product_id")
-        .join(splittable(shelf_buyers), "shelf")
-        .select("product_id", "shelf", "buyers", "shelf_buyers")
+        .join(buyers, "product_id", "left")
+        .join(splittable(shelf_buyers), "shelf", "left")
+        .select("product_id", "shelf", F.zeroifnull("buyers").alias("buyers"), "shelf_buyers")
     )
     tastes = owned.groupBy("customer_id", "shelf").agg(F.count("*").alias("on_shelf"))
-    totals = tastes.groupBy("customer_id").agg(F.sum("on_shelf").alias("in_all"))
+    everyone = (sold if customers is None else customers).select("customer_id").dropna()
+    totals = (
+        tastes.unionByName(everyone, allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(F.zeroifnull(F.sum("on_shelf")).alias("in_all"))
+    )
     common_taste = prior_purchases / max(owned.count(), 1)
 
     def leaders(counts: DataFrame, owns: str, keys: list[str], own_taste: Column) -> DataFrame:

@@ -34,8 +34,8 @@ def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five products to offer to each customer who has bought anything."""
-    tables = sold_and_tables(spark, data_dir, "products", "inventory")
+    """Five products to offer to each customer who appears on any sale."""
+    tables = sold_and_tables(spark, data_dir, "products", "inventory", "sale_headers")
     return recommendations.recommend_products(*tables)
 
 

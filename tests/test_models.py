@@ -118,8 +118,10 @@ def test_a_suggestion_ignores_spelling_and_the_own_label(spark):
 
 
 def test_recommendations_are_the_exact_top_of_all_eligible_products(spark, data_root, tiny_slices):
-    tables = sold_and_tables(spark, str(data_root / "sf0.001"), "products", "inventory")
-    sold, products, inventory = tables
+    folder = str(data_root / "sf0.001")
+    sold, products, inventory, headers = sold_and_tables(
+        spark, folder, "products", "inventory", "sale_headers"
+    )
     category = dict(rows_of(products, "product_id", "category_id"))
     stocked = stock_totals(products.where("status = 'ACTIVO'"), inventory).where("total_stock > 0")
     eligible = [product for product, _ in rows_of(stocked)]
@@ -129,17 +131,35 @@ def test_recommendations_are_the_exact_top_of_all_eligible_products(spark, data_
     on_shelf, in_all = Counter((c, category[p]) for c, p in owned), Counter(c for c, _ in owned)
 
     def score(customer, product) -> float:
-        taste = on_shelf[customer, category[product]] / shelf_buyers[category[product]]
+        taste = on_shelf[customer, category[product]] / max(shelf_buyers[category[product]], 1)
         return buyers[product] * (taste + 3 / len(owned)) / (in_all[customer] + 3)
 
     expected = []
-    for customer in sorted(in_all):
-        new = [
-            product for product in eligible if buyers[product] and (customer, product) not in owned
-        ]
+    for (customer,) in rows_of(headers.select("customer_id").dropna().distinct()):
+        new = [product for product in eligible if (customer, product) not in owned]
         best = sorted(new, key=lambda product: (-score(customer, product), product))[:5]
         expected += [(customer, place, product) for place, product in enumerate(best, 1)]
-    assert rows_of(recommend_products(*tables), "customer_id", "position", "product_id") == expected
+    found = predictions.recommend_products(spark, folder)
+    assert rows_of(found, "customer_id", "position", "product_id") == expected
+
+
+def test_a_newcomer_is_offered_the_popular_products_and_then_the_unsold_ones(spark, shop_dir):
+    tables = sold_and_tables(spark, shop_dir, "products", "inventory")
+    offers = recommend_products(*tables, spark.range(9, 10).toDF("customer_id"))
+    ranking = rows_of(offers.where("customer_id = 9"), "position", "product_id")
+    assert [product for _, product in ranking] == [1, 2, 5, 3]
+
+
+def test_one_more_product_barely_changes_the_forecast_of_the_others(spark):
+    def forecast(products: int) -> float:
+        sold = spark.range(products * 20).selectExpr(
+            "id div 20 AS product_id",
+            "timestampadd(WEEK, -int(id % 20), TIMESTAMP_NTZ '2026-05-26') AS sold_at",
+            "20 - id % 20 AS quantity",
+        )
+        return demand_forecast(sold, LAST_MONTH_START).first().forecast_units
+
+    assert forecast(49) == pytest.approx(forecast(50), rel=1e-3)
 
 
 def test_recommendations_foresee_more_purchases_than_plain_popularity(spark, sample_dir):
