@@ -1,7 +1,6 @@
 """Checking an extract before it is used."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +15,9 @@ from tallyhouse.operators.constraints import (
     violation_counts,
     violations,
 )
-from tallyhouse.session import in_parallel
 from tallyhouse.sources.schemas import OPERATIONAL
 from tallyhouse.sources.store import Snapshot, Store
-from tallyhouse.sources.tables import read_verified, table_path
+from tallyhouse.sources.tables import open_tables
 
 VIOLATIONS = "violations"
 VIOLATION_COUNTS = "violation_counts"
@@ -49,11 +47,7 @@ SOURCE_RULES = (
 
 def receive_extract(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The operational tables of a newly delivered extract, with every file's columns checked."""
-    reads = [
-        partial(read_verified, spark, table_path(folder, name), schema)
-        for name, schema in OPERATIONAL.items()
-    ]
-    return dict(zip(OPERATIONAL, in_parallel(spark, reads), strict=True))
+    return dict(zip(OPERATIONAL, open_tables(spark, folder, *OPERATIONAL), strict=True))
 
 
 def check_constraints(

@@ -1,10 +1,17 @@
 """The few file operations that manifests need, on whatever file system Spark is set up for."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form in which a reader takes just that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 class FileSystem:
     """Hadoop's view of the file system that holds ``path``."""
 
@@ -19,6 +26,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.isFile(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

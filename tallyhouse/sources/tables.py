@@ -1,18 +1,30 @@
 """Typed reads of Parquet tables, and small frames for reports."""
 
 from collections.abc import Iterable, Sequence
-from functools import partial
-from urllib.parse import unquote
+from functools import partial, reduce
+from operator import or_
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import schemas
+from tallyhouse.sources.filesystem import FileSystem, literal_path
+
+# For each type, a value at the edge of its range, which the statistics of a file rule out at once.
+_OUTLYING_VALUES = {
+    "int": str(-(2**31)),
+    "bigint": str(-(2**63)),
+    "string": "\U0010ffff" * 2,
+    "date": "9999-12-31",
+    "timestamp_ntz": "9999-12-31 23:59:59",
+}
 
 
 def require_columns(found: StructType, declared: StructType, source: str) -> None:
@@ -30,29 +42,56 @@ def require_columns(found: StructType, declared: StructType, source: str) -> Non
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet table, after checking that it holds them as declared.
+    """The declared columns of a Parquet table, after checking them in each of its files.
 
-    Handing Spark the schema unchecked would turn a missing column into silent nulls. The check
-    looks at one footer; ``read_verified`` covers tables whose files may disagree.
+    Handing Spark the schema unchecked would turn a missing column into silent nulls. Executors
+    check the footers, and the error names a file and its faulty columns.
     """
-    rows = spark.read.parquet(path)
-    require_columns(rows.schema, schema, path)
-    return rows.select(*schema.names)
-
-
-def read_verified(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """``read_table``, but checking every file, at the price of one scan.
-
-    A file that lacks a column reads as all null there, so only such files have their footer opened.
-    Spark itself fails the scan, naming file and column, where a type cannot be read as declared.
+    _require_types(spark, [path], schema)
+    if not FileSystem(spark, path).is_file(path):
+        _require_presence(spark, path, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def _require_types(spark: SparkSession, paths: list[str], schema: StructType) -> None:
+    """Merge all footers. Only if they disagree are the files halved, down to one at fault."""
+    try:
+        found = spark.read.parquet(*paths, mergeSchema=True).schema
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    else:
+        require_columns(found, schema, paths[0])
+        return
+    files = list(map(literal_path, spark.read.schema(schema).parquet(*paths).inputFiles()))
+    for half in (files[::2], files[1::2]):
+        _require_types(spark, half, schema)
+
+
+def _require_presence(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Find a file without some column, by giving each an outlying default and asking for that.
+
+    Files that have the columns are skipped by their statistics.
     """
-    rows = read_table(spark, path, schema)
-    filled = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.array_min(F.array(*map(F.count, schema.names))).alias("fewest")
-    )
-    for suspect in filled.where("fewest = 0").toLocalIterator():
-        read_table(spark, unquote(suspect.file), schema)
-    return rows
+    marks = {field.name: _outlying_value(field.dataType) for field in schema}
+    defaulted = StructType()
+    for field in schema:
+        defaulted.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marks[field.name]})
+    is_marked = reduce(or_, (F.col(name) == F.expr(mark) for name, mark in marks.items()))
+    place = ["_metadata.file_path", "_metadata.row_index"]
+    marked = spark.read.schema(defaulted).parquet(path).where(is_marked).select(*place, *marks)
+    if marked.isEmpty():
+        return
+    genuine = spark.read.schema(schema).parquet(path).where(is_marked).select(*place, *marks)
+    if lacking := marked.subtract(genuine).first():
+        _require_types(spark, [literal_path(lacking.file_path)], schema)
+
+
+def _outlying_value(data_type: DataType) -> str:
+    name = data_type.simpleString()
+    if isinstance(data_type, DecimalType):
+        return f"CAST('-{'9' * data_type.precision}E-{data_type.scale}' AS {name})"
+    return f"CAST('{_OUTLYING_VALUES.get(name, 0)}' AS {name})"
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
