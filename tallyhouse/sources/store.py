@@ -4,35 +4,57 @@ A job writes its output to new folders and then publishes one small JSON manifes
 the folders that make up each table. Readers follow the newest manifest, so they see the old state
 until the new one is complete, and never the leftovers of a failed run. Published files are not
 modified or deleted, which also lets a job safely replace a table that it is reading.
+
+A job writes only what it touches. It can append rows, ``update`` some by key, or ``rewrite`` some
+partitions of a table whose rows were written with a ``PARTITION`` column.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import count
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingTable, PublishConflict
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.filesystem import FileSystem
-from tallyhouse.sources.tables import require_columns, small_frame
+from tallyhouse.sources.tables import conform, require_columns, small_frame
 
 WriteMode = Literal["CREATE", "APPEND", "REPLACE"]
 
+PARTITION = "partition"
+MOST_FOLDERS = 32
+
+_UNPARTITIONED = "any"
+_TURN = "_turn"
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest entry. Relative ``parts`` lie in the state folder, absolute ones were adopted."""
+    """A manifest entry. Relative ``parts`` lie in the state folder, absolute ones were adopted.
+
+    Rows in ``changes`` supersede those with equal ``keys`` in the parts and in earlier changes.
+    """
 
     schema: dict
     parts: list[str]
     rows: int | None
+    keys: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+
+    def parts_of(self, partitions: Collection[str] | None) -> list[str]:
+        """The parts that may hold rows of these partitions; all of them for None."""
+        if partitions is None:
+            return self.parts
+        wanted = {*partitions, _UNPARTITIONED, ""}
+        return [part for part in self.parts if part.partition(f"/{PARTITION}=")[2] in wanted]
 
 
 class Snapshot:
@@ -48,13 +70,28 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, default: StructType | None = None) -> DataFrame:
-        """The table's rows. A table not written yet reads as empty if its schema is given."""
+    def read(
+        self,
+        name: str,
+        default: StructType | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The table's rows, or at least those of some ``partitions``.
+
+        A table not written yet reads as empty if its schema is given.
+        """
         if name not in self:
             if default is None:
                 raise MissingTable(f"{self.root} has no table {name}")
             return small_frame(self.spark, [], default)
-        return self._read_parts(name, self.tables[name].parts)
+        table = self.tables[name]
+        rows = self._scan(self.schema(name), table.parts_of(partitions))
+        if not table.changes:
+            return rows
+        changes = self._scan(self.schema(name).add(_TURN, "integer"), table.changes)
+        is_last = F.col(_TURN) == F.max(_TURN).over(Window.partitionBy(*table.keys))
+        changed = changes.withColumn(_TURN, is_last).where(_TURN).drop(_TURN)
+        return changed.unionByName(rows.join(changes, table.keys, "left_anti"))
 
     def schema(self, name: str) -> StructType:
         """The schema under which all of the table's files are read."""
@@ -65,9 +102,11 @@ class Snapshot:
         known = self.tables[name].rows if name in self else 0
         return self.read(name).count() if known is None else known
 
-    def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
+        if not parts:
+            return small_frame(self.spark, [], schema)
         paths = [part if ":" in part else f"{self.root}/{part}" for part in parts]
-        return self.spark.read.schema(self.schema(name)).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Draft(Snapshot):
@@ -76,11 +115,11 @@ class Draft(Snapshot):
     def __init__(self, base: Snapshot):
         super().__init__(base.spark, base.root, base.version + 1, base.tables, base.notes)
         self.folder = f"data/{self.version:08d}-{uuid.uuid4().hex}"
-        self._last_parts: dict[str, str] = {}
+        self._last_parts: dict[str, list[str]] = {}
 
     def last_written(self, name: str) -> DataFrame:
         """Only the rows of this draft's latest write to the table, read back from their files."""
-        return self._read_parts(name, [self._last_parts[name]])
+        return self._scan(self.schema(name), self._last_parts[name])
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet files without copying them. They must stay put."""
@@ -95,23 +134,53 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content. Returns the rows written."""
-        part, written = self._write_part(name, rows)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), [part], written)
+        parts, written = self._write_parts(name, rows)
+        self.tables[name] = StoredTable(rows.drop(PARTITION).schema.jsonValue(), parts, written)
         return written
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add ``rows`` to the table, creating it if need be. Returns the rows written."""
         if name not in self:
             return self.replace(name, rows)
-        table, schema = self.tables[name], self.schema(name)
-        require_columns(rows.schema, schema, f"rows appended to {name}")
-        require_columns(schema, rows.schema, f"table {name}")
-        part, written = self._write_part(name, rows)
+        offered, schema = rows.drop(PARTITION).schema, self.schema(name)
+        require_columns(offered, schema, f"rows appended to {name}")
+        require_columns(schema, offered, f"table {name}")
+        self._merge_small_writes(name)
+        parts, written = self._write_parts(name, rows)
         if written:
-            total = None if table.rows is None else table.rows + written
-            self.tables[name] = StoredTable(table.schema, [*table.parts, part], total)
+            self._swap_parts(name, [], parts, written)
         return written
 
+    def update(
+        self, name: str, rows: DataFrame, keys: Sequence[str], most_folders: int = MOST_FOLDERS
+    ) -> int:
+        """Insert ``rows``, or let them supersede those with equal keys. Returns the rows written.
+
+        Only these rows are written, until ``most_folders`` updates are folded into the table.
+        """
+        if name not in self:
+            return self.replace(name, rows)
+        if len(self.tables[name].changes) >= most_folders:
+            self.replace(name, self.read(name))
+        table = self.tables[name]
+        changed = conform(rows, self.schema(name)).withColumn(_TURN, F.lit(len(table.changes)))
+        parts, written = self._write_parts(name, changed)
+        if written:
+            changes = [*table.changes, *parts]
+            self.tables[name] = replace(table, rows=None, keys=list(keys), changes=changes)
+        return written
+
+    def rewrite(
+        self,
+        name: str,
+        change: Callable[[DataFrame], DataFrame],
+        partitions: Collection[str] | None = None,
+    ) -> int:
+        """Pass the table, or only some partitions, through ``change``. Returns the rows lost."""
+        if self.tables[name].changes:
+            return self.row_count(name) - self.replace(name, change(self.read(name)))
+        return self._rewrite_parts(name, self.tables[name].parts_of(partitions), change)
+
     def write(
         self,
         append: Mapping[str, DataFrame] | None = None,
@@ -129,12 +198,46 @@ class Draft(Snapshot):
         if name in self:
             raise PublishConflict(f"{self.root} has a table {name} already")
 
-    def _write_part(self, name: str, rows: DataFrame) -> tuple[str, int]:
-        part = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.root}/{part}")
-        self._last_parts[name] = part
-        return part, written.get["rows"]
+    def _merge_small_writes(self, name: str) -> None:
+        """Merge writes once there are many that have been merged equally often before.
+
+        So the number of folders, and the times a row is copied, grow only with the logarithm of
+        the number of appends.
+        """
+        for merges in count():
+            parts = self.tables[name].parts
+            folders = {part: part.partition(f"/{PARTITION}=")[0] for part in parts}
+            alike = [part for part, folder in folders.items() if folder.endswith(f"-m{merges}")]
+            if len({folders[part] for part in alike}) < MOST_FOLDERS:
+                return
+            self._rewrite_parts(name, alike, lambda rows: rows, merges + 1)
+
+    def _rewrite_parts(self, name: str, old: list[str], change: Callable, merges: int = 0) -> int:
+        rows = self._scan(self.schema(name), old)
+        if any(f"/{PARTITION}=" in part for part in old):
+            named = F.regexp_extract("_metadata.file_path", f"/{PARTITION}=([^/]*)/[^/]*$", 1)
+            rows = rows.withColumn(PARTITION, F.when(named != "", named).otherwise(_UNPARTITIONED))
+        new, written = self._write_parts(name, change(rows), merges)
+        lost = rows.count() - written
+        self._swap_parts(name, old, new, -lost)
+        return lost
+
+    def _swap_parts(self, name: str, old: list[str], new: list[str], gained: int) -> None:
+        table, dropped = self.tables[name], set(old)
+        parts = [part for part in table.parts if part not in dropped] + new
+        total = None if table.rows is None else table.rows + gained
+        self.tables[name] = replace(table, parts=parts, rows=total)
+
+    def _write_parts(self, name: str, rows: DataFrame, merges: int = 0) -> tuple[list[str], int]:
+        folder = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}-m{merges}"
+        by = [PARTITION] if PARTITION in rows.columns else []
+        seen = Observation()
+        measures = [F.count("*").alias("rows"), *(F.collect_set(c).alias(c) for c in by)]
+        rows.observe(seen, *measures).write.parquet(f"{self.root}/{folder}", partitionBy=by or None)
+        values = sorted(seen.get[PARTITION]) if by else []
+        parts = [f"{folder}/{PARTITION}={value}" for value in values] if by else [folder]
+        self._last_parts[name] = parts
+        return parts, seen.get["rows"]
 
 
 class Store:
@@ -175,7 +278,7 @@ class Store:
     def compact(self, name: str, key: str) -> None:
         """Rewrite a table that many appends have scattered, sorted so that ranges of key prune."""
         with self.publish() as draft:
-            draft.replace(name, draft.read(name).orderBy(key))
+            draft.rewrite(name, lambda rows: rows.orderBy(*{PARTITION} & {*rows.columns}, key))
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:

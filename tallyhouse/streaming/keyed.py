@@ -3,36 +3,34 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import latest_per_key
-from tallyhouse.sources.store import Draft, Snapshot
-
-_VERSION = "written_in"
+from tallyhouse.sources.store import MOST_FOLDERS, Draft, Snapshot
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table kept as its changed rows, so that a batch writes only what it touches.
+    """A table that batches update by key, writing only the rows that they touch.
 
-    Of a key's rows the greatest by ``precedence`` counts, and then the one written last. After
-    ``most_parts`` writes the table is rewritten without the rows that no longer count.
+    Of a key's rows the greatest by ``precedence`` counts, or without one the row written last.
+    After ``most_parts`` updates the table is rewritten without the rows that no longer count.
     """
 
     name: str
     keys: tuple[str, ...]
     precedence: tuple[str, ...] = ()
-    most_parts: int = 32
+    most_parts: int = MOST_FOLDERS
 
     def read(self, state: Snapshot, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match the key columns in ``among``."""
         rows = state.read(self.name)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        return latest_per_key(rows, self.keys, [*self.precedence, _VERSION]).drop(_VERSION)
+        if among is None:
+            return rows
+        return rows.join(among, among.columns, "left_semi").select(*rows.columns)
 
     def merge(self, draft: Draft, rows: DataFrame) -> None:
-        """Insert these rows, or let them supersede the stored ones."""
-        if self.name in draft and len(draft.tables[self.name].parts) >= self.most_parts:
-            draft.replace(self.name, self.read(draft).withColumn(_VERSION, F.lit(0)))
-        draft.append(self.name, rows.withColumn(_VERSION, F.lit(draft.version)))
+        """Insert these rows, one per key, or let them supersede the stored ones."""
+        if self.precedence and self.name in draft:
+            rivals = self.read(draft, among=rows.select(*self.keys))
+            rows = latest_per_key(rows.unionByName(rivals), self.keys, self.precedence)
+        draft.update(self.name, rows, self.keys, self.most_parts)

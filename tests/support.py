@@ -1,12 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tallyhouse.sources.schemas import EXTRACT
 from tallyhouse.sources.tables import small_frame, table_path
@@ -38,6 +41,24 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Gathers the physical plan of every frame that is written or checkpointed meanwhile."""
+    plans, write, checkpoint = [], DataFrameWriter.parquet, ClassicDataFrame.checkpoint
+
+    def recording(action, frame_of):
+        def act(receiver, *args, **options):
+            plans.append(physical_plan(frame_of(receiver)))
+            return action(receiver, *args, **options)
+
+        return act
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording(write, lambda writer: writer._df))
+        patch.setattr(ClassicDataFrame, "checkpoint", recording(checkpoint, lambda frame: frame))
+        yield plans
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     """Compare a DataFrame with the result of a DuckDB statement."""
     assert_same_rows(frame.toArrow(), run_sql(statement, folder))

@@ -1,16 +1,22 @@
 """Typed reads, state folders and the shared folder."""
 
+import re
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.errors import MissingTable, NoSharedFolder, PublishConflict, SchemaMismatch
+from tallyhouse.jobs.warehouse import run_etl
 from tallyhouse.plans import stock
 from tallyhouse.sources.schemas import CATEGORIES
 from tallyhouse.sources.scratch import scratch_path, shared_folder
-from tallyhouse.sources.tables import read_table, read_verified
+from tallyhouse.sources.store import PARTITION
+from tallyhouse.sources.tables import read_table
 from tests.support import physical_plan, rows_of, table
 
 
@@ -22,14 +28,55 @@ def test_a_read_names_every_missing_or_mistyped_column(spark, tmp_path):
         read_table(spark, str(tmp_path / "t"), CATEGORIES)
 
 
-def test_a_verified_read_tells_a_missing_column_from_an_all_null_one(spark, tmp_path):
+def test_a_read_tells_a_missing_column_from_an_all_null_one(spark, tmp_path):
     folder = str(tmp_path / "with space")
     table(spark, "categories", [(1, "Hogar"), (2, None)]).repartition(2).write.parquet(folder)
-    assert read_verified(spark, folder, CATEGORIES).count() == 2
+    assert read_table(spark, folder, CATEGORIES).count() == 2
 
     spark.range(3, 4).toDF("category_id").write.parquet(folder, mode="append")
     with pytest.raises(SchemaMismatch, match="column name is missing"):
-        read_verified(spark, folder, CATEGORIES)
+        read_table(spark, folder, CATEGORIES)
+
+
+@pytest.mark.parametrize(
+    ("columns", "problem"),
+    [
+        ({"category_id": [3]}, "column name is missing"),
+        ({"name": ["Hogar"]}, "column category_id is missing"),
+        ({"category_id": pa.array([3], pa.int32()), "name": ["x"]}, "column category_id is int"),
+        ({"category_id": [3], "name": [b"x"]}, "column name is binary"),
+    ],
+)
+def test_one_faulty_file_among_many_fails_a_read_and_a_load(spark, tmp_path, columns, problem):
+    folder = tmp_path / "categories.parquet"
+    table(spark, "categories", [(n, "Hogar") for n in range(9)]).write.parquet(str(folder))
+    pq.write_table(pa.table(columns), folder / "z [odd].parquet")
+    named = re.escape(f"odd\\].parquet: {problem}")
+    with pytest.raises(SchemaMismatch, match=named):
+        read_table(spark, str(folder), CATEGORIES)
+    with pytest.raises(SchemaMismatch, match=named):
+        run_etl(spark, str(tmp_path), str(tmp_path / "warehouse"))
+
+
+@pytest.mark.parametrize("column", ["total", "purchased_at"])
+def test_an_outlying_value_is_not_mistaken_for_a_missing_column(spark, tmp_path, column):
+    rows = table(spark, "purchases", [(-(2**63), None, None, Decimal("-9999999999.99"), None)])
+    rows.write.parquet(str(tmp_path), mode="append")
+    assert read_table(spark, str(tmp_path), rows.schema).count() == 1
+    rows.drop(column).write.parquet(str(tmp_path), mode="append")
+    with pytest.raises(SchemaMismatch, match=f"column {column} is missing"):
+        read_table(spark, str(tmp_path), rows.schema)
+
+
+def test_many_small_appends_are_merged_within_their_partitions(spark, store, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.store.MOST_FOLDERS", 3)
+    for number in range(11):
+        row = spark.range(number, number + 1).selectExpr("id", f"string(id % 2) AS {PARTITION}")
+        store.write_table("numbers", row, "APPEND")
+    state = store.latest()
+    assert len(state.tables["numbers"].parts) == 4
+    assert state.row_count("numbers") == 11
+    assert rows_of(state.read("numbers", partitions=["1"])) == [(n,) for n in range(1, 11, 2)]
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, shop_dir, settings):
