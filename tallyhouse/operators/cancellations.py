@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ledger import is_accepted
+from tallyhouse.operators.merge import within_range
 from tallyhouse.operators.movements import MOVEMENT, PAPERWORK, invalid_reason, of_kind
 from tallyhouse.operators.ordered import first_after, running
-from tallyhouse.operators.replay import replay
+from tallyhouse.operators.replay import replay, settle_covered
 from tallyhouse.operators.skew import distinct_for_lookup, splittable
 from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.vocabulary import CANCEL, CANCELLED, SALE, TRANSFER
@@ -25,6 +26,13 @@ def mark_cancelled(headers: DataFrame, cancellations: DataFrame) -> DataFrame:
     return marked.withColumn("status", F.coalesce("new_status", "status")).select(*headers.columns)
 
 
+def cancelled_headers(headers: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Only the rows that ``mark_cancelled`` marks."""
+    named = distinct_for_lookup(cancellations.select("sale_id"))
+    found = within_range(headers, cancellations, "sale_id").join(named, "sale_id", "left_semi")
+    return found.withColumn("status", F.lit(CANCELLED))
+
+
 def first_cancellations(cancellations: DataFrame, headers: DataFrame) -> DataFrame:
     """Of the requests that name a sale_id, the earliest for each sale that is not cancelled yet."""
     return (
@@ -83,39 +91,50 @@ def replay_sales_and_returns(inventory: DataFrame, requests: DataFrame) -> DataF
 
     An accepted sale that is undone has that request's seq in ``cancelled_by``. The return is a
     CANCEL row whose line_id is the sale's seq.
-
-    Goods may only come back if the sale was accepted. To say that in terms of plain movements, such
-    a sale transfers its goods to a holding place of its own and the cancellation transfers them
-    back, which is refused if nothing arrived.
     """
     feed = checkpointed(of_kind(requests, SALE, CANCEL).select(*MOVEMENT, *PAPERWORK).distinct())
     names_invoice = (F.col("kind") == CANCEL) & F.isnotnull("invoice_no")
     undo = first_after(F.when(names_invoice, F.struct("seq", "ts")))
     sales = checkpointed(of_kind(running(feed, ["invoice_no"], ["ts", "seq"], undo=undo), SALE))
 
-    held = F.isnotnull("undo") & invalid_reason().isNull()
-    shelf, holding = F.col("warehouse_id").cast("string"), F.format_string("sale %d", "seq")
+    undone = F.isnotnull("undo") & invalid_reason().isNull()
     outward = sales.withColumns(
-        {
-            "kind": F.when(held, TRANSFER).otherwise(SALE),
-            "warehouse_id": shelf,
-            "to_warehouse_id": F.when(held, holding),
-            "line_id": F.lit(0).cast("long"),
-            "is_return": F.lit(False),
-        }
+        {"line_id": F.lit(0).cast("long"), "cancelled_by": F.when(undone, F.col("undo.seq"))}
     )
-    back = sales.where(held).withColumns(
+    back = sales.where(undone).withColumns(
         {
             "seq": F.col("undo.seq"),
             "ts": F.col("undo.ts"),
-            "kind": F.lit(TRANSFER),
-            "warehouse_id": holding,
-            "to_warehouse_id": shelf,
+            "kind": F.lit(CANCEL),
             "line_id": F.col("seq"),
-            "is_return": F.lit(True),
         }
     )
-    ledger = replay(inventory.withColumn("warehouse_id", shelf), outward.unionByName(back))
+    movements = outward.unionByName(back, allowMissingColumns=True).drop("undo")
+    settled, contested = settle_covered(inventory, movements)
+    return settled.unionByName(_replay_contested(inventory, contested))
+
+
+def _replay_contested(inventory: DataFrame, movements: DataFrame) -> DataFrame:
+    """Replay sales and returns by stock row, where a sale may be refused.
+
+    Goods may only come back if the sale was accepted. To say that in terms of plain movements, such
+    a sale transfers its goods to a holding place of its own and the cancellation transfers them
+    back, which is refused if nothing arrived.
+    """
+    is_return, is_held = F.col("kind") == CANCEL, F.isnotnull("cancelled_by")
+    shelf = F.col("warehouse_id").cast("string")
+    sale_seq = F.when(is_return, F.col("line_id")).otherwise(F.col("seq"))
+    holding = F.format_string("sale %d", sale_seq)
+    transfers = movements.withColumns(
+        {
+            "kind": F.when(is_return | is_held, TRANSFER).otherwise(SALE),
+            "warehouse_id": F.when(is_return, holding).otherwise(shelf),
+            "to_warehouse_id": F.when(is_return, shelf).when(is_held, holding),
+            "shelf_id": F.col("warehouse_id"),
+            "is_return": is_return,
+        }
+    )
+    ledger = replay(inventory.withColumn("warehouse_id", shelf), transfers, lane=F.col("shelf_id"))
 
     def at_shelf(of_return: str, of_sale: str) -> Column:
         return F.when(F.col("is_return"), F.col(of_return)).otherwise(F.col(of_sale))
@@ -126,12 +145,12 @@ def replay_sales_and_returns(inventory: DataFrame, requests: DataFrame) -> DataF
         .withColumns(
             {
                 "kind": F.when(F.col("is_return"), CANCEL).otherwise(SALE),
-                "warehouse_id": at_shelf("to_warehouse_id", "warehouse_id").cast("long"),
+                "warehouse_id": F.col("shelf_id"),
                 "stock_before": at_shelf("destination_before", "stock_before"),
                 "stock_after": at_shelf("destination_after", "stock_after"),
-                "cancelled_by": F.when(is_accepted() & ~F.col("is_return"), F.col("undo.seq")),
+                "cancelled_by": F.when(is_accepted(), F.col("cancelled_by")),
                 **dict.fromkeys(unused, F.lit(None).cast("long")),
             }
         )
-        .drop("undo", "is_return")
+        .drop("shelf_id", "is_return")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import first_reason
+from tallyhouse.operators.merge import within_range
 from tallyhouse.operators.skew import distinct_for_lookup
 from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.vocabulary import ADJUST, CANCEL, PURCHASE, SALE, TRANSFER
@@ -51,11 +52,11 @@ def direct_movements(requests: DataFrame, carry: Sequence[str] = ()) -> DataFram
 def returned_lines(cancellations: DataFrame, sale_lines: DataFrame) -> DataFrame:
     """One movement for each line of each sale that a cancellation (seq, ts, sale_id) names.
 
-    The result is checkpointed, so that the table of all sale lines is searched only once.
+    Only the lines in the range of those ids are read, and only once: the result is checkpointed.
     """
     lines = sale_lines.select("sale_id", "line_id", "product_id", "warehouse_id", "quantity")
     named = distinct_for_lookup(cancellations.select("seq", "ts", "sale_id"))
-    returned = lines.join(named, "sale_id")
+    returned = within_range(lines, cancellations, "sale_id").join(named, "sale_id")
     filled = {"kind": F.lit(CANCEL), "to_warehouse_id": F.lit(None).cast("long")}
     return checkpointed(returned.withColumns(filled).select(*MOVEMENT, "line_id"))
 

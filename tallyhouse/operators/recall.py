@@ -1,6 +1,6 @@
 """Tracing where a delivery may have gone, for a recall."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.movements import of_kind
@@ -45,7 +45,9 @@ def trace_deliveries(delivered: DataFrame, requests: DataFrame) -> DataFrame:
     whole = steps.withColumn(SLICE, F.lit(0))
     if slicing := find_slicing(transfers, ["product_id"], _ORDER):
         busy = checkpointed(slicing.label(steps.where(slicing.applies)))
-        arrivals = _arrivals(whole.where(~slicing.applies)).union(_arrivals_across_slices(busy))
+        arrivals = _arrivals(whole.where(~slicing.applies)).unionByName(
+            _arrivals_across_slices(busy), allowMissingColumns=True
+        )
     else:
         arrivals = _arrivals(whole)
     return arrivals.groupBy("product_id", F.col("to_warehouse_id").alias("warehouse_id")).agg(
@@ -63,21 +65,30 @@ def _arrivals(steps: DataFrame) -> DataFrame:
 def _arrivals_across_slices(steps: DataFrame) -> DataFrame:
     """Follow busy products in parallel slices, telling each what the earlier ones have reached.
 
-    Every pass extends all chains by at least one transfer, until the slices learn nothing new.
+    A slice is told only of the warehouses that its own transfers leave, and runs again only when
+    it is told something new.
     """
-    slices = steps.groupBy("product_id").agg(F.collect_set(SLICE).alias("slices"))
-    later = F.explode(F.filter("slices", lambda number: number > F.col(SLICE)))
-    arrivals, knowledge = _arrivals(steps), None
+    place = ["product_id", "to_warehouse_id"]
+    told = checkpointed(
+        steps.select("product_id", F.col("warehouse_id").alias("to_warehouse_id"), SLICE)
+        .distinct()
+        .withColumn("hops", F.lit(None).cast("int"))
+    )
+    earlier = Window.partitionBy(*place).orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
+    arrivals = _arrivals(steps)
     while True:
-        handed_on = checkpointed(
-            arrivals.where(F.isnotnull("ts"))
-            .join(slices, "product_id")
-            .select("product_id", "to_warehouse_id", "hops", later.alias(SLICE))
-            .groupBy("product_id", "to_warehouse_id", SLICE)
-            .agg(F.min("hops").alias("hops"))
+        best = (F.min(column).alias(column) for column in ("ts", "hops"))
+        arrivals = checkpointed(arrivals.groupBy(*place, SLICE).agg(*best))
+        asking = told.select(*place, SLICE, F.struct("hops").alias("knew"))
+        told = checkpointed(
+            asking.unionByName(arrivals.drop("ts"), allowMissingColumns=True)
+            .withColumn("hops", F.min("hops").over(earlier))
+            .where(F.isnotnull("knew"))
         )
-        arrivals = _arrivals(steps.unionByName(handed_on, allowMissingColumns=True))
-        # Rows are only ever added and hops only ever fall, so equal totals mean equal rows.
-        previous, knowledge = knowledge, handed_on.agg(F.count("*"), F.sum("hops")).first()
-        if knowledge == previous:
+        stale = told.where("hops IS DISTINCT FROM knew.hops").select("product_id", SLICE).distinct()
+        if stale.isEmpty():
             return arrivals
+        informed = steps.unionByName(told.drop("knew").dropna(), allowMissingColumns=True)
+        # Slices are bounded by the number of shuffle partitions.
+        again = _arrivals(informed.join(F.broadcast(stale), stale.columns, "left_semi"))
+        arrivals = arrivals.unionByName(again.select(*arrivals.columns))

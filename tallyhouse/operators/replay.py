@@ -3,29 +3,30 @@
 A refused movement consumes nothing: from 10 units, sales of 8, 5 and 2 give OK, SHORT, OK. So each
 verdict depends on all earlier ones for the product, in any warehouse, and products are the unit
 of parallel work. A product too busy for one task is cut into slices of its history, which run in
-parallel once ``_slice_openings`` has found the stock at which each of them starts.
+parallel once ``slice_openings`` has found the stock at which each of them starts.
+
+Only that takes a row-by-row pass. Where nothing can be refused, window functions do the work.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
-
-from tallyhouse.operators.ledger import STOCK_KEY, is_accepted, legs
-from tallyhouse.operators.movements import MOVEMENT, TIME_ORDER, invalid_reason
-from tallyhouse.operators.ordered import running, sum_before
-from tallyhouse.operators.sequential import OUTCOME, judge_movements
-from tallyhouse.operators.skew import SLICE, find_slicing
-from tallyhouse.sources.scratch import checkpointed, partitioned_copy
-from tallyhouse.sources.tables import small_frame
-from tallyhouse.vocabulary import ADJUST, INVALID, NO_ROW, OK, SALE, SHORT, TRANSFER
 
-_GROUP = ["product_id", SLICE]
-_CELL = [*_GROUP, "warehouse_id"]
-_RETRIES_PER_SLICE = 3
+from tallyhouse.operators.ledger import STOCK_KEY
+from tallyhouse.operators.movements import MOVEMENT, TIME_ORDER, invalid_reason, of_kind
+from tallyhouse.operators.openings import (
+    HISTORY,
+    LANE,
+    STOCK_ROW,
+    judge,
+    slice_openings,
+    touched_warehouses,
+)
+from tallyhouse.operators.ordered import last_before, running, sum_before
+from tallyhouse.operators.skew import SLICE, find_slicing, splittable
+from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.vocabulary import INVALID, NO_ROW, OK, SALE
 
 
 def replay(
@@ -33,6 +34,7 @@ def replay(
     movements: DataFrame,
     order: Sequence[str] = TIME_ORDER,
     compare_warehouses: bool = False,
+    lane: Column | None = None,
 ) -> DataFrame:
     """The ledger of applying each distinct movement to ``inventory`` in ``order``.
 
@@ -41,220 +43,96 @@ def replay(
     is NO_ROW. A null stock refuses nothing and stays null until it is counted.
 
     With ``compare_warehouses``, a SHORT row also tells in ``best_stock`` the most that any one
-    warehouse held of the product at that moment.
+    warehouse held of the product at that moment. A ``lane`` is a number that differs only between
+    movements that share no stock row; a product's lanes are replayed independently.
     """
     valid = movements.where(invalid_reason().isNull())
+    valid = valid.withColumn(LANE, (F.lit(0) if lane is None else lane).cast("long"))
+    needed = valid.select(HISTORY if compare_warehouses else [*HISTORY, touched_warehouses()])
+    stock = inventory.join(needed.distinct(), needed.drop(LANE).columns).select(*STOCK_ROW, "stock")
+
     whole = F.lit(None).cast("int")
-    openings = inventory.select(*STOCK_KEY, "stock", whole.alias(SLICE))
-    sliced = valid.distinct().withColumn(SLICE, whole)
-    workload = valid.unionByName(inventory.select("product_id"), allowMissingColumns=True)
-    if slicing := find_slicing(workload, ["product_id"], order):
+    openings, sliced = stock.withColumn(SLICE, whole), valid.distinct().withColumn(SLICE, whole)
+    if slicing := find_slicing(valid, HISTORY, order):
         busy = checkpointed(slicing.label(valid.where(slicing.applies).distinct()))
-        starts = _slice_openings(
-            inventory.where(slicing.applies),
-            busy.select(*MOVEMENT, "line_id", SLICE),
+        starts = slice_openings(
+            stock.where(slicing.applies),
+            busy.select(*MOVEMENT, "line_id", LANE, SLICE),
             order,
             compare_warehouses,
         )
         sliced = sliced.where(~slicing.applies).unionByName(busy)
         openings = openings.where(~slicing.applies).unionByName(starts)
-    judged = _judge(openings, sliced, order, compare_warehouses).drop(SLICE)
+    judged = judge(openings, sliced, order, compare_warehouses).drop(LANE, SLICE)
     return _with_invalid(judged if compare_warehouses else judged.drop("best_stock"), movements)
 
 
-def replay_additions(inventory: DataFrame, movements: DataFrame, create_rows: bool) -> DataFrame:
-    """``replay`` for purchases alone (``create_rows``) or for returned lines alone.
-
-    These are never refused for lack of stock, so a running sum inside the JVM does the work.
-    """
-    valid = checkpointed(movements.where(invalid_reason().isNull()).distinct())
-    summed = running(valid, STOCK_KEY, TIME_ORDER, added=sum_before(F.col("quantity")))
-    stocked = inventory.select(*STOCK_KEY, "stock", F.lit(True).alias("listed"))
-    is_new = F.isnull("listed")
-    accepted = ~is_new | F.lit(create_rows)
-    level = F.when(is_new, 0).otherwise(F.col("stock")) + F.col("added")
-    judged = summed.join(stocked, STOCK_KEY, "left").select(
-        *movements.columns,
-        F.when(accepted, OK).otherwise(NO_ROW).alias("verdict"),
-        F.when(accepted & (~is_new | (F.col("added") > 0)), level).alias("stock_before"),
-        F.when(accepted, level + F.col("quantity")).alias("stock_after"),
-        F.lit(None).cast("long").alias("destination_before"),
-        F.lit(None).cast("long").alias("destination_after"),
-    )
-    return _with_invalid(judged, movements)
-
-
-def _with_invalid(judged: DataFrame, movements: DataFrame) -> DataFrame:
-    invalid = movements.where(invalid_reason().isNotNull()).distinct()
-    return judged.unionByName(
-        invalid.withColumn("verdict", F.lit(INVALID)), allowMissingColumns=True
-    )
-
-
-def _judge(
-    openings: DataFrame, sliced: DataFrame, order: Sequence[str], compare_warehouses: bool = False
-) -> DataFrame:
-    """One shuffle and one pass. Opening stocks have no time, so they sort ahead of movements."""
-    first = openings.select(
-        *_CELL, F.lit("OPENING").alias("kind"), F.col("stock").alias("quantity")
-    )
-    rows = sliced.unionByName(first, allowMissingColumns=True)
-    return (
-        rows.repartition(*_GROUP)
-        .sortWithinPartitions(*_GROUP, *order)
-        .mapInArrow(
-            partial(judge_movements, compare_warehouses=compare_warehouses),
-            StructType(rows.schema.fields + from_arrow_schema(OUTCOME).fields),
-        )
-        .where("kind != 'OPENING'")
-    )
-
-
-def _slice_openings(
-    inventory: DataFrame, busy: DataFrame, order: Sequence[str], all_warehouses: bool
-) -> DataFrame:
-    """The exact stock rows at the start of every slice, found by trial and correction.
-
-    All slices are tried at once from guessed openings. A trial also shows by how much each opening
-    could have differed without changing a verdict, so chaining the trials yields better openings
-    and tells which trials still hold. The others are tried again, until all hold. That usually
-    takes two or three passes, since running out or being counted makes a stock forget its start.
-
-    Stock that is never counted and keeps passing between short warehouses does not forget. Then
-    the retries run out, and the slices are settled one after another: a product's earliest failed
-    slice always has its true opening. Either way no task is larger than a slice, and the total
-    work stays proportional to the number of movements.
-    """
-    guesses = _cells(inventory, busy, all_warehouses).withColumn("opening", F.col("initial"))
-    chained = checkpointed(_chain(_try(checkpointed(guesses), busy, order)))
-    failed = _failed_slices(chained)
-    retries_left = _RETRIES_PER_SLICE * len(failed)
-    while 0 < len(failed) <= retries_left:
-        retries_left -= len(failed)
-        chained = _retry(chained, failed, busy, order)
-        failed = _failed_slices(chained)
-    if failed:
-        with partitioned_copy(busy, SLICE) as by_slice:
-            while failed:
-                earliest = dict(sorted(failed, reverse=True))
-                chained = _retry(chained, list(earliest.items()), by_slice, order)
-                failed = _failed_slices(chained)
-    return _stock_rows(chained)
-
-
-def _failed_slices(chained: DataFrame) -> list[tuple[int, int]]:
-    """Products and slice numbers. Slices are bounded by the number of shuffle partitions."""
-    return chained.where(~F.col("holds")).select(*_GROUP).distinct().collect()
-
+def replay_sales(inventory: DataFrame, sales: DataFrame) -> DataFrame:
+    """``replay`` for sales alone, which link no warehouses and so go by stock row."""
+    settled, contested = settle_covered(inventory, sales)
+    return settled.unionByName(replay(inventory, contested, lane=F.col("warehouse_id")))
 
-def _retry(
-    chained: DataFrame, slices: list[tuple[int, int]], busy: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """Try these slices from their chained openings, and chain all trials anew."""
-    chosen = F.broadcast(small_frame(busy.sparkSession, slices, busy.select(*_GROUP).schema))
-    nearby = busy.where(F.col(SLICE).isin({number for _, number in slices}))
-    cells = chained.drop("holds")
-    retried = _try(
-        cells.join(chosen, _GROUP, "left_semi").drop("trial"),
-        nearby.join(chosen, _GROUP, "left_semi"),
-        order,
-    )
-    return checkpointed(_chain(cells.join(chosen, _GROUP, "left_anti").unionByName(retried)))
 
+def settle_covered(inventory: DataFrame, movements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of sales and their returns, the ledger of those that cannot be refused, and all others.
 
-def _cells(inventory: DataFrame, busy: DataFrame, all_warehouses: bool) -> DataFrame:
-    """The stock rows that each slice needs, with their ``initial`` state in the inventory.
-
-    A state is a struct of one ``stock``, or null while the row does not exist.
+    Nothing is refused where the stock is null, or covers all the sales that ask for it.
     """
-    ends = F.array("warehouse_id", F.when(F.col("kind") == TRANSFER, F.col("to_warehouse_id")))
-    cells = busy.select(*_GROUP, F.explode(F.array_compact(ends)).alias("warehouse_id")).distinct()
-    if all_warehouses:
-        slices = cells.groupBy("product_id").agg(F.collect_set(SLICE).alias("slices"))
-        known = cells.select(*STOCK_KEY).union(inventory.select(*STOCK_KEY)).distinct()
-        cells = known.join(slices, "product_id").select(
-            *STOCK_KEY, F.explode("slices").alias(SLICE)
-        )
-    initial = inventory.select(*STOCK_KEY, F.struct("stock").alias("initial"))
-    return cells.join(initial, STOCK_KEY, "left")
-
-
-def _stock_rows(cells: DataFrame) -> DataFrame:
-    return cells.where(F.isnotnull("opening")).select(*_CELL, "opening.stock")
-
-
-def _try(guesses: DataFrame, busy: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Run slices from their guessed openings, and sum up the ``trial`` of each stock row.
-
-    The verdicts stand for any opening at most ``spare`` lower or less than ``lacking`` higher.
-    """
-    debit = F.col("kind").isin(SALE, TRANSFER) & (F.col("leg") == 1)
-    missed_by = F.col("quantity") - F.zeroifnull("stock_before")
-    results = (
-        legs(_judge(_stock_rows(guesses), busy, order))
-        .groupBy(*_CELL)
-        .agg(
-            F.max_by(
-                F.struct(F.col("stock_after").alias("stock")),
-                F.when(is_accepted(), F.struct(*order, "leg")),
-            ).alias("closing"),
-            F.bool_or(is_accepted() & (F.col("kind") == ADJUST)).alias("counted"),
-            F.min(F.when(is_accepted() & debit, F.col("stock_after"))).alias("spare"),
-            F.min(F.when(F.col("verdict") == SHORT, missed_by)).alias("lacking"),
-        )
-    )
-    trial = F.struct("opening", "closing", "counted", "spare", "lacking")
-    return guesses.join(results, _CELL, "left").select(
-        *guesses.columns, F.when(F.isnotnull("counted"), trial).alias("trial")
+    is_valid, quantity = invalid_reason().isNull(), F.col("quantity")
+    demand = (
+        of_kind(movements.where(is_valid), SALE)
+        .groupBy(*STOCK_KEY)
+        .agg(F.try_sum(quantity).alias("demand"))
     )
+    covered = inventory.join(demand, STOCK_KEY).where("stock IS NULL OR stock >= demand")
+    covers = splittable(covered.select(*STOCK_KEY, F.struct("stock").alias("cover")))
+    marked = checkpointed(movements.distinct().join(covers, STOCK_KEY, "left"))
 
+    is_sure = is_valid & F.isnotnull("cover")
+    change = F.when(F.col("kind") == SALE, -quantity).otherwise(quantity)
+    summed = running(marked.where(is_sure), STOCK_KEY, TIME_ORDER, changed=sum_before(change))
+    level = F.col("cover.stock") + F.col("changed")
+    settled = summed.select(*movements.columns, *_outcome(F.lit(True), level, level + change))
+    return settled, marked.where(~is_sure).select(*movements.columns)
 
-def _shift(opening: Column, trial: Column) -> Column:
-    return opening.stock - trial.opening.stock
 
+def replay_additions(inventory: DataFrame, movements: DataFrame, create_rows: bool) -> DataFrame:
+    """``replay`` for purchases alone (``create_rows``) or for returned lines alone."""
+    valid = checkpointed(movements.where(invalid_reason().isNull()).distinct())
+    summed = running(valid, STOCK_KEY, TIME_ORDER, added=sum_before(F.col("quantity")))
+    is_new = F.isnull("listed")
+    level = F.when(is_new, 0).otherwise(F.col("listed.stock")) + F.col("added")
+    before = F.when(~is_new | (F.col("added") > 0), level)
+    outcome = _outcome(~is_new | F.lit(create_rows), before, level + F.col("quantity"))
+    return _with_invalid(_listed(summed, inventory).select(*movements.columns, *outcome), movements)
 
-def _holds(opening: Column, trial: Column) -> Column:
-    """Whether a trial's verdicts on one stock row are also right for this opening."""
-    shift = _shift(opening, trial)
-    tolerated = (
-        shift.isNotNull()
-        & (trial.spare.isNull() | (shift >= -trial.spare))
-        & (trial.lacking.isNull() | (shift < trial.lacking))
-    )
-    return trial.isNull() | opening.eqNullSafe(trial.opening) | tolerated
 
+def replay_counts(inventory: DataFrame, counts: DataFrame) -> DataFrame:
+    """``replay`` for counts alone, each of which starts from the one before."""
+    valid = checkpointed(counts.where(invalid_reason().isNull()).distinct())
+    chained = running(valid, STOCK_KEY, TIME_ORDER, counted=last_before(F.col("quantity")))
+    before = F.coalesce("counted", "listed.stock")
+    outcome = _outcome(F.isnotnull("listed"), before, F.col("quantity"))
+    return _with_invalid(_listed(chained, inventory).select(*counts.columns, *outcome), counts)
 
-def _lasting_shift(opening: Column, trial: Column) -> Column:
-    """How much of the difference from the trial's opening is still there when the slice ends.
 
-    This is exact if the trial holds. Otherwise it guesses that other verdicts absorb the rest.
-    """
-    shift = _shift(opening, trial)
-    forgotten = trial.counted | shift.isNull() | (shift >= trial.lacking)
-    return F.when(forgotten, 0).otherwise(F.greatest(shift, -trial.spare))
+def _listed(movements: DataFrame, inventory: DataFrame) -> DataFrame:
+    stock = inventory.select(*STOCK_KEY, F.struct("stock").alias("listed"))
+    return movements.join(stock, STOCK_KEY, "left")
 
 
-def _closing(opening: Column, trial: Column) -> Column:
-    """The state after a slice that starts from this opening."""
-    unchanged = trial.closing.isNull() | (trial.closing.stock.isNull() & opening.isNotNull())
-    stock = trial.closing.stock + _lasting_shift(opening, trial)
-    return F.when(unchanged, opening).otherwise(F.struct(stock.alias("stock")))
+def _outcome(has_row: Column, before: Column, after: Column) -> list[Column]:
+    return [
+        F.when(has_row, OK).otherwise(NO_ROW).alias("verdict"),
+        F.when(has_row, before).alias("stock_before"),
+        F.when(has_row, after).alias("stock_after"),
+        F.lit(None).cast("long").alias("destination_before"),
+        F.lit(None).cast("long").alias("destination_after"),
+    ]
 
 
-def _chain(trials: DataFrame) -> DataFrame:
-    """Pass each stock row through its slices: a new ``opening`` each, and whether it ``holds``."""
-    histories = trials.groupBy(*STOCK_KEY, "initial").agg(
-        F.sort_array(F.collect_list(F.struct(SLICE, "trial"))).alias("steps")
-    )
-    openings = F.aggregate(
-        "steps",
-        F.array("initial"),
-        lambda found, step: F.array_append(found, _closing(F.element_at(found, -1), step.trial)),
-    )
-    paired = F.arrays_zip(F.col("steps").alias("step"), openings.alias("opening"))
-    return (
-        histories.select(*STOCK_KEY, "initial", F.inline(paired))
-        .where(F.isnotnull("step"))
-        .select(*STOCK_KEY, "initial", "opening", "step.*")
-        .withColumn("holds", _holds(F.col("opening"), F.col("trial")))
+def _with_invalid(judged: DataFrame, movements: DataFrame) -> DataFrame:
+    invalid = movements.where(invalid_reason().isNotNull()).distinct()
+    return judged.unionByName(
+        invalid.withColumn("verdict", F.lit(INVALID)), allowMissingColumns=True
     )

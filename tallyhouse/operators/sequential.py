@@ -1,6 +1,6 @@
-"""The two rules that need a row-by-row pass, as ``mapInArrow`` functions.
+"""The rules that need a row-by-row pass, as ``mapInArrow`` functions.
 
-In both, a row's outcome decides what the next row may do, which no window function can express.
+In each, a row's outcome decides what the next row may do, which no window function can express.
 Spark partitions and sorts the rows by product and slice. A function holds the state of one such
 group at a time, a number per warehouse, and carries it from one Arrow batch to the next.
 
@@ -9,6 +9,8 @@ The module is shipped to the executors with each task and so imports nothing fro
 
 import sys
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,45 +35,48 @@ def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
     return zip(*values, strict=True)
 
 
-def judge_movements(
-    batches: Iterator[pa.RecordBatch], compare_warehouses: bool = False
-) -> Iterator[pa.RecordBatch]:
-    """Add the ``OUTCOME`` columns to valid movements that follow their group's OPENING rows.
+def _move(stock: dict, kind: str, here, there, quantity: int) -> tuple[str, int | None]:
+    """Apply one movement. Returns its verdict, and the stock at its destination before the credit.
 
     A warehouse absent from ``stock`` has no inventory row; None in it is a null stock.
     """
-    current, stock = None, {}
+    if kind in ("SALE", "TRANSFER"):
+        level = stock.get(here, 0)
+        if level is not None:
+            if level < quantity:
+                return "SHORT", None
+            stock[here] = level - quantity
+        if kind == "SALE":
+            return "OK", None
+        here = there
+    elif kind in ("ADJUST", "CANCEL") and here not in stock:
+        return "NO_ROW", None
+    if kind in ("OPENING", "ADJUST") or here not in stock:
+        stock[here] = quantity
+        return "OK", None
+    if (level := stock[here]) is not None:
+        stock[here] = level + quantity
+    return "OK", level if kind == "TRANSFER" else None
 
-    def add(warehouse, quantity):
-        level = stock.get(warehouse, 0)
-        stock[warehouse] = None if level is None else level + quantity
 
+def judge_movements(
+    batches: Iterator[pa.RecordBatch], compare_warehouses: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Add the ``OUTCOME`` columns to valid movements that follow their group's OPENING rows."""
+    current, stock = None, {}
     for batch in batches:
         outcomes = []
-        groups = _rows(batch, "product_id", "_slice")
+        groups = _rows(batch, "product_id", "_lane", "_slice")
         movements = _rows(batch, "kind", "warehouse_id", "to_warehouse_id", "quantity")
         for group, (kind, here, there, quantity) in zip(groups, movements, strict=True):
             if group != current:
                 current, stock = group, {}
-            verdict, before = "OK", stock.get(here)
-            there_before = there_after = best = None
-            if kind in ("SALE", "TRANSFER"):
-                if here not in stock or (before is not None and before < quantity):
-                    verdict = "SHORT"
-                    if compare_warehouses:
-                        best = max(filter(None, stock.values()), default=0)
-                else:
-                    add(here, -quantity)
-                    if kind == "TRANSFER":
-                        there_before = stock.get(there)
-                        add(there, quantity)
-                        there_after = stock[there]
-            elif kind in ("ADJUST", "CANCEL") and here not in stock:
-                verdict = "NO_ROW"
-            elif kind in ("OPENING", "ADJUST"):
-                stock[here] = quantity
-            else:
-                add(here, quantity)
+            before, there_after, best = stock.get(here), None, None
+            verdict, there_before = _move(stock, kind, here, there, quantity)
+            if verdict == "OK" and kind == "TRANSFER":
+                there_after = stock[there]
+            elif verdict == "SHORT" and compare_warehouses:
+                best = max(filter(None, stock.values()), default=0)
             outcomes.append((verdict, before, stock.get(here), there_before, there_after, best))
         if outcomes:
             for field, values in zip(OUTCOME, zip(*outcomes, strict=True), strict=True):
@@ -79,6 +84,18 @@ def judge_movements(
             yield batch
 
 
+def close_stock(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Only the stock that each group ends with: far cheaper than judging every movement."""
+    columns = ("product_id", "_lane", "kind", "warehouse_id", "to_warehouse_id", "quantity")
+    rows = chain.from_iterable(_rows(batch, *columns) for batch in batches)
+    for (product, lane), movements in groupby(rows, itemgetter(0, 1)):
+        stock = {}
+        for _, _, kind, here, there, quantity in movements:
+            _move(stock, kind, here, there, quantity)
+        closing = [[product] * len(stock), [lane] * len(stock), list(stock), list(stock.values())]
+        yield pa.record_batch(closing, schema=schema)
+
+
 def follow_transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the transfers that bring goods somewhere in fewer ``hops`` than anything before them.
 

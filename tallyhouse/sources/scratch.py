@@ -63,7 +63,7 @@ def partitioned_copy(rows: DataFrame, column: str) -> Iterator[DataFrame]:
     """A temporary copy of ``rows``, from which one value of a column can be read alone."""
     spark = rows.sparkSession
     path = scratch_path(spark, "copy")
-    rows.repartition(column).write.parquet(path, partitionBy=column)
+    rows.hint("rebalance", column).write.parquet(path, partitionBy=column)
     try:
         yield spark.read.parquet(path)
     finally:

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.operators import openings
 from tallyhouse.operators import replay as replay_module
 from tallyhouse.operators.ledger import STOCK_KEY, audit_trail, closing_inventory
-from tallyhouse.operators.replay import replay, replay_additions
+from tallyhouse.operators.replay import replay, replay_additions, replay_counts, replay_sales
 from tallyhouse.sources.schemas import LONG, TEXT, TIME, table_schema
 from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.tables import small_frame
@@ -117,13 +118,13 @@ def test_any_sequence_of_movements(spark, stock, sequence):
 @pytest.fixture
 def trials(monkeypatch) -> list[int]:
     """Gains the number of movements tried, for each trial pass over the slices."""
-    sizes, original = [], replay_module._try
+    sizes, original = [], openings._try
 
     def counted(guesses, movements, order):
         sizes.append(movements.count())
         return original(guesses, movements, order)
 
-    monkeypatch.setattr(replay_module, "_try", counted)
+    monkeypatch.setattr(openings, "_try", counted)
     return sizes
 
 
@@ -149,13 +150,60 @@ def test_a_busy_product_settles_in_few_passes(spark, tiny_slices, trials, weight
     assert 1 <= len(trials) <= 5
 
 
-def test_stock_that_never_forgets_is_replayed_exactly_in_linear_work(spark, tiny_slices, trials):
-    """With transfers alone a wrong guess stays wrong, so each slice waits for the one before."""
-    assert_agrees_with_the_clerk(
-        spark, {(1, 1): 30, (1, 2): 9}, random_trade([0, 0, 1, 0, 0], 4000)
-    )
-    assert len(trials) > 5
-    assert sum(trials) <= 5 * 4000
+@pytest.mark.parametrize(
+    ("weights", "most_trials"),
+    [([0, 0, 1, 0, 0], 1), ([1, 0, 300, 0, 0], 4)],
+    ids=["only transfers", "mostly transfers"],
+)
+def test_stock_that_never_forgets_is_handed_on_through_each_slice_once(
+    spark, tiny_slices, trials, monkeypatch, weights, most_trials
+):
+    """With transfers a wrong guess stays wrong, so each slice waits for the one before."""
+    closed, close = [], openings._close
+
+    def counted(opening, movements, order):
+        closed.extend(rows_of(movements, "seq"))
+        return close(opening, movements, order)
+
+    monkeypatch.setattr(openings, "_close", counted)
+    assert_agrees_with_the_clerk(spark, {(1, 1): 30, (1, 2): 9}, random_trade(weights, 4000))
+    assert len(trials) <= most_trials and sum(trials) <= 4 * 4000
+    assert len(closed) == len(set(closed)) > 0
+
+
+@pytest.fixture
+def judged(monkeypatch) -> dict[str, set]:
+    """Gains the stock rows and the histories that reach the row-by-row pass."""
+    seen, judge = {"stock": set(), "histories": set()}, replay_module.judge
+
+    def watched(stock, movements, *options):
+        seen["stock"].update(rows_of(stock, *STOCK_KEY))
+        seen["histories"].update(rows_of(movements, *openings.HISTORY))
+        return judge(stock, movements, *options)
+
+    monkeypatch.setattr(replay_module, "judge", watched)
+    return seen
+
+
+def test_stock_that_does_not_move_never_reaches_python(spark, judged):
+    stock = {(product, warehouse): 5 for product in (1, 2) for warehouse in (1, 2, 3)}
+    assert_agrees_with_the_clerk(spark, stock, [("TRANSFER", 1, 1, 2, 4)])
+    assert judged["stock"] == {(1, 1), (1, 2)}
+
+
+def test_only_contested_sales_reach_python_and_they_go_by_stock_row(spark, judged):
+    stock = {(1, 1): 10, (1, 2): 99, (1, 3): None, (1, 4): 1}
+    sales = [("SALE", 1, place, None, units) for place in (1, 2, 3, 4) for units in (8, 5, 2)]
+    clerk = assert_agrees_with_the_clerk(spark, stock, sales, replay_sales)
+    assert [row[1] for row in clerk.verdicts[:3]] == ["OK", "SHORT", "OK"]
+    assert judged["stock"] == judged["histories"] == {(1, 1), (1, 4)}
+
+
+@pytest.mark.parametrize(("kind", "run"), [("SALE", replay_sales), ("ADJUST", replay_counts)])
+def test_busy_stock_rows_of_one_kind_of_movement(spark, tiny_slices, kind, run):
+    choose = random.Random(8).choice
+    calls = [(kind, 1, choose([1, 2, 3, 4, None]), None, choose([1, 4, 0, -1])) for _ in range(400)]
+    assert_agrees_with_the_clerk(spark, {(1, 1): 60, (1, 2): None, (1, 3): 10**6}, calls, run)
 
 
 @pytest.mark.parametrize("kind", ["PURCHASE", "CANCEL"])
