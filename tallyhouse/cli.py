@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.jobs import books, event_log, posting, pricing, quality, warehouse
-from tallyhouse.operators.merge import latest_changes
+from tallyhouse.operators.ledger import is_accepted
 from tallyhouse.session import build_session
 from tallyhouse.sources import schemas
 from tallyhouse.sources.store import Store
@@ -26,11 +26,29 @@ def open_books(spark: SparkSession, extract_dir: str, books_dir: str) -> None:
     books.open_books(spark, extract_dir, books_dir)
 
 
-def post(spark: SparkSession, books_dir: str, requests_path: str) -> None:
-    """Post a batch of stock requests to the books."""
+def post(
+    spark: SparkSession, books_dir: str, requests_path: str, cancel_recorded: bool = False
+) -> None:
+    """Post a batch of stock requests; optionally they may cancel sales that posting recorded."""
     requests = read_table(spark, requests_path, schemas.STOCK_REQUESTS)
-    ledger = posting.post_requests(Store(spark, books_dir), requests).ledger
-    _print(ledger.groupBy("verdict").count().orderBy("verdict"))
+    _print_verdicts(posting.post_requests(Store(spark, books_dir), requests, cancel_recorded))
+
+
+def cancel(
+    spark: SparkSession,
+    books_dir: str,
+    requests_path: str,
+    by_invoice: bool = False,
+    skip_cancelled: bool = False,
+) -> None:
+    """Post only the cancellations of a batch, which may name any sale in the books."""
+    state = Store(spark, books_dir)
+    requests = read_table(spark, requests_path, schemas.STOCK_REQUESTS)
+    if by_invoice:
+        outcomes = posting.cancel_sales_by_invoice(state, requests)
+        _print(outcomes.groupBy("outcome").count().orderBy("outcome"))
+    else:
+        _print_verdicts(posting.cancel_sales(state, requests, skip_cancelled))
 
 
 def update_products(
@@ -45,9 +63,7 @@ def update_products(
 def update_customers(spark: SparkSession, books_dir: str, updates_path: str) -> None:
     """Merge a feed of customer changes into the books."""
     updates = read_table(spark, updates_path, schemas.CUSTOMER_UPDATES)
-    source = latest_changes(updates, "customer_id")
-    _, counts = books.upsert_customers(Store(spark, books_dir), source)
-    print(f"{counts['matched']} matched, {counts['inserted']} inserted")
+    print(f"{books.update_customers(Store(spark, books_dir), updates)} customers written")
 
 
 def correct_purchases(spark: SparkSession, books_dir: str, lines_path: str) -> None:
@@ -116,11 +132,11 @@ def query(spark: SparkSession, plan: Plan, extract_dir: str, output: str = "") -
         _print(result)
 
 
-def show(spark: SparkSession, state_dir: str, table: str = "") -> None:
-    """List the tables of a state folder, or print the first rows of one."""
+def show(spark: SparkSession, state_dir: str, table: str = "", order_by: str = "") -> None:
+    """List the tables of a state folder, or print the first rows of one, by a column if named."""
     state = Store(spark, state_dir).latest()
     if table:
-        _print(state.read(table))
+        _print(state.read(table).orderBy(order_by) if order_by else state.read(table))
     else:
         print(f"version {state.version}")
         for name in sorted(state.tables):
@@ -130,6 +146,7 @@ def show(spark: SparkSession, state_dir: str, table: str = "") -> None:
 COMMANDS = (
     open_books,
     post,
+    cancel,
     update_products,
     update_customers,
     correct_purchases,
@@ -149,6 +166,13 @@ def _print(rows: DataFrame) -> None:
     rows.show(50, truncate=60)
 
 
+def _print_verdicts(posted: posting.Posting) -> None:
+    rows = posted.ledger.where(is_accepted()).unionByName(
+        posted.quarantined, allowMissingColumns=True
+    )
+    _print(rows.groupBy("verdict", "reason").count().orderBy("verdict", "reason"))
+
+
 def _find_plan(dotted_name: str) -> Plan:
     module, _, name = dotted_name.partition(".")
     try:

@@ -1,14 +1,25 @@
 """The books: a state folder with the operational tables, which the other jobs keep up to date."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.operators import purchasing
-from tallyhouse.operators.merge import ACTION, INSERTED, UPDATED, upsert
+from tallyhouse.operators.merge import (
+    ACTION,
+    CHANGE_ORDER,
+    INSERTED,
+    UPDATED,
+    newer_changes,
+    require_unique,
+    upsert,
+)
+from tallyhouse.session import in_parallel
 from tallyhouse.sources import schemas
+from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.tables import conform, open_tables, table_path
 
@@ -45,6 +56,29 @@ def open_books(
     return books
 
 
+def row_versions(draft: Draft, table: str, key: str) -> DataFrame:
+    """The time and id of the change that each row shows; none for rows that no feed has changed."""
+    columns = {key: schemas.LONG, "changed_at": schemas.TIME, "update_id": schemas.LONG}
+    return draft.read(f"{table}_versions", schemas.table_schema(**columns))
+
+
+def merge_changes(draft: Draft, table: str, key: str, updates: DataFrame) -> int:
+    """Store each key's newest change, unless its row shows a newer one. Returns their number."""
+    versions = row_versions(draft, table, key)
+    newer = checkpointed(newer_changes(updates, versions, key))
+    writes = [
+        partial(draft.update, table, newer, [key]),
+        partial(draft.update, f"{table}_versions", newer.select(*versions.columns), [key]),
+    ]
+    return in_parallel(draft.spark, writes)[0]
+
+
+def update_customers(books: Store, updates: DataFrame) -> int:
+    """Merge a feed of changes, however late or often they arrive. Returns the rows written."""
+    with books.publish() as draft:
+        return merge_changes(draft, "customers", "customer_id", updates)
+
+
 def upsert_customers(books: Store, source: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Merge whole customer rows into the books, refusing a source that holds an id twice.
 
@@ -77,7 +111,8 @@ def correct_purchase_lines(books: Store, lines: DataFrame) -> DataFrame:
     with books.publish() as draft:
         stored = draft.read("purchase_lines")
         changed = conform(lines, stored.schema)
-        draft.replace("purchase_lines", upsert(stored, changed, ["line_id"]).drop(ACTION))
+        require_unique(changed, ["line_id"])
+        draft.update("purchase_lines", changed, ["line_id"])
         overwritten = stored.join(changed, "line_id", "left_semi")
         return _recompute_totals(draft, changed.unionByName(overwritten))
 
@@ -85,5 +120,5 @@ def correct_purchase_lines(books: Store, lines: DataFrame) -> DataFrame:
 def _recompute_totals(draft: Draft, changed_lines: DataFrame) -> DataFrame:
     purchases, lines = draft.read("purchases"), draft.read("purchase_lines")
     recomputed = purchasing.recompute_purchase_totals(purchases, lines, changed_lines)
-    draft.replace("purchases", recomputed.select(*purchases.columns))
+    draft.update("purchases", recomputed.where("touched"), ["purchase_id"])
     return recomputed

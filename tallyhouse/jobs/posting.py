@@ -1,7 +1,7 @@
 """Posting batches of stock requests to the books.
 
-Every job here appends to ``stock_ledger``, and derives from the rows it appended the new
-``inventory``, the ``stock_audit`` trail, ``request_quarantine`` and any new purchases and sales.
+Every job here appends to ``stock_ledger``, and derives from the rows it appended the changed rows
+of ``inventory``, the ``stock_audit`` trail, ``request_quarantine`` and any new purchases and sales.
 All of it is published in one step. Requests already in the ledger are skipped, so a batch that
 may or may not have gone through is simply submitted again.
 """
@@ -10,28 +10,38 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import extended_price
+from tallyhouse.functions.text import first_reason
 from tallyhouse.operators import cancellations
-from tallyhouse.operators.keys import derive_keys, highest_keys
+from tallyhouse.operators.keys import highest_keys, take_keys
 from tallyhouse.operators.ledger import (
-    apply_counts,
+    STOCK_KEY,
     audit_differences,
     audit_trail,
-    closing_inventory,
+    changed_inventory,
     is_accepted,
     unapplied,
 )
 from tallyhouse.operators.merge import unseen
 from tallyhouse.operators.movements import PAPERWORK, direct_movements, of_kind, returned_lines
-from tallyhouse.operators.replay import replay, replay_additions
+from tallyhouse.operators.replay import replay, replay_additions, replay_counts, replay_sales
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import schemas
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.tables import conform
-from tallyhouse.vocabulary import CANCEL, CANCELLED, COMPLETED, PURCHASE, SALE, TRANSFER
+from tallyhouse.vocabulary import (
+    ADJUST,
+    CANCEL,
+    CANCELLED,
+    COMPLETED,
+    NO_SALE,
+    PURCHASE,
+    SALE,
+    TRANSFER,
+)
 
 LEDGER = "stock_ledger"
 AUDIT = "stock_audit"
@@ -81,10 +91,19 @@ _SALES = _Document(SALE, "sale_id", "sale_headers", "sale_details", _as_sales)
 
 @dataclass(frozen=True)
 class Posting:
-    """What one batch added: its ledger rows and, by kind, the accepted ones as new documents."""
+    """What one batch added: ledger rows, new documents by kind, and the rows quarantined."""
 
     ledger: DataFrame
     documents: dict[str, DataFrame]
+    quarantined: DataFrame
+
+    def followed_by(self, later: "Posting") -> "Posting":
+        """Both postings as one."""
+        return Posting(
+            self.ledger.union(later.ledger),
+            self.documents | later.documents,
+            self.quarantined.union(later.quarantined),
+        )
 
     def receipts(self, kind: str) -> DataFrame:
         """One row per purchase or sale request: its document, or else why it has none."""
@@ -92,21 +111,32 @@ class Posting:
         return self.documents[kind].unionByName(refused, allowMissingColumns=True)
 
 
-def post_requests(books: Store, requests: DataFrame) -> Posting:
+def post_requests(books: Store, requests: DataFrame, cancel_recorded: bool = False) -> Posting:
     """Post a batch of requests of all kinds, in (ts, seq) order.
 
-    Senders cannot know the ids given out here, so a cancellation only reaches the sales with
-    which the books were opened. That keeps the result independent of how batches are cut.
+    By default a cancellation only reaches the sales with which the books were opened, by their id.
+    That keeps the result independent of how batches are cut. Any other is quarantined with the
+    reason, and may be submitted again.
+
+    With ``cancel_recorded`` it also reaches the sales that this or an earlier batch recorded, by id
+    or, without one, by invoice number. Those goods come back after the batch's other movements.
     """
     with books.publish() as draft:
         fresh = _not_posted(draft, requests)
+        cancels = of_kind(fresh, CANCEL)
         is_given = F.col("sale_id") <= _id_marks(draft, _SALES)["given"]
-        cancels = of_kind(fresh, CANCEL).where(is_given)
+        in_order = cancels.where(is_given) if cancel_recorded else cancels
+        returned, idle = _cancel(draft, in_order, is_given)
         movements = direct_movements(fresh, PAPERWORK).unionByName(
-            returned_lines(cancels, draft.read("sale_details")), allowMissingColumns=True
+            returned, allowMissingColumns=True
         )
         ledger = replay(draft.read("inventory"), movements)
-        return _post(draft, ledger, (_PURCHASES, _SALES), cancels)
+        posting = _post(draft, ledger, (_PURCHASES, _SALES), idle)
+        if not cancel_recorded:
+            return posting
+        by_id = _post_cancellations(draft, cancels.where(~is_given))
+        _, by_invoice = _cancel_by_invoice(draft, cancels.where(F.isnull("sale_id")))
+        return posting.followed_by(by_id).followed_by(by_invoice)
 
 
 def record_purchases(books: Store, requests: DataFrame) -> Posting:
@@ -121,7 +151,7 @@ def record_sales(books: Store, requests: DataFrame) -> Posting:
     """Post only the sales of a batch, refusing those that the warehouse cannot cover."""
     with books.publish() as draft:
         movements = direct_movements(_not_posted(draft, of_kind(requests, SALE)), PAPERWORK)
-        return _post(draft, replay(draft.read("inventory"), movements), (_SALES,))
+        return _post(draft, replay_sales(draft.read("inventory"), movements), (_SALES,))
 
 
 def transfer_stock(books: Store, requests: DataFrame) -> Posting:
@@ -157,23 +187,21 @@ def cancel_sales_by_invoice(books: Store, requests: DataFrame) -> DataFrame:
     Returns each new request's outcome, with the lines and units that it took back.
     """
     with books.publish() as draft:
-        fresh = _not_posted(draft, of_kind(requests, CANCEL), CANCELLATIONS)
-        draft.append(
-            CANCELLATIONS, cancellations.resolve_invoices(fresh, draft.read("sale_headers"))
-        )
-        outcomes = draft.last_written(CANCELLATIONS)
-        draft.append(CANCELLATION_QUARANTINE, outcomes.where(F.isnull("sale_id")))
-        posting = _post_cancellations(draft, outcomes.where(F.col("outcome") == cancellations.DONE))
+        outcomes, posting = _cancel_by_invoice(draft, of_kind(requests, CANCEL))
     returned = cancellations.goods_returned(posting.ledger, "seq")
     return outcomes.join(returned, "seq", "left").fillna(0, ["lines_returned", "units_returned"])
 
 
 def record_counts(books: Store, requests: DataFrame) -> DataFrame:
-    """Set each stock row to its latest count in a batch. Returns the audit of the net changes."""
+    """Post only the counts of a batch. Each change joins the audit trail like any other.
+
+    Also returns each stock row's net change over the batch, and keeps that in ``count_audit``.
+    """
     with books.publish() as draft:
         before = draft.read("inventory")
-        draft.replace("inventory", apply_counts(before, requests))
-        draft.append(COUNT_AUDIT, audit_differences(before, draft.read("inventory")))
+        counts = direct_movements(_not_posted(draft, of_kind(requests, ADJUST)))
+        _post(draft, replay_counts(before, counts))
+        draft.append(COUNT_AUDIT, audit_differences(before, draft.last_written("inventory")))
     return draft.last_written(COUNT_AUDIT)
 
 
@@ -181,47 +209,77 @@ def _not_posted(draft: Draft, requests: DataFrame, record: str = LEDGER) -> Data
     return unseen(requests, draft.read(record), "seq") if record in draft else requests
 
 
+def _cancel_by_invoice(draft: Draft, cancels: DataFrame) -> tuple[DataFrame, Posting]:
+    fresh = _not_posted(draft, cancels, CANCELLATIONS)
+    draft.append(CANCELLATIONS, cancellations.resolve_invoices(fresh, draft.read("sale_headers")))
+    outcomes = draft.last_written(CANCELLATIONS)
+    draft.append(CANCELLATION_QUARANTINE, outcomes.where(F.isnull("sale_id")))
+    done = outcomes.where(F.col("outcome") == cancellations.DONE)
+    return outcomes, _post_cancellations(draft, done)
+
+
+def _cancel(draft: Draft, cancels: DataFrame, allowed: Column) -> tuple[DataFrame, DataFrame]:
+    """Mark the sales named. Returns their lines as movements, and the requests that did nothing."""
+    reaching = cancels.where(allowed)
+
+    def mark_sales() -> DataFrame:
+        cancelled = cancellations.cancelled_headers(draft.read("sale_headers"), reaching)
+        draft.update("sale_headers", cancelled, ["sale_id"])
+        return draft.last_written("sale_headers")
+
+    find_lines = partial(returned_lines, reaching, draft.read("sale_details"))
+    marked, returned = in_parallel(draft.spark, [mark_sales, find_lines])
+    reason = first_reason(
+        {
+            "missing sale id": F.isnull("sale_id"),
+            "not a sale that the books were opened with": ~allowed,
+            "unknown sale": F.lit(True),
+        }
+    )
+    idle = cancels.join(marked, "sale_id", "left_anti").join(returned, "seq", "left_anti")
+    return returned, idle.distinct().withColumns(
+        {"kind": F.lit(CANCEL), "verdict": F.lit(NO_SALE), "reason": reason}
+    )
+
+
 def _post_cancellations(draft: Draft, cancels: DataFrame) -> Posting:
-    returned = returned_lines(cancels, draft.read("sale_details"))
+    returned, idle = _cancel(draft, cancels, allowed=F.lit(True))
     ledger = replay_additions(draft.read("inventory"), returned, create_rows=False)
-    return _post(draft, ledger, cancels=cancels)
+    return _post(draft, ledger, idle=idle)
 
 
 def _post(
     draft: Draft,
     ledger: DataFrame,
     documents: tuple[_Document, ...] = (),
-    cancels: DataFrame | None = None,
+    idle: DataFrame | None = None,
 ) -> Posting:
     """Write the ledger, which runs the replay once, and then everything that follows from it."""
-
-    def mark_sales() -> None:
-        if cancels is not None and not cancels.isEmpty():
-            headers = draft.read("sale_headers")
-            draft.replace("sale_headers", cancellations.mark_cancelled(headers, cancels))
-
     write_ledger = partial(draft.append, LEDGER, conform(ledger, schemas.STOCK_LEDGER))
     find_ids = [partial(_id_marks, draft, document) for document in documents]
-    in_parallel(draft.spark, [write_ledger, mark_sales, *find_ids])
-    posting = Posting(draft.last_written(LEDGER), {})
+    in_parallel(draft.spark, [write_ledger, *find_ids])
+    posted, made = draft.last_written(LEDGER), {}
 
     def keep_inventory() -> None:
-        draft.replace("inventory", closing_inventory(draft.read("inventory"), posting.ledger))
+        draft.update("inventory", changed_inventory(draft.read("inventory"), posted), STOCK_KEY)
 
     def keep_audit() -> None:
-        draft.append(AUDIT, audit_trail(posting.ledger, above=draft.row_count(AUDIT)))
+        draft.append(AUDIT, audit_trail(posted, above=draft.row_count(AUDIT)))
 
     def quarantine() -> None:
-        draft.append(QUARANTINE, unapplied(posting.ledger))
+        refused = unapplied(posted).withColumn("sale_id", F.lit(None).cast("long"))
+        if idle is not None:
+            refused = refused.union(conform(_not_posted(draft, idle, QUARANTINE), refused.schema))
+        draft.append(QUARANTINE, refused)
 
     def add_documents(document: _Document) -> None:
-        made = posting.documents[document.kind] = _new_documents(draft, document, posting.ledger)
+        new = made[document.kind] = _new_documents(draft, document, posted)
         tables = (document.headers, document.lines)
-        draft.write(append={table: conform(made, draft.schema(table)) for table in tables})
+        draft.write(append={table: conform(new, draft.schema(table)) for table in tables})
 
     additions = [partial(add_documents, document) for document in documents]
     in_parallel(draft.spark, [keep_inventory, keep_audit, quarantine, *additions])
-    return posting
+    return Posting(posted, made, draft.last_written(QUARANTINE))
 
 
 def _id_marks(draft: Draft, document: _Document) -> dict[str, int]:
@@ -245,7 +303,7 @@ def _new_documents(draft: Draft, document: _Document, ledger: DataFrame) -> Data
     """The accepted requests of one kind with the columns of their header and line, ids included."""
     marks = _id_marks(draft, document)
     accepted = of_kind(ledger, document.kind).where(is_accepted())
-    numbered, used = derive_keys(accepted, "number", "seq")
+    numbered, used = take_keys(accepted, "number", ["seq"])
     ids = {
         document.key: F.col("number") + marks["header"],
         "line_id": F.col("number") + marks["line"],

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import PriceRuleViolation
+from tallyhouse.jobs.books import merge_changes, row_versions
 from tallyhouse.operators import pricing
+from tallyhouse.operators.merge import unseen
 from tallyhouse.operators.pricing import MARKDOWN_FACTOR, Percent
 from tallyhouse.operators.stock import IDLE_DAYS, stale_inventory
 from tallyhouse.sources import schemas
 from tallyhouse.sources.scratch import checkpointed
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.tables import conform
 from tallyhouse.vocabulary import PRICE_RULE_CODE
 
@@ -43,18 +45,23 @@ def _refuse_any(offenders: DataFrame) -> None:
 def update_products(books: Store, updates: DataFrame, strict: bool = False) -> DataFrame:
     """Merge the updates that keep the price rule and quarantine the rest. Returns the verdicts.
 
-    With ``strict``, one refused update fails them all.
+    A late or repeated update never overwrites a newer one, whichever batch that came in. With
+    ``strict``, one refused update fails them all.
     """
     with books.publish() as draft:
-        products = draft.read("products")
-        _, refused = pricing.split_by_price_rule(updates)
+        products, versions = draft.read("products"), row_versions(draft, "products", "product_id")
+        accepted, refused = pricing.split_by_price_rule(updates)
         if strict:
             _refuse_any(refused)
-        draft.write(
-            append={UPDATE_QUARANTINE: refused.distinct()},
-            replace={"products": pricing.apply_product_updates(products, updates)},
-        )
-    return pricing.judge_product_updates(products, updates)
+        merge_changes(draft, "products", "product_id", accepted)
+        quarantine_updates(draft, refused)
+    return pricing.judge_product_updates(products, updates, versions)
+
+
+def quarantine_updates(draft: Draft, refused: DataFrame) -> None:
+    """Store refused product updates, each once however often it is sent."""
+    stored = draft.read(UPDATE_QUARANTINE, refused.schema)
+    draft.append(UPDATE_QUARANTINE, unseen(refused, stored, "update_id").distinct())
 
 
 def reprice_category(books: Store, category_id: int, percent: Percent, strict: bool = True) -> None:

@@ -3,6 +3,8 @@
 Each load starts from the stored warehouse and publishes all its tables together, along with the
 rows it rejected (``quarantine``) and what it did (``load_counts``). A failed load changes nothing,
 and is restarted by calling the same function again.
+
+Facts are stored by the month of the sale, so a load reads and rewrites only the months it concerns.
 """
 
 import logging
@@ -21,14 +23,14 @@ from tallyhouse.functions.money import total
 from tallyhouse.jobs.posting import post_requests
 from tallyhouse.operators import star
 from tallyhouse.operators.constraints import screen
-from tallyhouse.operators.keys import derive_keys
+from tallyhouse.operators.keys import take_keys
 from tallyhouse.operators.merge import ACTION, INSERTED, KEPT, apply_changes, within_range
 from tallyhouse.operators.pricing import apply_product_updates
 from tallyhouse.operators.sales import recorded_before
 from tallyhouse.operators.star import Dimension, Star
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import schemas
-from tallyhouse.sources.store import Draft, Snapshot, Store
+from tallyhouse.sources.store import PARTITION, Draft, Snapshot, Store
 from tallyhouse.sources.tables import open_tables, small_frame
 from tallyhouse.vocabulary import CANCELLED
 
@@ -145,6 +147,11 @@ def refresh_summary(warehouse: Store) -> Snapshot:
     return draft
 
 
+def _months(days: DataFrame) -> list[str]:
+    """The distinct months of some dates; the calendar bounds their number."""
+    return [month for (month,) in days.select(star.sale_month()).distinct().collect()]
+
+
 @contextmanager
 def _load(warehouse: Store) -> Iterator["Load"]:
     try:
@@ -171,14 +178,18 @@ class Load:
         in_parallel(self.draft.spark, [partial(self._dimension, *each) for each in rows.items()])
 
     def remove_cancelled(self, headers: DataFrame) -> None:
-        """Drop the stored facts of cancelled sales, rewriting the table only if there are any."""
+        """Drop the stored facts of cancelled sales, rewriting only the months that have any."""
         if FACTS not in self.draft:
             return
-        stored, cancelled = self.draft.read(FACTS), headers.where(F.col("status") == CANCELLED)
-        if not stored.join(cancelled, "sale_id", "left_semi").isEmpty():
-            before = self.draft.row_count(FACTS)
-            kept = stored.join(cancelled, "sale_id", "left_anti").select(*stored.columns)
-            self._count(FACTS, rows_removed=before - self.draft.replace(FACTS, kept))
+        stored = read_star(self.draft)
+        cancelled = headers.where(F.col("status") == CANCELLED).select("sale_id")
+        nearby = within_range(stored.fact_sales, cancelled, "sale_id")
+        days = nearby.join(cancelled, "sale_id", "left_semi").select("date_key").distinct()
+        if months := _months(days.join(stored.dim_date, "date_key")):
+            removed = self.draft.rewrite(
+                FACTS, lambda facts: facts.join(cancelled, "sale_id", "left_anti"), months
+            )
+            self._count(FACTS, rows_removed=removed)
 
     def facts(self, headers: DataFrame, lines: DataFrame, match: Match) -> None:
         """Append the new facts, and quarantine everything that the load has rejected."""
@@ -187,9 +198,9 @@ class Load:
         add = partial(self._add_facts, loadable, headers, lines, match)
         in_parallel(self.draft.spark, [add, self.quarantine])
 
-    def summary(self, rows: DataFrame | None = None) -> None:
-        """Store these rows as the summary, or else rebuild it from all facts."""
-        rows = star.monthly_sales_summary(read_star(self.draft)) if rows is None else rows
+    def summary(self) -> None:
+        """Rebuild the summary from all facts."""
+        rows = star.monthly_sales_summary(read_star(self.draft))
         self._write_measured(self.draft.replace, SUMMARY, rows, "total_units", "total_revenue")
 
     def quarantine(self) -> None:
@@ -244,18 +255,19 @@ class Load:
         self, new: DataFrame, headers: DataFrame, lines: DataFrame, match: Match
     ) -> None:
         notes = self.draft.notes
-        if FACTS in self.draft:
-            stored = read_star(self.draft)
-            if match == "value":
-                days = stored.dim_date.join(star.date_rows(headers), "date", "left_semi")
-                new = star.with_new_values(new, stored.fact_sales, days)
-            else:
-                known = within_range(stored.fact_sales, lines, "line_id")
-                new = new.join(known, "line_id", "left_anti")
-        keyed, notes["fact_key"] = derive_keys(
-            new, "fact_key", "line_id", notes.get("fact_key", 0), origin=lines
+        if FACTS in self.draft and match == "value":
+            offered = _months(star.date_rows(headers))
+            new = star.with_new_values(new, self.draft.read(FACTS, partitions=offered))
+        elif FACTS in self.draft:
+            # A sale's date may have been corrected, so look for its lines by id in all months.
+            known = within_range(self.draft.read(FACTS), lines, "line_id")
+            new = new.join(known, "line_id", "left_anti")
+        keyed, notes["fact_key"] = take_keys(
+            new, "fact_key", ["sale_month", "line_id"], notes.get("fact_key", 0)
+        )
+        facts = keyed.withColumn("added_in", F.lit(self.number)).select(
+            *schemas.FACT_SALES.names, F.col("sale_month").alias(PARTITION)
         )
-        facts = keyed.withColumn("added_in", F.lit(self.number)).select(*schemas.FACT_SALES.names)
         self._write_measured(self.draft.append, FACTS, facts, "quantity", "amount")
 
     def _write_measured(

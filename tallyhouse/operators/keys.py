@@ -1,15 +1,15 @@
 """Surrogate keys that depend on the rows alone, so a retried task or run repeats them."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import position, running
+from tallyhouse.sources.scratch import checkpointed
 
-# Keys that follow ids use up as much of the key range as the ids span. Beyond this span, one
-# 32,768th of the range, they are numbered instead.
-_WIDEST_SPAN = 2**48
+# monotonically_increasing_id holds the partition above this many bits of place within it.
+_PLACE_BITS = 33
 
 
 def highest_keys(keys: DataFrame) -> list[int]:
@@ -20,24 +20,22 @@ def highest_keys(keys: DataFrame) -> list[int]:
 def assign_keys(
     rows: DataFrame, name: str, order: Sequence[Column | str], above: int = 0
 ) -> DataFrame:
-    """Number ``rows`` without gaps from ``above`` + 1, in a unique ``order``. One shuffle."""
-    numbered = running(rows, [], order, **{name: position()})
-    return numbered.withColumn(name, F.col(name) + above)
+    """Number ``rows`` without gaps from ``above`` + 1, in a unique ``order``."""
+    return take_keys(rows, name, order, above)[0]
 
 
-def derive_keys(
-    rows: DataFrame, name: str, unique_id: str, above: int = 0, origin: DataFrame | None = None
+def take_keys(
+    rows: DataFrame, name: str, order: Sequence[Column | str], above: int = 0
 ) -> tuple[DataFrame, int]:
-    """Give ``rows`` distinct keys greater than ``above`` by shifting a unique integer column.
+    """``assign_keys``, and the last key used, which is the ``above`` for the next call.
 
-    The keys have gaps, as those of an identity column may, but cost no shuffle. The range of the
-    id is read from ``origin``, a cheaper table that holds all the ids, or else from ``rows``.
-    Also returns the ``above`` for the next call.
+    One range shuffle sorts the rows into a checkpoint. A row's key is its place in its partition
+    plus the sizes of the partitions before, wherever their boundaries happened to fall.
     """
-    ids = rows if origin is None else origin
-    lowest, highest, count = ids.agg(F.min(unique_id), F.max(unique_id), F.count("*")).first()
-    span = highest - lowest + 1 if count else 0
-    if span > _WIDEST_SPAN:
-        return assign_keys(rows, name, [unique_id], above), above + count
-    key = F.col(unique_id).cast("long") - (lowest or 0) + (above + 1)
-    return rows.withColumn(name, key), above + span
+    ordered = checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _PLACE_BITS).cast("int")
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+    used = list(accumulate(in_order, initial=above))
+    used_before = F.from_json(F.lit(str(used)), "array<long>")[partition]
+    return ordered.withColumn(name, used_before + F.col(name) % 2**_PLACE_BITS + 1), used[-1]

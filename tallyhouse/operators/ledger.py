@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import assign_keys
-from tallyhouse.operators.merge import latest_per_key
-from tallyhouse.operators.movements import TIME_ORDER, invalid_reason, of_kind
+from tallyhouse.operators.movements import TIME_ORDER, invalid_reason
 from tallyhouse.vocabulary import (
     ADJUST,
     CANCEL,
@@ -84,18 +83,21 @@ def moved_stock(ledger: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFra
     )
 
 
+def changed_inventory(
+    inventory: DataFrame, ledger: DataFrame, order: Sequence[str] = TIME_ORDER
+) -> DataFrame:
+    """The inventory rows that the ledger's movements changed or created, as they end up."""
+    moved = moved_stock(ledger, order).join(inventory.drop("stock"), STOCK_KEY, "left")
+    stamped = moved.withColumn("updated_at", F.coalesce("moved_at", "updated_at"))
+    return stamped.select(*inventory.columns)
+
+
 def closing_inventory(
     inventory: DataFrame, ledger: DataFrame, order: Sequence[str] = TIME_ORDER
 ) -> DataFrame:
-    """The inventory after the ledger's movements, rows that they created included."""
-    moved = moved_stock(ledger, order).select(
-        *STOCK_KEY, F.struct("stock", "moved_at").alias("moved")
-    )
-    return inventory.join(moved, STOCK_KEY, "full").select(
-        *STOCK_KEY,
-        F.when(F.isnull("moved"), F.col("stock")).otherwise(F.col("moved.stock")).alias("stock"),
-        F.coalesce("moved.moved_at", "updated_at").alias("updated_at"),
-    )
+    """The whole inventory after the ledger's movements."""
+    changed = changed_inventory(inventory, ledger, order)
+    return changed.unionByName(inventory.join(changed, STOCK_KEY, "left_anti"))
 
 
 def _audited(changes: DataFrame, *leading: str) -> DataFrame:
@@ -119,16 +121,6 @@ def audit_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return _audited(old.join(new, STOCK_KEY))
 
 
-def apply_counts(inventory: DataFrame, requests: DataFrame) -> DataFrame:
-    """The inventory with each row set to its latest valid count. A count creates no row."""
-    counts = of_kind(requests, ADJUST).where("quantity >= 0")
-    latest = latest_per_key(
-        counts.select(*STOCK_KEY, "ts", "seq", "quantity"), STOCK_KEY, ["ts", "seq"]
-    )
-    counted = inventory.join(latest, STOCK_KEY, "left")
-    return counted.withColumn("stock", F.coalesce("quantity", "stock")).select(*inventory.columns)
-
-
 def unapplied(ledger: DataFrame) -> DataFrame:
     """The movements that did not take place, each with its ``reason`` and any ``error_code``."""
     refusal = F.when(F.col("verdict") == NO_ROW, "no stock row").otherwise("insufficient stock")

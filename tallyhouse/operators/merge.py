@@ -29,6 +29,14 @@ def latest_changes(updates: DataFrame, key: str) -> DataFrame:
     return latest_per_key(updates, [key], CHANGE_ORDER).drop(*CHANGE_ORDER)
 
 
+def newer_changes(updates: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Each key's newest change in a feed, if it is newer than the one that ``versions`` names."""
+    shown = versions.select(key, F.struct(*CHANGE_ORDER).alias("_shown"))
+    newest = latest_per_key(updates, [key], CHANGE_ORDER).join(shown, key, "left")
+    is_newer = F.isnull("_shown") | (F.struct(*CHANGE_ORDER) > F.col("_shown"))
+    return newest.where(is_newer).select(*updates.columns)
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise if any key occurs twice."""
     repeated = rows.groupBy(*keys).count().where("count > 1").first()

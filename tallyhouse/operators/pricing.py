@@ -53,11 +53,18 @@ def apply_product_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_changes(products, accepted, "product_id")
 
 
-def judge_product_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each update in time order: insert or update, accepted or not, and the price after it."""
+def judge_product_updates(
+    products: DataFrame, updates: DataFrame, versions: DataFrame | None = None
+) -> DataFrame:
+    """For each update in time order: insert or update, accepted or not, and the price after it.
+
+    ``versions`` names the change that a product shows already; older ones leave its price alone.
+    """
     accepted = ~at_or_below_cost(F.col("sale_price"))
     # A stored row is a struct, which tells a null price from a product that does not exist.
-    row = F.struct("sale_price")
+    row = F.struct(*CHANGE_ORDER, "sale_price")
+    shown = (updates.limit(0) if versions is None else versions).select("product_id", *CHANGE_ORDER)
+    products = products.join(shown, "product_id", "left")
     attempts = updates.select("product_id", *CHANGE_ORDER, F.when(accepted, row).alias("written"))
     judged = running(
         checkpointed(attempts.distinct()),
@@ -72,7 +79,7 @@ def judge_product_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
         F.when(existed, "UPDATE").otherwise("INSERT").alias("operation"),
         F.isnotnull("written").alias("accepted"),
         F.when(F.isnull("written"), PRICE_RULE_CODE).alias("error_code"),
-        F.coalesce("written", "earlier", "original")["sale_price"].alias("price_after"),
+        F.greatest("written", "earlier", "original")["sale_price"].alias("price_after"),
     )
 
 

@@ -108,14 +108,14 @@ def find_slicing(
     place = sort_key([group, *order])
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     places = rows.select(place.alias("place"))
-    sample = (
+    cuts = (
         places.sample(stride / slice_rows, seed=0)
         .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .select(F.explode("places").alias("place"))
+        .select(F.posexplode("places").alias("index", "place"))
+        .where(f"index > 0 AND index % {stride} = 0")
         .select("place.c0", F.to_json("place", _EXACT_TIMES))
         .collect()
     )
-    cuts = sample[stride::stride]
     cuts_per_group = Counter(key for key, _ in cuts)
     large = {key for key, count in cuts_per_group.items() if count > 1}
     if not large:

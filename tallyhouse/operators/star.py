@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_name
@@ -11,8 +11,8 @@ from tallyhouse.functions.money import line_amount
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.catalog import is_active, with_category_name
 from tallyhouse.operators.constraints import MaxDigits, MaxLength, NotNull, RowRule, screen
-from tallyhouse.operators.keys import assign_keys, derive_keys
-from tallyhouse.operators.merge import upsert, within_range
+from tallyhouse.operators.keys import assign_keys, take_keys
+from tallyhouse.operators.merge import ACTION, INSERTED, upsert
 from tallyhouse.operators.sales import standing_sales
 from tallyhouse.operators.skew import splittable
 from tallyhouse.sources.schemas import AMOUNT, REVENUE
@@ -87,6 +87,11 @@ def date_rows(headers: DataFrame) -> DataFrame:
     )
 
 
+def sale_month() -> Column:
+    """The month of a ``date``, by which the facts are stored."""
+    return F.format_string("%04d-%02d", F.year("date"), F.month("date")).alias("sale_month")
+
+
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The active products as the dimension describes them."""
     return with_category_name(products.where(is_active()), categories).select(
@@ -109,14 +114,13 @@ def merge_dimension(
 ) -> tuple[DataFrame, int]:
     """The dimension with ``rows`` written over it and each row's ``action``, and the last key.
 
-    Nothing is deleted and no key changes. New rows get keys above ``above``.
+    Nothing is deleted and no key changes. New rows are numbered on from ``above``.
     """
-    natural_key = F.col(dimension.natural_key)
-    number = F.unix_date(natural_key) if dimension is DATES else natural_key
-    numbered = rows.withColumns({"number": number, "added_in": F.lit(load)})
-    keyed, last_key = derive_keys(numbered, dimension.key, "number", above)
-    fixed = [dimension.key, "added_in"]
-    return upsert(stored, keyed, [dimension.natural_key], fixed, check=False), last_key
+    fixed = {dimension.key: F.lit(None).cast("long"), "added_in": F.lit(load)}
+    merged = upsert(stored, rows.withColumns(fixed), [dimension.natural_key], fixed, check=False)
+    is_new = F.col(ACTION) == INSERTED
+    new, last_key = take_keys(merged.where(is_new), dimension.key, [dimension.natural_key], above)
+    return merged.where(~is_new).union(new), last_key
 
 
 def fact_rows(star: Star, headers: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,13 +135,13 @@ def fact_rows(star: Star, headers: DataFrame, lines: DataFrame) -> tuple[DataFra
     keyed_sales = (
         sales.join(star.dim_date, F.to_date("sold_at") == F.col("date"))
         .join(star.dim_customer, "customer_id")
-        .select("sale_id", "date_key", "customer_key")
+        .select("sale_id", "date_key", "customer_key", sale_month())
     )
     loadable = (
         sound.join(keyed_sales, "sale_id")
         .join(star.dim_product, "product_id")
         .withColumn("amount", F.col("amount").try_cast(AMOUNT))
-        .select(*FACT_VALUES, "sale_id", "line_id")
+        .select(*FACT_VALUES, "sale_id", "line_id", "sale_month")
     )
     rejected = (
         faulty.join(sales, "sale_id")
@@ -158,12 +162,12 @@ def unmatched_keys(star: Star) -> DataFrame:
     return keys(star.fact_sales, *DIMENSIONS).distinct().join(known, known.columns, "left_anti")
 
 
-def with_new_values(candidates: DataFrame, stored: DataFrame, days: DataFrame) -> DataFrame:
+def with_new_values(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates whose day, product, customer, quantity and amount no stored fact has.
 
-    Equal candidates all stay. Only facts in the range of the date keys in ``days`` are read.
+    Equal candidates all stay.
     """
-    known = within_range(stored, days, "date_key").select(*FACT_VALUES).distinct()
+    known = stored.select(*FACT_VALUES).distinct()
     return candidates.join(splittable(known), FACT_VALUES, "left_anti")
 
 

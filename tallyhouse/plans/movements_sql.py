@@ -71,8 +71,7 @@ closing AS (
                max(ts) FILTER (kind <> 'ADJUST') AS moved_at
         FROM touches GROUP BY ALL) USING (product_id, warehouse_id))"""
 
-_DOCUMENT_NUMBER = """
-    if(verdict = 'OK', seq + 1 - (SELECT min(seq) FROM ledger WHERE verdict = 'OK'), NULL)"""
+_DOCUMENT_NUMBER = "if(verdict = 'OK', row_number() OVER (PARTITION BY verdict ORDER BY seq), NULL)"
 
 LEDGER = f"{ledger_tables()} {LEDGER_ROWS}"
 
@@ -207,7 +206,8 @@ FROM inventory JOIN counts USING (product_id, warehouse_id) WHERE stock <> stock
 """
 
 STOCK_CARD = f"""{ledger_tables()}, {_TOUCHES}
-SELECT product_id, t.warehouse_id, first(old_stock ORDER BY n) AS opening_stock,
+SELECT product_id, t.warehouse_id,
+       first(if(map_contains(was, t.warehouse_id), old_stock, 0) ORDER BY n) AS opening_stock,
        sum(if(t.kind = 'PURCHASE', quantity, 0))::BIGINT AS purchased,
        sum(if(t.kind = 'CANCEL', quantity, 0))::BIGINT AS returned,
        sum(if(t.kind = 'TRANSFER' AND t.warehouse_id = l.to_warehouse_id, quantity, 0))::BIGINT

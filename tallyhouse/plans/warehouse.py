@@ -52,10 +52,10 @@ def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.sales_detail(read_star(_full_load(spark, data_dir, refresh=False)))
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact table after a full load, as it is and in the order of its keys."""
-    facts = _full_load(spark, data_dir, refresh=False).read(job.FACTS)
-    return lookups.history(facts, "fact_key", newest_first=False)
+def history(spark: SparkSession, data_dir: str, table: str = job.FACTS) -> DataFrame:
+    """The stored facts after a full load, or a dimension, as they are and in the order of keys."""
+    rows = _full_load(spark, data_dir, refresh=False).read(table)
+    return lookups.history(rows, STAR[table].names[0], newest_first=False)
 
 
 def post_requests_and_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyhouse.plans.movements_sql import ledger_tables
 
 _IS_EARLY = "recorded_at < TIMESTAMP '2026-01-01'"
 _VALUES = "sale_date, product_id, customer_id, quantity, amount"
+_FACT_ORDER = "date_trunc('month', sale_date), line_id"
 
 
 def _month_name(day: str) -> str:
@@ -39,16 +40,16 @@ def _offered_customers(source: str) -> str:
 
 
 def _dimension(name: str, natural_key: str, first: str, second: str) -> str:
-    """Both states of a dimension. A load's keys are its ids, shifted above the earlier keys."""
+    """Both states of a dimension. Each load numbers its new rows on from the earlier keys."""
     return f"""
 offered_{name}_1 AS ({first}),
 offered_{name}_2 AS ({second}),
 {name}_1 AS (
-    SELECT *, ({natural_key} - min({natural_key}) OVER () + 1)::BIGINT AS surrogate, 1 AS added_in
+    SELECT *, row_number() OVER (ORDER BY {natural_key}) AS surrogate, 1 AS added_in
     FROM offered_{name}_1 WHERE fits),
 {name}_2 AS (
     SELECT n.*,
-           coalesce(o.surrogate, n.{natural_key} - min(n.{natural_key}) OVER () + 1
+           coalesce(o.surrogate, row_number() OVER (PARTITION BY o.added_in ORDER BY {natural_key})
                + (SELECT coalesce(max(surrogate), 0) FROM {name}_1)) AS surrogate,
            coalesce(o.added_in, 2) AS added_in
     FROM offered_{name}_2 n LEFT JOIN {name}_1 o USING ({natural_key}) WHERE n.fits
@@ -138,11 +139,11 @@ ORDER BY sale_date, line_id
 
 FACT_LISTING = f"""
 WITH {STAGED_LOADS}
-SELECT line_id + 1 - (SELECT min(line_id) FROM sale_details) AS fact_key,
-       sale_date + 1 - (SELECT min(date) FROM days_2) AS date_key, p.surrogate AS product_key,
+SELECT row_number() OVER (ORDER BY {_FACT_ORDER}) AS fact_key, date_key, p.surrogate AS product_key,
        c.surrogate AS customer_key, quantity, amount, sale_id, line_id, 1 AS added_in,
-       row_number() OVER (ORDER BY line_id) AS position
+       fact_key AS position
 FROM all_facts JOIN products_1 p USING (product_id) JOIN customers_1 c USING (customer_id)
+JOIN (SELECT date, row_number() OVER (ORDER BY date) AS date_key FROM days_2) ON date = sale_date
 ORDER BY position
 """
 
@@ -211,9 +212,7 @@ SELECT surrogate AS customer_key, customer_id, full_name, identification, added_
 
 FACTS_BY_VALUE = f"""
 WITH {STAGED_LOADS}
-SELECT line_id + 1 - (SELECT min(line_id) FROM sale_details)
-       + (added_in - 1) * (SELECT max(line_id) - min(line_id) + 1 FROM sale_details) AS fact_key,
-       {_VALUES}, added_in
+SELECT row_number() OVER (ORDER BY added_in, {_FACT_ORDER}) AS fact_key, {_VALUES}, added_in
 FROM by_value
 """
 

@@ -1,14 +1,15 @@
 """Jobs on the live feeds of sale lines, purchase lines and product changes."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.jobs.pricing import UPDATE_QUARANTINE
+from tallyhouse.jobs.pricing import quarantine_updates
 from tallyhouse.jobs.warehouse import FACTS, SUMMARY, Load, Sources, load_dimensions, read_star
 from tallyhouse.operators import star
-from tallyhouse.operators.merge import CHANGE_ORDER, latest_per_key, unseen, within_range
+from tallyhouse.operators.merge import CHANGE_ORDER, latest_per_key, within_range
 from tallyhouse.operators.pricing import split_by_price_rule
 from tallyhouse.operators.purchasing import purchase_totals
 from tallyhouse.session import in_parallel
@@ -27,7 +28,7 @@ def keep_sales_summary(feed: Feed, warehouse: Store, sources: Sources) -> Stream
     """Turn arriving sale lines into facts, once per line id, and keep the summary current.
 
     The dimensions are loaded from ``sources`` on the first start; its own lines are not used. Each
-    batch is added to the stored summary, so the stored facts are not aggregated again.
+    batch is added to the summary rows that it touches, and only those are written.
     """
     if star.DATES.table not in warehouse.latest():
         load_dimensions(warehouse, sources.dimension_rows())
@@ -37,8 +38,9 @@ def keep_sales_summary(feed: Feed, warehouse: Store, sources: Sources) -> Stream
         load = Load(draft)
         load.facts(within_range(sources.sale_headers, lines, "sale_id"), lines, match="line")
         added = replace(read_star(draft), fact_sales=draft.last_written(FACTS))
-        stored = draft.read(SUMMARY, schemas.MONTHLY_SALES)
-        load.summary(star.add_up_summaries(stored.union(star.monthly_sales_summary(added))))
+        gained, key = checkpointed(star.monthly_sales_summary(added)), list(star.SUMMARY_KEY)
+        touched = draft.read(SUMMARY, schemas.MONTHLY_SALES).join(gained, key, "left_semi")
+        draft.update(SUMMARY, star.add_up_summaries(touched.unionByName(gained)), key)
 
     lines = feed.read(warehouse.spark, schemas.SALE_DETAILS)
     return feed.start("sales", lines, warehouse, apply_batch)
@@ -72,11 +74,7 @@ def keep_products(feed: Feed, store: Store, products: DataFrame) -> StreamingQue
         def merge() -> None:
             PRODUCTS.merge(draft, latest_per_key(accepted, PRODUCTS.keys, CHANGE_ORDER))
 
-        def quarantine() -> None:
-            stored = draft.read(UPDATE_QUARANTINE, refused.schema)
-            draft.append(UPDATE_QUARANTINE, unseen(refused, stored, "update_id").distinct())
-
-        in_parallel(store.spark, [merge, quarantine])
+        in_parallel(store.spark, [merge, partial(quarantine_updates, draft, refused)])
 
     updates = feed.read(store.spark, schemas.PRODUCT_UPDATES)
     return feed.start("products", updates, store, apply_batch)

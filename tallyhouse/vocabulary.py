@@ -36,3 +36,6 @@ OK = "OK"
 SHORT = "SHORT"
 NO_ROW = "NO_ROW"
 INVALID = "INVALID"
+
+# The verdict on a cancellation that reaches no sale, and so causes no movement.
+NO_SALE = "NO_SALE"

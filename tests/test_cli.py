@@ -5,8 +5,9 @@ from decimal import Decimal as D
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.jobs.pricing import update_products
 from tests.shop import NOW, request, requests
-from tests.support import rows_of, table
+from tests.support import at, rows_of, table
 
 
 def test_from_an_extract_to_a_loaded_warehouse(spark, shop_dir, tmp_path, capsys):
@@ -55,3 +56,29 @@ def test_a_plan_can_be_written_out(spark, shop_dir, tmp_path):
     output = str(tmp_path / "out")
     assert main(["query", "stock.inventory_value", shop_dir, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [(9750,)]
+
+
+@pytest.mark.parametrize(
+    ("command", "named"),
+    [("post --cancel-recorded", {"invoice_no": "V-5"}), ("cancel", {"sale_id": 5})],
+)
+def test_a_posted_sale_can_be_cancelled(spark, books, tmp_path, command, named):
+    sale, cancellation = str(tmp_path / "sale"), str(tmp_path / "cancellation")
+    requests(spark, request("SALE", 2, 1, 2, invoice_no="V-5")).write.parquet(sale)
+    requests(spark, request("CANCEL", **named), first_seq=2).write.parquet(cancellation)
+    assert main(["post", books.root, sale]) == 0
+    assert main([*command.split(), books.root, cancellation]) == 0
+    assert (5, "ANULADA") in rows_of(books.read("sale_headers"), "sale_id", "status")
+    assert (2, 30) in rows_of(books.read("inventory"), "product_id", "stock")
+
+
+def test_a_late_change_does_not_overwrite_a_newer_one_of_an_earlier_batch(spark, books, tmp_path):
+    for number, (day, price, name) in enumerate([("08-01", 50, "Eva"), ("07-01", 40, "Ada")]):
+        change, folder = (number, at(f"2026-{day}")), str(tmp_path / day)
+        product = (*change, 2, "Mouse", 2, D(10), D(price), 10, "ACTIVO")
+        verdicts = update_products(books, table(spark, "product_updates", [product]))
+        assert rows_of(verdicts, "price_after") == [(50,)]
+        table(spark, "customer_updates", [(*change, 1, name, None, "1")]).write.parquet(folder)
+        assert main(["update-customers", books.root, folder]) == 0
+    assert rows_of(books.read("products").where("product_id = 2"), "sale_price") == [(50,)]
+    assert rows_of(books.read("customers"), "first_names") == [("Eva",), ("Luis",)]

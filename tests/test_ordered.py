@@ -4,11 +4,12 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
-from tallyhouse.operators.keys import assign_keys, derive_keys, highest_keys
+from tallyhouse.operators.keys import assign_keys, highest_keys, take_keys
 from tallyhouse.operators.ordered import (
     first_after,
     last_before,
@@ -119,13 +120,30 @@ def test_assigned_keys_have_no_gaps_whatever_the_partitioning(spark):
         assert rows_of(keyed) == [(3 * n, 2**40 + n + 1) for n in range(300)]
 
 
-@pytest.mark.parametrize("ids", [[], [-5, 0, 17], [-(2**63), 4, 2**63 - 1]])
-def test_derived_keys_are_distinct_and_within_the_reported_range(spark, ids):
+@pytest.mark.parametrize("ids", [[], [1, 100], [1, 100, 2**49], [-(2**63), 4, 2**63 - 1]])
+def test_keys_count_the_rows_however_far_apart_their_ids_are(spark, ids):
     rows = small_frame(spark, [(each,) for each in ids], table_schema(id=LONG))
-    keyed, last = derive_keys(rows, "key", "id", above=100)
-    keys = {key for (key,) in rows_of(keyed, "key")}
-    assert len(keys) == len(ids)
-    assert all(100 < key <= last < 200 for key in keys)
+    keyed, last = take_keys(rows, "key", ["id"], above=100)
+    assert rows_of(keyed, "key", "id") == list(enumerate(ids, start=101))
+    assert last == 100 + len(ids)
+
+
+def test_keys_run_on_across_many_partitions(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    keyed = assign_keys(spark.range(500), "key", [F.desc("id")])
+    assert keyed.rdd.getNumPartitions() == 8
+    assert rows_of(keyed) == [(number, 500 - number) for number in range(500)]
+
+
+def test_a_busy_key_is_sliced_evenly_for_thousands_of_partitions(spark, settings, tiny_slices):
+    settings({"spark.sql.shuffle.partitions": 8000})
+    rows = spark.range(960_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    slicing = find_slicing(rows, ["key"], ["id"])
+    busy = slicing.label(rows.where(slicing.applies)).toArrow().sort_by("id")
+    numbers = busy[SLICE].to_numpy()
+    assert set(busy["key"].to_pylist()) == {-1}
+    assert (np.diff(numbers) >= 0).all()
+    assert len(set(numbers)) > 10_000 and np.bincount(numbers).max() < 100
 
 
 def test_highest_keys_of_an_empty_column_is_zero(spark):

@@ -1,5 +1,6 @@
 """Posting requests to the books of the small shop."""
 
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -13,7 +14,7 @@ from tallyhouse.sources.store import Draft
 from tallyhouse.sources.tables import open_table
 from tests import shop
 from tests.shop import NOW, request, requests
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, recorded_plans, rows_of
 from tests.unruly import write_extract
 
 
@@ -199,3 +200,55 @@ def test_batches_leave_the_ledger_and_audit_trail_of_one_replay(spark, unruly_di
     for name in ("purchases", "purchase_lines", "sale_headers", "sale_details"):
         keys = [row[0] for row in rows_of(books.read(name))]
         assert len(keys) == len(set(keys))
+
+
+def test_a_cancellation_that_reaches_no_sale_is_quarantined_once(spark, books):
+    posting.post_requests(books, requests(spark, request("SALE", 2, 1, 2, invoice_no="V-5")))
+    named = [{"sale_id": 5}, {"invoice_no": "V-5"}, {"sale_id": -7}, {"sale_id": 2}]
+    cancels = requests(spark, *(request("CANCEL", **sale) for sale in named), first_seq=2)
+    for _ in range(2):
+        posting.post_requests(books, cancels.union(cancels))
+    assert rows_of(books.read(posting.QUARANTINE), "seq", "sale_id", "verdict", "reason") == [
+        (2, 5, "NO_SALE", "not a sale that the books were opened with"),
+        (3, None, "NO_SALE", "missing sale id"),
+        (4, -7, "NO_SALE", "unknown sale"),
+    ]
+
+
+def test_on_request_a_batch_cancels_recorded_sales_even_its_own(spark, books):
+    posting.post_requests(books, requests(spark, request("SALE", 2, 1, 2)))
+    feed = requests(
+        spark,
+        request("SALE", 2, 1, 3, invoice_no="V-6"),
+        request("CANCEL", sale_id=5),
+        request("CANCEL", invoice_no="V-6"),
+        first_seq=2,
+    )
+    for _ in range(2):
+        posting.post_requests(books, feed, cancel_recorded=True)
+    assert statuses(books)[5] == statuses(books)[6] == "ANULADA"
+    assert audit(books) == [(2, 1, 30, 28), (2, 1, 28, 25), (2, 1, 25, 27), (2, 1, 27, 30)]
+    assert books.read(posting.QUARANTINE).isEmpty()
+
+
+def test_a_count_sent_again_does_not_undo_later_sales(spark, books):
+    count = requests(spark, request("ADJUST", 1, 1, 20))
+    posting.record_counts(books, count)
+    posting.record_sales(books, requests(spark, request("SALE", 1, 1, 5), first_seq=2))
+    assert posting.record_counts(books, count).isEmpty()
+    assert stock(books)[1, 1] == 15
+    assert audit(books) == [(1, 1, 10, 20), (1, 1, 20, 15)]
+
+
+def test_one_cancellation_reads_and_writes_only_what_it_touches(spark, books, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    before = books.latest()
+    with recorded_plans() as plans:
+        posting.cancel_sales(books, requests(spark, request("CANCEL", sale_id=2)))
+
+    for name in ("sale_headers", "inventory"):
+        table = books.latest().tables[name]
+        assert table.parts == before.tables[name].parts
+        assert [spark.read.parquet(f"{books.root}/{p}").count() for p in table.changes] == [1]
+    scans = re.findall(r"FileScan.*/sale_(?:headers|details)\.parquet.*", "\n".join(plans))
+    assert scans and all("GreaterThanOrEqual(sale_id,2)" in scan for scan in scans)

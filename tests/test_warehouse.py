@@ -14,7 +14,7 @@ from tallyhouse.operators.cancellations import mark_cancelled
 from tallyhouse.sources.schemas import STAR
 from tests import shop
 from tests.shop import request, requests
-from tests.support import rows_of, table
+from tests.support import at, rows_of, table
 
 
 @pytest.fixture
@@ -150,3 +150,51 @@ def test_a_stop_between_posting_and_loading_does_not_post_twice(spark, books, st
     summary = warehouse.post_and_load(books, feed, store).read(SUMMARY)
     chairs = summary.where("product_name = 'Silla'")
     assert rows_of(chairs, "total_units", "total_revenue") == [(2, D("160.10"))]
+
+
+def fact_folders(state) -> dict[str, list[str]]:
+    table = state.tables[FACTS]
+    return {month: table.parts_of([month]) for month in ("2026-05", "2026-07")}
+
+
+def test_loading_one_month_reads_only_the_facts_of_that_month(store, sources, monkeypatch):
+    load_warehouse(store, sources)
+    store.compact(FACTS, "date_key")
+    read, with_new_values = [], star.with_new_values
+
+    def watched(candidates, stored):
+        read.extend(stored.inputFiles())
+        return with_new_values(candidates, stored)
+
+    monkeypatch.setattr(star, "with_new_values", watched)
+    more = plus(sources, sale_details=[(7, 4, 6, 1, 1, D("100.00"), None)])
+    july = replace(more, sale_headers=more.sale_headers.where("sale_id = 4"))
+    assert load_warehouse(store, july).row_count(FACTS) == 5
+    assert read and all("=2026-07/" in file for file in read)
+
+
+def test_cancelling_one_sale_rewrites_only_its_month(spark, store, sources):
+    before = fact_folders(load_warehouse(store, sources, "line"))
+    cancelled = mark_cancelled(sources.sale_headers, requests(spark, request("CANCEL", sale_id=2)))
+    state = load_warehouse(store, replace(sources, sale_headers=cancelled), "line")
+
+    assert rows_of(state.read(FACTS), "line_id") == [(1,), (2,), (6,)]
+    assert fact_folders(state)["2026-07"] == before["2026-07"]
+    assert set(fact_folders(state)["2026-05"]).isdisjoint(before["2026-05"])
+
+
+def test_keys_are_distinct_positive_stable_and_above_the_earlier_ones(store, sources):
+    huge = 2**49
+    more = plus(
+        sources,
+        products=[(huge, "Mesa", 3, None, D("9.00"), 0, "ACTIVO")],
+        customers=[(-huge, "Eva", None, "0303")],
+        sale_headers=[(huge, -huge, 1, "V-0", at("2020-01-01"), None, "COMPLETADA", None)],
+        sale_details=[(-huge, huge, huge, 1, 1, D("9.00"), None)],
+    )
+    first, _, last = (contents(load_warehouse(store, each)) for each in (sources, sources, more))
+    for name in set(STAR) - {SUMMARY}:
+        *old, new = last[name]
+        assert old == first[name]
+        assert len({row[0] for row in old}) == len(old) and old[0][0] > 0
+        assert new[0] == old[-1][0] + 1
