@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 # any other calendar form, such as basic format, no seconds or a decimal comma.
 _USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 _ANY_TIME = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"\A(?=\d{8}T\d{4}(?!:)|\d{4}-\d\d-\d\dT\d\d:\d\d(?!\d))"
+    r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
     r"(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
 
+# A variant holds a number as a double, and so may change it, if it has an exponent or 38 digits.
+_FRAGILE_NUMBER = r"[0-9][eE][-+]?[0-9]|[0-9.]{38}"
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+
 
 def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the JSON value of a text as ``name``; null unless the whole text is one valid value.
@@ -30,6 +35,26 @@ def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return rows.withColumn("_pair", pair).withColumn(name, F.explode(F.array(value))).drop("_pair")
 
 
+def has_fragile_number(text: Column) -> Column:
+    """Whether JSON text may hold a number that would not survive being parsed."""
+    return text.rlike(_FRAGILE_NUMBER)
+
+
+def parsed_verbatim(text: Column, mark: Column) -> Column:
+    """Valid JSON text as a variant in which every number is a string of its spelling.
+
+    Those strings start with ``mark``, an integer that the text does not hold, such as its hash.
+    """
+    quoted = F.format_string('$1"%d#$2"', mark)
+    return F.try_parse_json(F.regexp_replace(text, F.lit(_UP_TO_NEXT_NUMBER), quoted))
+
+
+def verbatim_json(part: Column, mark: Column) -> Column:
+    """The JSON of a part of ``parsed_verbatim``, with its numbers as they were spelled."""
+    marked = F.format_string('"%d#([^"]*)"', mark)
+    return F.regexp_replace(F.to_json(part), marked, F.lit("$1"))
+
+
 def member(value: Column | str, name: str) -> Column:
     """A field of a JSON object; null if it is absent or the value is no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")

@@ -3,24 +3,39 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.events import alert_documents, parse_log, split_documents
+from tallyhouse.operators.events import EVENT_COLUMNS, alert_documents, parse_log
 from tallyhouse.operators.keys import highest_keys
 from tallyhouse.operators.merge import unseen
 from tallyhouse.operators.stock import low_stock
-from tallyhouse.sources.log_files import read_json_arrays, read_json_lines
+from tallyhouse.sources.filesystem import literal_path
+from tallyhouse.sources.log_files import list_files, read_json_arrays, read_json_lines
+from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.store import Draft, Snapshot, Store
 
 EVENTS = "events"
 QUARANTINE = "log_quarantine"
+FILES_TAKEN = "log_files"
+LAST_ID_NOTE = "last_log_id"
 
 
 def add_events(draft: Draft, log: DataFrame) -> None:
     """Append the documents of a raw log and quarantine its other bodies. Known ids are skipped."""
     if EVENTS in draft:
         log = unseen(log, _stored_ids(draft), "log_id")
-    documents, others = split_documents(parse_log(log))
+    rejected_body = F.when(~F.col("parsed"), F.col("body")).alias("body")
+    parsed = checkpointed(parse_log(log).select("parsed", rejected_body, *EVENT_COLUMNS))
+    documents = parsed.where("parsed").select(*EVENT_COLUMNS)
+    others = parsed.where("NOT parsed").select("log_id", "body")
     draft.write(append={EVENTS: documents, QUARANTINE: others})
+    note_last_id(draft, log)
+
+
+def note_last_id(draft: Draft, log: DataFrame) -> None:
+    """Keep the highest log id seen with the tables, so that raw lines are numbered above it."""
+    (highest,) = highest_keys(log.select("log_id"))
+    draft.notes[LAST_ID_NOTE] = max(highest, draft.notes.get(LAST_ID_NOTE, 0))
 
 
 def ingest_log(store: Store, log: DataFrame) -> Snapshot:
@@ -31,11 +46,17 @@ def ingest_log(store: Store, log: DataFrame) -> Snapshot:
 
 
 def ingest_log_files(store: Store, path: str, arrays: bool = False) -> Snapshot:
-    """Load JSON Lines files, or files of one JSON array each, under the next free log ids."""
+    """Load JSON Lines files, or files of one JSON array each, under the next free log ids.
+
+    A file that was loaded before is skipped by its name, so load a file only once it is complete.
+    """
     read = read_json_arrays if arrays else read_json_lines
     with store.publish() as draft:
-        (last_id,) = highest_keys(_stored_ids(draft)) if EVENTS in draft else (0,)
-        add_events(draft, read(store.spark, path, above=last_id))
+        files = list_files(store.spark, path)
+        taken = draft.read(FILES_TAKEN, files.schema)
+        draft.append(FILES_TAKEN, files.join(taken, "file", "left_anti"))
+        new = [literal_path(uri) for (uri,) in draft.last_written(FILES_TAKEN).collect()]
+        add_events(draft, read(store.spark, new, above=draft.notes.get(LAST_ID_NOTE, 0)))
     return draft
 
 

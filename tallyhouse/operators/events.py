@@ -14,8 +14,11 @@ from tallyhouse.functions.json_values import (
     as_integer,
     as_object,
     as_string,
+    has_fragile_number,
     iso_instant,
     member,
+    parsed_verbatim,
+    verbatim_json,
     with_parsed,
 )
 from tallyhouse.vocabulary import LOW_STOCK_ALERT, NEW_PRODUCT, STOCK_UPDATE
@@ -28,17 +31,21 @@ EVENT_COLUMNS = (
     "product_id",
     "source_ip",
     "details",
+    "exact_details",
 )
 
 
 def parse_log(log: DataFrame) -> DataFrame:
     """Add the typed envelope of each ``body``, and its payload as the variant ``details``.
 
-    ``parsed`` is false, and the rest null, for a body that is not one valid JSON object.
+    ``parsed`` is false, and the rest null, for a body that is not one valid JSON object. Where the
+    variant may have rounded a number, ``exact_details`` holds the payload as JSON text as well.
     """
     body = F.col("body")
     opens_object = F.btrim(body, F.lit(" \t\r\n")).startswith("{")
     details = member("document", "detalles")
+    mark = F.xxhash64(body)
+    verbatim = verbatim_json(member(parsed_verbatim(body, mark), "detalles"), mark)
     return (
         with_parsed(log, "document", F.when(opens_object, body))
         .withColumns(
@@ -52,16 +59,17 @@ def parse_log(log: DataFrame) -> DataFrame:
                 "details": F.when(~F.is_variant_null(details), details),
             }
         )
+        .withColumn(
+            "exact_details", F.when(F.isnotnull("details") & has_fragile_number(body), verbatim)
+        )
         .drop("document")
     )
 
 
-def split_documents(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the event table, and the raw text of the bodies that are no documents."""
-    return (
-        parsed.where("parsed").select(*EVENT_COLUMNS),
-        parsed.where("NOT parsed").select("log_id", "body"),
-    )
+def with_details_as_text(events: DataFrame) -> DataFrame:
+    """Stored events with ``details`` as JSON text that has exactly the value logged."""
+    text = F.coalesce("exact_details", F.to_json("details"))
+    return events.withColumn("details", text).drop("exact_details")
 
 
 def _detail(name: str) -> Column:

@@ -20,12 +20,11 @@ def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = loaded.read(job.EVENTS).withColumns(
         {
             "parsed": F.lit(True),
-            "details": F.to_json("details"),
             "detail_fields": F.array_size(F.map_keys(as_object(F.col("details")))),
         }
     )
     others = loaded.read(job.QUARANTINE).select("log_id", F.lit(False).alias("parsed"))
-    return others.unionByName(documents, allowMissingColumns=True)
+    return others.unionByName(events.with_details_as_text(documents), allowMissingColumns=True)
 
 
 def stock_update_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.event_log import EVENTS
 from tallyhouse.jobs.posting import LEDGER
 from tallyhouse.jobs.warehouse import SUMMARY, Sources
+from tallyhouse.operators.events import with_details_as_text
 from tallyhouse.operators.ledger import LEDGER_REPORT
 from tallyhouse.operators.merge import consecutive_batches
 from tallyhouse.plans.common import scratch_store
@@ -77,7 +77,7 @@ def stream_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table once the whole log has arrived."""
     stored = _backfill(event_log.keep_events, open_table(spark, data_dir, "event_log"), "log_id")
-    return stored.read(EVENTS).withColumn("details", F.to_json("details"))
+    return with_details_as_text(stored.read(EVENTS))
 
 
 def stream_alert_restocks(spark: SparkSession, data_dir: str) -> DataFrame:

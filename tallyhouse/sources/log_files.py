@@ -3,32 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import as_array, with_parsed
+from tallyhouse.functions.json_values import as_array, parsed_verbatim, verbatim_json, with_parsed
 from tallyhouse.operators.keys import assign_keys
 from tallyhouse.sources.scratch import checkpointed
 
 
-def read_json_lines(spark: SparkSession, path: str, above: int = 0) -> DataFrame:
-    """Each line of the files as a body, numbered from ``above`` + 1 by file name and position."""
-    lines = spark.read.text(path).select(
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The URI of each non-empty ``file`` that a path or pattern names."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.where("length > 0").select(F.col("_metadata.file_path").alias("file"))
+
+
+def placed_lines(text: DataFrame) -> DataFrame:
+    """The lines of a batch or stream of text files as bodies, with where they were found."""
+    return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("index"),
         F.col("value").alias("body"),
     )
-    return _numbered(lines, above)
 
 
-def read_json_arrays(spark: SparkSession, path: str, above: int = 0) -> DataFrame:
+def number_lines(lines: DataFrame, above: int = 0) -> DataFrame:
+    """Number ``placed_lines`` from ``above`` + 1, by file name and position."""
+    return _numbered(lines.withColumn("index", F.monotonically_increasing_id()), above)
+
+
+def read_json_lines(spark: SparkSession, path: str | list[str], above: int = 0) -> DataFrame:
+    """Each line of the files as a body, numbered from ``above`` + 1 by file name and position."""
+    return number_lines(placed_lines(spark.read.text(path)), above)
+
+
+def read_json_arrays(spark: SparkSession, path: str | list[str], above: int = 0) -> DataFrame:
     """Each element of files that hold one JSON array, numbered like ``read_json_lines``.
 
     A file that is no valid array becomes a single body. An array cannot be split, so one task
     reads each file; prefer JSON Lines for large ones.
     """
-    files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
-    elements = F.transform(as_array(F.col("content")), lambda element: F.to_json(element))
-    bodies = with_parsed(files, "content", F.col("value")).select(
-        "file_path", F.posexplode(F.coalesce(elements, F.array("value"))).alias("index", "body")
+    text = F.col("value")
+    files = spark.read.text(path, wholetext=True).select(
+        "_metadata.file_path", text, F.xxhash64(text).alias("mark")
+    )
+    parts = F.when(F.isnotnull("content"), as_array(parsed_verbatim(text, F.col("mark"))))
+    elements = F.transform(parts, lambda part: verbatim_json(part, F.col("mark")))
+    bodies = with_parsed(files, "content", text).select(
+        "file_path", F.posexplode(F.coalesce(elements, F.array(text))).alias("index", "body")
     )
     return _numbered(bodies, above)
 

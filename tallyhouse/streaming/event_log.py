@@ -1,5 +1,11 @@
-"""Jobs on the live application log, which arrives as files of (log_id, body) rows."""
+"""Jobs on the live application log, which arrives as files.
 
+A "json" or "text" feed holds the raw documents, one per line; they are numbered as they arrive. A
+feed of any other format holds (log_id, body) rows.
+"""
+
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.calendar import shifted
-from tallyhouse.jobs.event_log import add_events
+from tallyhouse.jobs.event_log import LAST_ID_NOTE, add_events, note_last_id
 from tallyhouse.operators.events import parse_log, stock_signals
 from tallyhouse.operators.log_analysis import RESTOCK_WINDOW, match_restocks
 from tallyhouse.operators.merge import unseen
 from tallyhouse.operators.skew import splittable
-from tallyhouse.sources.schemas import EVENT_LOG
+from tallyhouse.sources.log_files import number_lines, placed_lines
+from tallyhouse.sources.schemas import EVENT_LOG, TEXT, table_schema
 from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.streaming.feed import Feed
@@ -24,7 +31,7 @@ ALERT_RESTOCKS = KeyedTable("alert_restocks", ("log_id",))
 
 def keep_events(feed: Feed, store: Store) -> StreamingQuery:
     """Append arriving documents to the event table, and quarantine the other bodies."""
-    return feed.start("events", feed.read(store.spark, EVENT_LOG), store, add_events)
+    return _follow_log("events", feed, store, add_events)
 
 
 def match_alerts(feed: Feed, store: Store, window: timedelta = RESTOCK_WINDOW) -> StreamingQuery:
@@ -45,12 +52,31 @@ def match_alerts(feed: Feed, store: Store, window: timedelta = RESTOCK_WINDOW) -
             .agg(F.min("event_time").alias("earliest"), F.max("event_time").alias("latest"))
         )
         until = F.when(F.col("is_alert"), F.col("latest")).otherwise(shifted("latest", window))
+        ends = [F.min(shifted("earliest", -window)), F.max(shifted("latest", window))]
+        first, last = spans.agg(*map(F.unix_micros, ends)).first()
+        reach = (F.timestamp_micros(F.lit(end).cast("long")) for end in (first, last))
         nearby = (
             draft.read(SIGNALS)
+            .where(F.col("event_time").between(*reach))
             .join(splittable(spans), "product_id")
             .where(F.col("event_time").between(shifted("earliest", -window), until))
             .drop("earliest", "latest")
         )
         ALERT_RESTOCKS.merge(draft, match_restocks(checkpointed(nearby), window))
 
-    return feed.start("alert_restocks", feed.read(store.spark, EVENT_LOG), store, apply_batch)
+    return _follow_log("alert_restocks", feed, store, apply_batch)
+
+
+def _follow_log(
+    name: str, feed: Feed, store: Store, apply_batch: Callable[[Draft, DataFrame], None]
+) -> StreamingQuery:
+    if feed.file_format not in ("json", "text"):
+        return feed.start(name, feed.read(store.spark, EVENT_LOG), store, apply_batch)
+
+    def number_and_apply(draft: Draft, lines: DataFrame) -> None:
+        log = number_lines(lines, above=draft.notes.get(LAST_ID_NOTE, 0))
+        note_last_id(draft, log)
+        apply_batch(draft, log)
+
+    text = replace(feed, file_format="text").read(store.spark, table_schema(value=TEXT))
+    return feed.start(name, placed_lines(text), store, number_and_apply)

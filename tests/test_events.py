@@ -1,12 +1,13 @@
 """Reading and writing log documents. The broken ones here are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs import event_log
-from tallyhouse.operators.events import parse_log
+from tallyhouse.operators.events import parse_log, with_details_as_text
 from tallyhouse.plans import events, stock_sql, streams
 from tallyhouse.sources.tables import table_path
 from tests.support import at, rows_of, run_sql, table
@@ -43,13 +44,14 @@ def test_a_time_must_be_valid_and_name_its_offset(spark):
     }
     cases |= dict.fromkeys(["2026-06-26T11:13:34", "2026-06-26", "2026-02-30T00:00:00Z", "now"])
     cases |= dict.fromkeys(["2026-06-26T25:00:00Z", "2026-06-26T11:13:34Z\n", 1782472414])
+    cases |= dict.fromkeys(["2026-0626T11:1334Z", "2026-06-26T11:1334Z", "20260626T1113:34Z"])
     bodies = [json.dumps({"fecha_evento": text}) for text in cases]
     assert parsed_column(spark, bodies, "event_time") == list(cases.values())
 
 
 def document_of(body: str | None) -> dict | None:
     try:
-        document = json.loads(body)
+        document = json.loads(body, parse_float=Decimal)
     except (TypeError, ValueError):
         return None
     return document if isinstance(document, dict) else None
@@ -72,7 +74,7 @@ def test_stored_events_give_back_what_the_bodies_held(spark, request, extract):
             assert row[column] == (fields[field] if isinstance(fields.get(field), str) else None)
         details = fields.get("detalles")
         assert (row["details"] is None) == (details is None)
-        assert json.loads(row["details"] or "null") == details
+        assert json.loads(row["details"] or "null", parse_float=Decimal) == details
         assert row["detail_fields"] == (len(details) if isinstance(details, dict) else None)
 
     documents = ingested.where("parsed").drop("parsed", "detail_fields")
@@ -101,6 +103,18 @@ def test_line_files_and_array_files_load_under_consecutive_ids(store, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("arrays", [False, True])
+def test_files_load_once_and_long_numbers_keep_their_value(store, tmp_path, arrays):
+    payloads = ['{"a":1e400,"b":[-1.5E-400,7],"c":"1e5 \\" 2e2"}', "1234567890" * 4 + "123"]
+    for name, payload in zip(["a [1].json", "b.json"], payloads, strict=True):
+        document = f'{{"detalles": {payload}}}'
+        (tmp_path / name).write_text(f"[{document}]" if arrays else document)
+        event_log.ingest_log_files(store, str(tmp_path / "*.json"), arrays)
+    state = event_log.ingest_log_files(store, str(tmp_path / "*.json"), arrays)
+    stored = with_details_as_text(state.read(event_log.EVENTS))
+    assert rows_of(stored, "log_id", "details") == list(enumerate(payloads, start=1))
+
+
 @pytest.mark.parametrize("extract", ["unruly_dir", "empty_dir"])
 def test_exported_alerts_read_back_as_the_low_products(spark, request, extract):
     folder = request.getfixturevalue(extract)

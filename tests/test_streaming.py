@@ -1,5 +1,6 @@
 """The streaming jobs under disorder, repeats and crashes."""
 
+import re
 from datetime import timedelta
 from functools import partial
 
@@ -18,7 +19,7 @@ from tallyhouse.streaming import event_log, stock, trade
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.keyed import KeyedTable
 from tests.shop import NOW, request, requests
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, recorded_plans, rows_of
 
 
 @pytest.fixture
@@ -38,7 +39,7 @@ def run_with_crashes(feed, store, monkeypatch):
         put(*args)
         raise OSError("stopped after publishing")
 
-    def run(job, first, second):
+    def run(job, first, second, feed=feed):
         feed.deliver(first)
         job(feed, store).awaitTermination()
         feed.deliver(second)
@@ -141,6 +142,26 @@ def test_event_log(spark, unruly_dir, run_with_crashes):
     assert sorted(kept[0] + kept[1]) == rows_of(log, "log_id")
 
 
+def test_raw_log_lines_are_stored_exactly_once(spark, feed, run_with_crashes):
+    def lines(*bodies):
+        return spark.createDataFrame([(body,) for body in bodies], "value string").coalesce(1)
+
+    first, second = lines('{"producto_id": 1}', "cut {"), lines('{"producto_id": 1}', "{}")
+    job = partial(event_log.keep_events, Feed(feed.folder, "json"))
+    state = run_with_crashes(lambda _, store: job(store), first, second, Feed(feed.folder, "text"))
+    events = rows_of(state.read(log_job.EVENTS), "log_id", "product_id")
+    assert events == [(1, 1), (3, 1), (4, None)]
+    assert rows_of(state.read(log_job.QUARANTINE)) == [(2, "cut {")]
+
+
+def test_only_the_signals_near_a_batch_are_read(spark, unruly_dir, feed, store, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    feed.deliver(open_table(spark, unruly_dir, "event_log"))
+    with recorded_plans() as plans:
+        event_log.match_alerts(feed, store).awaitTermination()
+    assert re.search(r"stock_signals.*GreaterThanOrEqual\(event_time", "".join(plans))
+
+
 def test_alerts_and_restocks(spark, unruly_dir, run_with_crashes):
     log = open_table(spark, unruly_dir, "event_log")
     state = run_with_crashes(event_log.match_alerts, *scattered(log, "log_id"))
@@ -175,4 +196,5 @@ def test_a_keyed_table_sheds_superseded_rows(spark, store):
         with store.publish() as draft:
             table.merge(draft, spark.range(step, step + 2).withColumn("step", F.lit(step)))
     assert rows_of(table.read(store.latest())) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
-    assert store.latest().row_count("levels") == 7
+    assert store.latest().row_count("levels") == 6
+    assert len(store.latest().tables["levels"].changes) == 1
