@@ -12,6 +12,7 @@ from tallyhouse.operators.skew import broadcast_if_small, splittable
 from tallyhouse.sources.scratch import checkpointed
 
 _MASK_BITS = 63
+_BRANCHES_PER_ROW = 64
 
 
 def frequent_baskets(
@@ -46,7 +47,7 @@ def frequent_baskets(
         .where(F.col("baskets") >= needed)
         .withColumn("item_share", F.col("baskets") / basket_total)
     )
-    ranked = checkpointed(assign_keys(products, "item", ["baskets", "product_id"]))
+    ranked = assign_keys(products, "item", ["baskets", "product_id"])
     items = broadcast_if_small(ranked)
     tails = (
         contents.where(bit == 0)
@@ -82,8 +83,10 @@ def frequent_baskets(
 
 def _branch(tails: DataFrame) -> DataFrame:
     """Move each item of a tail into the set in turn, keeping the items after it as the tail."""
+    heads = F.slice("tail", 1, _BRANCHES_PER_ROW)
     return (
-        tails.select("itemset", "tail", "weight", F.posexplode("tail").alias("index", "item"))
+        _spread_long_tails(tails.select("itemset", "tail", "weight"))
+        .select("*", F.posexplode(heads).alias("index", "item"))
         .where(F.col("index") + 1 < F.array_size("tail"))
         .groupBy(
             F.array_append("itemset", F.col("item")).alias("itemset"),
@@ -93,6 +96,19 @@ def _branch(tails: DataFrame) -> DataFrame:
     )
 
 
+def _spread_long_tails(tails: DataFrame) -> DataFrame:
+    """A row branches only at its first items, so deal a long tail's later parts to other tasks."""
+    size = F.array_size("tail")
+    starts = F.sequence(F.lit(_BRANCHES_PER_ROW + 1), size, F.lit(_BRANCHES_PER_ROW))
+    tasks = int(tails.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    later = (
+        tails.where(size > _BRANCHES_PER_ROW)
+        .withColumn("start", F.explode(starts))
+        .select("itemset", F.slice("tail", F.col("start"), size).alias("tail"), "weight")
+    )
+    return tails.union(later.repartition(tasks))
+
+
 def _extensions(tails: DataFrame, frequent: DataFrame, items: DataFrame, needed: int) -> DataFrame:
     """The items with which a frequent set stays frequent, and the figures of the larger set."""
     mask = F.col("mask").bitwiseAND(F.col("item_mask"))

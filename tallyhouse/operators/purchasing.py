@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.operators.merge import latest_per_key
 from tallyhouse.operators.ordered import running, sum_after
+from tallyhouse.operators.skew import splittable
 from tallyhouse.operators.stock import low_stock, with_total_stock
 from tallyhouse.sources.schemas import MONEY
 from tallyhouse.sources.scratch import checkpointed
@@ -31,7 +32,8 @@ def recompute_purchase_totals(
     The others keep their total even if it is wrong. ``old_total`` is the total as it was.
     """
     touched = changed_lines.select("purchase_id", F.lit(True).alias("touched")).distinct()
-    totals = touched.join(purchase_totals(lines), "purchase_id", "left").select(
+    their_lines = splittable(lines.join(splittable(touched), "purchase_id", "left_semi"))
+    totals = touched.join(purchase_totals(their_lines), "purchase_id", "left").select(
         *touched.columns, F.zeroifnull("total").alias("total")
     )
     is_touched = F.isnotnull("touched")

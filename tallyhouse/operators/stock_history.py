@@ -23,7 +23,8 @@ def _units_gained() -> Column:
 def stock_card(ledger: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """For each stock row that moved: its opening stock, the units in and out by cause, its closing.
 
-    ``corrected`` is what counts added or wrote off. Unless a stock was null, the figures add up.
+    ``corrected`` is what counts added or wrote off. A row that the movements created opens at 0.
+    The figures add up, except for a row whose stock was unknown, which opens at null.
     """
 
     def units(kind: str, side: Column | None = None) -> Column:
@@ -31,12 +32,14 @@ def stock_card(ledger: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFram
         return total(F.when(applies, F.col("quantity")))
 
     applied = F.struct(*order, "leg")
+    is_known = F.isnotnull("stock_after") & (F.col("kind") != ADJUST)
+    before = F.coalesce("stock_before", F.when(is_known, 0))
     correction = F.when(F.col("kind") == ADJUST, F.col("stock_after") - F.col("stock_before"))
     return (
         legs(ledger.where(is_accepted()))
         .groupBy(*STOCK_KEY)
         .agg(
-            F.min_by("stock_before", applied).alias("opening_stock"),
+            F.min_by(before, applied).alias("opening_stock"),
             units(PURCHASE).alias("purchased"),
             units(CANCEL).alias("returned"),
             units(TRANSFER, F.col("leg") == 2).alias("received"),

@@ -66,3 +66,13 @@ def test_giant_baskets_count_fully_without_being_expanded(spark):
     }
     found = frequent_baskets(sold, max_size=4)
     assert dict(rows_of(found, "product_ids", "lift")) == pytest.approx(expected)
+
+
+def test_more_long_baskets_than_can_be_set_aside_are_counted_exactly(spark):
+    dice = random.Random(7)
+    baskets = [sorted(dice.sample(range(220), dice.randint(60, 150))) for _ in range(70)]
+    lines = [dict(sale_id=sale, product_id=p) for sale, items in enumerate(baskets) for p in items]
+    pairs = Counter(f"{a},{b}" for basket in baskets for a, b in combinations(basket, 2))
+    found = frequent_baskets(table(spark, "sale_details", lines), max_size=2)
+    expected = {pair: count for pair, count in pairs.items() if count >= 5}
+    assert dict(rows_of(found, "product_ids", "basket_count")) == expected
