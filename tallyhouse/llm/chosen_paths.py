@@ -33,14 +33,17 @@ class Forest:
 
     @classmethod
     def for_recall(cls, similarity: float, recall: float) -> "Forest":
-        """Half of the allowed misses go to the sketches, and half to paths that part too soon."""
+        """Nearly all allowed misses go to paths that part too soon, and few to the sketches.
+
+        Only pairs in crowded nodes run the first risk, whereas every pair runs the second.
+        """
         if not (0.5 <= similarity <= 1 and 0 < recall < 1):
             raise ValueError("similarity must lie from 0.5 to 1, and recall between 0 and 1")
-        allowed, n = (1 - recall) / 2, SKETCH_TOKENS
+        allowed, n = 1 - recall, SKETCH_TOKENS
         chances = [
             math.comb(n, k) * similarity**k * (1 - similarity) ** (n - k) for k in range(n + 1)
         ]
-        least = next(k for k, total in enumerate(accumulate(chances)) if total > allowed)
+        least = next(k for k, total in enumerate(accumulate(chances)) if total > allowed / 100)
         tokens = min(
             range(2, _MOST_TOKENS_PER_BRANCH + 1), key=lambda t: abs(BRANCHES * similarity**t - 1)
         )
@@ -52,7 +55,7 @@ class Forest:
             return 1 - together
 
         def missed(trees: int) -> float:
-            return sum(chances[k] * parted(k) ** trees for k in range(least, n + 1))
+            return sum(p * (parted(k) ** trees if k >= least else 1) for k, p in enumerate(chances))
 
         return cls(next(trees for trees in count(1) if missed(trees) <= allowed), tokens, least)
 
