@@ -126,5 +126,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     if not records:
         blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).select(*blanks).limit(0)
+        return spark.range(1).select(*blanks).where(F.lit(False))
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

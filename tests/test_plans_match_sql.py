@@ -29,7 +29,7 @@ from tallyhouse.plans import (
     warehouse,
     warehouse_sql,
 )
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, recorded_plans, run_sql
 
 STATED_PLANS = [
     (stock.stock_totals, stock_sql.STOCK_TOTALS),
@@ -132,7 +132,10 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 @pytest.fixture(scope="module", params=["sample", "unruly", "empty"])
 def runs(request, spark):
-    """An extract folder and the selected plans' pending results on it, computed side by side."""
+    """An extract folder and the selected plans' pending results on it, computed side by side.
+
+    Also the physical plans of all that they write or checkpoint on the way.
+    """
     folder = request.getfixturevalue(f"{request.param}_dir")
     session = spark.newSession()
     if request.param == "unruly":
@@ -145,8 +148,8 @@ def runs(request, spark):
 
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     plans = [case["plan"] for case in cases if case["runs"] == request.param]
-    with ThreadPoolExecutor(5) as pool:
-        yield folder, {plan: pool.submit(run, plan) for plan in plans}
+    with recorded_plans() as on_the_way, ThreadPoolExecutor(5) as pool:
+        yield folder, {plan: pool.submit(run, plan) for plan in plans}, on_the_way
         pool.shutdown(cancel_futures=True)
 
 
@@ -154,7 +157,9 @@ def runs(request, spark):
     ("plan", "statement"), STATED_PLANS, ids=[plan.__name__ for plan, _ in STATED_PLANS]
 )
 def test_plan_matches_its_statement(runs, plan, statement):
-    folder, results = runs
+    folder, results, on_the_way = runs
     rows, steps = results[plan].result()
     assert_same_rows(rows, run_sql(statement, folder), ordered=plan in SORTED_PLANS)
+    while on_the_way:
+        steps += on_the_way.pop()
     assert not [step for step in UNSCALABLE_STEPS if step in steps]
