@@ -156,11 +156,11 @@ class Draft(Snapshot):
     ) -> int:
         """Insert ``rows``, or let them supersede those with equal keys. Returns the rows written.
 
-        Only these rows are written, until ``most_folders`` updates are folded into the table.
+        Only these rows are written. After ``most_folders`` writes, they are folded into the table.
         """
         if name not in self:
             return self.replace(name, rows)
-        if len(self.tables[name].changes) >= most_folders:
+        if 1 + len(self.tables[name].changes) >= most_folders:
             self.replace(name, self.read(name))
         table = self.tables[name]
         changed = conform(rows, self.schema(name)).withColumn(_TURN, F.lit(len(table.changes)))

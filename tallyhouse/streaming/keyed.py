@@ -13,7 +13,7 @@ class KeyedTable:
     """A table that batches update by key, writing only the rows that they touch.
 
     Of a key's rows the greatest by ``precedence`` counts, or without one the row written last.
-    After ``most_parts`` updates the table is rewritten without the rows that no longer count.
+    After ``most_parts`` writes the table is rewritten without the rows that no longer count.
     """
 
     name: str
