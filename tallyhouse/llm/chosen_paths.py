@@ -1,9 +1,9 @@
 """Chosen-path trees, which bring similar sets together in small nodes.
 
 See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). Each node
-picks two groups of sketch positions by its own hash, and for each group sends every document to the
-child named by its minwise tokens there. The size of a group is such that a pair at the threshold
-stays together in about one child, while less similar pairs soon part.
+picks a few sketch positions for each of its branches, by its own hash, and along each branch sends
+every document to the child named by its minwise tokens there. There are so many positions that a
+pair at the threshold stays together along every other branch, while less similar pairs soon part.
 """
 
 import math
@@ -18,8 +18,9 @@ from tallyhouse.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
 from tallyhouse.operators.skew import splittable
 from tallyhouse.sources.scratch import settled
 
-DEPTH = 3
-BRANCHES = 2
+# The branches of a node at each depth. Deep nodes are few, so a third branch costs little there,
+# and it keeps the chance of staying together from falling further.
+BRANCHES = (2, 2, 3, 3, 3, 3)
 _MOST_TOKENS_PER_BRANCH = 8
 
 
@@ -37,21 +38,19 @@ class Forest:
 
         Only pairs in crowded nodes run the first risk, whereas every pair runs the second.
         """
-        if not (0.5 <= similarity <= 1 and 0 < recall < 1):
-            raise ValueError("similarity must lie from 0.5 to 1, and recall between 0 and 1")
+        if not (0.75 <= similarity <= 1 and 0 < recall < 1):
+            raise ValueError("similarity must lie from 0.75 to 1, and recall between 0 and 1")
         allowed, n = 1 - recall, SKETCH_TOKENS
         chances = [
             math.comb(n, k) * similarity**k * (1 - similarity) ** (n - k) for k in range(n + 1)
         ]
         least = next(k for k, total in enumerate(accumulate(chances)) if total > allowed / 100)
-        tokens = min(
-            range(2, _MOST_TOKENS_PER_BRANCH + 1), key=lambda t: abs(BRANCHES * similarity**t - 1)
-        )
+        tokens = max(t for t in range(1, _MOST_TOKENS_PER_BRANCH + 1) if similarity**t >= 0.5)
 
         def parted(agreeing: int) -> float:
             together = 1.0
-            for _ in range(DEPTH):
-                together = 1 - (1 - (agreeing / n) ** tokens * together) ** BRANCHES
+            for branches in reversed(BRANCHES):
+                together = 1 - (1 - (agreeing / n) ** tokens * together) ** branches
             return 1 - together
 
         def missed(trees: int) -> float:
@@ -62,25 +61,26 @@ class Forest:
     def leaves(self, sketches: DataFrame, leaf_size: int) -> DataFrame:
         """The ``doc_id``s of every final ``node`` with two or more, and the ``first`` among them.
 
-        A node branches while it has over ``leaf_size`` documents. Copies that are very alike never
-        part, so nodes at the greatest depth may be of any size.
+        A node branches while it has over ``leaf_size`` documents and at most half of its parent's.
+        If it kept more, its documents are too alike to part, so a final node may be of any size.
         """
         roots = F.sequence(F.lit(1).cast("long"), F.lit(self.trees))
-        members = sketches.select("doc_id", "sketch", F.explode(roots).alias("node"))
+        members = sketches.withColumns({"node": F.explode(roots), "size": F.lit(2**62)})
         final = []
-        for depth in range(1, DEPTH + 1):
-            children = members.select(
-                "doc_id", F.explode(F.array(*map(self._child, range(BRANCHES)))).alias("node")
-            )
+        for depth, branches in enumerate(BRANCHES, start=1):
+            child = F.explode(F.array(*map(self._child, range(branches))))
+            children = members.select("doc_id", "size", child.alias("node"))
             nodes = children.groupBy("node").agg(
-                F.count("*").alias("size"), F.min("doc_id").alias("first")
+                F.count("*").alias("size"),
+                F.min("doc_id").alias("first"),
+                F.count("*").between(leaf_size + 1, F.max("size") / 2).alias("branches"),
             )
-            placed = settled(children.join(splittable(nodes.where("size > 1")), "node"))
-            crowded = placed.where(F.col("size") > leaf_size)
-            if depth == DEPTH or crowded.isEmpty():
+            shared = splittable(nodes.where("size > 1"))
+            placed = settled(children.drop("size").join(shared, "node"))
+            if depth == len(BRANCHES) or placed.where("branches").isEmpty():
                 break
-            final.append(placed.where(F.col("size") <= leaf_size))
-            members = crowded.join(sketches, "doc_id")
+            final.append(placed.where("NOT branches"))
+            members = placed.where("branches").join(sketches, "doc_id")
         return reduce(DataFrame.union, final, placed).select("node", "doc_id", "first")
 
     def _child(self, branch: int) -> Column:

@@ -49,6 +49,7 @@ def find_near_copies(
     """
     limit_arrow_batches(docs.sparkSession)
     forest = Forest.for_recall(percent / 100, recall)
+    screen = shingles.SketchFilter(percent, forest.least_agreement)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = by_chunk(
         partial(shingles.sketch, width=width),
@@ -61,10 +62,10 @@ def find_near_copies(
     placed = checkpointed(Sieve(leaves).passed(sets).select("doc_id", "n_shingles", "sketch"))
     confirm = partial(_confirmed_links, texts, width=width, percent=percent)
 
-    likely = _members(_likely_pairs(leaves, placed, forest)).withColumn("label", F.col("doc_id"))
+    likely = _members(_likely_pairs(leaves, placed, screen)).withColumn("label", F.col("doc_id"))
     ties = tie_to_lowest(confirm(likely))
     labelled = checkpointed(_labelled(placed, ties))
-    suspects = _members(_suspects(_tiles(leaves, labelled, leaf_size), labelled, forest))
+    suspects = _members(_suspects(_tiles(leaves, labelled, leaf_size), labelled, screen))
     ties = tie_to_lowest(confirm(_labelled(suspects, ties)).union(ties).union(equal))
 
     return _labelled(sketched.select("doc_id", "n_shingles"), ties).select(
@@ -104,12 +105,12 @@ def _labelled(rows: DataFrame, ties: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("label", "doc_id"))
 
 
-def _likely_pairs(leaves: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
+def _likely_pairs(leaves: DataFrame, placed: DataFrame, screen: shingles.SketchFilter) -> DataFrame:
     """Pair each document with the lowest and with the most similar of its nodes' first members."""
 
     @F.arrow_udf("int")
     def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
-        return shingles.agreement(a, b)
+        return screen.agreement(a, b)
 
     sketches = placed.select("doc_id", "sketch")
     scored = (
@@ -117,7 +118,7 @@ def _likely_pairs(leaves: DataFrame, placed: DataFrame, forest: Forest) -> DataF
         .join(sketches.toDF("first", "other"), "first")
         .join(sketches, "doc_id")
         .withColumn("agreement", agreement.asNondeterministic()("sketch", "other"))
-        .where(F.col("agreement") >= forest.least_agreement)
+        .where("agreement > 0")
     )
     partners = F.array(F.min("first"), F.max(F.struct("agreement", "first")).first)
     return (
@@ -161,9 +162,9 @@ def _tiles(leaves: DataFrame, labelled: DataFrame, leaf_size: int) -> DataFrame:
     )
 
 
-def _suspects(tiles: DataFrame, labelled: DataFrame, forest: Forest) -> DataFrame:
+def _suspects(tiles: DataFrame, labelled: DataFrame, screen: shingles.SketchFilter) -> DataFrame:
     """The distinct lists of documents that a tile's sketches may link across components."""
-    find = partial(shingles.find_suspects, fewest=forest.least_agreement)
+    find = partial(shingles.find_suspects, screen=screen)
     rows = tiles.join(labelled.select("doc_id", "label", "sketch"), "doc_id")
     found = _by_group(rows).mapInArrow(find, "members array<long>")
     return found.select(F.sort_array("members").alias("members")).distinct()

@@ -2,9 +2,14 @@
 
 A word is a run of bytes between ASCII white space, with A-Z in lower case. A shingle is held as a
 64-bit hash of its words.
+
+A sketch holds a set's minwise tokens, its size, and for each of 1,024 hash classes whether an odd
+number of its shingles fall there. Two sets differ in at least as many shingles as those parities
+do, which rules most near misses out for certain.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,10 @@ from tallyhouse.llm.texts import is_ascii_space
 SKETCH_TOKENS = 128
 TOKEN_BYTES = 2
 
+_PARITIES = 1024
+_SKETCH = np.dtype(
+    [("tokens", "<u2", SKETCH_TOKENS), ("parities", "<u8", _PARITIES // 64), ("size", "<i8")]
+)
 _TEXT_BYTES_AT_ONCE = 2**19
 _SKETCHES_AT_ONCE = 2**12
 
@@ -61,38 +70,51 @@ def _word_hashes(texts: Ragged) -> Ragged:
 
 
 def sketch(texts: pa.Array, width: int) -> pa.Array:
-    """For each text, the size of its set, a 128-bit fingerprint of it, and its minwise tokens."""
+    """For each text, the size of its set, a 128-bit fingerprint of it, and its sketch."""
     multipliers = mix(np.arange(1, SKETCH_TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    sizes = np.zeros(len(texts), np.int64)
+    sketches = np.zeros(len(texts), _SKETCH)
     prints = np.zeros((2, len(texts)), np.uint64)
-    tokens = np.zeros((len(texts), SKETCH_TOKENS), np.uint16)
     data = Ragged.of_bytes(texts)
     for start, stop in chunk_ranges(data.bounds, _TEXT_BYTES_AT_ONCE):
-        sets = shingle_sets(data.rows(start, stop), width)
-        sizes[start:stop] = sets.lengths
+        sets, some = shingle_sets(data.rows(start, stop), width), sketches[start:stop]
         prints[:, start:stop] = sets.reduce(np.add), sets.reduce(np.add, mix(sets.values))
         filled = np.flatnonzero(sets.lengths)
         short, firsts = sets.values.astype(np.uint32), sets.bounds[filled]
         least = [np.minimum.reduceat(short * multiplier, firsts) for multiplier in multipliers]
-        tokens[start + filled] = np.transpose(least)
-    packed = Ragged(tokens.ravel(), np.arange(len(texts) + 1) * SKETCH_TOKENS).to_bytes()
+        some["tokens"][filled] = np.transpose(least)
+        some["size"] = sets.lengths
+        word, bit = np.divmod((sets.values >> 32) % _PARITIES, 64)
+        row = np.arange(len(sets)).repeat(sets.lengths)
+        np.bitwise_xor.at(some["parities"], (row, word.view(np.int64)), np.uint64(1) << bit)
+    packed = Ragged(sketches.view(np.uint8), np.arange(len(texts) + 1) * _SKETCH.itemsize)
     return pa.StructArray.from_arrays(
-        [sizes, *prints.view(np.int64), packed.cast(pa.binary())],
+        [sketches["size"].copy(), *prints.view(np.int64), packed.to_bytes().cast(pa.binary())],
         ["n_shingles", "print_a", "print_b", "sketch"],
     )
 
 
-def _tokens(sketches: pa.Array) -> np.ndarray:
-    return Ragged.of_bytes(sketches, "u2").values.reshape(-1, SKETCH_TOKENS)
+@dataclass(frozen=True)
+class SketchFilter:
+    """Tells from two sketches whether their sets may be ``percent`` similar."""
 
+    percent: int
+    least_agreement: int
 
-def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((a == b).view(np.uint64)).sum(axis=1, dtype=np.int32)
+    def agreement(self, a: pa.Array, b: pa.Array) -> pa.Array:
+        """On how many tokens each pair of sketches agrees; 0 for a pair that is ruled out."""
+        return pa.array(self.score(_sketches(a), _sketches(b)))
 
+    def score(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """``agreement`` for unpacked sketches."""
+        equal = np.bitwise_count((a["tokens"] == b["tokens"]).view(np.uint64))
+        agreeing = equal.sum(axis=1, dtype=np.int32)
+        differing = np.bitwise_count(a["parities"] ^ b["parities"]).sum(axis=1, dtype=np.int64)
+        is_near = (100 + self.percent) * differing <= (100 - self.percent) * (a["size"] + b["size"])
+        return agreeing * (is_near & (agreeing >= self.least_agreement))
 
-def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
-    """On how many tokens each pair of sketches agrees."""
-    return pa.array(_agreement(_tokens(a), _tokens(b)))
+
+def _sketches(packed: pa.Array) -> np.ndarray:
+    return Ragged.of_bytes(packed).values.view(_SKETCH)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -108,18 +130,20 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
         yield held, np.array([0, len(held)])
 
 
-def find_suspects(batches: Iterator[pa.RecordBatch], fewest: int) -> Iterator[pa.RecordBatch]:
+def find_suspects(
+    batches: Iterator[pa.RecordBatch], screen: SketchFilter
+) -> Iterator[pa.RecordBatch]:
     """Compare all sketches of each bounded group, and list the ``members`` that may be linked.
 
-    Two members are suspects if they agree on ``fewest`` tokens and differ in ``label``, and in
-    ``side`` if that is not 0. Each list holds the members that such pairs connect, so the output is
-    no larger than the input.
+    Two members are suspects if they pass the ``screen`` and differ in ``label``, and in ``side`` if
+    that is not 0. Each list holds the members that such pairs connect, so the output is no larger
+    than the input.
     """
     for batch, all_bounds in _whole_groups(batches):
         for first, last in chunk_ranges(all_bounds, _SKETCHES_AT_ONCE):
             bounds = all_bounds[first : last + 1]
             rows = batch[bounds[0] : bounds[-1]]
-            tokens = _tokens(rows["sketch"])
+            sketches = _sketches(rows["sketch"])
             labels, sides = rows["label"].to_numpy(), rows["side"].to_numpy()
             ends = (bounds[1:] - bounds[0]).repeat(np.diff(bounds))
             left, pairs = np.arange(len(rows)), [np.zeros((2, 0), np.int64)]
@@ -127,7 +151,7 @@ def find_suspects(batches: Iterator[pa.RecordBatch], fewest: int) -> Iterator[pa
                 left = left[left + distance < ends[left]]
                 differ = labels[left] != labels[left + distance]
                 a = left[differ & (sides[left] + sides[left + distance] == 0)]
-                a = a[_agreement(tokens[a], tokens[a + distance]) >= fewest]
+                a = a[screen.score(sketches.take(a), sketches.take(a + distance)) > 0]
                 pairs.append(np.stack([a, a + distance]))
             circles = _connect(len(rows), *np.hstack(pairs))
             suspects = np.flatnonzero(np.bincount(circles)[circles] > 1)

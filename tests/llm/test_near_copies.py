@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tallyhouse.llm import near_copies, plans, plans_sql
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.chosen_paths import Forest
 from tallyhouse.llm.near_copies import drop_near_copies, find_near_copies
-from tallyhouse.llm.shingles import shingle_sets
+from tallyhouse.llm.shingles import SketchFilter, shingle_sets, sketch
 from tests.llm.support import ODD_TEXTS, documents, prose, run_corpus_sql, with_clashing
 from tests.support import assert_same_rows, rows_of
 
@@ -78,6 +79,21 @@ def test_a_huge_node_is_cut_into_small_tiles_in_which_all_its_components_meet(sp
         assert len({doc_id for group, doc_id in rows if group in groups}) == 2000
 
 
+def test_a_passage_in_all_documents_is_branched_away_into_small_nodes(spark):
+    texts = pa.array([f"{prose(0, 70)} {prose(seed, 30)}" for seed in range(1, 3001)])
+    table = pa.table({"doc_id": range(3000), "sketch": sketch(texts, 5).field("sketch")})
+    forest = replace(Forest.for_recall(0.85, 0.999), trees=2)
+    sizes = forest.leaves(spark.createDataFrame(table), leaf_size=8).groupBy("node").count()
+    assert sizes.agg(F.sum(F.col("count") ** 2)).first()[0] < 3000**2 / 50
+
+
+def test_parities_rule_out_near_misses_but_never_a_link():
+    words = prose(1, 104).split()
+    cut = sketch(pa.array([" ".join(words[:end]) for end in range(70, 105)]), 5).field("sketch")
+    passed = SketchFilter(85, 0).agreement(cut, cut.take([34] * 35)).to_numpy() > 0
+    assert passed[89 - 70 :].all() and not passed[: 86 - 70].any()
+
+
 def test_odd_rows(spark):
     long = prose(7, 150_000)
     rows = [(1, None), (2, ""), (3, " "), (4, "Few words"), (5, "few\nWORDS"), (6, "few")]
