@@ -15,6 +15,7 @@ _ANY_TIME = (
     r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
     r"(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
+_WEEK_OR_ORDINAL_DAY = r"\A(\d{4})(-?)(?:W(\d\d)\2([1-7])|(\d{3}))(?=T)"
 
 # A variant holds a number as a double, and so may change it, if it has an exponent or 38 digits.
 _FRAGILE_NUMBER = r"[0-9][eE][-+]?[0-9]|[0-9.]{38}"
@@ -99,8 +100,25 @@ def json_type(value: Column) -> Column:
     )
 
 
+def with_calendar_day(text: Column) -> Column:
+    """An ISO-8601 time whose week date or ordinal date, if it has one, is respelled by month."""
+    year, week, weekday, ordinal = (
+        F.regexp_extract(text, _WEEK_OR_ORDINAL_DAY, part).try_cast("int") for part in (1, 3, 4, 5)
+    )
+    in_first_week = F.make_date(year, F.lit(1), F.lit(4))
+    by_week = 7 * (week - 1) + weekday - 1 - F.weekday(in_first_week)
+    day = F.date_add(in_first_week, F.coalesce(ordinal - 4, by_week))
+    exists = (F.dayofyear(day) == ordinal) | (F.weekofyear(day) == week)
+    spelled = F.when(exists, day.cast("string"))
+    separator = F.regexp_extract(text, _WEEK_OR_ORDINAL_DAY, 2)
+    respelled = F.regexp_replace(
+        text, F.lit(_WEEK_OR_ORDINAL_DAY), F.replace(spelled, F.lit("-"), separator)
+    )
+    return F.when(text.rlike(_WEEK_OR_ORDINAL_DAY), respelled).otherwise(text)
+
+
 def iso_instant(text: Column) -> Column:
-    """The instant of a valid ISO-8601 time with Z or an offset; null for any other text."""
+    """The instant of a valid ISO-8601 calendar time with Z or an offset; null for other text."""
     extended = F.regexp_replace(text, _ANY_TIME, r"$1-$2-$3T$4:$5:$6.$7\0$8")
     with_seconds = F.replace(extended, F.lit(":."), F.lit(":00."))
     usual = F.when(text.rlike(_USUAL_TIME), text).when(text.rlike(_ANY_TIME), with_seconds)

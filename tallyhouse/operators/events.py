@@ -19,6 +19,7 @@ from tallyhouse.functions.json_values import (
     member,
     parsed_verbatim,
     verbatim_json,
+    with_calendar_day,
     with_parsed,
 )
 from tallyhouse.vocabulary import LOW_STOCK_ALERT, NEW_PRODUCT, STOCK_UPDATE
@@ -51,7 +52,7 @@ def parse_log(log: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "parsed": F.isnotnull("document"),
-                "event_time": iso_instant(as_string(member("document", "fecha_evento"))),
+                "event_time": as_string(member("document", "fecha_evento")),
                 "event_type": as_string(member("document", "tipo_evento")),
                 "user_name": as_string(member("document", "usuario")),
                 "product_id": as_integer(member("document", "producto_id")),
@@ -59,6 +60,8 @@ def parse_log(log: DataFrame) -> DataFrame:
                 "details": F.when(~F.is_variant_null(details), details),
             }
         )
+        .withColumn("event_time", with_calendar_day(F.col("event_time")))
+        .withColumn("event_time", iso_instant(F.col("event_time")))
         .withColumn(
             "exact_details", F.when(F.isnotnull("details") & has_fragile_number(body), verbatim)
         )

@@ -41,7 +41,11 @@ def test_a_time_must_be_valid_and_name_its_offset(spark):
         "2026-06-26T11:13:34,1234567Z": at("2026-06-26T11:13:34.123456"),
         "2026-06-26T11:13+01": at("2026-06-26T10:13"),
         "20260626T111334Z": at("2026-06-26T11:13:34"),
+        "2026-W01-1T11:13:34Z": at("2025-12-29T11:13:34"),
+        "2026W537T111334Z": at("2027-01-03T11:13:34"),
+        "2026-177T11:13:34Z": at("2026-06-26T11:13:34"),
     }
+    cases |= dict.fromkeys(["2025-W53-1T11:13Z", "2026-366T11:13Z", "2026-000T11:13Z"])
     cases |= dict.fromkeys(["2026-06-26T11:13:34", "2026-06-26", "2026-02-30T00:00:00Z", "now"])
     cases |= dict.fromkeys(["2026-06-26T25:00:00Z", "2026-06-26T11:13:34Z\n", 1782472414])
     cases |= dict.fromkeys(["2026-0626T11:1334Z", "2026-06-26T11:1334Z", "20260626T1113:34Z"])
