@@ -10,7 +10,6 @@ from pyspark.sql.types import StructField, StructType
 from tallyhouse.operators import purchasing
 from tallyhouse.operators.merge import (
     ACTION,
-    CHANGE_ORDER,
     INSERTED,
     UPDATED,
     newer_changes,

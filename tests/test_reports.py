@@ -67,7 +67,10 @@ def report(spark, tmp_path_factory):
     tables = shop.TABLES | {
         "sale_headers": [(*first[:-1], at("2025-12-31")), *others],
         "sale_details": [*shop.TABLES["sale_details"], (7, 4, 2, 1, 8, D("10.00"), None)],
-        "purchases": [(1, 7, "C-1", D(99), at("2026-03-01")), (2, 8, "c-1", None, at("2026-02-01"))],
+        "purchases": [
+            (1, 7, "C-1", D(99), at("2026-03-01")),
+            (2, 8, "c-1", None, at("2026-02-01")),
+        ],
         "purchase_lines": [
             (1, 1, 3, 1, 2, D(48), D(96), None),
             (2, 2, 3, 1, 1, D(51), None, None),

@@ -14,7 +14,7 @@ from tallyhouse.errors import MissingTable, NoSharedFolder, PublishConflict, Sch
 from tallyhouse.jobs.warehouse import run_etl
 from tallyhouse.plans import stock
 from tallyhouse.sources.schemas import CATEGORIES
-from tallyhouse.sources.scratch import scratch_path, shared_folder
+from tallyhouse.sources.scratch import scratch_path, settled, shared_folder, stored
 from tallyhouse.sources.store import PARTITION
 from tallyhouse.sources.tables import read_table
 from tests.support import physical_plan, rows_of, table
@@ -140,6 +140,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
 
 
+def test_kept_results_are_read_from_the_shared_folder_without_their_shuffles(spark):
+    counts = spark.range(10).selectExpr("id % 2 AS odd").groupBy("odd").count()
+    for kept in (settled(counts), stored(counts, "counts")):
+        assert rows_of(kept) == [(0, 5), (1, 5)]
+        assert "Exchange" not in physical_plan(kept)
+
+
 def unconfigured_session(master: str) -> SimpleNamespace:
     chosen = []
     context = SimpleNamespace(
