@@ -4,7 +4,8 @@ Each stage takes the session, the documents that the stage before kept, and the
 the last return the columns of ``documents``.
 
 A null text, or one without letters, goes in the first stage, and a repeated row in the second.
-Nulls in other columns, and any further columns, are passed on. No rows give no rows.
+Nulls in other columns and any further columns are passed on, except that ``n_chars`` is counted
+anew. Texts of any length are taken whole, ties go to the smaller id, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,41 @@ from tallyhouse.sources.scratch import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are in none of the languages that the documents' labels teach."""
+    """Drop the texts that are in none of the languages that the documents' labels teach.
+
+    A null label only teaches nothing; the text is judged like any other. If all are null, no
+    language is known and nothing stays.
+    """
     return keep_identified(docs, plans.learn_corpus_languages(docs))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, and then the smallest id."""
+    """Of texts that differ only in white space, keep the longest, and then the smallest id.
+
+    Null, empty and blank texts are equal. A null id ranks last, and a repeated row stays once.
+    """
     return drop_exact_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by sharing 85% of their five-word shingles, keep the smallest id."""
+    """Of documents connected by sharing 85% of their five-word shingles, keep the smallest id.
+
+    Rows with a null id or without words stay, as do all rows that share a kept id.
+    """
     return drop_near_copies(docs, percent=plans.NEAR_COPY_PERCENT)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the texts, and count their characters anew."""
+    """Put pseudonyms in the texts, and count their characters anew. A null text stays null."""
     rewritten = with_pseudonyms(F.col("text"), plans.pseudonym_key(spark)).text
     return docs.withColumn("text", rewritten).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and place their pieces in sequences of 4,096 tokens."""
+    """Tokenise the documents, and place their pieces in sequences of 4,096 tokens.
+
+    Every row is a document. A null or empty text is one piece: its end-of-document id.
+    """
     return plans.pack_documents(docs)
 
 

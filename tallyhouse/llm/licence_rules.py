@@ -13,6 +13,9 @@ _COMMONS = "(?:cc by|creative commons attribution)"
 _NON_COMMERCIAL = "(?:nc|non ?commercial)"
 _SHARE_ALIKE = "(?:sa|share ?alike)"
 _NO_DERIVATIVES = "(?:nd|no ?deriv(?:ative)?s)"
+_AFTER_COMMONS_TERMS = (
+    "(?<=(?:cc by|attribution|(?:by|nc) (?:nc|sa|nd)|commercial|alike|derivs|derivatives) )"
+)
 _GPL = "(?:gnu )?(?:general public license|gpl)"
 _LGPL = "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 _AGPL = "(?:gnu )?(?:affero general public license|agpl)"
@@ -57,18 +60,20 @@ SENTENCES = {
     "CcNonCommercial": f"(?<=cc by |attribution ){_NON_COMMERCIAL}",
     "CcShareAlike": f"(?<=cc by |attribution |nc |commercial ){_SHARE_ALIKE}",
     "CcNoDerivatives": f"(?<=cc by |attribution |nc |commercial ){_NO_DERIVATIVES}",
+    "Cc3": _AFTER_COMMONS_TERMS + "3",
+    "Cc4": _AFTER_COMMONS_TERMS + "4",
 }
 
-# Every known sentence holds one of these; text without them is not looked at further.
+# Only sentences with one of these are normalised and looked up.
 KEYWORDS = (
     "licen",
     "rights",
     "permission",
-    "redistribution",
+    "distribut",
     "software",
     "domain",
     "released",
-    "distributed",
+    "modify",
     "published",
     "available",
 )
@@ -76,6 +81,17 @@ KEYWORDS = (
 # The families of licences, from the most restrictive.
 FAMILIES = ("restricted", "copyleft", "weak copyleft", "permissive", "public domain")
 
+# The Creative Commons licences, and how each ends for a version that is stated or not.
+_COMMONS_TERMS = (
+    ("CC-BY-NC-SA", "restricted", "CcBy CcNonCommercial CcShareAlike"),
+    ("CC-BY-NC-ND", "restricted", "CcBy CcNonCommercial CcNoDerivatives"),
+    ("CC-BY-NC", "restricted", "CcBy CcNonCommercial"),
+    ("CC-BY-ND", "restricted", "CcBy CcNoDerivatives"),
+    ("CC-BY-SA", "copyleft", "CcBy CcShareAlike"),
+    ("CC-BY", "permissive", "CcBy"),
+)
+_COMMONS_VERSIONS = (("-4.0", " Cc4"), ("-3.0", " Cc3"), ("", ""))
+
 # Licence, family and the sentences that must follow one another. The first rule to match uses up
 # its sentences, so a longer notice comes before one that it contains.
 RULES = (
@@ -99,12 +115,11 @@ RULES = (
     ("BSD-2-Clause", "permissive", "BsdGrant BsdSource BsdBinary|Bsd2Named"),
     ("MIT", "permissive", "MitGrant MitNotice|MitNamed"),
     ("ISC", "permissive", "IscGrant AsIs|IscNamed"),
-    ("CC-BY-NC-SA", "restricted", "CcBy CcNonCommercial CcShareAlike"),
-    ("CC-BY-NC-ND", "restricted", "CcBy CcNonCommercial CcNoDerivatives"),
-    ("CC-BY-NC", "restricted", "CcBy CcNonCommercial"),
-    ("CC-BY-ND", "restricted", "CcBy CcNoDerivatives"),
-    ("CC-BY-SA", "copyleft", "CcBy CcShareAlike"),
-    ("CC-BY", "permissive", "CcBy"),
+    *(
+        (licence + suffix, family, terms + version)
+        for licence, family, terms in _COMMONS_TERMS
+        for suffix, version in _COMMONS_VERSIONS
+    ),
     ("CC0-1.0", "public domain", "Cc0Named"),
     ("Unlicense", "public domain", "UnlicenseOpening PublicDomain"),
     ("Public-Domain", "public domain", "PublicDomain"),

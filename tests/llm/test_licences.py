@@ -28,9 +28,9 @@ NOTICES = {
     "Released under the GPLv2.": ["GPL-2.0"],
     "SPDX-License-Identifier: LGPL-2.1-or-later\nint main() {}": ["LGPL-2.1-or-later"],
     "This is subject to the terms of the Mozilla Public License, v. 2.0. If not.": ["MPL-2.0"],
-    "LICENCED UNDER CC BY-NC-SA 4.0": ["CC-BY-NC-SA"],
+    "LICENCED UNDER CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
     "Text is available under the Creative Commons Attribution-ShareAlike License.": ["CC-BY-SA"],
-    "Released under the MIT License.\nLicensed under CC BY 4.0.": ["MIT", "CC-BY"],
+    "Released under the MIT License.\nLicensed under CC BY 4.0.": ["MIT", "CC-BY-4.0"],
     "This is not licensed under the MIT License.": [],
     "Er kam mit dem Zug. She studied at MIT. The film was released under mitigating terms.": [],
 }
@@ -47,7 +47,7 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
 
 
 def test_odd_rows(spark):
-    long = prose(1, 200_000) + "\nLicensed under CC BY-NC 4.0. Released under the MIT License."
+    long = prose(1, 200_000) + "\nLicensed under CC BY-NC. Released under the MIT License."
     rows = [(-1, long), (-2, "Ask us for a license."), (None, "All rights reserved")] * 2
     docs = with_clashing(documents(spark, [*rows, *enumerate(ODD_TEXTS)]), *FINDINGS)
     assert rows_of(scan_licences(docs), "doc_id", *FINDINGS) == [
@@ -64,7 +64,7 @@ def test_the_query_finds_every_licence_line_and_nothing_else(spark, large_dir):
         "GNU General Public License, version 3": "GPL-3.0",
         "Apache License, Version 2.0": "Apache-2.0",
         "MIT License": "MIT",
-        "CC BY-NC 4.0": "CC-BY-NC",
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
         "All rights reserved": "All-Rights-Reserved",
     }
     expected = [
