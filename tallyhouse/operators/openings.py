@@ -5,7 +5,7 @@ A history is the movements of one product, or of one ``LANE`` of it if its lanes
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,27 +51,71 @@ def judge(
 def slice_openings(
     stock: DataFrame, busy: DataFrame, order: Sequence[str], all_warehouses: bool
 ) -> DataFrame:
-    """The exact stock rows at the start of every slice, found by trial and correction.
+    """The exact stock rows at the start of every slice.
+
+    Openings are guessed in parallel where that can work. Transfers between short warehouses forget
+    nothing, so a history of only those has its balances handed on in turn from the start.
+    """
+    stock, slices = checkpointed(stock), _slices(busy)
+    serial = {history: slices.pop(history) for history in _short_transfer_chains(stock, busy)}
+    found = []
+    if serial:
+        found.append(_hand_on(stock, serial, busy, order))
+    if slices:
+        guessed = busy.join(_turns(slices, busy), _GROUP, "left_semi")
+        found.append(_by_trial(stock, guessed, order, all_warehouses))
+    return reduce(DataFrame.union, found)
+
+
+def _short_transfer_chains(stock: DataFrame, busy: DataFrame) -> list[tuple[int, int]]:
+    """The histories that hold only transfers, which together would overdraw some warehouse."""
+    sides = F.array(
+        F.struct("warehouse_id", (-F.col("quantity")).alias("change")),
+        F.struct(F.col("to_warehouse_id").alias("warehouse_id"), F.col("quantity").alias("change")),
+    )
+    flows = (
+        busy.select(*HISTORY, "kind", F.inline(sides))
+        .groupBy(*STOCK_ROW)
+        .agg(F.try_sum("change").alias("net"), F.bool_and(F.col("kind") == TRANSFER).alias("pure"))
+    )
+    initial = stock.select(*STOCK_ROW, F.struct("stock").alias("initial"))
+    closing = F.when(F.isnull("initial"), 0).otherwise(F.col("initial.stock")) + F.col("net")
+    histories = flows.join(initial, STOCK_ROW, "left").groupBy(*HISTORY)
+    judged = histories.agg((F.bool_and("pure") & F.bool_or(closing < 0)).alias("is_chain"))
+    return list(map(tuple, judged.where("is_chain").select(*HISTORY).collect()))
+
+
+def _by_trial(
+    stock: DataFrame, busy: DataFrame, order: Sequence[str], all_warehouses: bool
+) -> DataFrame:
+    """Find the openings by trial and correction.
 
     All slices are tried at once from guessed openings. A trial also shows by how much each opening
     could have differed without changing a verdict, so chaining the trials yields better openings
     and tells which trials still hold. The others are tried again. That usually takes two or three
     passes, since running out or being counted makes a stock forget its start.
 
-    Guessing stops for a history once a pass settles only its first slice, and at once if it has
-    nothing but transfers, which forget nothing. Its balances are then handed on in turn.
+    Guessing stops for a history once a retry settles only its first slice. Its balances are then
+    handed on from its first failed slice, whose opening is true.
     """
     guesses = _cells(stock, busy, all_warehouses).withColumn("opening", F.col("initial"))
     chained = checkpointed(_chain(_try(checkpointed(guesses), busy, order)))
-    failed = _slices(chained.where("NOT holds"))
-    forgetful = _slices(busy.where(F.col("kind") != TRANSFER)) if failed else {}
-    hopeful = {history: failed[history] for history in failed if history in forgetful}
+    hopeful = failed = _slices(chained.where("NOT holds"))
     retries_left = _RETRIES_PER_SLICE * sum(map(len, hopeful.values()))
     while hopeful and (retries_left := retries_left - sum(map(len, hopeful.values()))) >= 0:
         chained = _retry(chained, hopeful, busy, order)
         failed = _slices(chained.where("NOT holds"))
         hopeful = {h: left for h, left in failed.items() if len(left) < len(hopeful.get(h, ())) - 1}
-    return _hand_on(chained, failed, busy, order) if failed else _stock_rows(chained)
+    if not failed:
+        return _stock_rows(chained)
+
+    known = _slices(chained)
+    waiting = {h: [n for n in known[h] if n >= numbers[0]] for h, numbers in failed.items()}
+    turns = _turns(waiting, busy)
+    firsts = chained.join(turns, _GROUP).groupBy(*STOCK_ROW)
+    start = firsts.agg(F.min_by("opening", SLICE).alias("opening")).where(F.isnotnull("opening"))
+    handed_on = _hand_on(start.select(*STOCK_ROW, "opening.stock"), waiting, busy, order)
+    return _stock_rows(chained.join(turns, _GROUP, "left_anti")).union(handed_on)
 
 
 def _in_order(
@@ -108,30 +152,21 @@ def _retry(chained: DataFrame, slices: Slices, busy: DataFrame, order: Sequence[
     return checkpointed(_chain(cells.join(chosen, _GROUP, "left_anti").unionByName(retried)))
 
 
-def _hand_on(
-    chained: DataFrame, failed: Slices, busy: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """All openings, with those from each history's first failed slice on found one after another.
+def _hand_on(stock: DataFrame, slices: Slices, busy: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The openings of consecutive slices, found one after another from the ``stock`` before them.
 
-    That slice has its true opening. A turn reads one slice per history and yields nothing but its
-    closing balances, which keeps the serial part as short as it can be.
+    A turn reads one slice per history and yields nothing but its closing balances, which keeps the
+    serial part as short as it can be.
     """
-    spark, known = busy.sparkSession, _slices(chained)
-    waiting = {h: [n for n in known[h] if n >= numbers[0]] for h, numbers in failed.items()}
-    turns = _turns(waiting, busy)
-    cells = chained.join(turns, _GROUP)
-    firsts = cells.groupBy(*STOCK_ROW).agg(F.min_by("opening", SLICE).alias("opening"))
-    start = firsts.where(F.isnotnull("opening")).select(*STOCK_ROW, "opening.stock")
-
-    folder, balances = scratch_path(spark, "balances"), spark.read.schema(start.schema)
-    start.write.parquet(f"{folder}/turn=0")
-    with partitioned_copy(busy.join(turns, _GROUP), "turn") as by_turn:
-        for turn in range(max(map(len, waiting.values())) - 1):
+    spark, turns = busy.sparkSession, _turns(slices, busy)
+    folder, balances = scratch_path(spark, "balances"), spark.read.schema(stock.schema)
+    stock.join(turns, HISTORY, "left_semi").write.parquet(f"{folder}/turn=0")
+    with partitioned_copy(busy.join(turns, _GROUP).drop(SLICE), "turn") as by_turn:
+        for turn in range(max(map(len, slices.values())) - 1):
             opening = balances.parquet(f"{folder}/turn={turn}")
             closing = _close(opening, by_turn.where(F.col("turn") == turn), order)
             closing.write.parquet(f"{folder}/turn={turn + 1}")
-    handed_on = cells.join(balances.parquet(folder), [*STOCK_ROW, "turn"]).select(*_CELL, "stock")
-    return _stock_rows(chained.join(turns, _GROUP, "left_anti")).union(handed_on)
+    return balances.parquet(folder).join(turns, [*HISTORY, "turn"]).select(*_CELL, "stock")
 
 
 def _close(opening: DataFrame, movements: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -142,6 +142,7 @@ def random_trade(weights: list[int], calls: int) -> list[tuple]:
         pytest.param([15, 60, 15, 5, 5], {1: 40, 2: None, 3: -4}, id="everyday trade"),
         pytest.param([0, 1, 0, 0, 0], {1: 700, 2: 1500, 3: None}, id="selling off"),
         pytest.param([6, 3, 1, 0, 1], {1: 0}, id="piling up"),
+        pytest.param([0, 0, 1, 0, 0], dict.fromkeys([1, 2, 3, 4], 5000), id="ample transfers"),
     ],
 )
 def test_a_busy_product_settles_in_few_passes(spark, tiny_slices, trials, weights, opening):
@@ -152,7 +153,7 @@ def test_a_busy_product_settles_in_few_passes(spark, tiny_slices, trials, weight
 
 @pytest.mark.parametrize(
     ("weights", "most_trials"),
-    [([0, 0, 1, 0, 0], 1), ([1, 0, 300, 0, 0], 4)],
+    [([0, 0, 1, 0, 0], 0), ([1, 0, 300, 0, 0], 4)],
     ids=["only transfers", "mostly transfers"],
 )
 def test_stock_that_never_forgets_is_handed_on_through_each_slice_once(
