@@ -29,7 +29,8 @@ from tallyhouse.sources.tables import conform, require_columns, small_frame
 
 WriteMode = Literal["CREATE", "APPEND", "REPLACE"]
 
-PARTITION = "partition"
+# The values of this column name folders, so they must be plain text, such as 2026-05.
+PARTITION = "_partition"
 MOST_FOLDERS = 32
 
 _UNPARTITIONED = "any"
@@ -277,8 +278,12 @@ class Store:
 
     def compact(self, name: str, key: str) -> None:
         """Rewrite a table that many appends have scattered, sorted so that ranges of key prune."""
+
+        def in_order(rows: DataFrame) -> DataFrame:
+            return rows.orderBy([PARTITION, key] if PARTITION in rows.columns else key)
+
         with self.publish() as draft:
-            draft.rewrite(name, lambda rows: rows.orderBy(*{PARTITION} & {*rows.columns}, key))
+            draft.rewrite(name, in_order)
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:
