@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -97,6 +97,12 @@ class Ragged:
         return result
 
 
+def release_memory() -> None:
+    """Hand freed memory back, or a worker would keep its peak for as long as its executor runs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunk_ranges(bounds: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Cut rows with these bounds into ranges of ``most`` values; a longer row stands alone."""
     start = 0

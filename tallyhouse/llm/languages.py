@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Ragged, bounds_of, chunk_ranges, mix
+from tallyhouse.llm.arrays import Ragged, bounds_of, chunk_ranges, mix, release_memory
 from tallyhouse.llm.columns import spare_name, with_fields
 from tallyhouse.llm.texts import by_chunk, distinct_segments, limit_arrow_batches, whole_text
 
@@ -165,6 +165,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     counts = np.bincount(coded.indices.to_numpy(), uses.repeat(grams.lengths))
                     columns = [pa.repeat(lang, len(counts)), coded.dictionary, counts.astype("i8")]
                     yield pa.record_batch(columns, ["lang", "gram", "uses"])
+    release_memory()
 
 
 def _typical_grams(sample: DataFrame) -> DataFrame:

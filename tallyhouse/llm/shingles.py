@@ -20,6 +20,7 @@ from tallyhouse.llm.arrays import (
     chunk_ranges,
     eight_bytes_from,
     mix,
+    release_memory,
     run_bounds,
     spread,
 )
@@ -128,6 +129,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
         held = batch[bounds[-2] :] if len(batch) else None
     if held is not None:
         yield held, np.array([0, len(held)])
+    release_memory()
 
 
 def find_suspects(

@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import CHUNK_BYTES, Ragged, chunk_ranges
+from tallyhouse.llm.arrays import CHUNK_BYTES, Ragged, chunk_ranges, release_memory
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_MEMORY_BYTES = 48 * 2**20
+_MEMORY_BYTES = 32 * 2**20
+_SEGMENTS_AT_ONCE = 2**14
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -33,6 +34,7 @@ def by_chunk(function: Callable[[pa.Array], pa.Array], values: Column, returns:
         for batch in batches:
             for start, stop in chunk_ranges(Ragged.of_bytes(batch).bounds):
                 yield function(batch[start:stop])
+        release_memory()
 
     # The function is deterministic, but would be run twice if a filter on it were pushed down.
     return chunked.asNondeterministic()(values)
@@ -59,7 +61,7 @@ def distinct_segments(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     edges = np.flatnonzero(is_edge)
     coded = Ragged(data, edges).to_bytes().dictionary_encode()
     indexes = Ragged(coded.indices.to_numpy(), np.searchsorted(edges, text.bounds))
-    return coded.dictionary.cast(pa.large_string()), indexes
+    return coded.dictionary.cast(pa.string()), indexes
 
 
 class PerSegment:
@@ -73,8 +75,18 @@ class PerSegment:
         self._forget()
 
     def _forget(self) -> None:
-        self._segments = pa.array([], pa.large_string())
-        self._results = pa.array([], pa.large_binary())
+        self._segments = pa.array([], pa.string())
+        self._results = pa.array([], pa.binary())
+
+    def _learn(self, segments: pa.Array) -> None:
+        results = []
+        for start in range(0, len(segments), _SEGMENTS_AT_ONCE):
+            some = segments.slice(start, _SEGMENTS_AT_ONCE).to_numpy(zero_copy_only=False)
+            results.append(self._function(some.tolist()).to_bytes().cast(pa.binary()))
+        pool = pa.system_memory_pool()
+        self._segments = pa.concat_arrays([self._segments, segments], pool)
+        self._results = pa.concat_arrays([self._results, *results], pool)
+        release_memory()
 
     def __call__(self, texts: pa.Array) -> Ragged:
         if self._segments.nbytes + self._results.nbytes > _MEMORY_BYTES:
@@ -85,10 +97,7 @@ class PerSegment:
         slots = np.full(len(segments), -1)
         slots[found_at[known]] = known
         new = np.flatnonzero(slots < 0)
-        if len(new):
-            slots[new] = len(self._segments) + np.arange(len(new))
-            results = self._function(segments.take(new).to_numpy(zero_copy_only=False).tolist())
-            self._segments = pa.concat_arrays([self._segments, segments.take(new)])
-            self._results = pa.concat_arrays([self._results, results.to_bytes()])
+        slots[new] = len(self._segments) + np.arange(len(new))
+        self._learn(segments.take(new))
         joined = Ragged.of_bytes(self._results.take(slots[indexes.values]), "<u4")
         return joined.regroup(indexes.bounds)
