@@ -1,11 +1,13 @@
 """Packing tokenised documents into training sequences of one length, with little padding.
 
 Only a histogram of lengths leaves the executors. The plan made from it comes back as a small table
-of slots, and each piece finds its slot by its rank among the pieces of its size.
+of slots, and each piece finds its slot by its rank in the order of sizes. Ranks come from a range
+shuffle, which spreads a frequent size over many tasks.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from tallyhouse.llm.arrays import Ragged, bounds_of, chunk_ranges, spread
 from tallyhouse.llm.bpe import ID_BYTES, text_encoder
 from tallyhouse.llm.packing_plan import Recipe, plan_packing
 from tallyhouse.llm.texts import limit_arrow_batches, whole_text
-from tallyhouse.operators.ordered import position, running
+from tallyhouse.operators.keys import assign_keys
 from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.tables import small_frame
 
@@ -79,9 +81,9 @@ def pack_pieces(
     histogram = dict(sized.groupBy("size").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {window}")
-    slots = _slots(pieces.sparkSession, plan_packing(histogram, capacity, depth))
+    slots = _slots(pieces.sparkSession, histogram, plan_packing(histogram, capacity, depth))
 
-    ranked = running(sized, ["size"], ["draw"], rank=position())
+    ranked = assign_keys(sized, "rank", ["size", "draw"])
     turn = F.col("rank") - F.col("first_rank")
     placed = (
         ranked.join(F.broadcast(slots), "size")
@@ -110,13 +112,15 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) ->
     )
 
 
-def _slots(spark: SparkSession, plan: Counter[Recipe]) -> DataFrame:
+def _slots(spark: SparkSession, histogram: dict[int, int], plan: Counter[Recipe]) -> DataFrame:
     """One row per recipe and size in it; how many there are is bounded by the size classes."""
-    rows, first_sequence, placed = [], 0, Counter()
+    sizes = sorted(histogram)
+    last_rank = dict(zip(sizes, accumulate(map(histogram.get, sizes), initial=0), strict=False))
+    rows, first_sequence = [], 0
     for recipe, sequences in sorted(plan.items(), reverse=True):
         for size, per_sequence in Counter(recipe).items():
-            rows.append((size, placed[size] + 1, per_sequence, first_sequence, sequences))
-            placed[size] += per_sequence * sequences
+            rows.append((size, last_rank[size] + 1, per_sequence, first_sequence, sequences))
+            last_rank[size] += per_sequence * sequences
         first_sequence += sequences
     columns = "size long, first_rank long, per_sequence long, first_sequence long, sequences long"
     return small_frame(spark, rows, StructType.fromDDL(columns))

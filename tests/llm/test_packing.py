@@ -59,10 +59,10 @@ def test_a_plan_places_every_item_once(histogram):
     assert placed == +Counter(histogram)
 
 
-def test_a_frequent_length_is_ranked_in_slices_to_the_same_places(spark, request):
+def test_a_frequent_length_is_ranked_in_many_tasks_to_the_same_places(spark, settings):
     pieces = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 17, 1 + id * id % 97) AS length")
     whole = rows_of(pack_pieces(with_clashing(pieces, "size", "rank", "offset"), window=100))
-    request.getfixturevalue("tiny_slices")
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sliced = pack_pieces(with_clashing(pieces.repartition(5), "size", "rank", "offset"), window=100)
     assert rows_of(sliced) == whole
     lengths = [length for (length,) in rows_of(pieces, "length")]
