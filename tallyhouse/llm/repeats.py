@@ -25,6 +25,7 @@ from tallyhouse.sources.scratch import settled
 _TEXT_KEY = ["doc_id", "version"]
 _SPANS = "array<struct<start: int, stop: int>>"
 _SAMPLES_PER_RANGE = 32
+_MOST_BUCKETS_PER_TASK = 512
 
 
 def remove_repeats(
@@ -53,7 +54,9 @@ def remove_repeats(
     def examine(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return buckets.examine(runs)
 
-    runs = searched.mapInArrow(buckets.deal, RUNS)
+    usual_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(usual_tasks, len(buckets)), math.ceil(len(buckets) / _MOST_BUCKETS_PER_TASK))
+    runs = searched.mapInArrow(buckets.deal, RUNS).repartitionById(tasks, F.col("bucket"))
     findings = settled(runs.groupBy("bucket").applyInArrow(examine, FINDINGS))
     within = findings.select("spans.*").select(F.inline(F.arrays_zip(*_TEXT_KEY, "start", "stop")))
     across = _across_boundaries(findings.select(F.inline("open")), min_length)

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from tallyhouse.llm.arrays import Ragged, mix, run_bounds
+from tallyhouse.llm.arrays import Ragged, mix, release_memory, run_bounds
 from tallyhouse.llm.suffixes import PLACE, Layout, Suffixes, as_strings
 
-RUNS = "bucket long, places binary, contexts binary"
+RUNS = "bucket int, places binary, contexts binary"
 FINDINGS = (
     "spans struct<doc_id: array<long>, version: array<long>, start: array<int>, stop: array<int>>, "
     "open array<struct<doc_id: long, version: long, start: int, bytes: binary>>"
@@ -57,6 +57,9 @@ class Buckets:
         cut = np.unique(as_strings(splitters[is_cut, : layout.anchor]))
         return cls(layout, as_strings(splitters), cut, shards, most_suffixes)
 
+    def __len__(self) -> int:
+        return (len(self.splitters) + 1) * self.shards
+
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn documents into compressed ``RUNS`` of suffixes, one for each bucket at a time."""
         strips = chain.from_iterable(
@@ -68,7 +71,7 @@ class Buckets:
             for batch in batches
             if len(batch)
         )
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=3).compress
         for suffixes in _gathered(strips, _BYTES_DEALT_AT_ONCE // self.layout.context):
             buckets = self._bucket_of(suffixes)
             order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
@@ -111,7 +114,7 @@ class Buckets:
         words = keys.view(np.uint64)
         hashes = np.where(self._is_cut(suffixes), mix(draws), mix(mix(words[:, 0]) + words[:, 1]))
         ranges = np.searchsorted(self.splitters, as_strings(keys), "right")
-        return ranges * self.shards + (hashes % self.shards).astype(np.int64)
+        return ranges.astype(np.int32) * self.shards + (hashes % self.shards).astype(np.int32)
 
     def _unpack(self, runs: pa.RecordBatch) -> Iterator[Suffixes]:
         decompress = zstandard.ZstdDecompressor().decompress
@@ -160,6 +163,7 @@ def _gathered(parts: Iterator[Suffixes], most: int) -> Iterator[Suffixes]:
         size += len(part)
         if size >= most:
             lot, held, size = Suffixes.join(held), [], 0
+            release_memory()
             yield lot
     if size:
         lot, held = Suffixes.join(held), []
