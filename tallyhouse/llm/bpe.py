@@ -13,10 +13,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, bounds_of, chunk_ranges
+from tallyhouse.llm.columns import with_fields
 from tallyhouse.llm.pre_split import BYTE_CHARACTERS, PreSplitter, spelled_bytes
 from tallyhouse.llm.texts import PerSegment, by_chunk, limit_arrow_batches, whole_text
 from tallyhouse.llm.token_automaton import TokenAutomaton
@@ -37,8 +38,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     limit_arrow_batches(docs.sparkSession)
     encode = text_encoder(tokenizer_path)
     ids = by_chunk(lambda texts: encode(texts).to_bytes(), whole_text(), "binary")
-    n_tokens = (F.octet_length("ids") / ID_BYTES).cast("long")
-    return docs.withColumn("ids", ids).withColumn("n_tokens", n_tokens)
+    return _with_token_count(docs.withColumn("ids", ids))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -48,15 +48,25 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     a character become U+FFFD.
     """
     limit_arrow_batches(encoded.sparkSession)
-    labels = Vocabulary(tokenizer_path).labels()
+    decode = _decoder(tokenizer_path)
+    spelled = by_chunk(lambda ids: decode(Ragged.of_bytes(ids, "<u4")), F.col("ids"), "binary")
+    return encoded.withColumn("decoded", _as_text(spelled))
 
-    def decode(ids: pa.Array) -> pa.Array:
-        tokens = Ragged.of_bytes(ids, "<u4")
-        emitted = labels.take(np.minimum(tokens.values, len(labels) - 1))
-        return Ragged.of_bytes(emitted).regroup(tokens.bounds).to_bytes()
 
-    spelled = by_chunk(decode, F.col("ids"), "binary")
-    return encoded.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python worker per task."""
+    limit_arrow_batches(docs.sparkSession)
+    encode, decode = text_encoder(tokenizer_path), _decoder(tokenizer_path)
+    names = ["ids", "decoded"]
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        tokens = encode(texts)
+        both = (tokens.to_bytes(), decode(tokens))
+        return pa.StructArray.from_arrays([each.cast(pa.binary()) for each in both], names)
+
+    result = by_chunk(round_trip, whole_text(), "ids binary, decoded binary")
+    coded = _with_token_count(with_fields(docs, result, names))
+    return coded.withColumn("decoded", _as_text(F.col("decoded")))
 
 
 def text_encoder(tokenizer_path: str) -> Callable[[pa.Array], Ragged]:
@@ -64,6 +74,24 @@ def text_encoder(tokenizer_path: str) -> Callable[[pa.Array], Ragged]:
     return PerSegment(_SegmentEncoder(Vocabulary(tokenizer_path)))
 
 
+def _decoder(tokenizer_path: str) -> Callable[[Ragged], pa.Array]:
+    labels = Vocabulary(tokenizer_path).labels()
+
+    def decode(tokens: Ragged) -> pa.Array:
+        emitted = labels.take(np.minimum(tokens.values, len(labels) - 1))
+        return Ragged.of_bytes(emitted).regroup(tokens.bounds).to_bytes()
+
+    return decode
+
+
+def _with_token_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length("ids") / ID_BYTES).cast("long"))
+
+
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
+
+
 class Vocabulary:
     """A byte-level BPE tokenizer's file, with or without a mark on the last byte of each word.
 

@@ -56,8 +56,7 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's number of byte-level BPE tokens, and digests of its ids and their decoding."""
     tokenizer = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.encode_documents(open_documents(spark, data_dir), tokenizer)
-    return bpe.decode_documents(encoded, tokenizer).select(
+    return bpe.encode_and_decode(open_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
