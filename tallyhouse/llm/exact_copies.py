@@ -38,23 +38,25 @@ def find_exact_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> Da
     with the same verdict; ``drop_exact_copies`` keeps it once. No rows give no rows.
     """
     suspects = _suspects(docs, prefix_length)
-    digest, group = spare_name("digest"), spare_name("group")
+    digest, rank, group = map(spare_name, ["digest", "rank", "group"])
     # For a nullable join key Spark would add a null check ahead of the sieve, hashing every text.
-    hashed = suspects.passed(docs).withColumn(digest, F.coalesce(text_digest(), F.lit("")))
+    hashed = suspects.passed(docs).withColumns(
+        {digest: F.coalesce(text_digest(), F.lit("")), rank: _precedence()}
+    )
     groups = hashed.groupBy(digest).agg(
-        F.struct(F.min(_precedence()).alias("best"), F.count("*").alias("size")).alias(group)
+        F.struct(F.min(rank).alias("best"), F.count("*").alias("size")).alias(group)
     )
     grouped = hashed.join(splittable(groups), digest, "left").withColumns(
         {
             "keep_id": F.col(group).best.doc_id,
             "group_size": F.col(group).size,
-            "kept": _precedence().eqNullSafe(F.col(group).best),
+            "kept": F.col(rank).eqNullSafe(F.col(group).best),
         }
     )
     alone = suspects.stopped(docs).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
-    return alone.union(grouped.drop(digest, group))
+    return alone.union(grouped.drop(digest, rank, group))
 
 
 def drop_exact_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFrame:
