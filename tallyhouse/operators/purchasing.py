@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import extended_price, line_amount, total
 from tallyhouse.operators.merge import latest_per_key
 from tallyhouse.operators.ordered import running, sum_after
 from tallyhouse.operators.skew import splittable
@@ -55,6 +55,42 @@ def deliveries(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def supplier_spend(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each supplier's quarterly spend, and how much of it was above the quarter's best prices.
+
+    Only priced deliveries from a known supplier at a known time count. Lines shrink to a row per
+    supplier, quarter and product before they meet the lowest price that any supplier charged.
+    """
+    account, offer = ["supplier_id", "quarter_start"], ["product_id", "quarter_start"]
+    quarter = F.trunc(F.to_date("purchased_at"), "quarter").alias("quarter_start")
+    placed = purchases.select("purchase_id", "supplier_id", quarter).dropna()
+    priced = lines.where("product_id IS NOT NULL AND quantity > 0 AND unit_price > 0")
+    bought = checkpointed(
+        priced.join(placed, "purchase_id")
+        .groupBy(*account, "product_id")
+        .agg(
+            F.sum(F.col("quantity").cast("decimal(19,0)")).alias("units"),
+            F.sum(extended_price()).alias("charged"),
+            F.sum(line_amount()).alias("spend"),
+            F.min("unit_price").alias("lowest"),
+        )
+    )
+    best = bought.groupBy(*offer).agg(F.min("lowest").alias("best"))
+    excess = F.col("charged") - F.col("units") * F.col("best")
+    amounts = (
+        bought.join(splittable(best), offer)
+        .groupBy(*account)
+        .agg(
+            F.count("*").alias("product_count"),
+            F.sum("spend").cast(MONEY).alias("spend"),
+            F.sum(excess).cast(MONEY).alias("above_best"),
+        )
+    )
+    invoices = placed.join(priced.select("purchase_id").distinct(), "purchase_id", "left_semi")
+    counts = invoices.groupBy(*account).agg(F.count("*").alias("purchase_count"))
+    return counts.join(amounts, account)
+
+
 def reorder_list(products: DataFrame, inventory: DataFrame, delivered: DataFrame) -> DataFrame:
     """The low products with their shortfall, and the supplier and price of the last delivery."""
     shortfall = F.col("min_stock") - F.col("total_stock")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import wall_clock
 from tallyhouse.functions.money import total
 from tallyhouse.jobs import books, quality
-from tallyhouse.operators import keys, lookups, merge
+from tallyhouse.operators import keys, lookups, merge, purchasing
 from tallyhouse.operators.cancellations import mark_cancelled
 from tallyhouse.operators.constraints import profile
 from tallyhouse.operators.identity import group_identities
@@ -138,3 +138,8 @@ def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
         listing("purchase_lines", lines, "subtotal")
     )
     return both.orderBy(F.desc("table_name"), "position")
+
+
+def supplier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each supplier was paid per quarter, and how much of that was above the best prices."""
+    return purchasing.supplier_spend(*open_tables(spark, data_dir, "purchases", "purchase_lines"))

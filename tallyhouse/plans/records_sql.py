@@ -135,3 +135,18 @@ SELECT 'purchase_lines', row_number() OVER (ORDER BY line_id DESC), line_id, pur
 FROM purchase_lines
 ORDER BY table_name DESC, position
 """
+
+SUPPLIER_SPEND = """
+WITH taken AS (
+    SELECT supplier_id, date_trunc('quarter', purchased_at)::DATE AS quarter_start, purchase_id,
+           product_id, quantity::DECIMAL(19, 0) AS units, unit_price, subtotal,
+           min(unit_price) OVER (PARTITION BY product_id, quarter_start) AS best
+    FROM purchase_lines JOIN purchases USING (purchase_id)
+    WHERE product_id IS NOT NULL AND quantity > 0 AND unit_price > 0
+      AND supplier_id IS NOT NULL AND purchased_at IS NOT NULL)
+SELECT supplier_id, quarter_start, count(DISTINCT purchase_id) AS purchase_count,
+       count(DISTINCT product_id) AS product_count,
+       sum(coalesce(subtotal, units * unit_price)) AS spend,
+       sum(units * (unit_price - best)) AS above_best
+FROM taken GROUP BY ALL
+"""
