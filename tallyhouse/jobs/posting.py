@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import extended_price
 from tallyhouse.functions.text import first_reason
 from tallyhouse.operators import cancellations
-from tallyhouse.operators.keys import highest_keys, take_keys
+from tallyhouse.operators.keys import assign_keys, highest_keys, take_keys
 from tallyhouse.operators.ledger import (
     STOCK_KEY,
     audit_differences,
@@ -28,9 +28,11 @@ from tallyhouse.operators.ledger import (
 from tallyhouse.operators.merge import unseen
 from tallyhouse.operators.movements import PAPERWORK, direct_movements, of_kind, returned_lines
 from tallyhouse.operators.replay import replay, replay_additions, replay_counts, replay_sales
+from tallyhouse.operators.skew import splittable
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import schemas
-from tallyhouse.sources.store import Draft, Store
+from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.store import Draft, Snapshot, Store
 from tallyhouse.sources.tables import conform
 from tallyhouse.vocabulary import (
     ADJUST,
@@ -49,6 +51,8 @@ QUARANTINE = "request_quarantine"
 CANCELLATIONS = "invoice_cancellations"
 CANCELLATION_QUARANTINE = "cancellation_quarantine"
 COUNT_AUDIT = "count_audit"
+RECORDED_SALES = "recorded_sales"
+CANCELLED_SALES = "cancelled_sales"
 
 
 def _as_purchases(accepted: DataFrame) -> DataFrame:
@@ -97,46 +101,52 @@ class Posting:
     documents: dict[str, DataFrame]
     quarantined: DataFrame
 
-    def followed_by(self, later: "Posting") -> "Posting":
-        """Both postings as one."""
-        return Posting(
-            self.ledger.union(later.ledger),
-            self.documents | later.documents,
-            self.quarantined.union(later.quarantined),
-        )
-
     def receipts(self, kind: str) -> DataFrame:
         """One row per purchase or sale request: its document, or else why it has none."""
         refused = unapplied(of_kind(self.ledger, kind)).drop("line_id", "stock_after")
         return self.documents[kind].unionByName(refused, allowMissingColumns=True)
 
 
-def post_requests(books: Store, requests: DataFrame, cancel_recorded: bool = False) -> Posting:
+def post_requests(
+    books: Store, requests: DataFrame, cancel_recorded: bool = False, by_invoice: bool = False
+) -> Posting:
     """Post a batch of requests of all kinds, in (ts, seq) order.
 
     By default a cancellation only reaches the sales with which the books were opened, by their id.
-    That keeps the result independent of how batches are cut. Any other is quarantined with the
-    reason, and may be submitted again.
+    Any other is quarantined with the reason, and may be submitted again.
+
+    With ``by_invoice``, one without an id takes every standing sale of its invoice number that is
+    stored by then, even by this batch, and later requests can use the goods. Each cancellation is
+    then settled for good, matched or not. Neither way depends on how the batches are cut.
 
-    With ``cancel_recorded`` it also reaches the sales that this or an earlier batch recorded, by id
-    or, without one, by invoice number. Those goods come back after the batch's other movements.
+    ``cancel_recorded`` implies that, and also accepts the ids that earlier batches gave out.
     """
     with books.publish() as draft:
         fresh = _not_posted(draft, requests)
-        cancels = of_kind(fresh, CANCEL)
-        is_given = F.col("sale_id") <= _id_marks(draft, _SALES)["given"]
-        in_order = cancels.where(is_given) if cancel_recorded else cancels
-        returned, idle = _cancel(draft, in_order, is_given)
-        movements = direct_movements(fresh, PAPERWORK).unionByName(
-            returned, allowMissingColumns=True
-        )
-        ledger = replay(draft.read("inventory"), movements)
-        posting = _post(draft, ledger, (_PURCHASES, _SALES), idle)
-        if not cancel_recorded:
-            return posting
-        by_id = _post_cancellations(draft, cancels.where(~is_given))
-        _, by_invoice = _cancel_by_invoice(draft, cancels.where(F.isnull("sale_id")))
-        return posting.followed_by(by_id).followed_by(by_invoice)
+        allowed = F.isnotnull("sale_id") if cancel_recorded else _is_given(draft)
+        if by_invoice or cancel_recorded:
+            return _post_with_invoices(draft, fresh, allowed)
+        returned, idle = _cancel(draft, of_kind(fresh, CANCEL), allowed)
+        ledger = replay(draft.read("inventory"), _movements(fresh, returned))
+        return _post(draft, ledger, (_PURCHASES, _SALES), idle)
+
+
+def request_outcomes(books: Snapshot) -> DataFrame:
+    """What came of every request that was posted ``by_invoice``, over all batches."""
+    return cancellations.request_outcomes(
+        books.read(LEDGER, schemas.STOCK_LEDGER),
+        books.read(RECORDED_SALES, schemas.RECORDED_SALES),
+        books.read(CANCELLED_SALES, schemas.CANCELLED_SALES),
+    )
+
+
+def audit_listing(books: Snapshot) -> DataFrame:
+    """The audit trail of all jobs, newest first, with the kind of request behind each change."""
+    trail = books.read(AUDIT)
+    kinds = splittable(books.read(LEDGER).where(is_accepted()).select("seq", "kind").distinct())
+    leading = ("audit_id", "seq", "leg", "kind")
+    listed = trail.join(kinds, "seq").select(*leading, *trail.drop(*leading).columns)
+    return listed.orderBy(F.desc("audit_id"))
 
 
 def record_purchases(books: Store, requests: DataFrame) -> Posting:
@@ -169,16 +179,20 @@ def record_and_cancel_sales(books: Store, requests: DataFrame) -> Posting:
         return _post(draft, ledger, (_SALES,))
 
 
-def cancel_sales(books: Store, requests: DataFrame, skip_cancelled: bool = False) -> Posting:
+def cancel_sales(
+    books: Store, requests: DataFrame, skip_cancelled: bool = False, cancel_recorded: bool = True
+) -> Posting:
     """Post only the cancellations of a batch, by sale_id.
 
     Every request restocks, even for a sale cancelled before, unless ``skip_cancelled`` is set.
+    Without ``cancel_recorded``, only the sales with which the books were opened are reached.
     """
     with books.publish() as draft:
         cancels = _not_posted(draft, of_kind(requests, CANCEL))
         if skip_cancelled:
             cancels = cancellations.first_cancellations(cancels, draft.read("sale_headers"))
-        return _post_cancellations(draft, cancels)
+        allowed = F.lit(True) if cancel_recorded else _is_given(draft)
+        return _post_cancellations(draft, cancels, allowed)
 
 
 def cancel_sales_by_invoice(books: Store, requests: DataFrame) -> DataFrame:
@@ -187,7 +201,13 @@ def cancel_sales_by_invoice(books: Store, requests: DataFrame) -> DataFrame:
     Returns each new request's outcome, with the lines and units that it took back.
     """
     with books.publish() as draft:
-        outcomes, posting = _cancel_by_invoice(draft, of_kind(requests, CANCEL))
+        fresh = _not_posted(draft, of_kind(requests, CANCEL), CANCELLATIONS)
+        headers = draft.read("sale_headers")
+        draft.append(CANCELLATIONS, cancellations.resolve_invoices(fresh, headers))
+        outcomes = draft.last_written(CANCELLATIONS)
+        draft.append(CANCELLATION_QUARANTINE, outcomes.where(F.isnull("sale_id")))
+        done = outcomes.where(F.col("outcome") == cancellations.DONE)
+        posting = _post_cancellations(draft, done, allowed=F.lit(True))
     returned = cancellations.goods_returned(posting.ledger, "seq")
     return outcomes.join(returned, "seq", "left").fillna(0, ["lines_returned", "units_returned"])
 
@@ -209,41 +229,88 @@ def _not_posted(draft: Draft, requests: DataFrame, record: str = LEDGER) -> Data
     return unseen(requests, draft.read(record), "seq") if record in draft else requests
 
 
-def _cancel_by_invoice(draft: Draft, cancels: DataFrame) -> tuple[DataFrame, Posting]:
-    fresh = _not_posted(draft, cancels, CANCELLATIONS)
-    draft.append(CANCELLATIONS, cancellations.resolve_invoices(fresh, draft.read("sale_headers")))
-    outcomes = draft.last_written(CANCELLATIONS)
-    draft.append(CANCELLATION_QUARANTINE, outcomes.where(F.isnull("sale_id")))
-    done = outcomes.where(F.col("outcome") == cancellations.DONE)
-    return outcomes, _post_cancellations(draft, done)
+def _movements(requests: DataFrame, returned: DataFrame) -> DataFrame:
+    return direct_movements(requests, PAPERWORK).unionByName(returned, allowMissingColumns=True)
 
 
-def _cancel(draft: Draft, cancels: DataFrame, allowed: Column) -> tuple[DataFrame, DataFrame]:
-    """Mark the sales named. Returns their lines as movements, and the requests that did nothing."""
-    reaching = cancels.where(allowed)
+def _is_given(draft: Draft) -> Column:
+    return F.col("sale_id") <= _id_marks(draft, _SALES)["given"]
+
+
+def _post_with_invoices(draft: Draft, requests: DataFrame, allowed: Column) -> Posting:
+    """Post a batch whose cancellations go by an ``allowed`` id or else by invoice number.
+
+    Which stored sales they take is known beforehand. Which of the batch's own they take is up to
+    the replay, since a refused sale is never stored.
+    """
+    link = schemas.CANCELLED_SALES.names
+    cancels = _not_posted(draft, of_kind(requests, CANCEL), CANCELLED_SALES)
+    names_invoice = F.isnull("sale_id") & F.isnotnull("invoice_no")
+    by_id, by_invoice = cancels.where(allowed).select(*link), cancels.where(names_invoice)
+    taken = cancellations.sales_taken(by_invoice, by_id, draft.read("sale_headers"))
+    reaching = checkpointed(by_id.distinct().union(taken))
+    marked, returned = _take_back(draft, reaching)
+
+    movements = cancellations.with_returns(_movements(requests, returned), by_invoice)
+    judged = checkpointed(cancellations.replay_with_returns(draft.read("inventory"), movements))
+    own = _returns_under_new_ids(draft, judged)
+    ledger = judged.where("NOT is_return").unionByName(own.drop("sale_id"))
+
+    missed = reaching.join(marked, "sale_id", "left_anti").join(returned, "seq", "left_anti")
+    reached = reaching.join(missed, "seq", "left_anti").unionByName(own.select(*link))
+    asked = splittable(cancels.select("seq", "ts").distinct())
+    draft.append(CANCELLED_SALES, asked.join(reached.drop("ts"), "seq", "left"))
+    unmatched = draft.last_written(CANCELLED_SALES).where(F.isnull("sale_id"))
+    reason = F.when(names_invoice, "no standing sale of that invoice").otherwise(_missed(allowed))
+    idle = _as_idle(cancels.join(unmatched, "seq", "left_semi"), reason)
+    return _post(draft, ledger, (_PURCHASES, _SALES), idle)
+
+
+def _returns_under_new_ids(draft: Draft, ledger: DataFrame) -> DataFrame:
+    """The returns of a batch's own sales, with the ids that those sales are about to be given."""
+    sales = of_kind(ledger, SALE).where(is_accepted()).select(F.col("seq").alias("line_id"))
+    returns = ledger.where("is_return").join(assign_keys(sales, "number", ["line_id"]), "line_id")
+    return _with_ids(returns, _SALES, _id_marks(draft, _SALES))
+
+
+def _take_back(draft: Draft, cancels: DataFrame) -> list[DataFrame]:
+    """Mark the sales named. Returns their headers, and their lines as movements."""
 
     def mark_sales() -> DataFrame:
-        cancelled = cancellations.cancelled_headers(draft.read("sale_headers"), reaching)
+        cancelled = cancellations.cancelled_headers(draft.read("sale_headers"), cancels)
         draft.update("sale_headers", cancelled, ["sale_id"])
         return draft.last_written("sale_headers")
 
-    find_lines = partial(returned_lines, reaching, draft.read("sale_details"))
-    marked, returned = in_parallel(draft.spark, [mark_sales, find_lines])
-    reason = first_reason(
+    find_lines = partial(returned_lines, cancels, draft.read("sale_details"))
+    return in_parallel(draft.spark, [mark_sales, find_lines])
+
+
+def _missed(allowed: Column) -> Column:
+    """Why a cancellation by id reached no sale."""
+    return first_reason(
         {
             "missing sale id": F.isnull("sale_id"),
             "not a sale that the books were opened with": ~allowed,
             "unknown sale": F.lit(True),
         }
     )
-    idle = cancels.join(marked, "sale_id", "left_anti").join(returned, "seq", "left_anti")
-    return returned, idle.distinct().withColumns(
+
+
+def _as_idle(cancels: DataFrame, reason: Column) -> DataFrame:
+    return cancels.distinct().withColumns(
         {"kind": F.lit(CANCEL), "verdict": F.lit(NO_SALE), "reason": reason}
     )
 
 
-def _post_cancellations(draft: Draft, cancels: DataFrame) -> Posting:
-    returned, idle = _cancel(draft, cancels, allowed=F.lit(True))
+def _cancel(draft: Draft, cancels: DataFrame, allowed: Column) -> tuple[DataFrame, DataFrame]:
+    """Cancel by id. Returns the sales' lines as movements, and the requests that did nothing."""
+    marked, returned = _take_back(draft, cancels.where(allowed))
+    idle = cancels.join(marked, "sale_id", "left_anti").join(returned, "seq", "left_anti")
+    return returned, _as_idle(idle, _missed(allowed))
+
+
+def _post_cancellations(draft: Draft, cancels: DataFrame, allowed: Column) -> Posting:
+    returned, idle = _cancel(draft, cancels, allowed)
     ledger = replay_additions(draft.read("inventory"), returned, create_rows=False)
     return _post(draft, ledger, idle=idle)
 
@@ -274,8 +341,10 @@ def _post(
 
     def add_documents(document: _Document) -> None:
         new = made[document.kind] = _new_documents(draft, document, posted)
-        tables = (document.headers, document.lines)
-        draft.write(append={table: conform(new, draft.schema(table)) for table in tables})
+        tables = {name: draft.schema(name) for name in (document.headers, document.lines)}
+        if document is _SALES:
+            tables[RECORDED_SALES] = schemas.RECORDED_SALES
+        draft.write(append={name: conform(new, schema) for name, schema in tables.items()})
 
     additions = [partial(add_documents, document) for document in documents]
     in_parallel(draft.spark, [keep_inventory, keep_audit, quarantine, *additions])
@@ -304,9 +373,13 @@ def _new_documents(draft: Draft, document: _Document, ledger: DataFrame) -> Data
     marks = _id_marks(draft, document)
     accepted = of_kind(ledger, document.kind).where(is_accepted())
     numbered, used = take_keys(accepted, "number", ["seq"])
-    ids = {
-        document.key: F.col("number") + marks["header"],
-        "line_id": F.col("number") + marks["line"],
-    }
+    identified = _with_ids(numbered, document, marks)
     marks.update(header=marks["header"] + used, line=marks["line"] + used)
-    return document.describe(numbered.withColumns(ids).drop("number"))
+    return document.describe(identified)
+
+
+def _with_ids(numbered: DataFrame, document: _Document, marks: dict[str, int]) -> DataFrame:
+    """Turn each row's ``number`` among a batch's new documents into its header and line ids."""
+    number = F.col("number")
+    ids = {document.key: number + marks["header"], "line_id": number + marks["line"]}
+    return numbered.withColumns(ids).drop("number")

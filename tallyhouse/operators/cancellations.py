@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ledger import is_accepted
 from tallyhouse.operators.merge import within_range
-from tallyhouse.operators.movements import MOVEMENT, PAPERWORK, invalid_reason, of_kind
+from tallyhouse.operators.movements import PAPERWORK, direct_movements, invalid_reason, of_kind
 from tallyhouse.operators.ordered import first_after, running
 from tallyhouse.operators.replay import replay, settle_covered
-from tallyhouse.operators.skew import distinct_for_lookup, splittable
+from tallyhouse.operators.skew import broadcast_if_small, distinct_for_lookup, splittable
 from tallyhouse.sources.scratch import checkpointed
-from tallyhouse.vocabulary import CANCEL, CANCELLED, SALE, TRANSFER
+from tallyhouse.vocabulary import CANCEL, CANCELLED, OK, SALE, TRANSFER, UNMATCHED
 
 # Outcomes of cancelling by invoice number.
 DONE = "CANCELLED"
@@ -76,6 +76,50 @@ def resolve_invoices(cancellations: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def sales_taken(by_invoice: DataFrame, by_id: DataFrame, headers: DataFrame) -> DataFrame:
+    """The (seq, ts, sale_id) of each standing sale and the first request for its invoice number.
+
+    A request takes every such sale, except those that a request ``by_id`` gets to before it.
+    """
+    earliest = F.min(F.struct("ts", "seq")).alias("first")
+    numbers = by_invoice.select("invoice_no", "ts", "seq")
+    firsts = numbers.groupBy("invoice_no").agg(earliest).select("invoice_no", "first.*")
+    return (
+        headers.where(~F.col("status").eqNullSafe(CANCELLED))
+        .join(broadcast_if_small(firsts, bound=numbers), "invoice_no")
+        .join(by_id.groupBy("sale_id").agg(earliest), "sale_id", "left")
+        .where(F.isnull("first") | (F.struct("ts", "seq") < F.col("first")))
+        .select("seq", "ts", "sale_id")
+    )
+
+
+def request_outcomes(ledger: DataFrame, recorded: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """One row per request: its verdict, the units it brought back, and the request that undid it.
+
+    ``recorded`` has the sale_id that each accepted sale's seq was given. ``cancelled`` has a row
+    (seq, ts, sale_id) for each sale that a cancellation reached, or one without a sale_id.
+    """
+    undone = (
+        cancelled.groupBy("sale_id")
+        .agg(F.min_by("seq", F.struct("ts", "seq")).alias("cancelled_by"))
+        .join(recorded, "sale_id")
+    )
+    direct = (
+        ledger.where(~F.col("kind").eqNullSafe(CANCEL))
+        .select("seq", "verdict", "stock_after")
+        .join(undone, "seq", "left")
+    )
+    cancellations = (
+        cancelled.groupBy("seq")
+        .agg(F.when(F.count("sale_id") > 0, OK).otherwise(UNMATCHED).alias("verdict"))
+        .join(goods_returned(ledger, "seq"), "seq", "left")
+    )
+    units = F.zeroifnull("units_returned").alias("units_returned")
+    return direct.unionByName(cancellations, allowMissingColumns=True).select(
+        "seq", "verdict", "stock_after", units, "cancelled_by"
+    )
+
+
 def goods_returned(ledger: DataFrame, *keys: str) -> DataFrame:
     """The lines and units that a ledger took back into stock, per ``keys``."""
     return (
@@ -92,65 +136,76 @@ def replay_sales_and_returns(inventory: DataFrame, requests: DataFrame) -> DataF
     An accepted sale that is undone has that request's seq in ``cancelled_by``. The return is a
     CANCEL row whose line_id is the sale's seq.
     """
-    feed = checkpointed(of_kind(requests, SALE, CANCEL).select(*MOVEMENT, *PAPERWORK).distinct())
-    names_invoice = (F.col("kind") == CANCEL) & F.isnotnull("invoice_no")
-    undo = first_after(F.when(names_invoice, F.struct("seq", "ts")))
-    sales = checkpointed(of_kind(running(feed, ["invoice_no"], ["ts", "seq"], undo=undo), SALE))
-
-    undone = F.isnotnull("undo") & invalid_reason().isNull()
-    outward = sales.withColumns(
-        {"line_id": F.lit(0).cast("long"), "cancelled_by": F.when(undone, F.col("undo.seq"))}
-    )
-    back = sales.where(undone).withColumns(
+    sales = direct_movements(of_kind(requests, SALE), PAPERWORK)
+    settled, contested = settle_covered(inventory, with_returns(sales, of_kind(requests, CANCEL)))
+    judged = replay_with_returns(inventory, contested, by_stock_row=True)
+    return settled.unionByName(judged).drop("is_return")
+
+
+def with_returns(movements: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """The movements, and a return for each sale whose invoice number is cancelled after it.
+
+    Such a sale has the cancellation's seq in ``cancelled_by``. Its return is a CANCEL movement
+    marked ``is_return``, whose line_id is the sale's seq.
+    """
+    has_number = F.isnotnull("invoice_no")
+    undoable = F.col("kind").eqNullSafe(SALE) & has_number & invalid_reason().isNull()
+    numbers = cancellations.where(has_number).select("seq", "ts", "kind", "invoice_no")
+    both = movements.where(undoable).unionByName(numbers, allowMissingColumns=True)
+    undo = first_after(F.when(F.col("kind") == CANCEL, F.struct("seq", "ts")))
+    paired = running(checkpointed(both.distinct()), ["invoice_no"], ["ts", "seq"], undo=undo)
+    sales = checkpointed(of_kind(paired, SALE))
+
+    back = sales.where(F.isnotnull("undo")).withColumns(
         {
             "seq": F.col("undo.seq"),
             "ts": F.col("undo.ts"),
             "kind": F.lit(CANCEL),
             "line_id": F.col("seq"),
+            "is_return": F.lit(True),
         }
     )
-    movements = outward.unionByName(back, allowMissingColumns=True).drop("undo")
-    settled, contested = settle_covered(inventory, movements)
-    return settled.unionByName(_replay_contested(inventory, contested))
+    return (
+        sales.withColumn("cancelled_by", F.col("undo.seq"))
+        .unionByName(back, allowMissingColumns=True)
+        .unionByName(movements.where(~undoable), allowMissingColumns=True)
+        .fillna({"is_return": False})
+        .drop("undo")
+    )
 
 
-def _replay_contested(inventory: DataFrame, movements: DataFrame) -> DataFrame:
-    """Replay sales and returns by stock row, where a sale may be refused.
+def replay_with_returns(
+    inventory: DataFrame, movements: DataFrame, by_stock_row: bool = False
+) -> DataFrame:
+    """``replay`` for the result of ``with_returns``; ``by_stock_row`` if it holds no transfers.
 
     Goods may only come back if the sale was accepted. To say that in terms of plain movements, such
     a sale transfers its goods to a holding place of its own and the cancellation transfers them
-    back, which is refused if nothing arrived.
+    back, which is refused if nothing arrived. Returns follow their cancellation's stored lines.
     """
-    is_return, is_held = F.col("kind") == CANCEL, F.isnotnull("cancelled_by")
-    shelf = F.col("warehouse_id").cast("string")
+    is_return, is_held = F.col("is_return"), F.isnotnull("cancelled_by")
+    shelf, destination = (F.col(end).cast("string") for end in ("warehouse_id", "to_warehouse_id"))
     sale_seq = F.when(is_return, F.col("line_id")).otherwise(F.col("seq"))
     holding = F.format_string("sale %d", sale_seq)
-    transfers = movements.withColumns(
-        {
-            "kind": F.when(is_return | is_held, TRANSFER).otherwise(SALE),
-            "warehouse_id": F.when(is_return, holding).otherwise(shelf),
-            "to_warehouse_id": F.when(is_return, shelf).when(is_held, holding),
-            "shelf_id": F.col("warehouse_id"),
-            "is_return": is_return,
-        }
+    restated = {
+        "kind": F.when(is_return | is_held, TRANSFER).otherwise(F.col("kind")),
+        "warehouse_id": F.when(is_return, holding).otherwise(shelf),
+        "to_warehouse_id": F.when(is_return, shelf).when(is_held, holding).otherwise(destination),
+    }
+    ledger = replay(
+        inventory.withColumn("warehouse_id", shelf),
+        movements.withColumn("asked", F.struct(*restated)).withColumns(restated),
+        order=("ts", "seq", "is_return", "line_id"),
+        lane=F.col("asked.warehouse_id") if by_stock_row else None,
     )
-    ledger = replay(inventory.withColumn("warehouse_id", shelf), transfers, lane=F.col("shelf_id"))
-
-    def at_shelf(of_return: str, of_sale: str) -> Column:
-        return F.when(F.col("is_return"), F.col(of_return)).otherwise(F.col(of_sale))
 
-    unused = ("to_warehouse_id", "destination_before", "destination_after")
+    restored = {name: F.col("asked")[name] for name in restated}
+    for moment in ("before", "after"):
+        here, there = F.col(f"stock_{moment}"), F.col(f"destination_{moment}")
+        restored[f"stock_{moment}"] = F.when(is_return, there).otherwise(here)
+        restored[f"destination_{moment}"] = F.when(F.col("asked.kind") == TRANSFER, there)
     return (
-        ledger.where(~F.col("is_return") | is_accepted())
-        .withColumns(
-            {
-                "kind": F.when(F.col("is_return"), CANCEL).otherwise(SALE),
-                "warehouse_id": F.col("shelf_id"),
-                "stock_before": at_shelf("destination_before", "stock_before"),
-                "stock_after": at_shelf("destination_after", "stock_after"),
-                "cancelled_by": F.when(is_accepted(), F.col("cancelled_by")),
-                **dict.fromkeys(unused, F.lit(None).cast("long")),
-            }
-        )
-        .drop("shelf_id", "is_return")
+        ledger.where(~is_return | is_accepted())
+        .withColumns(restored | {"cancelled_by": F.when(is_accepted(), F.col("cancelled_by"))})
+        .drop("asked")
     )

@@ -57,7 +57,7 @@ def replay(
         busy = checkpointed(slicing.label(valid.where(slicing.applies).distinct()))
         starts = slice_openings(
             stock.where(slicing.applies),
-            busy.select(*MOVEMENT, "line_id", LANE, SLICE),
+            busy.select(*dict.fromkeys([*MOVEMENT, "line_id", *order]), LANE, SLICE),
             order,
             compare_warehouses,
         )

@@ -49,6 +49,30 @@ def close_inventory(spark: SparkSession, data_dir: str, batches: int = 2) -> Dat
     return books.read("inventory")
 
 
+def cancel_posted_sales(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """What comes of each request if cancellations also find sales, even new ones, by invoice."""
+    books = scratch_books(spark, data_dir, "inventory", *PURCHASE_TABLES, *SALE_TABLES)
+    for batch in consecutive_batches(_requests(spark, data_dir), "ts", batches):
+        posting.post_requests(books, batch, by_invoice=True)
+    return posting.request_outcomes(books.latest())
+
+
+def shared_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one trail that the five single-kind jobs leave in the books, newest first.
+
+    The counts go first and are submitted once more at the end, which must undo nothing.
+    """
+    books = scratch_books(spark, data_dir, "inventory", *PURCHASE_TABLES, *SALE_TABLES)
+    requests = _requests(spark, data_dir)
+    posting.record_counts(books, requests)
+    posting.record_purchases(books, requests)
+    posting.transfer_stock(books, requests)
+    posting.record_sales(books, requests)
+    posting.cancel_sales(books, requests, cancel_recorded=False)
+    posting.record_counts(books, requests)
+    return posting.audit_listing(books.latest())
+
+
 def record_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the purchases alone: each one's verdict, total, stock afterwards and new ids."""
     books = scratch_books(spark, data_dir, "inventory", *PURCHASE_TABLES)

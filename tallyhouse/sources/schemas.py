@@ -131,6 +131,9 @@ STOCK_LEDGER = table_schema(
     destination_after=LONG,
     cancelled_by=LONG,
 )
+# The sale that a request made, and the sales that a request cancelled; a null id if it found none.
+RECORDED_SALES = table_schema(seq=LONG, sale_id=LONG)
+CANCELLED_SALES = table_schema(seq=LONG, ts=TIME, sale_id=LONG)
 
 # In the star schema, added_in is the number of the load that inserted the row.
 DIM_DATE = table_schema(
@@ -183,6 +186,17 @@ LOAD_COUNTS = table_schema(
     units=LONG,
     revenue=MONEY,
 )
+CLOSING_FIGURES = table_schema(
+    run=INT,
+    sales_posted=LONG,
+    facts_added=LONG,
+    inventory_value=MONEY,
+    low_stock_products=LONG,
+    product_rows=LONG,
+    customer_rows=LONG,
+    summary_rows=LONG,
+    revenue=MONEY,
+)
 STAR = {
     "dim_date": DIM_DATE,
     "dim_product": DIM_PRODUCT,

@@ -37,5 +37,6 @@ SHORT = "SHORT"
 NO_ROW = "NO_ROW"
 INVALID = "INVALID"
 
-# The verdict on a cancellation that reaches no sale, and so causes no movement.
+# A cancellation that reaches no sale: as the quarantine marks it, and as request outcomes do.
 NO_SALE = "NO_SALE"
+UNMATCHED = "UNMATCHED"

@@ -14,6 +14,7 @@ from tallyhouse.operators.replay import replay, replay_additions, replay_counts,
 from tallyhouse.sources.schemas import LONG, TEXT, TIME, table_schema
 from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.tables import small_frame
+from tests.clerks import KINDS, Clerk
 from tests.shop import NOW
 from tests.support import physical_plan, rows_of, table
 
@@ -27,49 +28,6 @@ MOVEMENTS = table_schema(
     to_warehouse_id=LONG,
     quantity=LONG,
 )
-KINDS = ["PURCHASE", "SALE", "TRANSFER", "ADJUST", "CANCEL"]
-
-
-class Clerk:
-    """Keeps all stock in one dictionary, and writes down verdicts and changes as they happen."""
-
-    def __init__(self, stock: dict):
-        self.stock = dict(stock)
-        self.verdicts, self.audit = [], []
-
-    def set(self, place: tuple, level: int | None) -> None:
-        old = self.stock.get(place)
-        if None not in (old, level) and old != level:
-            self.audit.append((len(self.audit) + 1, *place, old, level))
-        self.stock[place] = level
-
-    def change(self, place: tuple, by: int) -> None:
-        old = self.stock.get(place, 0)
-        self.set(place, None if old is None else old + by)
-
-    def verdict(self, kind, product, warehouse, destination, quantity) -> str:
-        needed = [product, warehouse, quantity] + [destination] * (kind == "TRANSFER")
-        if kind not in KINDS or None in needed or quantity < (kind != "ADJUST"):
-            return "INVALID"
-        level = self.stock.get((product, warehouse), 0)
-        if kind in ("SALE", "TRANSFER") and level is not None and level < quantity:
-            return "SHORT"
-        if kind in ("ADJUST", "CANCEL") and (product, warehouse) not in self.stock:
-            return "NO_ROW"
-        return "OK"
-
-    def apply(self, seq, kind, product, warehouse, destination, quantity) -> None:
-        place = (product, warehouse)
-        before = self.stock.get(place)
-        verdict = self.verdict(kind, product, warehouse, destination, quantity)
-        if verdict == "OK" and kind == "ADJUST":
-            self.set(place, quantity)
-        elif verdict == "OK":
-            self.change(place, quantity if kind in ("PURCHASE", "CANCEL") else -quantity)
-            if kind == "TRANSFER":
-                self.change((product, destination), quantity)
-        levels = (None, None) if verdict == "INVALID" else (before, self.stock.get(place))
-        self.verdicts.append((seq, verdict, *levels))
 
 
 def assert_agrees_with_the_clerk(spark, stock: dict, calls: list[tuple], run=replay):
