@@ -11,7 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.jobs import books, event_log, posting, pricing, quality, warehouse
+from tallyhouse.jobs import books, closing, event_log, posting, pricing, quality, warehouse
 from tallyhouse.operators.ledger import is_accepted
 from tallyhouse.session import build_session
 from tallyhouse.sources import schemas
@@ -27,11 +27,16 @@ def open_books(spark: SparkSession, extract_dir: str, books_dir: str) -> None:
 
 
 def post(
-    spark: SparkSession, books_dir: str, requests_path: str, cancel_recorded: bool = False
+    spark: SparkSession,
+    books_dir: str,
+    requests_path: str,
+    by_invoice: bool = False,
+    cancel_recorded: bool = False,
 ) -> None:
     """Post a batch of stock requests; optionally they may cancel sales that posting recorded."""
+    state = Store(spark, books_dir)
     requests = read_table(spark, requests_path, schemas.STOCK_REQUESTS)
-    _print_verdicts(posting.post_requests(Store(spark, books_dir), requests, cancel_recorded))
+    _print_verdicts(posting.post_requests(state, requests, cancel_recorded, by_invoice))
 
 
 def cancel(
@@ -101,6 +106,12 @@ def load(
     _print(loaded.read(warehouse.COUNTS).where(f"load = {loaded.notes['loads']}").orderBy("target"))
 
 
+def close(spark: SparkSession, books_dir: str, run: int, feeds_dir: str) -> None:
+    """Close a numbered period: apply its three feeds, load the warehouse and store the figures."""
+    feeds = closing.Feeds.from_folder(spark, feeds_dir)
+    _print(closing.close_period(Store(spark, books_dir), run, feeds))
+
+
 def refresh(spark: SparkSession, warehouse_dir: str) -> None:
     """Rebuild the warehouse's monthly summary."""
     warehouse.refresh_summary(Store(spark, warehouse_dir))
@@ -153,6 +164,7 @@ COMMANDS = (
     reprice,
     mark_down,
     load,
+    close,
     refresh,
     check,
     ingest_log,

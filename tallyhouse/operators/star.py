@@ -1,7 +1,7 @@
 """The sales star schema: three dimensions, a fact per sale line, and a monthly summary."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -199,6 +199,29 @@ def monthly_sales_report(summary: DataFrame) -> DataFrame:
     return numbered.select("position", *summary.columns).orderBy("position")
 
 
+def dimension_listing(star: Star) -> DataFrame:
+    """All dimension rows in one layout, numbered within each: days by date, the others by key."""
+
+    def listing(dimension: Dimension, name: str, order: str) -> DataFrame:
+        rows = getattr(star, dimension.table)
+        return assign_keys(rows, "position", [order]).select(
+            F.lit(dimension.table).alias("dimension"),
+            "position",
+            F.col(dimension.key).alias("surrogate_key"),
+            F.col(dimension.natural_key).cast("string").alias("source_key"),
+            F.col(name).alias("name"),
+            *rows.drop(dimension.key, dimension.natural_key, name, "added_in").columns,
+        )
+
+    listings = (
+        listing(DATES, "month_name", DATES.natural_key),
+        listing(PRODUCTS, "product_name", PRODUCTS.key),
+        listing(CUSTOMERS, "full_name", CUSTOMERS.key),
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listings)
+    return stacked.orderBy("dimension", "position")
+
+
 def described_facts(star: Star) -> DataFrame:
     """Every fact with the columns of its three dimension rows; the day is ``sale_date``."""
     return (

@@ -5,12 +5,15 @@ recorded before this year, then everything, with the pending product and custome
 """
 
 from dataclasses import replace
+from datetime import date
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import LoadStopped
+from tallyhouse.jobs import closing
 from tallyhouse.jobs import warehouse as job
 from tallyhouse.jobs.warehouse import COUNTS, SUMMARY, Sources, load_warehouse, read_star
 from tallyhouse.operators import lookups, star
@@ -28,6 +31,7 @@ from tallyhouse.sources.tables import open_table, open_tables
 from tallyhouse.vocabulary import CANCEL
 
 FACT_REPORT = ("sale_date", "product_id", "customer_id", "quantity", "amount", "added_in")
+MONTH_CUTS = (date(2026, 8, 1), date(2026, 9, 1))
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +62,13 @@ def history(spark: SparkSession, data_dir: str, table: str = job.FACTS) -> DataF
     return lookups.history(rows, STAR[table].names[0], newest_first=False)
 
 
+def list_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stored dimensions after a first load, one after another and each in order."""
+    rows = Sources.from_extract(spark, data_dir).dimension_rows()
+    loaded = job.load_dimensions(scratch_store(spark, "warehouse"), rows)
+    return star.dimension_listing(read_star(loaded))
+
+
 def post_requests_and_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary after posting the pending requests and loading the warehouse from the books."""
     books = scratch_books(spark, data_dir, *OPERATIONAL)
@@ -65,6 +76,15 @@ def post_requests_and_load_warehouse(spark: SparkSession, data_dir: str) -> Data
     return job.post_and_load(books, requests, scratch_store(spark, "warehouse")).read(SUMMARY)
 
 
+def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing figures of the pending feeds, closed up to July, for August and for the rest."""
+    books = scratch_books(spark, data_dir, *OPERATIONAL)
+    feeds = closing.Feeds.from_folder(spark, data_dir)
+    for run, period in enumerate(pairwise([None, *MONTH_CUTS, None]), start=1):
+        closing.close_period(books, run, feeds.during(*period))
+    return books.read(closing.FIGURES)
+
+
 def run_etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of both stages, and of a third load that finds nothing new."""
     earlier, current = _staged_sources(spark, data_dir)

@@ -226,3 +226,21 @@ FROM (SELECT {_VALUES}, count(*) AS kept FROM by_value GROUP BY ALL)
 FULL JOIN (SELECT {_VALUES}, count(*) AS due FROM by_line GROUP BY ALL) USING ({_VALUES})
 WHERE stored_count <> source_count
 """
+
+DIMENSION_LISTING = f"""
+WITH {STAGED_LOADS}
+SELECT 'dim_date' AS dimension, row_number() OVER (ORDER BY date) AS position,
+       row_number() OVER (ORDER BY date) AS surrogate_key, date::VARCHAR AS source_key,
+       {_month_name("date")} AS name, year(date)::INT AS year, quarter(date)::INT AS quarter,
+       month(date)::INT AS month, day(date)::INT AS day
+FROM days_2
+UNION ALL BY NAME
+SELECT 'dim_product' AS dimension, surrogate AS position, surrogate AS surrogate_key,
+       product_id::VARCHAR AS source_key, product_name AS name, category, current_price
+FROM products_1
+UNION ALL BY NAME
+SELECT 'dim_customer' AS dimension, surrogate AS position, surrogate AS surrogate_key,
+       customer_id::VARCHAR AS source_key, full_name AS name, identification
+FROM customers_1
+ORDER BY dimension, position
+"""

@@ -81,6 +81,7 @@ STATED_PLANS = [
     (warehouse.refresh_summary, warehouse_sql.SUMMARY_AROUND_REFRESH),
     (warehouse.sales_detail, warehouse_sql.SALES_DETAIL),
     (warehouse.history, warehouse_sql.FACT_LISTING),
+    (warehouse.list_dimensions, warehouse_sql.DIMENSION_LISTING),
     (warehouse.reconcile_warehouse, warehouse_sql.FACT_DIFFERENCES),
     (warehouse.post_requests_and_load_warehouse, warehouse_sql.SUMMARY_AFTER_POSTING),
     (records.read_table, records_sql.COLUMN_PROFILE),
@@ -95,6 +96,7 @@ STATED_PLANS = [
     (records.sales_by_invoice, records_sql.SALES_BY_INVOICE),
     (records.sale_lines_by_invoice, records_sql.SALE_LINES_BY_INVOICE),
     (records.purchase_history, records_sql.PURCHASE_HISTORY),
+    (records.supplier_spend, records_sql.SUPPLIER_SPEND),
     (sales.sales_rollup, sales_sql.SALES_ROLLUP),
     (sales.sales_growth, sales_sql.SALES_GROWTH),
     (sales.top_products_by_month, sales_sql.TOP_PRODUCTS_BY_MONTH),
@@ -124,6 +126,7 @@ SORTED_PLANS = {
     warehouse.monthly_sales_report,
     warehouse.sales_detail,
     warehouse.history,
+    warehouse.list_dimensions,
     records.purchase_history,
 }
 
