@@ -5,7 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.events import EVENT_COLUMNS, alert_documents, parse_log
+from tallyhouse.functions.json_values import as_object
+from tallyhouse.operators.events import (
+    EVENT_COLUMNS,
+    alert_documents,
+    parse_log,
+    with_details_as_text,
+)
 from tallyhouse.operators.keys import highest_keys
 from tallyhouse.operators.merge import unseen
 from tallyhouse.operators.stock import low_stock
@@ -60,6 +66,24 @@ def ingest_log_files(store: Store, path: str, arrays: bool = False) -> Snapshot:
     return draft
 
 
+def stored_log(state: Snapshot) -> DataFrame:
+    """Everything loaded, by log_id: the ``parsed`` documents, and the rest as ``raw_text``."""
+    fields = F.array_size(F.map_keys(as_object(F.col("details"))))
+    documents = state.read(EVENTS).select(
+        "log_id", F.lit(True).alias("parsed"), *EVENT_COLUMNS[1:], fields.alias("detail_fields")
+    )
+    others = state.read(QUARANTINE).select(
+        "log_id", F.lit(False).alias("parsed"), F.col("body").alias("raw_text")
+    )
+    return with_details_as_text(documents).unionByName(others, allowMissingColumns=True)
+
+
+def stored_lines(state: Snapshot) -> DataFrame:
+    """``stored_log`` for bare files, where only a line that became an event has an event_id."""
+    numbered = stored_log(state).withColumn("log_id", F.when(F.col("parsed"), F.col("log_id")))
+    return numbered.withColumnRenamed("log_id", "event_id")
+
+
 def export_alerts(
     products: DataFrame, inventory: DataFrame, raised_at: datetime, path: str
 ) -> None:

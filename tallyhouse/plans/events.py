@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import as_object
 from tallyhouse.jobs import event_log as job
 from tallyhouse.operators import events, log_analysis
 from tallyhouse.plans.common import EXTRACTED_AT, scratch_store, stored
@@ -14,17 +13,8 @@ from tallyhouse.sources.tables import open_table, open_tables
 
 def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log into an event table: each row as stored, or as quarantined."""
-    loaded = job.ingest_log(
-        scratch_store(spark, "events"), open_table(spark, data_dir, "event_log")
-    )
-    documents = loaded.read(job.EVENTS).withColumns(
-        {
-            "parsed": F.lit(True),
-            "detail_fields": F.array_size(F.map_keys(as_object(F.col("details")))),
-        }
-    )
-    others = loaded.read(job.QUARANTINE).select("log_id", F.lit(False).alias("parsed"))
-    return others.unionByName(events.with_details_as_text(documents), allowMissingColumns=True)
+    log = open_table(spark, data_dir, "event_log")
+    return job.stored_log(job.ingest_log(scratch_store(spark, "events"), log)).drop("raw_text")
 
 
 def stock_update_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,11 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def placed_lines(text: DataFrame) -> DataFrame:
-    """The lines of a batch or stream of text files as bodies, with where they were found."""
-    return text.select(
+    """The lines of a batch or stream of text files as bodies, with where they were found.
+
+    Lines of nothing but spaces and tabs only separate documents, and are skipped.
+    """
+    return text.where(F.btrim("value", F.lit(" \t")) != "").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("body"),
