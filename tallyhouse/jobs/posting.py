@@ -256,16 +256,22 @@ def _post_with_invoices(draft: Draft, requests: DataFrame, allowed: Column) -> P
     own = _returns_under_new_ids(draft, judged)
     ledger = judged.where("NOT is_return").unionByName(own.drop("sale_id"))
 
-    missed = reaching.join(marked, "sale_id", "left_anti").join(returned, "seq", "left_anti")
-    reached = reaching.join(missed, "seq", "left_anti").unionByName(own.select(*link))
-    asked = splittable(cancels.select("seq", "ts").distinct())
-    draft.append(CANCELLED_SALES, asked.join(reached.drop("ts"), "seq", "left"))
+    missed = _absent_from(returned, by_id.join(marked, "sale_id", "left_anti"))
+    reached = _absent_from(missed, reaching).unionByName(own.select(*link))
+    others = _absent_from(reached, cancels.select("seq", "ts").distinct())
+    draft.append(CANCELLED_SALES, reached.unionByName(others, allowMissingColumns=True))
     unmatched = draft.last_written(CANCELLED_SALES).where(F.isnull("sale_id"))
-    reason = F.when(names_invoice, "no standing sale of that invoice").otherwise(_missed(allowed))
+    no_invoice = F.when(names_invoice, "no standing sale of that invoice")
+    reason = no_invoice.otherwise(_why_missed(allowed))
     idle = _as_idle(cancels.join(unmatched, "seq", "left_semi"), reason)
     return _post(draft, ledger, (_PURCHASES, _SALES), idle)
 
 
+def _absent_from(found: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests without a row in ``found``, where one for a common invoice number has many."""
+    return requests.join(splittable(found.select("seq").distinct()), "seq", "left_anti")
+
+
 def _returns_under_new_ids(draft: Draft, ledger: DataFrame) -> DataFrame:
     """The returns of a batch's own sales, with the ids that those sales are about to be given."""
     sales = of_kind(ledger, SALE).where(is_accepted()).select(F.col("seq").alias("line_id"))
@@ -285,7 +291,7 @@ def _take_back(draft: Draft, cancels: DataFrame) -> list[DataFrame]:
     return in_parallel(draft.spark, [mark_sales, find_lines])
 
 
-def _missed(allowed: Column) -> Column:
+def _why_missed(allowed: Column) -> Column:
     """Why a cancellation by id reached no sale."""
     return first_reason(
         {
@@ -306,7 +312,7 @@ def _cancel(draft: Draft, cancels: DataFrame, allowed: Column) -> tuple[DataFram
     """Cancel by id. Returns the sales' lines as movements, and the requests that did nothing."""
     marked, returned = _take_back(draft, cancels.where(allowed))
     idle = cancels.join(marked, "sale_id", "left_anti").join(returned, "seq", "left_anti")
-    return returned, _as_idle(idle, _missed(allowed))
+    return returned, _as_idle(idle, _why_missed(allowed))
 
 
 def _post_cancellations(draft: Draft, cancels: DataFrame, allowed: Column) -> Posting:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKey
+from tallyhouse.operators.skew import splittable
 from tallyhouse.sources.scratch import checkpointed
 
 ACTION = "action"
@@ -93,7 +94,8 @@ def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     known = within_range(stored, batch, key).select(key)
     if known.isEmpty():
         return batch
-    return checkpointed(batch.join(known, key, "left_anti").select(*batch.columns))
+    new = batch.join(splittable(known.distinct()), key, "left_anti")
+    return checkpointed(new.select(*batch.columns))
 
 
 def consecutive_batches(rows: DataFrame, key: str, batches: int) -> Iterator[DataFrame]:
