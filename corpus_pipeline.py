@@ -37,11 +37,11 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by sharing 85% of their five-word shingles, keep the smallest id.
+    """Of documents connected by sharing 80% of their five-word shingles, keep the smallest id.
 
     Rows with a null id or without words stay, as do all rows that share a kept id.
     """
-    return drop_near_copies(docs, percent=plans.NEAR_COPY_PERCENT)
+    return drop_near_copies(docs, percent=80)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.sources.scratch import stored
-from tests.llm.support import prose, with_clashing
+from tests.llm.support import documents, prose, with_clashing
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -40,6 +40,14 @@ def test_each_stage_drops_what_it_should(stages):
     assert set(ids["packing"]) == {None, 2, 4, 8}
 
 
+def test_near_copies_go_from_a_similarity_of_80_percent(spark):
+    # Made-up texts of 100 shingles, each with a copy that is cut to its first 79, 80 or 82.
+    rows = [(shared, prose(shared, 104)) for shared in (79, 80, 82)]
+    rows += [(100 + shared, prose(shared, shared + 4)) for shared in (79, 80, 82)]
+    kept = corpus_pipeline.keep_one_near_copy(spark, documents(spark, rows), "")
+    assert rows_of(kept, "doc_id") == [(79,), (80,), (82,), (179,)]
+
+
 def test_all_stages_but_the_last_return_the_columns_of_their_input(stages):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert stages[name].dtypes == stages["input"].dtypes
