@@ -1,5 +1,7 @@
 """Suggesting products to customers."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tallyhouse.operators.stock import with_total_stock
 from tallyhouse.sources.scratch import checkpointed
 
 _PAIR = ("customer_id", "product_id")
+_HEAD_RANKS = 20_000
+_CANDIDATES_PER_TASK = 1_000_000
 
 
 def recommend_products(
@@ -30,6 +34,9 @@ def recommend_products(
     The result is the exact top of all eligible products, yet few are scored. Someone who owns n
     products of a category finds its best new ones among its first n + ``places``, and in the
     categories that they never bought from, the order is that of overall popularity.
+
+    Nearly everyone asks for the first ranks of a list, so that ``head`` is broadcast. The lists
+    share ``_HEAD_RANKS`` ranks by their buyers, which leaves few customers to any deeper rank.
     """
     # A struct keeps the products without a category together as one more category.
     shelves = products.select("product_id", F.struct("category_id").alias("shelf"), "status")
@@ -47,24 +54,45 @@ def recommend_products(
     )
     tastes = owned.groupBy("customer_id", "shelf").agg(F.count("*").alias("on_shelf"))
     everyone = (sold if customers is None else customers).select("customer_id").dropna()
-    totals = (
+    totals = checkpointed(
         tastes.unionByName(everyone, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(F.zeroifnull(F.sum("on_shelf")).alias("in_all"))
     )
-    common_taste = prior_purchases / max(owned.count(), 1)
+    purchases = max(owned.count(), 1)
+    common_taste = prior_purchases / purchases
+    share = F.floor(F.col("shelf_buyers") / purchases * _HEAD_RANKS)
+    heads = checkpointed(
+        shelf_buyers.where(share > 0).select("shelf", (share + places).alias("head"))
+    )
+
+    def with_head(rows: DataFrame, keys: list[str]) -> DataFrame:
+        if not keys:
+            return rows.withColumn("head", F.lit(_HEAD_RANKS + places))
+        return rows.join(F.broadcast(heads), keys, "left").fillna({"head": 0})
 
     def leaders(counts: DataFrame, owns: str, keys: list[str], own_taste: Column) -> DataFrame:
         ranked = running(offer, keys, [-F.col("buyers"), "product_id"], rank=position())
-        wanted = counts.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col(owns) + places)))
+        ranked = checkpointed(with_head(ranked, keys))
+        ranks = F.explode(F.sequence(F.lit(1), F.col(owns) + places))
+        wanted = with_head(counts, keys).withColumn("rank", ranks)
+        in_head, place = F.col("rank") <= F.col("head"), [*keys, "rank"]
+        first = wanted.join(F.broadcast(ranked.where(in_head).drop("head")), place)
+        beyond = wanted.where((F.col(owns) + places > F.col("head")) & ~in_head)
+        deeper = beyond.join(ranked.where(~in_head).drop("head"), place)
         weight = (F.col("buyers") * (own_taste + common_taste)).alias("weight")
-        return wanted.join(splittable(ranked), [*keys, "rank"]).select(*_PAIR, weight)
+        return first.unionByName(deeper).select(*_PAIR, weight)
 
     candidates = leaders(tastes, "on_shelf", ["shelf"], F.col("on_shelf") / F.col("shelf_buyers"))
+    # Candidates hardly repeat but compress well, so tasks are sized by rows and not by bytes.
+    most_candidates = (places + 3) * purchases + places * totals.count()
+    cores = sold.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(most_candidates / _CANDIDATES_PER_TASK))
     best = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
     return (
         candidates.union(leaders(totals, "in_all", [], F.lit(0)))
         .unionByName(owned.select(*_PAIR), allowMissingColumns=True)
+        .repartition(tasks, *_PAIR)
         .groupBy(*_PAIR)
         .agg(F.max("weight").alias("weight"), F.bool_and(F.isnotnull("weight")).alias("is_new"))
         .where("is_new")
