@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.schemas import PRICE
+from tallyhouse.sources.schemas import AMOUNT, PRICE
 
 
 def total(value: Column | str) -> Column:
@@ -24,6 +24,12 @@ def line_amount() -> Column:
     return F.coalesce("subtotal", extended_price())
 
 
+def fitting_amount() -> Column:
+    """``line_amount`` as an ``AMOUNT``, null if too large. A subtotal is never widened first."""
+    computed, given = extended_price().try_cast(AMOUNT), F.col("subtotal").try_cast(AMOUNT)
+    return F.when(F.isnull("subtotal"), computed).otherwise(given)
+
+
 def at_or_below_cost(sale_price: Column) -> Column:
     """Whether a price breaks the rule that it must exceed ``purchase_price``. Nulls never do."""
     return F.coalesce(sale_price <= F.col("purchase_price"), F.lit(False))

@@ -262,8 +262,9 @@ class Load:
             # A sale's date may have been corrected, so look for its lines by id in all months.
             known = within_range(self.draft.read(FACTS), lines, "line_id")
             new = new.join(known, "line_id", "left_anti")
+        dated = star.with_sale_month(new, self.draft.read(star.DATES.table, schemas.DIM_DATE))
         keyed, notes["fact_key"] = take_keys(
-            new, "fact_key", ["sale_month", "line_id"], notes.get("fact_key", 0)
+            dated, "fact_key", ["sale_month", "line_id"], notes.get("fact_key", 0)
         )
         facts = keyed.withColumn("added_in", F.lit(self.number)).select(
             *schemas.FACT_SALES.names, F.col("sale_month").alias(PARTITION)

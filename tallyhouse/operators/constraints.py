@@ -9,7 +9,7 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DecimalType, StringType
 
 from tallyhouse.functions.text import first_reason, is_blank
 from tallyhouse.operators.skew import splittable
@@ -81,6 +81,9 @@ class MaxDigits(RowRule):
     digits: int
 
     def is_broken(self, rows: DataFrame) -> Column:
+        held = rows.schema[self.column].dataType
+        if isinstance(held, DecimalType) and held.precision - held.scale <= self.digits:
+            return F.lit(False)
         limit = 10**self.digits
         return (F.col(self.column) >= limit) | (F.col(self.column) <= -limit)
 

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_name
-from tallyhouse.functions.money import line_amount
+from tallyhouse.functions.money import fitting_amount, line_amount
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.catalog import is_active, with_category_name
 from tallyhouse.operators.constraints import MaxDigits, MaxLength, NotNull, RowRule, screen
 from tallyhouse.operators.keys import assign_keys, take_keys
 from tallyhouse.operators.merge import ACTION, INSERTED, upsert
 from tallyhouse.operators.sales import standing_sales
-from tallyhouse.operators.skew import splittable
+from tallyhouse.operators.skew import broadcast_if_small, splittable
 from tallyhouse.sources.schemas import AMOUNT, REVENUE
 
 SUMMARY_KEY = ("product_name", "category", "year", "month_name")
@@ -92,6 +92,11 @@ def sale_month() -> Column:
     return F.format_string("%04d-%02d", F.year("date"), F.month("date")).alias("sale_month")
 
 
+def with_sale_month(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The facts with the ``sale_month`` of their day. The calendar bounds the number of days."""
+    return facts.join(F.broadcast(dim_date.select("date_key", sale_month())), "date_key")
+
+
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The active products as the dimension describes them."""
     return with_category_name(products.where(is_active()), categories).select(
@@ -123,6 +128,12 @@ def merge_dimension(
     return merged.where(~is_new).union(new), last_key
 
 
+def _key_lookup(star: Star, dimension: Dimension) -> DataFrame:
+    """Only the two keys of a dimension, ready to be joined to a much larger table."""
+    keys = getattr(star, dimension.table).select(dimension.key, dimension.natural_key)
+    return F.broadcast(keys) if dimension is DATES else broadcast_if_small(keys)
+
+
 def fact_rows(star: Star, headers: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of standing sales under their dimension keys: the loadable and the rejected.
 
@@ -130,18 +141,19 @@ def fact_rows(star: Star, headers: DataFrame, lines: DataFrame) -> tuple[DataFra
     For the loadable lines, days and customers are looked up per sale, before the sales fan out. The
     few rejected ones come first in their joins instead, which leaves the later ones nothing to do.
     """
-    sound, faulty = screen(lines.withColumn("amount", line_amount()), FACT_RULES)
+    sound, unfit = screen(lines.withColumn("amount", fitting_amount()), FACT_RULES)
+    # Only a rejected line needs its amount at full width, to tell the missing from the oversized.
+    _, faulty = screen(unfit.drop("reason").withColumn("amount", line_amount()), FACT_RULES)
     sales = standing_sales(headers)
     keyed_sales = (
-        sales.join(star.dim_date, F.to_date("sold_at") == F.col("date"))
-        .join(star.dim_customer, "customer_id")
-        .select("sale_id", "date_key", "customer_key", sale_month())
+        sales.join(_key_lookup(star, DATES), F.to_date("sold_at") == F.col("date"))
+        .join(_key_lookup(star, CUSTOMERS), "customer_id")
+        .select("sale_id", "date_key", "customer_key")
     )
     loadable = (
         sound.join(keyed_sales, "sale_id")
-        .join(star.dim_product, "product_id")
-        .withColumn("amount", F.col("amount").try_cast(AMOUNT))
-        .select(*FACT_VALUES, "sale_id", "line_id", "sale_month")
+        .join(_key_lookup(star, PRODUCTS), "product_id")
+        .select(*FACT_VALUES, "sale_id", "line_id")
     )
     rejected = (
         faulty.join(sales, "sale_id")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintViolation
 from tallyhouse.jobs import warehouse
 from tallyhouse.jobs.warehouse import COUNTS, FACTS, SUMMARY, Sources, load_warehouse, read_star
-from tallyhouse.operators import star
+from tallyhouse.operators import skew, star
 from tallyhouse.operators.cancellations import mark_cancelled
 from tallyhouse.sources.schemas import STAR
 from tests import shop
 from tests.shop import request, requests
+from tests.shuffles import LARGE_TABLES, shuffle_keys
 from tests.support import at, rows_of, table
 
 
@@ -198,3 +199,32 @@ def test_keys_are_distinct_positive_stable_and_above_the_earlier_ones(store, sou
         assert old == first[name]
         assert len({row[0] for row in old}) == len(old) and old[0][0] > 0
         assert new[0] == old[-1][0] + 1
+
+
+def test_lines_are_shuffled_by_product_only_if_the_products_are_many(
+    store, sources, settings, monkeypatch
+):
+    loaded = read_star(warehouse.load_dimensions(store, sources.dimension_rows()))
+    settings(LARGE_TABLES)
+    few, _ = star.fact_rows(loaded, sources.sale_headers, sources.sale_details)
+    monkeypatch.setattr(skew, "_BROADCAST_BYTES", 0)
+    many, _ = star.fact_rows(loaded, sources.sale_headers, sources.sale_details)
+
+    assert shuffle_keys(few, "line_id") == [{"sale_id"}]
+    assert shuffle_keys(many, "line_id") == [{"sale_id"}, {"product_id"}]
+    assert shuffle_keys(many, "sale_month") == []
+    assert rows_of(many) == rows_of(few)
+
+
+def test_amounts_load_up_to_the_last_cent_of_ten_digits(spark, store, sources):
+    loaded = read_star(warehouse.load_dimensions(store, sources.dimension_rows()))
+    sizes = [(1000001, "9999.99"), (-1000001, "9999.99"), (10**6, "10000"), (-(10**6), "10000")]
+    rows = [(n, 1, 1, 1, quantity, D(price), None) for n, (quantity, price) in enumerate(sizes)]
+    lines = table(spark, "sale_details", rows)
+    loadable, rejected = star.fact_rows(loaded, sources.sale_headers, lines)
+
+    assert rows_of(loadable, "line_id", "amount") == [
+        (0, D("9999999999.99")),
+        (1, D("-9999999999.99")),
+    ]
+    assert rows_of(rejected, "line_id", "reason") == [(n, "PRECISION amount") for n in (2, 3)]
