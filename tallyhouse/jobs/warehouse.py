@@ -27,9 +27,11 @@ from tallyhouse.operators.keys import take_keys
 from tallyhouse.operators.merge import ACTION, INSERTED, KEPT, apply_changes, within_range
 from tallyhouse.operators.pricing import apply_product_updates
 from tallyhouse.operators.sales import recorded_before
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.operators.star import Dimension, Star
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import schemas
+from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.store import PARTITION, Draft, Snapshot, Store
 from tallyhouse.sources.tables import open_tables, small_frame
 from tallyhouse.vocabulary import CANCELLED
@@ -182,8 +184,9 @@ class Load:
         if FACTS not in self.draft:
             return
         stored = read_star(self.draft)
-        cancelled = headers.where(F.col("status") == CANCELLED).select("sale_id")
-        nearby = within_range(stored.fact_sales, cancelled, "sale_id")
+        sale_ids = checkpointed(headers.where(F.col("status") == CANCELLED).select("sale_id"))
+        cancelled = broadcast_if_small(sale_ids)
+        nearby = within_range(stored.fact_sales, sale_ids, "sale_id")
         days = nearby.join(cancelled, "sale_id", "left_semi").select("date_key").distinct()
         if months := _months(days.join(stored.dim_date, "date_key")):
             removed = self.draft.rewrite(

@@ -234,14 +234,16 @@ def dimension_listing(star: Star) -> DataFrame:
     return stacked.orderBy("dimension", "position")
 
 
-def described_facts(star: Star) -> DataFrame:
-    """Every fact with the columns of its three dimension rows; the day is ``sale_date``."""
-    return (
-        star.fact_sales.join(star.dim_date.drop("added_in"), "date_key")
-        .join(star.dim_product.drop("added_in"), "product_key")
-        .join(star.dim_customer.drop("added_in"), "customer_key")
-        .withColumnRenamed("date", "sale_date")
-    )
+def described_facts(star: Star, keys_only: bool = False) -> DataFrame:
+    """Every fact with the columns of its three dimension rows; the day is ``sale_date``.
+
+    With ``keys_only``, it gains just its day, product_id and customer_id.
+    """
+    facts = star.fact_sales
+    for each in DIMENSIONS:
+        rows = _key_lookup(star, each) if keys_only else getattr(star, each.table).drop("added_in")
+        facts = facts.join(rows, each.key)
+    return facts.withColumnRenamed("date", "sale_date")
 
 
 def sales_detail(star: Star) -> DataFrame:
@@ -256,8 +258,10 @@ def sales_detail(star: Star) -> DataFrame:
 def reconcile(stored: Star, source: Star) -> DataFrame:
     """The fact values that one warehouse holds less often (MISSING) or more often than another."""
     values = ["sale_date", "product_id", "customer_id", "quantity", "amount"]
-    stored_facts = described_facts(stored).select(*values, F.lit(True).alias("stored"))
-    source_facts = described_facts(source).select(*values, F.lit(False))
+    stored_facts, source_facts = (
+        described_facts(side, keys_only=True).select(*values, F.lit(is_stored).alias("stored"))
+        for side, is_stored in ((stored, True), (source, False))
+    )
     lost = F.col("stored_count") < F.col("source_count")
     return (
         stored_facts.union(source_facts)

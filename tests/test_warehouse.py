@@ -228,3 +228,15 @@ def test_amounts_load_up_to_the_last_cent_of_ten_digits(spark, store, sources):
         (1, D("-9999999999.99")),
     ]
     assert rows_of(rejected, "line_id", "reason") == [(n, "PRECISION amount") for n in (2, 3)]
+
+
+def test_reconciling_shuffles_the_facts_only_to_count_them(spark, store, sources, settings):
+    before = read_star(load_warehouse(store, sources, "line", refresh=False))
+    cancelled = mark_cancelled(sources.sale_headers, requests(spark, request("CANCEL", sale_id=4)))
+    later = replace(sources, sale_headers=cancelled)
+    after = read_star(load_warehouse(store, later, "line", refresh=False))
+    settings(LARGE_TABLES)
+    differences = star.reconcile(before, after)
+
+    assert len(shuffle_keys(differences, "amount")) == 1
+    assert rows_of(differences, "amount", "problem") == [(D("30.15"), "SURPLUS")]
