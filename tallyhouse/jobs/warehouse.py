@@ -260,7 +260,9 @@ class Load:
         notes = self.draft.notes
         if FACTS in self.draft and match == "value":
             offered = _months(star.date_rows(headers))
-            new = star.with_new_values(new, self.draft.read(FACTS, partitions=offered))
+            stored = self.draft.read(FACTS, partitions=offered)
+            # Numbering reads its rows twice, which would repeat the comparison.
+            new = checkpointed(star.with_new_values(new, stored))
         elif FACTS in self.draft:
             # A sale's date may have been corrected, so look for its lines by id in all months.
             known = within_range(self.draft.read(FACTS), lines, "line_id")

@@ -14,7 +14,7 @@ from tallyhouse.operators.constraints import MaxDigits, MaxLength, NotNull, RowR
 from tallyhouse.operators.keys import assign_keys, take_keys
 from tallyhouse.operators.merge import ACTION, INSERTED, upsert
 from tallyhouse.operators.sales import standing_sales
-from tallyhouse.operators.skew import broadcast_if_small, splittable
+from tallyhouse.operators.skew import broadcast_if_small, find_slicing
 from tallyhouse.sources.schemas import AMOUNT, REVENUE
 
 SUMMARY_KEY = ("product_name", "category", "year", "month_name")
@@ -177,10 +177,15 @@ def unmatched_keys(star: Star) -> DataFrame:
 def with_new_values(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates whose day, product, customer, quantity and amount no stored fact has.
 
-    Equal candidates all stay.
+    Equal candidates all stay. Stored facts seldom repeat and a repeat changes nothing, so only the
+    values that are too frequent for one task are made distinct first.
     """
-    known = stored.select(*FACT_VALUES).distinct()
-    return candidates.join(splittable(known), FACT_VALUES, "left_anti")
+    known = stored.select(*FACT_VALUES)
+    if frequent := find_slicing(known, FACT_VALUES, []):
+        known = known.where(~frequent.applies).union(known.where(frequent.applies).distinct())
+    # The join sorts by these in turn, which is quickest if the first has many different values.
+    keys = ["customer_key", *(name for name in FACT_VALUES if name != "customer_key")]
+    return candidates.join(known, keys, "left_anti").select(*candidates.columns)
 
 
 def add_up_summaries(rows: DataFrame) -> DataFrame:

@@ -240,3 +240,20 @@ def test_reconciling_shuffles_the_facts_only_to_count_them(spark, store, sources
 
     assert len(shuffle_keys(differences, "amount")) == 1
     assert rows_of(differences, "amount", "problem") == [(D("30.15"), "SURPLUS")]
+
+
+def facts_of(spark, count: int, value: str):
+    return spark.range(count).selectExpr(*(f"{value} AS {name}" for name in star.FACT_VALUES))
+
+
+def test_stored_facts_are_shuffled_once_to_find_the_new_values(spark, settings):
+    settings(LARGE_TABLES)
+    new = star.with_new_values(facts_of(spark, 8, "id DIV 2"), facts_of(spark, 5, "id DIV 2"))
+    assert len(shuffle_keys(new, "amount")) == 2
+    assert rows_of(new, "amount") == [(3,), (3,)]
+
+
+def test_a_very_frequent_stored_value_is_skipped_like_the_others(spark, tiny_slices):
+    stored = facts_of(spark, 500, "greatest(id - 497, 0)")
+    new = star.with_new_values(facts_of(spark, 8, "id DIV 2"), stored)
+    assert rows_of(new, "amount") == [(3,), (3,)]
