@@ -16,6 +16,7 @@ from tallyhouse.operators.merge import ACTION, INSERTED, upsert
 from tallyhouse.operators.sales import standing_sales
 from tallyhouse.operators.skew import broadcast_if_small, find_slicing
 from tallyhouse.sources.schemas import AMOUNT, REVENUE
+from tallyhouse.sources.scratch import checkpointed
 
 SUMMARY_KEY = ("product_name", "category", "year", "month_name")
 FACT_VALUES = ["date_key", "product_key", "customer_key", "quantity", "amount"]
@@ -122,7 +123,9 @@ def merge_dimension(
     Nothing is deleted and no key changes. New rows are numbered on from ``above``.
     """
     fixed = {dimension.key: F.lit(None).cast("long"), "added_in": F.lit(load)}
-    merged = upsert(stored, rows.withColumns(fixed), [dimension.natural_key], fixed, check=False)
+    merged = checkpointed(
+        upsert(stored, rows.withColumns(fixed), [dimension.natural_key], fixed, check=False)
+    )
     is_new = F.col(ACTION) == INSERTED
     new, last_key = take_keys(merged.where(is_new), dimension.key, [dimension.natural_key], above)
     return merged.where(~is_new).union(new), last_key
@@ -167,11 +170,13 @@ def fact_rows(star: Star, headers: DataFrame, lines: DataFrame) -> tuple[DataFra
 def unmatched_keys(star: Star) -> DataFrame:
     """The (dimension, key) pairs that facts use but the dimensions lack."""
 
-    def keys(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
-        return rows.unpivot([], [each.key for each in dimensions], "dimension", "key")
+    def lacking(dimension: Dimension) -> DataFrame:
+        used = star.fact_sales.select(dimension.key).distinct()
+        return used.join(getattr(star, dimension.table), dimension.key, "left_anti").select(
+            F.lit(dimension.key).alias("dimension"), F.col(dimension.key).alias("key")
+        )
 
-    known = reduce(DataFrame.union, (keys(getattr(star, each.table), each) for each in DIMENSIONS))
-    return keys(star.fact_sales, *DIMENSIONS).distinct().join(known, known.columns, "left_anti")
+    return reduce(DataFrame.union, map(lacking, DIMENSIONS))
 
 
 def with_new_values(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -257,3 +257,22 @@ def test_a_very_frequent_stored_value_is_skipped_like_the_others(spark, tiny_sli
     stored = facts_of(spark, 500, "greatest(id - 497, 0)")
     new = star.with_new_values(facts_of(spark, 8, "id DIV 2"), stored)
     assert rows_of(new, "amount") == [(3,), (3,)]
+
+
+def test_the_rows_of_a_dimension_are_computed_once(spark, store):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    # Customers made up for the test.
+    rows = spark.range(9).selectExpr("id customer_id", "'Eva' full_name", "'03' identification")
+    stored = read_star(store.latest()).dim_customer
+    first, last_key = star.merge_dimension(star.CUSTOMERS, stored, rows.where("id < 4"), 0, 1)
+    offered = rows.mapInArrow(counted, rows.schema)
+    merged, _ = star.merge_dimension(star.CUSTOMERS, first.drop("action"), offered, last_key, 2)
+
+    assert rows_of(merged, "customer_key", "customer_id") == [(n + 1, n) for n in range(9)]
+    assert computed.value == 9
