@@ -204,14 +204,31 @@ def add_up_summaries(rows: DataFrame) -> DataFrame:
 def monthly_sales_summary(star: Star) -> DataFrame:
     """Units and revenue by product name, category and month, under today's names.
 
-    Facts shrink to a row per product and month before they meet the products.
+    Facts shrink to a row per product and month before they meet the products. Those rows are final,
+    except for products that share their name and category.
     """
+    days = star.dim_date.withColumn("period", F.col("year") * 12 + F.col("month"))
+    months = F.broadcast(days.select("period", "year", "month_name").distinct())
     per_product = (
-        star.fact_sales.join(star.dim_date, "date_key")
-        .groupBy("product_key", "year", "month_name")
-        .agg(F.sum("quantity").alias("total_units"), F.sum("amount").alias("total_revenue"))
+        star.fact_sales.join(F.broadcast(days.select("date_key", "period")), "date_key")
+        .groupBy("product_key", "period")
+        .agg(
+            F.sum("quantity").alias("total_units"),
+            F.sum("amount").cast(REVENUE).alias("total_revenue"),
+        )
+    )
+    unique = (
+        star.dim_product.groupBy("product_name", "category")
+        .agg(F.min("product_key").alias("product_key"), F.count("*").alias("products"))
+        .where("products = 1")
     )
-    return add_up_summaries(per_product.join(star.dim_product, "product_key"))
+    namesakes = star.dim_product.join(unique, "product_key", "left_anti")
+
+    def totals_of(products: DataFrame) -> DataFrame:
+        named = per_product.join(products, "product_key").join(months, "period")
+        return named.select(*SUMMARY_KEY, "total_units", "total_revenue")
+
+    return totals_of(unique).union(add_up_summaries(totals_of(namesakes)))
 
 
 def monthly_sales_report(summary: DataFrame) -> DataFrame:

@@ -276,3 +276,26 @@ def test_the_rows_of_a_dimension_are_computed_once(spark, store):
 
     assert rows_of(merged, "customer_key", "customer_id") == [(n + 1, n) for n in range(9)]
     assert computed.value == 9
+
+
+def test_only_namesakes_are_added_up_again_in_the_summary(store, sources, monkeypatch):
+    regrouped, add_up_summaries = [], star.add_up_summaries
+
+    def watched(rows):
+        regrouped.extend(rows_of(rows, "product_name"))
+        return add_up_summaries(rows)
+
+    monkeypatch.setattr(star, "add_up_summaries", watched)
+    more = plus(
+        sources,
+        products=[(7, *shop.TABLES["products"][0][1:])],
+        sale_details=[(7, 1, 7, 1, 2, D("100.00"), None)],
+    )
+    summary = load_warehouse(store, more).read(SUMMARY)
+
+    assert rows_of(summary, "product_name", "total_units", "total_revenue") == [
+        ("Cable", 3, D("30.15")),
+        ("Laptop", 3, D("1400.00")),
+        ("Mouse", 4, D("80.00")),
+    ]
+    assert regrouped == [("Laptop",)] * 2
