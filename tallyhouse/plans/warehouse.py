@@ -165,14 +165,14 @@ def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after loading the sales in two stages, matching by value."""
     loaded = _facts_by_value(spark, Sources.from_extract(spark, data_dir))
-    return star.described_facts(loaded).select("fact_key", *FACT_REPORT)
+    return star.described_facts(loaded, keys_only=True).select("fact_key", *FACT_REPORT)
 
 
 def load_fact_sales_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after two stages matching by line, the second with the pending cancellations."""
     requests = open_table(spark, data_dir, "stock_requests")
     loaded = _facts_by_line(spark, Sources.from_extract(spark, data_dir), requests)
-    return star.described_facts(loaded).select("line_id", *FACT_REPORT)
+    return star.described_facts(loaded, keys_only=True).select("line_id", *FACT_REPORT)
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

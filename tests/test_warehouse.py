@@ -11,6 +11,7 @@ from tallyhouse.jobs import warehouse
 from tallyhouse.jobs.warehouse import COUNTS, FACTS, SUMMARY, Sources, load_warehouse, read_star
 from tallyhouse.operators import skew, star
 from tallyhouse.operators.cancellations import mark_cancelled
+from tallyhouse.plans.warehouse import load_fact_sales
 from tallyhouse.sources.schemas import STAR
 from tests import shop
 from tests.shop import request, requests
@@ -299,3 +300,10 @@ def test_only_namesakes_are_added_up_again_in_the_summary(store, sources, monkey
         ("Mouse", 4, D("80.00")),
     ]
     assert regrouped == [("Laptop",)] * 2
+
+
+def test_loaded_facts_find_their_source_ids_without_a_shuffle(spark, shop_dir, settings):
+    settings(LARGE_TABLES)
+    facts = load_fact_sales(spark, shop_dir)
+    assert shuffle_keys(facts, "fact_key") == []
+    assert rows_of(facts, "fact_key") == [(1,), (2,), (3,), (4,)]
