run_etl_incremental: share each pass among the steps of a load

Symptom: Every warehouse load read its sources again for the quarantine and for the list of months, and read the new facts three times to verify their keys.
Evidence: At 10 times sf0.1, three loads scanned sale_details 6 times, sale_headers 12 times and the facts 15 times; the quarantine alone took 32 stages and 72 MB of shuffle.
Fix: Loadable and rejected lines go through the same joins and part afterwards, each dimension's source rows are computed once and also give the months, and one scan verifies all three keys.
Effect: at 1 GB of input CPU 1884 -> 1636 s, shuffle 7.41 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.76 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 7123 -> 6527 s, shuffle 59.01 -> 55.92 GB, spill 0.37 -> 0.18 GB, read 31.97 -> 22.17 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 1277 -> 942 MB; with hot keys, at 1 GB of input CPU 1694 -> 1943 s, shuffle 7.05 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.69 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 643 -> 677 MB.

@@ -122,10 +122,10 @@ def load_warehouse(
     if match not in ("value", "line"):
         raise ValueError(f"match is 'value' or 'line', not {match!r}")
     with _load(warehouse) as load:
-        load.dimensions(sources.dimension_rows())
+        offered = load.dimensions(sources.dimension_rows())
         if match == "line":
             load.remove_cancelled(sources.sale_headers)
-        load.facts(sources.sale_headers, sources.sale_details, match)
+        load.facts(sources.sale_headers, sources.sale_details, match, offered[star.DATES])
         if strict:
             load.require_no_rejections()
         if approve:
@@ -175,9 +175,10 @@ class Load:
         self.counts: dict[str, dict] = {}
         self._rejected: dict[str, DataFrame] = {}
 
-    def dimensions(self, rows: Mapping[Dimension, DataFrame]) -> None:
-        """Merge source rows into their dimensions, side by side."""
-        in_parallel(self.draft.spark, [partial(self._dimension, *each) for each in rows.items()])
+    def dimensions(self, rows: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
+        """Merge source rows into their dimensions, side by side. Returns them, checkpointed."""
+        merges = [partial(self._dimension, *each) for each in rows.items()]
+        return dict(zip(rows, in_parallel(self.draft.spark, merges), strict=True))
 
     def remove_cancelled(self, headers: DataFrame) -> None:
         """Drop the stored facts of cancelled sales, rewriting only the months that have any."""
@@ -194,12 +195,17 @@ class Load:
             )
             self._count(FACTS, rows_removed=removed)
 
-    def facts(self, headers: DataFrame, lines: DataFrame, match: Match) -> None:
-        """Append the new facts, and quarantine everything that the load has rejected."""
-        loadable, rejected = star.fact_rows(read_star(self.draft), headers, lines)
+    def facts(
+        self, headers: DataFrame, lines: DataFrame, match: Match, days: DataFrame | None = None
+    ) -> None:
+        """Append the new facts, and quarantine everything that the load has rejected.
+
+        Given the ``days`` of the headers, matching by value reads only their months' facts.
+        """
+        not_stored = partial(self._not_stored, lines=lines, match=match, days=days)
+        new, rejected = star.fact_rows(read_star(self.draft), headers, lines, not_stored)
         self._reject(FACTS, rejected, "line_id")
-        add = partial(self._add_facts, loadable, headers, lines, match)
-        in_parallel(self.draft.spark, [add, self.quarantine])
+        in_parallel(self.draft.spark, [partial(self._add_facts, new), self.quarantine])
 
     def summary(self) -> None:
         """Rebuild the summary from all facts."""
@@ -237,10 +243,11 @@ class Load:
             rows.append([row.get(column) for column in schemas.LOAD_COUNTS.names])
         self.draft.append(COUNTS, small_frame(self.draft.spark, rows, schemas.LOAD_COUNTS))
 
-    def _dimension(self, dimension: Dimension, rows: DataFrame) -> None:
+    def _dimension(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
         table, notes = dimension.table, self.draft.notes
+        rows = offered = checkpointed(rows)
         if dimension.rules:
-            rows, rejected = screen(rows, dimension.rules)
+            rows, rejected = screen(offered, dimension.rules)
             self._reject(table, rejected, dimension.natural_key)
         stored = self.draft.read(table, schemas.STAR[table])
         merged, notes[dimension.key] = star.merge_dimension(
@@ -253,20 +260,25 @@ class Load:
             table, merged.observe(tally, F.count_if(counted).alias("rows_written")).drop(ACTION)
         )
         self._count(table, **tally.get)
+        return offered
 
-    def _add_facts(
-        self, new: DataFrame, headers: DataFrame, lines: DataFrame, match: Match
-    ) -> None:
-        notes = self.draft.notes
+    def _not_stored(
+        self, keyed: DataFrame, lines: DataFrame, match: Match, days: DataFrame | None
+    ) -> DataFrame:
+        """The new lines and all unfit ones, computed once for the numbering and the quarantine."""
         if FACTS in self.draft and match == "value":
-            offered = _months(star.date_rows(headers))
-            stored = self.draft.read(FACTS, partitions=offered)
-            # Numbering reads its rows twice, which would repeat the comparison.
-            new = checkpointed(star.with_new_values(new, stored))
+            stored = self.draft.read(FACTS, partitions=None if days is None else _months(days))
+            # No fact has the quantity and amount of an unfit line.
+            keyed = star.with_new_values(keyed, stored)
         elif FACTS in self.draft:
             # A sale's date may have been corrected, so look for its lines by id in all months.
             known = within_range(self.draft.read(FACTS), lines, "line_id")
-            new = new.join(known, "line_id", "left_anti")
+            is_stored = (keyed.line_id == known.line_id) & F.isnull(star.UNFIT)
+            keyed = keyed.join(known, is_stored, "left_anti")
+        return checkpointed(keyed)
+
+    def _add_facts(self, new: DataFrame) -> None:
+        notes = self.draft.notes
         dated = star.with_sale_month(new, self.draft.read(star.DATES.table, schemas.DIM_DATE))
         keyed, notes["fact_key"] = take_keys(
             dated, "fact_key", ["sale_month", "line_id"], notes.get("fact_key", 0)

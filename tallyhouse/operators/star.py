@@ -1,7 +1,9 @@
 """The sales star schema: three dimensions, a fact per sale line, and a monthly summary."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from tallyhouse.sources.scratch import checkpointed
 
 SUMMARY_KEY = ("product_name", "category", "year", "month_name")
 FACT_VALUES = ["date_key", "product_key", "customer_key", "quantity", "amount"]
+UNFIT = "unfit"
 
 
 @dataclass(frozen=True)
@@ -137,46 +140,52 @@ def _key_lookup(star: Star, dimension: Dimension) -> DataFrame:
     return F.broadcast(keys) if dimension is DATES else broadcast_if_small(keys)
 
 
-def fact_rows(star: Star, headers: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fact_rows(
+    star: Star,
+    headers: DataFrame,
+    lines: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> tuple[DataFrame, DataFrame]:
     """The lines of standing sales under their dimension keys: the loadable and the rejected.
 
     A line whose product or customer is not in its dimension is neither; it waits for a later load.
-    For the loadable lines, days and customers are looked up per sale, before the sales fan out. The
-    few rejected ones come first in their joins instead, which leaves the later ones nothing to do.
+    Days and customers are looked up per sale, before the sales fan out.
+
+    Both kinds share their joins and then pass through ``keep``, where a caller can drop loadable
+    lines and checkpoint the rest. There, only a line to be rejected has a value in ``UNFIT``.
     """
-    sound, unfit = screen(lines.withColumn("amount", fitting_amount()), FACT_RULES)
-    # Only a rejected line needs its amount at full width, to tell the missing from the oversized.
-    _, faulty = screen(unfit.drop("reason").withColumn("amount", line_amount()), FACT_RULES)
-    sales = standing_sales(headers)
+    priced = lines.withColumn("amount", fitting_amount())
+    is_unfit = reduce(or_, (rule.is_broken(priced) for rule in FACT_RULES))
     keyed_sales = (
-        sales.join(_key_lookup(star, DATES), F.to_date("sold_at") == F.col("date"))
+        standing_sales(headers)
+        .join(_key_lookup(star, DATES), F.to_date("sold_at") == F.col("date"), "left")
         .join(_key_lookup(star, CUSTOMERS), "customer_id")
         .select("sale_id", "date_key", "customer_key")
     )
-    loadable = (
-        sound.join(keyed_sales, "sale_id")
+    keyed = keep(
+        priced.withColumn(UNFIT, F.when(is_unfit, F.struct(*lines.columns)))
+        .join(keyed_sales, "sale_id")
         .join(_key_lookup(star, PRODUCTS), "product_id")
-        .select(*FACT_VALUES, "sale_id", "line_id")
-    )
-    rejected = (
-        faulty.join(sales, "sale_id")
-        .join(star.dim_customer, "customer_id")
-        .join(star.dim_product, "product_id")
-        .select(*faulty.columns)
+        .select(*FACT_VALUES, "sale_id", "line_id", UNFIT)
     )
+    loadable = keyed.where(F.isnull(UNFIT) & F.isnotnull("date_key")).drop(UNFIT)
+    unfit = keyed.where(F.isnotnull(UNFIT)).select(f"{UNFIT}.*")
+    # Only a rejected line needs its amount at full width, to tell the missing from the oversized.
+    _, rejected = screen(unfit.withColumn("amount", line_amount()), FACT_RULES)
     return loadable, rejected
 
 
 def unmatched_keys(star: Star) -> DataFrame:
-    """The (dimension, key) pairs that facts use but the dimensions lack."""
-
-    def lacking(dimension: Dimension) -> DataFrame:
-        used = star.fact_sales.select(dimension.key).distinct()
-        return used.join(getattr(star, dimension.table), dimension.key, "left_anti").select(
-            F.lit(dimension.key).alias("dimension"), F.col(dimension.key).alias("key")
-        )
-
-    return reduce(DataFrame.union, map(lacking, DIMENSIONS))
+    """The (dimension, key) pairs that facts use but the dimensions lack, from one scan of each."""
+    names = [dimension.key for dimension in DIMENSIONS]
+    stacked = star.fact_sales.select(F.posexplode(F.array(*names)).alias("place", "key"))
+    used = stacked.select("key", "place").distinct()
+    known = (
+        getattr(star, each.table).select(F.col(each.key).alias("key"), F.lit(place).alias("place"))
+        for place, each in enumerate(DIMENSIONS)
+    )
+    lacking = used.join(reduce(DataFrame.union, known), used.columns, "left_anti")
+    return lacking.select(F.lit(names)[F.col("place")].alias("dimension"), "key")
 
 
 def with_new_values(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -14,6 +15,9 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from tallyhouse.sources.schemas import EXTRACT
 from tallyhouse.sources.tables import small_frame, table_path
 
+# Keeps Spark from cutting the paths in its plans short.
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": 2000}
+
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A table of the extract, from whole tuples or from dicts that leave the null columns out."""
@@ -42,8 +46,11 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 @contextmanager
-def recorded_plans() -> Iterator[list[str]]:
-    """Gathers the physical plan of every frame that is written or checkpointed meanwhile."""
+def recorded_plans(*actions: str) -> Iterator[list[str]]:
+    """Gathers the physical plan of every frame that is written or checkpointed meanwhile.
+
+    ``actions`` names further DataFrame methods to watch.
+    """
     plans, write, checkpoint = [], DataFrameWriter.parquet, ClassicDataFrame.checkpoint
 
     def recording(action, frame_of):
@@ -56,9 +63,17 @@ def recorded_plans() -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", recording(write, lambda writer: writer._df))
         patch.setattr(ClassicDataFrame, "checkpoint", recording(checkpoint, lambda frame: frame))
+        for name in actions:
+            watched = recording(getattr(ClassicDataFrame, name), lambda frame: frame)
+            patch.setattr(ClassicDataFrame, name, watched)
         yield plans
 
 
+def scans_of(name: str, plans: list[str]) -> int:
+    """How often the plans scan files of a table, in an extract or in a state folder."""
+    return len(re.findall(rf"FileScan.*/{name}(?:\.parquet|-\w+-m\d)", "\n".join(plans)))
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     """Compare a DataFrame with the result of a DuckDB statement."""
     assert_same_rows(frame.toArrow(), run_sql(statement, folder))

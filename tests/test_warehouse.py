@@ -1,5 +1,6 @@
 """Loading the warehouse of the small shop."""
 
+import json
 from dataclasses import replace
 from decimal import Decimal as D
 
@@ -16,7 +17,7 @@ from tallyhouse.sources.schemas import STAR
 from tests import shop
 from tests.shop import request, requests
 from tests.shuffles import LARGE_TABLES, shuffle_keys
-from tests.support import at, rows_of, table
+from tests.support import WHOLE_PATHS, at, physical_plan, recorded_plans, rows_of, scans_of, table
 
 
 @pytest.fixture
@@ -307,3 +308,48 @@ def test_loaded_facts_find_their_source_ids_without_a_shuffle(spark, shop_dir, s
     facts = load_fact_sales(spark, shop_dir)
     assert shuffle_keys(facts, "fact_key") == []
     assert rows_of(facts, "fact_key") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_load_reads_the_headers_twice_and_every_other_source_once(store, sources, settings):
+    settings(WHOLE_PATHS)
+    expected = dict(categories=1, products=1, customers=1, sale_headers=2, sale_details=1)
+    for _ in range(2):
+        with recorded_plans("collect", "count") as plans:
+            state = load_warehouse(store, sources, refresh=False)
+        assert {name: scans_of(name, plans) for name in expected} == expected
+    assert scans_of(FACTS, [physical_plan(star.unmatched_keys(read_star(state)))]) == 1
+
+
+def test_null_and_unknown_keys_are_reported_once_under_their_own_dimension(spark):
+    dimensions = (spark.range(n, n + 1).toDF(each.key) for n, each in enumerate(star.DIMENSIONS))
+    facts = spark.range(4).selectExpr(
+        "nullif(id * 0, id) AS date_key", "1L AS product_key", "id % 2 + 1 AS customer_key"
+    )
+    lacking = star.unmatched_keys(star.Star(*dimensions, facts))
+    assert rows_of(lacking) == [("customer_key", 1), ("date_key", None)]
+
+
+@pytest.mark.parametrize("match", ["value", "line"])
+def test_odd_lines_are_quarantined_even_under_a_stored_id(store, sources, match):
+    load_warehouse(store, sources, match, refresh=False)
+    stored_id = (1, 1, 1, None, None, D("1200.00"), D("1200.00"))
+    oversized = (7, 1, 1, 1, 10**9, D("20.00"), None)
+    orphans = [(8, *ids, 1, None, None, None) for ids in ((None, 1), (1, None), (3, 1), (1, 4))]
+    sound = (9, 1, 6, 1, 1, D("100.00"), None)
+    odd = plus(sources, sale_details=[stored_id, stored_id, oversized, *orphans, sound, sound])
+    state = load_warehouse(store, odd, match, refresh=False)
+
+    assert rows_of(state.read(FACTS).where("added_in = 2"), "line_id") == [(9,), (9,)]
+    *copies, last = rows_of(state.read(warehouse.QUARANTINE), "row_id", "reason", "row")
+    assert [row[:2] for row in copies] == [(1, "NOT_NULL quantity")] * 2
+    assert last[:2] == (7, "PRECISION amount")
+    ids = dict(line_id=7, sale_id=1, product_id=1, warehouse_id=1)
+    assert json.loads(last[2]) == dict(ids, quantity=10**9, unit_price=20, amount=2 * 10**10)
+
+
+def test_on_an_unknown_day_sound_lines_wait_and_unfit_ones_are_rejected(store, sources):
+    loaded = read_star(warehouse.load_dimensions(store, sources.dimension_rows()))
+    no_days = replace(loaded, dim_date=loaded.dim_date.limit(0))
+    odd = plus(sources, sale_details=[(7, 1, 1, 1, None, None, None)])
+    loadable, rejected = star.fact_rows(no_days, odd.sale_headers, odd.sale_details)
+    assert (rows_of(loadable), rows_of(rejected, "line_id")) == ([], [(7,)])
