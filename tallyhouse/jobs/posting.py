@@ -6,7 +6,7 @@ All of it is published in one step. Requests already in the ledger are skipped,
 may or may not have gone through is simply submitted again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import extended_price
 from tallyhouse.functions.text import first_reason
 from tallyhouse.operators import cancellations
-from tallyhouse.operators.keys import assign_keys, highest_keys, take_keys
+from tallyhouse.operators.keys import highest_keys, take_keys
 from tallyhouse.operators.ledger import (
     STOCK_KEY,
     audit_differences,
@@ -244,7 +244,7 @@ def _post_with_invoices(draft: Draft, requests: DataFrame, allowed: Column) -> P
     the replay, since a refused sale is never stored.
     """
     link = schemas.CANCELLED_SALES.names
-    cancels = _not_posted(draft, of_kind(requests, CANCEL), CANCELLED_SALES)
+    cancels = _not_posted(draft, checkpointed(of_kind(requests, CANCEL)), CANCELLED_SALES)
     names_invoice = F.isnull("sale_id") & F.isnotnull("invoice_no")
     by_id, by_invoice = cancels.where(allowed).select(*link), cancels.where(names_invoice)
     taken = cancellations.sales_taken(by_invoice, by_id, draft.read("sale_headers"))
@@ -253,7 +253,8 @@ def _post_with_invoices(draft: Draft, requests: DataFrame, allowed: Column) -> P
 
     movements = cancellations.with_returns(_movements(requests, returned), by_invoice)
     judged = checkpointed(cancellations.replay_with_returns(draft.read("inventory"), movements))
-    own = _returns_under_new_ids(draft, judged)
+    sales = _new_documents(draft, _SALES, conform(judged, schemas.STOCK_LEDGER))
+    own = checkpointed(_returns_under_new_ids(judged, sales))
     ledger = judged.where("NOT is_return").unionByName(own.drop("sale_id"))
 
     missed = _absent_from(returned, by_id.join(marked, "sale_id", "left_anti"))
@@ -264,7 +265,7 @@ def _post_with_invoices(draft: Draft, requests: DataFrame, allowed: Column) -> P
     no_invoice = F.when(names_invoice, "no standing sale of that invoice")
     reason = no_invoice.otherwise(_why_missed(allowed))
     idle = _as_idle(cancels.join(unmatched, "seq", "left_semi"), reason)
-    return _post(draft, ledger, (_PURCHASES, _SALES), idle)
+    return _post(draft, ledger, (_PURCHASES, _SALES), idle, numbered={SALE: sales})
 
 
 def _absent_from(found: DataFrame, requests: DataFrame) -> DataFrame:
@@ -272,11 +273,11 @@ def _absent_from(found: DataFrame, requests: DataFrame) -> DataFrame:
     return requests.join(splittable(found.select("seq").distinct()), "seq", "left_anti")
 
 
-def _returns_under_new_ids(draft: Draft, ledger: DataFrame) -> DataFrame:
-    """The returns of a batch's own sales, with the ids that those sales are about to be given."""
-    sales = of_kind(ledger, SALE).where(is_accepted()).select(F.col("seq").alias("line_id"))
-    returns = ledger.where("is_return").join(assign_keys(sales, "number", ["line_id"]), "line_id")
-    return _with_ids(returns, _SALES, _id_marks(draft, _SALES))
+def _returns_under_new_ids(ledger: DataFrame, sales: DataFrame) -> DataFrame:
+    """The returns of a batch's own ``sales``, with the ids under which those will be stored."""
+    ids = sales.select(F.col("seq").alias("sale_seq"), "sale_id", "line_id")
+    returns = ledger.where("is_return").withColumnRenamed("line_id", "sale_seq")
+    return returns.join(ids, "sale_seq").drop("sale_seq")
 
 
 def _take_back(draft: Draft, cancels: DataFrame) -> list[DataFrame]:
@@ -326,12 +327,16 @@ def _post(
     ledger: DataFrame,
     documents: tuple[_Document, ...] = (),
     idle: DataFrame | None = None,
+    numbered: Mapping[str, DataFrame] | None = None,
 ) -> Posting:
-    """Write the ledger, which runs the replay once, and then everything that follows from it."""
+    """Write the ledger, which runs the replay once, and then everything that follows from it.
+
+    ``numbered`` holds, by kind, any new documents that have been given their ids already.
+    """
     write_ledger = partial(draft.append, LEDGER, conform(ledger, schemas.STOCK_LEDGER))
     find_ids = [partial(_id_marks, draft, document) for document in documents]
     in_parallel(draft.spark, [write_ledger, *find_ids])
-    posted, made = draft.last_written(LEDGER), {}
+    posted, made = draft.last_written(LEDGER), dict(numbered or {})
 
     def keep_inventory() -> None:
         draft.update("inventory", changed_inventory(draft.read("inventory"), posted), STOCK_KEY)
@@ -346,7 +351,9 @@ def _post(
         draft.append(QUARANTINE, refused)
 
     def add_documents(document: _Document) -> None:
-        new = made[document.kind] = _new_documents(draft, document, posted)
+        if document.kind not in made:
+            made[document.kind] = _new_documents(draft, document, posted)
+        new = made[document.kind]
         tables = {name: draft.schema(name) for name in (document.headers, document.lines)}
         if document is _SALES:
             tables[RECORDED_SALES] = schemas.RECORDED_SALES

@@ -146,7 +146,8 @@ def with_returns(movements: DataFrame, cancellations: DataFrame) -> DataFrame:
     """The movements, and a return for each sale whose invoice number is cancelled after it.
 
     Such a sale has the cancellation's seq in ``cancelled_by``. Its return is a CANCEL movement
-    marked ``is_return``, whose line_id is the sale's seq.
+    marked ``is_return``, whose line_id is the sale's seq. The result is checkpointed, since a
+    replay reads it several times.
     """
     has_number = F.isnotnull("invoice_no")
     undoable = F.col("kind").eqNullSafe(SALE) & has_number & invalid_reason().isNull()
@@ -154,20 +155,22 @@ def with_returns(movements: DataFrame, cancellations: DataFrame) -> DataFrame:
     both = movements.where(undoable).unionByName(numbers, allowMissingColumns=True)
     undo = first_after(F.when(F.col("kind") == CANCEL, F.struct("seq", "ts")))
     paired = running(checkpointed(both.distinct()), ["invoice_no"], ["ts", "seq"], undo=undo)
-    sales = checkpointed(of_kind(paired, SALE))
-
-    back = sales.where(F.isnotnull("undo")).withColumns(
-        {
-            "seq": F.col("undo.seq"),
-            "ts": F.col("undo.ts"),
-            "kind": F.lit(CANCEL),
-            "line_id": F.col("seq"),
-            "is_return": F.lit(True),
-        }
+
+    sides = F.when(F.isnull("undo"), F.lit([False])).otherwise(F.lit([False, True]))
+    sales = of_kind(paired, SALE).select(
+        "*", F.col("undo.seq").alias("cancelled_by"), F.explode(sides).alias("is_return")
     )
-    return (
-        sales.withColumn("cancelled_by", F.col("undo.seq"))
-        .unionByName(back, allowMissingColumns=True)
+    back = {
+        "seq": F.col("undo.seq"),
+        "ts": F.col("undo.ts"),
+        "kind": F.lit(CANCEL),
+        "line_id": F.col("seq"),
+        "cancelled_by": F.lit(None),
+    }
+    is_return = F.col("is_return")
+    restated = {name: F.when(is_return, back[name]).otherwise(F.col(name)) for name in back}
+    return checkpointed(
+        sales.withColumns(restated)
         .unionByName(movements.where(~undoable), allowMissingColumns=True)
         .fillna({"is_return": False})
         .drop("undo")

@@ -12,7 +12,7 @@ from tallyhouse.operators.skew import MIN_SLICE_ROWS_SETTING
 from tallyhouse.plans import movements, warehouse
 from tests.clerks import Accountant, Bookkeeper, records
 from tests.shop import NOW, request, requests
-from tests.support import at, rows_of, table
+from tests.support import WHOLE_PATHS, at, recorded_plans, rows_of, scans_of, table
 from tests.unruly import Unruly, write_extract
 
 FEED_ORDERS = {
@@ -141,3 +141,40 @@ def test_a_close_resumes_after_a_stop_and_changes_nothing_when_repeated(spark, b
     assert rows_of(books.read(closing.ALERTS), "run", "product_id") == [(1, 1), (1, 3), (1, 6)]
     sizes = {"fact_sales": 5, "sale_headers": 5, "stock_audit": 1, "product_update_quarantine": 1}
     assert {name: books.read(name).count() for name in sizes} == sizes
+
+
+def test_a_batch_with_odd_rows_is_scanned_three_times_and_numbers_its_sales_once(
+    spark, books, settings, tmp_path
+):
+    feed = requests(
+        spark,
+        request("SALE", 1, 1, 2),
+        request("SALE", 1, 1, 3, invoice_no="A"),
+        request("SALE", None, 1, 1, invoice_no="A"),
+        request(None, 1, 1, 1, invoice_no="A"),
+        request("CANCEL"),
+        request("CANCEL", invoice_no="A"),
+        request("CANCEL", sale_id=2),
+    )
+    path = str(tmp_path / "stock_requests.parquet")
+    feed.union(feed).write.parquet(path)
+    settings(WHOLE_PATHS)
+    with recorded_plans("collect", "count") as plans:
+        posting.post_requests(books, spark.read.parquet(path), by_invoice=True)
+
+    assert rows_of(posting.request_outcomes(books.latest())) == [
+        (1, "OK", 8, 0, None),
+        (2, "OK", 5, 0, 6),
+        (3, "INVALID", None, 0, None),
+        (4, "INVALID", None, 0, None),
+        (5, "UNMATCHED", None, 0, None),
+        (6, "OK", None, 3, None),
+        (7, "OK", None, 2, None),
+    ]
+    new_sales = books.read("sale_headers").where("sale_id > 4")
+    assert rows_of(new_sales, "sale_id", "status") == [(5, "COMPLETADA"), (6, "ANULADA")]
+    returns = books.read(posting.LEDGER).where("kind = 'CANCEL'")
+    assert rows_of(returns, "seq", "line_id", "cancelled_by") == [(6, 8, None), (7, 3, None)]
+    assert scans_of("stock_requests", plans) == 3
+    # Sales, purchases and audit rows.
+    assert sum("rangepartitioning" in plan for plan in plans) == 3
