@@ -15,10 +15,11 @@ from tallyhouse.functions.money import total
 from tallyhouse.jobs.books import update_customers
 from tallyhouse.jobs.posting import RECORDED_SALES, post_requests
 from tallyhouse.jobs.pricing import update_products
-from tallyhouse.jobs.warehouse import FACTS, SUMMARY, Sources, load_warehouse
+from tallyhouse.jobs.warehouse import COUNTS, FACTS, SUMMARY, Sources, load_warehouse
 from tallyhouse.operators import star
 from tallyhouse.operators.stock import inventory_value, low_stock_alerts
 from tallyhouse.sources import schemas
+from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.tables import open_tables, small_frame
 
@@ -61,7 +62,7 @@ def close_period(books: Store, run: int, feeds: Feeds) -> DataFrame:
     Sales and facts are counted since the close before. A run's figures and alerts are stored once:
     if it is submitted again with further rows, those are applied and count towards the next close.
     """
-    update_products(books, feeds.product_updates)
+    update_products(books, feeds.product_updates, verdicts=False)
     update_customers(books, feeds.customer_updates)
     post_requests(books, feeds.stock_requests, by_invoice=True)
     loaded = load_warehouse(books, Sources.from_books(books.latest()))
@@ -74,7 +75,11 @@ def close_period(books: Store, run: int, feeds: Feeds) -> DataFrame:
 
 
 def _store_figures(draft: Draft, run: int) -> None:
-    products, inventory = draft.read("products"), draft.read("inventory")
+    # Each read of these tables merges in their changes, so the alerts and the value share one.
+    products = checkpointed(draft.read("products"))
+    per_product = draft.read("inventory").groupBy("product_id").agg(total("stock").alias("stock"))
+    inventory = checkpointed(per_product)
+    summaries = draft.read(COUNTS).where(F.col("target") == SUMMARY)
     alerts = low_stock_alerts(products, inventory).select(F.lit(run).alias("run"), "*")
     sizes = {table: draft.row_count(table) for table in (RECORDED_SALES, FACTS)}
     before = draft.notes.get(_SIZES_NOTE, dict.fromkeys(sizes, 0))
@@ -87,7 +92,7 @@ def _store_figures(draft: Draft, run: int) -> None:
         "product_rows": draft.row_count(star.PRODUCTS.table),
         "customer_rows": draft.row_count(star.CUSTOMERS.table),
         "summary_rows": draft.row_count(SUMMARY),
-        "revenue": draft.read(SUMMARY).agg(total("total_revenue")).first()[0],
+        "revenue": summaries.agg(F.max_by("revenue", "load")).first()[0],
     }
     row = [figures[column] for column in schemas.CLOSING_FIGURES.names]
     draft.append(FIGURES, small_frame(draft.spark, [row], schemas.CLOSING_FIGURES))

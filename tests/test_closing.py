@@ -8,8 +8,11 @@ from itertools import pairwise
 import pytest
 
 from tallyhouse.jobs import closing, posting
+from tallyhouse.jobs.books import open_books
+from tallyhouse.operators import pricing
 from tallyhouse.operators.skew import MIN_SLICE_ROWS_SETTING
 from tallyhouse.plans import movements, warehouse
+from tests import shop
 from tests.clerks import Accountant, Bookkeeper, records
 from tests.shop import NOW, request, requests
 from tests.support import WHOLE_PATHS, at, recorded_plans, rows_of, scans_of, table
@@ -178,3 +181,34 @@ def test_a_batch_with_odd_rows_is_scanned_three_times_and_numbers_its_sales_once
     assert scans_of("stock_requests", plans) == 3
     # Sales, purchases and audit rows.
     assert sum("rangepartitioning" in plan for plan in plans) == 3
+
+
+def test_a_close_reads_odd_stock_once_for_its_figures_and_never_the_summary(
+    spark, settings, tmp_path, monkeypatch
+):
+    odd = {
+        "products": [shop.TABLES["products"][2]],
+        "inventory": [(6, 1, None, NOW), (None, 1, 5, NOW), *[(2, 2, 1, NOW)] * 2],
+    }
+    tables = {name: rows + odd.get(name, []) for name, rows in shop.TABLES.items()}
+    folder = write_extract(tmp_path, tables)
+    books = open_books(spark, folder, str(tmp_path / "books"))
+    feeds = closing.Feeds.from_folder(spark, folder)
+    judged = []
+    monkeypatch.setattr(pricing, "judge_product_updates", lambda *args: judged.append(args))
+    # There is nothing to post, and posting has its own scans of the inventory.
+    monkeypatch.setattr(closing, "post_requests", lambda *_, **__: None)
+    settings(WHOLE_PATHS)
+    with recorded_plans("collect") as plans:
+        figures = closing.close_period(books, 1, feeds)
+
+    assert rows_of(figures, "inventory_value", "revenue") == [(10170, D("1310.15"))]
+    alerts = rows_of(books.read(closing.ALERTS), "product_id", "total_stock")
+    assert alerts == [(3, 8), (3, 8), (6, 0)]
+    assert (scans_of("inventory", plans), scans_of("monthly_sales", plans), judged) == (1, 0, [])
+
+
+def test_empty_books_close_at_zero(spark, empty_dir, tmp_path):
+    books = open_books(spark, empty_dir, str(tmp_path))
+    figures = closing.close_period(books, 1, closing.Feeds.from_folder(spark, empty_dir))
+    assert rows_of(figures) == [(1, 0, 0, 0, 0, 0, 0, 0, 0)]
